@@ -8,4 +8,11 @@ Each layer uses only those before it:
 * ``plans`` and ``streaming`` hold the jobs, each called as ``job(spark, tables_dir)``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run in Python workers travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

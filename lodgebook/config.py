@@ -99,9 +99,65 @@ class SearchFilter:
         return "?" + "&".join(parameters) if parameters else ""
 
 
+# A search shows only so many results, so each place is also searched by room type, with and without superhosts.
+STANDARD_FILTERS = (
+    SearchFilter(""),
+    SearchFilter("super_hosts", superhost=True),
+    SearchFilter("entire_homes", "Entire home"),
+    SearchFilter("entire_home_super_hosts", "Entire home", superhost=True),
+    SearchFilter("hotel_rooms", "Hotel room"),
+    SearchFilter("hotel_room_super_hosts", "Hotel room", superhost=True),
+    SearchFilter("private_rooms", "Private room"),
+    SearchFilter("private_room_super_hosts", "Private room", superhost=True),
+    SearchFilter("shared_rooms", "Shared room"),
+    SearchFilter("shared_room_super_hosts", "Shared room", superhost=True),
+)
+
+
 @dataclass(frozen=True)
 class Facility:
     """A facility as cards spell it, and the flag column that records it."""
 
     name: str
     column: str
+
+
+# The facilities that every listing record has a flag for, in stored order.
+STANDARD_FACILITIES = (
+    Facility("Gym", "gym_bool"),
+    Facility("Wifi", "wifi_bool"),
+    Facility("Self check-in", "self_check_in_bool"),
+    Facility("Air conditioning", "air_conditioning_bool"),
+    Facility("Pets allowed", "pets_allowed_bool"),
+    Facility("Indoor fireplace", "indoor_fireplace_bool"),
+    Facility("Hot tub", "hot_tub_bool"),
+    Facility("Free parking", "free_parking_bool"),
+    Facility("Pool", "pool_bool"),
+    Facility("Kitchen", "kitchen_bool"),
+    Facility("Breakfast", "breakfast_bool"),
+    Facility("Elevator", "elevator_bool"),
+    Facility("Washer", "washer_bool"),
+    Facility("Dryer", "dryer_bool"),
+    Facility("Heating", "heating_bool"),
+    Facility("Waterfront", "waterfront_bool"),
+    Facility("Dishwasher", "dishwasher_bool"),
+    Facility("Beachfront", "beachfront_bool"),
+    Facility("Ski-in/Ski-out", "ski_in_ski_out_bool"),
+    Facility("Terrace", "terrace_bool"),
+    Facility("Sonos sound system", "sonos_sound_system_bool"),
+    Facility("BBQ grill", "bbq_grill_bool"),
+    Facility("Hair dryer", "hair_dryer_bool"),
+    Facility("Chef's kitchen", "chefs_kitchen_bool"),
+    Facility("Wet bar", "wet_bar_bool"),
+    Facility("Sun loungers", "sun_loungers_bool"),
+    Facility("Home theater", "home_theater_bool"),
+    Facility("Housekeeping", "housekeeping_bool"),
+    Facility("Gated property", "gated_property_bool"),
+    Facility("Gas fireplace", "gas_fireplace_bool"),
+    Facility("Plunge pool", "plunge_pool_bool"),
+    Facility("Infinity pool", "infinity_pool_bool"),
+    Facility("Sun deck", "sun_deck_bool"),
+    Facility("Game room", "game_room_bool"),
+    Facility("Surround sound system", "surround_sound_system_bool"),
+    Facility("Resort access", "resort_access_bool"),
+)

@@ -1,7 +1,7 @@
-"""A forgiving reader for one page of HTML: the only per-row Python in the path from pages to records.
+"""A forgiving HTML reader for one Arrow batch of pages: the only Python in the path from pages to records.
 
-Pairing start and end tags in broken markup takes a stack, which built-in expressions lack. No tree is built: one
-pattern cuts the page into tags and texts, and one loop notes where each element ends. The rules:
+Pairing start and end tags in broken markup takes a stack, which built-in expressions lack. No tree is built. The
+batch becomes flat arrays with an entry per tag, and Python loops see only distinct or irregular tags. The rules:
 
 * Tag and attribute names ignore case; class names do not.
 * Comments, scripts and styles hold neither text nor elements.
@@ -13,168 +13,217 @@ pattern cuts the page into tags and texts, and one loop notes where each element
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from html import unescape
 from html.entities import html5
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from lodgebook.config import Selector
 
 # The HTML elements that have no end tag.
-VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT_ELEMENTS = ("script", "style")
+VOID_ELEMENTS = frozenset(b"area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
-_RAW_TEXT = "|".join(
-    rf"(?i:{name}(?=[\s/>]){_ATTRIBUTES}[^<]*+(?:<(?!/{name}[\s/>])[^<]*+)*+)" for name in _RAW_TEXT_ELEMENTS
-)
 _TOKEN = re.compile(
-    rf"(<(?:/[^>]*+>?|{_RAW_TEXT}|[a-zA-Z]{_ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?))", re.ASCII | re.DOTALL
+    rb"""<(?: (?P<slash>/?) (?P<name>(?<!/)(?P<raw>script|style)(?=[\s/>]) | [a-z][^\s/>]*+)
+              (?P<attributes>(?: [^>=]*+ =\s*+ (?:"[^"]*+"? | '[^']*+'? | [^\s>]*+) )*+ (?P<tail>[^>]*+))
+              (?P<whole>>)? (?(raw) [^<]*+ (?:<(?!/(?P=raw)[\s/>])[^<]*+)*+ )
+            | !--.*?(?:-->|\Z)
+            | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
-_START_TAG = re.compile(rf"<([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
-_END_TAG = re.compile(r"</([a-zA-Z][^\s/>]*+)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#?\w{1,32});?", re.ASCII)
-_WORD = re.compile(r"[^ \t\n\f\r]+")
-
-_OPENS, _CLOSES, _NEITHER = range(3)
-_CACHED_TAGS, _CACHED_TAG_LENGTH = 4096, 256
-
-
-def decode_text(text: str) -> str:
-    """Decode entities one by one: on its own, ``unescape`` raises an error on numbers of thousands of digits."""
-    return _ENTITY.sub(lambda entity: unescape(entity[0]), text) if "&" in text else text
-
-
-def decode_attribute(value: str) -> str:
-    """Decode entities, but spare query parameters that only begin like one, such as ``&region=`` or ``&copy=``."""
-
-    def decode(entity: re.Match) -> str:
-        is_named = entity[0][1:] in html5 and (entity[0].endswith(";") or not value.startswith("=", entity.end()))
-        return unescape(entity[0]) if is_named or entity[1].startswith("#") else entity[0]
-
-    return _ENTITY.sub(decode, value) if "&" in value else value
-
-
-class Tag:
-    """One piece of markup: what it does to the open elements, and which selectors it matches, by position."""
-
-    __slots__ = ("name", "effect", "attributes", "classes", "matches")
-
-    def __init__(self, token: str, selectors: Sequence[Selector]) -> None:
-        self.name, self.effect, self.attributes, self.classes, self.matches = "", _NEITHER, None, (), ()
-        if start := _START_TAG.match(token):
-            self.name = name = start[1].lower()
-            found = _ATTRIBUTE.findall(start[2])
-            self.attributes = {key.lower(): double or single or bare for key, double, single, bare in reversed(found)}
-            if "class" in self.attributes:
-                self.classes = frozenset(_WORD.findall(decode_attribute(self.attributes["class"])))
-            self.matches = [
-                index
-                for index, selector in enumerate(selectors)
-                if selector.tag == name and (not selector.classes or any(map(self.classes.__contains__, selector.classes)))
-            ]
-            self_closed = start[2].endswith("/") and not (found and found[-1][3].endswith("/"))
-            if not (self_closed or name in VOID_ELEMENTS):
-                self.effect = _OPENS
-        elif end := _END_TAG.match(token):
-            self.name, self.effect = end[1].lower(), _CLOSES
-
-
-class TagCache(dict):
-    """Tags by their source text. A site repeats a few dozen tags endlessly, so most are only read once."""
-
-    def __init__(self, selectors: Sequence[Selector] = ()) -> None:
-        super().__init__()
-        self.selectors = selectors
-
-    def __missing__(self, token: str) -> Tag:
-        tag = Tag(token, self.selectors)
-        if len(self) >= _CACHED_TAGS:
-            self.clear()
-        if len(token) <= _CACHED_TAG_LENGTH:
-            self[token] = tag
-        return tag
+_ATTRIBUTE = re.compile(rb"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_ENTITY = re.compile(r"&#?\w{1,32};?", re.ASCII)
+_PAGE_END = np.iinfo(np.int32).min
+
+
+def _entity_in_text(entity: re.Match) -> str:
+    return html5.get(entity[0][1:]) or unescape(entity[0])
+
+
+def _entity_in_attribute(entity: re.Match) -> str:
+    """As browsers do, spare the query parameters that only begin like an entity, such as ``&region=`` or ``&copy=``."""
+    is_parameter = not entity[0].endswith(";") and entity.string.startswith("=", entity.end())
+    is_entity = entity[0][1] == "#" or (entity[0][1:] in html5 and not is_parameter)
+    return _entity_in_text(entity) if is_entity else entity[0]
+
+
+def _decode(source: bytes, read_entity: Callable[[re.Match], str] = _entity_in_text) -> bytes:
+    """Decode entities one by one: left to itself, ``unescape`` fails on a number of thousands of digits."""
+    return _ENTITY.sub(read_entity, source.decode(errors="replace")).encode() if ord("&") in source else source
+
+
+def _attribute(attributes: bytes, name: bytes) -> bytes | None:
+    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
+        if key.lower() == name:
+            return _decode(double_quoted or single_quoted or bare, _entity_in_attribute)
+    return None
+
+
+def _strings(values: Iterable[bytes | None]) -> pa.Array:
+    return pa.array(values, pa.binary()).view(pa.string())
+
+
+def _cut(data: pa.Buffer, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The data in pieces, without a copy: piece ``2i`` is range ``i``, and piece ``2i + 1`` the gap after it."""
+    offsets = np.column_stack([starts, stops]).ravel()
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), data])
+
+
+def _pair_tags(steps: np.ndarray) -> np.ndarray:
+    """Where each token's element ends. A step is ``n`` to open an element of name ``n``, ``-n`` to close one, or 0."""
+    ends, unpaired = np.arange(len(steps)), np.flatnonzero(steps)
+    # A start tag right before its own end tag is a pair whatever surrounds it. Peeling those off settles nearly all.
+    while True:
+        left = steps[unpaired]
+        pairs = np.flatnonzero((left[:-1] > 0) & (left[:-1] == -left[1:]))
+        if 50 * len(pairs) <= len(unpaired):
+            break
+        ends[unpaired[pairs]] = unpaired[pairs + 1]
+        unpaired = np.delete(unpaired, np.concatenate([pairs, pairs + 1]))
+
+    stack, n_open = [], defaultdict(int)
+    for token, step in zip(unpaired.tolist(), left.tolist()):
+        if step > 0:
+            stack.append((token, step))
+            n_open[step] += 1
+        elif step == _PAGE_END or n_open[-step]:
+            closed = 0
+            while stack and closed != -step:
+                element, closed = stack.pop()
+                ends[element] = token
+                n_open[closed] -= 1
+    return ends
+
+
+def _tokenize(data: pa.Buffer, page_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+    """Where the tokens start and stop in the data, and for each its code: a position in a list of distinct tags."""
+    raw = np.frombuffer(data, np.uint8, page_ends[-1] + 2)
+    brackets = np.flatnonzero((raw == ord("<")) | (raw == ord(">")))
+    opening = np.flatnonzero(raw[brackets] == ord("<"))
+    starts, following = brackets[opening], brackets[opening + 1]
+    stops = following + (raw[following] == ord(">"))
+
+    # Guess that every "<" opens a tag that stops at the next bracket, and check each distinct guess once.
+    guesses = _cut(data, starts, stops).take(np.arange(0, 2 * len(starts), 2)).dictionary_encode()
+    tags = list(map(_TOKEN.match, guesses.dictionary.to_numpy(zero_copy_only=False)))
+    codes = guesses.indices.to_numpy().astype(np.int64)
+    wrong = np.flatnonzero(np.array([not (tag and tag["whole"] and not tag["raw"]) for tag in tags])[codes])
+
+    # The others are read in place: comments, scripts and quoted brackets may swallow the guesses after them.
+    is_token = np.ones(len(starts), bool)
+    limits = page_ends[page_ends.searchsorted(starts[wrong])]
+    for token, start, limit in zip(wrong.tolist(), starts[wrong].tolist(), limits.tolist()):
+        if start == limit or not is_token[token]:
+            continue
+        if tag := _TOKEN.match(data, start, limit):
+            stops[token], codes[token] = tag.end(), len(tags)
+            is_token[token + 1 : starts.searchsorted(tag.end())] = False
+            tags.append(tag)
+        else:
+            is_token[token] = False
+    return starts[is_token], stops[is_token], codes[is_token], tags
+
+
+class _Tags:
+    """What the distinct tags say, by code. Names are numbered from 1, negative for end tags; 0 is no tag at all."""
+
+    def __init__(self, tags: list[re.Match | None]) -> None:
+        self.numbers: dict[bytes, int] = {b"": 0}
+        self.attributes: dict[int, bytes] = {}
+        self.classes: dict[int, set[bytes]] = {}
+        names, steps = [0] * len(tags), [0] * len(tags)
+        for code, tag in enumerate(tags):
+            if not (tag and tag["whole"]):
+                continue
+            name = tag["name"].lower()
+            number = self.numbers.setdefault(name, len(self.numbers))
+            if tag["slash"]:
+                names[code] = steps[code] = -number
+                continue
+            names[code], self.attributes[code] = number, tag["attributes"]
+            if not (name in VOID_ELEMENTS or tag["tail"].endswith(b"/")):
+                steps[code] = number
+            if tag["attributes"].lower().count(b"class"):
+                self.classes[code] = set((_attribute(tag["attributes"], b"class") or b"").split())
+        self.names, self.steps = np.array(names), np.array(steps, np.int32)
 
 
-class Page:
-    """A page as flat lists. An element is known by the position of its start tag in ``tags``.
+class Markup:
+    """The elements of some pages; a null page is read as an empty one.
 
-    ``texts[i]`` stands before ``tags[i]``, ``ends[i]`` is the position at which element ``i`` is closed, and
-    ``found[s]`` lists the elements that match selector ``s`` of the cache.
+    Tags and comments are *tokens*, numbered through all pages. An element is known by the number of its start tag,
+    and ``ends`` tells at which token it ends. A *scope* is two arrays: the first and last tokens of some elements,
+    or, in the case of ``pages``, the tokens around each page.
     """
 
-    def __init__(self, html: str, cache: TagCache) -> None:
-        pieces = _TOKEN.split(html)
-        self.selectors = cache.selectors
-        self.texts = pieces[::2]
-        self.tags = tags = list(map(cache.__getitem__, pieces[1::2]))
-        self.ends = ends = list(range(len(tags)))
-        self.found = found = [[] for _ in self.selectors]
-
-        stack: list[int] = []
-        n_open: dict[str, int] = {}
-        for pos, tag in enumerate(tags):
-            name = tag.name
-            if tag.effect == _CLOSES:
-                while n_open.get(name):
-                    inner = stack.pop()
-                    ends[inner] = pos
-                    closed = tags[inner].name
-                    n_open[closed] -= 1
-                    if closed == name:
-                        break
-                continue
-            if tag.effect == _OPENS:
-                stack.append(pos)
-                n_open[name] = n_open.get(name, 0) + 1
-            for selector in tag.matches:
-                found[selector].append(pos)
-        for pos in stack:
-            ends[pos] = len(tags)
-
-    def text(self, element: int) -> str:
-        """All text inside the element, untrimmed and joined without separators."""
-        pieces = self.texts[element + 1 : self.ends[element] + 1]
-        text = "".join(pieces)
-        return "".join(map(decode_text, pieces)) if "&" in text else text
-
-    def first_text(self, element: int) -> str:
-        """The element's first piece of text that is not blank."""
-        pieces = (self.texts[pos].strip() for pos in range(element + 1, self.ends[element] + 1))
-        return decode_text(next(filter(None, pieces), ""))
-
-    def children(self) -> dict[int | None, list[int]]:
-        """The child elements of every element that has any; those at the top level stand under ``None``."""
-        children: dict[int | None, list[int]] = {}
-        ancestors: list[int] = []
-        for pos, tag in enumerate(self.tags):
-            if tag.attributes is not None:
-                while ancestors and self.ends[ancestors[-1]] < pos:
-                    ancestors.pop()
-                children.setdefault(ancestors[-1] if ancestors else None, []).append(pos)
-                ancestors.append(pos)
-        return children
-
-    def pick(self, selector: int, inside: int | None = None) -> str | None:
-        """The selector's value in the page, or among the descendants of the element ``inside``."""
-        wanted, matches = self.selectors[selector], self.found[selector]
-        start, end = (-1, len(self.tags)) if inside is None else (inside, self.ends[inside])
-        index = bisect_right(matches, start) + wanted.nth
-        if index >= len(matches) or matches[index] >= end:
-            return None
-        if wanted.attribute is None:
-            return self.text(matches[index])
-        value = self.tags[matches[index]].attributes.get(wanted.attribute)
-        return value and decode_attribute(value)
-
-
-def count_classes(html: str, cache: TagCache) -> Counter[tuple[str, str]]:
-    """How many elements of the page have each tag and class."""
-    counts: Counter[tuple[str, str]] = Counter()
-    for token, times in Counter(_TOKEN.findall(html)).items():
-        tag = cache[token]
-        for name in tag.classes:
-            counts[tag.name, name] += times
-    return counts
+    def __init__(self, html: pa.Array) -> None:
+        # Each page is followed by a "<>" of our own, which becomes the token that ends it.
+        pages = pc.binary_join_element_wise(html.cast(pa.binary()).fill_null(b""), b"<>", b"")
+        data, page_ends = pages.buffers()[2], np.cumsum(pc.binary_length(pages).to_numpy(), dtype=np.int64) - 2
+        starts, stops, self._codes, tags = _tokenize(data, page_ends)
+        self._tags, self._pieces = _Tags(tags), _cut(data, starts, stops)
+        last_tokens = starts.searchsorted(page_ends)
+        steps = self._tags.steps[self._codes]
+        steps[last_tokens] = _PAGE_END
+        self.ends = _pair_tags(steps)
+        self.pages = np.append(-1, last_tokens[:-1]), last_tokens
+
+    def find(self, selector: Selector) -> np.ndarray:
+        """All elements with the selector's tag and class, in document order."""
+        matches = self._tags.names == self._tags.numbers.get(selector.tag.encode())
+        if selector.classes:
+            wanted = {name.encode() for name in selector.classes}
+            has_class = np.zeros_like(matches)
+            has_class[[code for code, classes in self._tags.classes.items() if classes & wanted]] = True
+            matches &= has_class
+        return np.flatnonzero(matches[self._codes])
+
+    def count(self, selector: Selector) -> pa.Array:
+        """The number of matches on each page."""
+        return pa.array(np.diff(self._page_offsets(self.find(selector))), pa.int64())
+
+    def pick(self, selector: Selector, scope: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+        """The selector's value inside each part of the scope; null where there is none."""
+        found = np.append(self.find(selector), len(self.ends))
+        candidates = found.take(found.searchsorted(scope[0], "right") + selector.nth, mode="clip")
+        inside = candidates < scope[1]
+        elements = candidates[inside]
+        if selector.attribute is None:
+            values = self.text_between(elements, self.ends[elements])
+        else:
+            name = selector.attribute.encode()
+            values = _strings(_attribute(self._tags.attributes[code], name) for code in self._codes[elements].tolist())
+        return values.take(pa.array(np.cumsum(inside) - 1, mask=~inside))
+
+    def text_between(self, firsts: np.ndarray, lasts: np.ndarray) -> pa.Array:
+        """All text between each pair of tokens, untrimmed and joined without separators."""
+        offsets = np.append(0, np.cumsum(lasts - firsts))
+        tokens = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], lasts - firsts)
+        texts = self._pieces.take(2 * tokens + 1).cast(pa.binary())
+        encoded = pc.match_substring(texts, "&")
+        decoded = _strings(map(_decode, texts.filter(encoded).to_numpy(zero_copy_only=False)))
+        parts = pc.replace_with_mask(texts.view(pa.string()), encoded, decoded)
+        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), "")
+
+    def names(self, tokens: np.ndarray) -> pa.Array:
+        """The tag name of each token: with a leading slash for an end tag, and empty for anything but a tag."""
+        labels = [*self._tags.numbers, *(b"/" + name for name in reversed(self._tags.numbers) if name)]
+        return _strings(labels).take(self._tags.names[self._codes.take(tokens, mode="wrap")] % len(labels))
+
+    def classes(self) -> tuple[np.ndarray, pa.Array]:
+        """One entry per element and distinct class that it has: the elements in document order, and the classes."""
+        per_tag = [self._tags.classes.get(code) for code in range(len(self._tags.names))]
+        per_token = pa.array(per_tag, pa.list_(pa.binary())).take(self._codes)
+        return pc.list_parent_indices(per_token).to_numpy(), per_token.flatten().view(pa.string())
+
+    def per_page(self, elements: np.ndarray, columns: dict[str, pa.Array]) -> pa.Array:
+        """Columns with an entry for each of some elements in document order, as one list of structs per page."""
+        rows = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        return pa.ListArray.from_arrays(self._page_offsets(elements), rows)
+
+    def _page_offsets(self, elements: np.ndarray) -> np.ndarray:
+        return np.append(0, elements.searchsorted(self.pages[1])).astype(np.int32)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from lodgebook.functions.text import literal
-from lodgebook.functions.times import ISO_DAY, day_in
+from lodgebook.functions.times import ISO_DAY
 
 _DATED_ENDING = len("_YYYY-MM-DD.csv")
 
@@ -22,7 +22,10 @@ def snapshot_name(alias: str, day: str) -> str:
 
 def snapshot_day(file_name: str) -> str:
     """The day of a snapshot; null if the name does not follow the convention."""
-    return day_in(file_name, rf"(?s)\A.+_({ISO_DAY})\.csv\z")
+    # The ending is taken with one character more, the last of an alias that must not be empty.
+    pattern = rf"(?s)\A._{ISO_DAY}\.csv\z"
+    is_dated = f"right({file_name}, {_DATED_ENDING + 1}) RLIKE {literal(pattern)}"
+    return f"IF({is_dated}, try_cast(substr({file_name}, {1 - _DATED_ENDING}, 10) AS DATE), NULL)"
 
 
 def snapshot_alias(file_name: str) -> str:

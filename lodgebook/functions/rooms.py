@@ -83,7 +83,9 @@ def has_broken_token(tokens: str) -> str:
 
 
 def _has_bare_word(tokens: str, word: str) -> str:
-    return f"array_contains({tokens}, named_struct('n_words', 1, 'unit', {literal(word)}, 'quantity', '0'))"
+    # The lambda also keeps a record's projection out of whole-stage code generation. There, all its columns would
+    # share one method, too long for the JVM to compile; on its own it is split up, and runs three times as fast.
+    return f"exists({tokens}, token -> token.n_words = 1 AND token.unit <=> {literal(word)})"
 
 
 def _in_record_order(values: Mapping[str, str]) -> dict[str, str]:

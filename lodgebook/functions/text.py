@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def literal_array(values: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
 
 
+def look_up(key: str, values: Mapping[str, str]) -> str:
+    """What a small, fixed mapping holds for the key; null if it lacks it."""
+    return f"try_element_at(map_from_arrays({literal_array(values)}, {literal_array(values.values())}), {key})"
+
+
 def quoted(name: str) -> str:
     """A column name that is safe in SQL whatever characters it holds."""
     # Backticks know no escapes, so a variable that is never set keeps Spark from taking "${" for one.

@@ -6,7 +6,7 @@ session's zone and shift those that fall into a daylight-saving gap, so neither
 
 from __future__ import annotations
 
-from lodgebook.functions.text import extract
+from lodgebook.functions.text import literal
 
 ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -17,14 +17,15 @@ def capture_stamp(time: str) -> str:
     return f"IF(contains({text}, '.'), rpad({text}, 26, '0'), {text})"
 
 
-def day_in(text: str, pattern: str) -> str:
-    """The date that the pattern's first group finds in the text; null if it is no day of the calendar."""
-    return f"try_cast({extract(text, pattern)} AS DATE)"
+def begins_with_day(stamp: str) -> str:
+    """Whether the first word of a ``ds`` value has the form ``YYYY-MM-DD``. A cast alone would take ``2024-1`` too."""
+    pattern = rf"\A{ISO_DAY}(?: |\z)"
+    return f"{stamp} RLIKE {literal(pattern)}"
 
 
 def capture_day(stamp: str) -> str:
     """The date of a ``ds`` value: its first word, if that is a valid ``YYYY-MM-DD``."""
-    return day_in(stamp, rf"\A({ISO_DAY})(?: |\z)")
+    return f"IF({begins_with_day(stamp)}, try_cast({stamp} AS DATE), NULL)"
 
 
 def hour_start(time: str) -> str:

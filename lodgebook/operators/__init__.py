@@ -1,8 +1 @@
 """Transformations from DataFrames to DataFrames. They take no paths and keep nothing but intermediate results."""
-
-from pyspark import cloudpickle
-
-import lodgebook
-
-# The few helpers that run in Python workers travel with their tasks, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(lodgebook)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lodgebook.config import SearchFilter
 from lodgebook.functions import rooms
-from lodgebook.functions.text import line_items, literal, literal_array, to_number
+from lodgebook.functions.text import line_items, literal, literal_array, look_up, to_number
 from lodgebook.operators.grouping import aggregate
 from lodgebook.operators.history import dated
 from lodgebook.schemas import NUMERIC_COLUMNS, ROOM_COLUMNS
@@ -44,17 +44,35 @@ def room_anomalies(cards: DataFrame) -> DataFrame:
     )
 
 
-def label_audit(history: DataFrame, filters: Sequence[SearchFilter]) -> DataFrame:
-    """Per place and room-type search, how many stored rows show another type of home than was searched for."""
+def _with_room_types(history: DataFrame, filters: Sequence[SearchFilter]) -> DataFrame:
+    """The rows of room-type searches, with the type that was ``searched`` for and the one ``shown``, if that is clear."""
     wanted = {each.label: each.room_type for each in filters if each.room_type is not None}
-    searched = f"try_element_at(map_from_arrays({literal_array(wanted)}, {literal_array(wanted.values())}), search_filter)"
     shown = f"""CASE WHEN startswith(type, 'Entire ') THEN {literal(ENTIRE_HOME)}
                      WHEN array_contains({literal_array(SINGLE_ROOMS)}, type) THEN type END"""
-    rows = history.where(history.search_filter.isin(list(wanted))).selectExpr(
-        "place_alias", "search_filter", f"{shown} != {searched} AS is_wrong"
+    return history.where(history.search_filter.isin(list(wanted))).selectExpr(
+        "*", f"{look_up('search_filter', wanted)} AS searched", f"{shown} AS shown"
     )
+
+
+def corrected_labels(history: DataFrame, filters: Sequence[SearchFilter]) -> DataFrame:
+    """The rows stored under the wrong room type, with the label of the search that would have shown them.
+
+    A row of a superhost search stays one. ``corrected_filter`` is null if no such search is run.
+    """
+    labels = {
+        superhost: {each.room_type: each.label for each in filters if each.room_type and each.superhost == superhost}
+        for superhost in (True, False)
+    }
+    of_superhosts = f"array_contains({literal_array(each.label for each in filters if each.superhost)}, search_filter)"
+    corrected = f"IF({of_superhosts}, {look_up('shown', labels[True])}, {look_up('shown', labels[False])})"
+    wrong = _with_room_types(history, filters).where("shown != searched")
+    return wrong.selectExpr("row_id", "place_alias", "url", "type", "search_filter", f"{corrected} AS corrected_filter")
+
+
+def label_audit(history: DataFrame, filters: Sequence[SearchFilter]) -> DataFrame:
+    """Per place and room-type search, how many stored rows show another type of home than was searched for."""
     return aggregate(
-        rows,
+        _with_room_types(history, filters).selectExpr("place_alias", "search_filter", "shown != searched AS is_wrong"),
         ["place_alias", "search_filter"],
         n_rows="count(*)",
         n_unclear="count_if(is_wrong IS NULL)",

@@ -8,39 +8,65 @@ the rows once per fold, and an iterative solver many times more.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from lodgebook.functions.text import columns
 from lodgebook.operators.grouping import aggregate
 
 # Weights are pulled towards zero as if by so many extra rows in which features say nothing.
 _PENALTY_ROWS = 10.0
 
 
+@dataclass(frozen=True)
+class Features:
+    """SQL expressions that are never null. Each of the ``bit_sets`` is a bigint that stands for 64 yes-or-no features."""
+
+    numbers: Sequence[str]
+    bit_sets: Sequence[str] = ()
+
+    def __len__(self) -> int:
+        return len(self.numbers) + 64 * len(self.bit_sets)
+
+    def arrays(self) -> list[Column]:
+        """The features in the compact form in which they travel to Python."""
+        numbers = ", ".join(f"CAST({number} AS DOUBLE)" for number in ("1", *self.numbers))
+        return columns(f"array({numbers})", f"CAST(array({', '.join(self.bit_sets)}) AS ARRAY<BIGINT>)")
+
+
+def _design_matrix(numbers: pa.Array, bit_sets: pa.Array) -> np.ndarray:
+    """A row of (1, features) for each row of ``Features.arrays``."""
+    bits = np.unpackbits(bit_sets.flatten().to_numpy().view(np.uint8))
+    return np.hstack([numbers.flatten().to_numpy().reshape(len(numbers), -1), bits.reshape(len(numbers), -1)])
+
+
 def fold_of(key: str, n_folds: int) -> str:
     """SQL expression for a row's fold, which depends on nothing but its key."""
     return f"CAST(pmod(xxhash64({key}), {int(n_folds)}) AS INT)"
 
 
-def fold_moments(rows: DataFrame, features: Sequence[str], target: str, n_folds: int) -> np.ndarray:
-    """For each ``fold``, the matrix of summed products of (1, features, target). Its size is independent of the rows."""
-    width = len(features) + 2
+def fold_moments(rows: DataFrame, features: Features, target: str, n_folds: int) -> np.ndarray:
+    """For each ``fold``, the summed products of (1, features, target): a matrix whose size no number of rows changes."""
+    shape = n_folds, len(features) + 2, len(features) + 2
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_folds, width, width))
-        for batch in batches:
-            values, folds = batch["values"].flatten().to_numpy().reshape(-1, width), batch["fold"].to_numpy()
+        sums = np.zeros(shape)
+        for folds, targets, *arrays in (batch.columns for batch in batches):
+            values = np.column_stack([_design_matrix(*arrays), targets])
             for fold in range(n_folds):
-                own = values[folds == fold]
+                own = values[folds.to_numpy() == fold]
                 sums[fold] += own.T @ own
         cells = np.flatnonzero(sums)
         yield pa.record_batch([cells, sums.ravel()[cells]], names=["cell", "total"])
 
-    vectors = rows.selectExpr("fold", f"array(1D, {', '.join(f'DOUBLE({x})' for x in (*features, target))}) AS `values`")
-    totals = aggregate(vectors.mapInArrow(add_up, "cell BIGINT, total DOUBLE"), ["cell"], total="sum(total)").toArrow()
-    moments = np.zeros((n_folds, width, width))
+    vectors = rows.select(*columns("fold", f"CAST({target} AS DOUBLE)"), *features.arrays())
+    partial = vectors.toDF("fold", "target", "numbers", "bit_sets").mapInArrow(add_up, "cell BIGINT, total DOUBLE")
+    totals = aggregate(partial, ["cell"], total="sum(total)").toArrow()
+    moments = np.zeros(shape)
     moments.put(totals["cell"].to_numpy(), totals["total"].to_numpy())
     return moments
 
@@ -77,21 +103,18 @@ def discriminant(moments: np.ndarray) -> np.ndarray:
 
 
 def cross_fit(
-    rows: DataFrame, features: Sequence[str], target: str, n_folds: int, solve: Callable[[np.ndarray], np.ndarray]
-) -> Callable[[str], str]:
-    """Fit one model per ``fold`` on all other folds. Features and target are SQL expressions that are never null.
+    rows: DataFrame, features: Features, target: str, n_folds: int, solve: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Fit a model for each ``fold`` on all other folds, and add ``scores``: each row's score under every model.
 
-    Returns a function that gives the SQL expression for a row's score under the model of a given fold.
+    A row's held-out score is ``scores[fold]``. The rows are read once to fit and again to score.
     """
     moments = fold_moments(rows, features, target, n_folds)
-    models = np.array([solve(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(n_folds)])
+    weights = np.column_stack([solve(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(n_folds)])
 
-    def score(fold: str) -> str:
-        terms = [
-            f"array({', '.join(f'{weight!r}D' for weight in weights.tolist())})[{fold}] * DOUBLE({feature})"
-            for feature, weights in zip(("1", *features), models.T)
-            if weights.any()
-        ]
-        return f"({' + '.join(terms) or '0D'})"
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def score(numbers: pa.Array, bit_sets: pa.Array) -> pa.Array:
+        scores = _design_matrix(numbers, bit_sets) @ weights
+        return pa.ListArray.from_arrays(np.arange(len(scores) + 1, dtype=np.int32) * n_folds, scores.ravel())
 
-    return score
+    return rows.withColumn("scores", score(*features.arrays()))

@@ -26,10 +26,13 @@ def last_by(
 ) -> DataFrame:
     """The ``values`` of each group's last row in ``order`` (nulls come first), beside any named SQL aggregates.
 
-    This is an aggregation rather than a window, so each task passes on a single row per group.
+    This is an aggregation rather than a window, so each task passes on a single row per group. Spark sorts the rows
+    to find it. Leading the keys with their hash spares that sort from comparing urls, which all begin alike.
     """
     last_row = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
-    return aggregate(rows, keys, **aggregates, last_row=last_row).selectExpr(*keys, *aggregates, "last_row.*")
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash")
+    groups = aggregate(hashed, ["key_hash", *keys], **aggregates, last_row=last_row)
+    return groups.selectExpr(*keys, *aggregates, "last_row.*")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, n: int, rank: str) -> DataFrame:
@@ -78,4 +81,4 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     shifts = aggregate(ranged, ["part"], size="count(*)", first="min(serial)").selectExpr(
         "part", f"{before} - first + 1 AS shift"
     )
-    return ranged.join(F.broadcast(shifts), "part").selectExpr(*rows.columns, f"serial + shift AS {name}")
+    return ranged.join(F.broadcast(shifts), "part").selectExpr("* EXCEPT (part, serial, shift)", f"serial + shift AS {name}")

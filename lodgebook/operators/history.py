@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from lodgebook.config import SITE, Site
 from lodgebook.functions.facilities import packed_flags
 from lodgebook.functions.text import quoted
-from lodgebook.functions.times import capture_day, capture_stamp
-from lodgebook.operators.grouping import aggregate, last_by, named
+from lodgebook.functions.times import begins_with_day, capture_stamp
+from lodgebook.operators.grouping import aggregate, last_by, named, number_rows
 from lodgebook.operators.records import identity_fields, offer_fields
+from lodgebook.schemas import PROVENANCE
 
 # Of two stored rows, the later one has the greater capture time, and then the greater id.
 STORED_ORDER = ["ds", "row_id"]
@@ -34,7 +35,9 @@ def flag_columns(history: DataFrame) -> list[str]:
 
 def dated(history: DataFrame) -> DataFrame:
     """The rows whose ``ds`` tells a day, with that ``scrape_day``."""
-    return history.selectExpr("*", f"{capture_day('ds')} AS scrape_day").where("scrape_day IS NOT NULL")
+    # Testing the form in a filter of its own runs the pattern once per row, rather than for filter and column each.
+    well_formed = history.where(begins_with_day("ds"))
+    return well_formed.selectExpr("*", "try_cast(ds AS DATE) AS scrape_day").where("scrape_day IS NOT NULL")
 
 
 def latest(history: DataFrame, keys: Sequence[str], values: Sequence[str], **aggregates: str) -> DataFrame:
@@ -138,6 +141,12 @@ def without_repeats(history: DataFrame) -> DataFrame:
     )
 
 
+def as_history(stored: DataFrame) -> DataFrame:
+    """The records of the datasets with a new ``row_id`` in place of their provenance, ascending with capture time."""
+    numbered = number_rows(stored, ["place_alias", "ds", *PROVENANCE], "position")
+    return numbered.selectExpr("position AS row_id", *(quoted(name) for name in stored.columns if name not in PROVENANCE))
+
+
 def current_rows(history: DataFrame) -> DataFrame:
     """The latest stored row of each listing, as a table of current listings starts out."""
     return latest(history, ["url"], CURRENT_COLUMNS).selectExpr("*", "CAST(NULL AS BIGINT) AS card_id")

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgebook.functions.facilities import packed_flags, unpacked_flags
-from lodgebook.operators.crossfit import cross_fit, discriminant, fold_of, ridge
+from lodgebook.functions.facilities import packed_flags
+from lodgebook.operators.crossfit import Features, cross_fit, discriminant, fold_of, ridge
 from lodgebook.operators.grouping import aggregate, join_groups
 from lodgebook.operators.history import ANY_SUPERHOST_SEARCH, flag_columns, latest_with_flags
 from lodgebook.sources.scratch import checkpoint
@@ -16,8 +16,8 @@ from lodgebook.sources.scratch import checkpoint
 SEGMENT_FEATURES = ("log_price", "bedrooms", "beds", "n_facilities")
 
 _COUNTS = ("bedrooms", "beds", "baths", "half_baths", "shared_baths", "n_reviews")
-_TYPE_BUCKETS = 40
-_CARD_FACTS = [*_COUNTS, "is_studio", "avg_rating", "price", f"pmod(xxhash64(type), {_TYPE_BUCKETS}) AS type_bucket"]
+# Types of home are open-ended, so each is hashed to one bit of a set.
+_CARD_FACTS = [*_COUNTS, "is_studio", "avg_rating", "price", "shiftleft(1L, pmod(hash(type), 64)) AS type_bits"]
 # A place's own price level counts half once it rests on so many listings.
 _PLACE_PRIOR_LISTINGS = 2
 
@@ -27,19 +27,18 @@ def _logarithm(value: str) -> str:
     return f"log1p(least(greatest({value}, 0), 1E6))"
 
 
-def _card_features(history: DataFrame) -> list[str]:
+def _card_features(history: DataFrame, *more: str) -> Features:
     """What a card shows apart from its price, as features over ``_CARD_FACTS`` and the packed flags."""
     stars = "least(greatest(coalesce(avg_rating, 4.5), 0), 5)"
-    return [
+    numbers = [
         *map(_logarithm, _COUNTS),
         *(f"{name} IS NULL" for name in (*_COUNTS, "avg_rating")),
         "is_studio IS TRUE",
         stars,
         # Ratings crowd just below five stars, where the last hundredths tell the most.
         f"ln(5.1 - {stars})",
-        *(f"type_bucket = {bucket}" for bucket in range(_TYPE_BUCKETS)),
-        *unpacked_flags(flag_columns(history)).values(),
     ]
+    return Features([*numbers, *more], ["type_bits", *packed_flags(flag_columns(history))])
 
 
 def predict_prices(history: DataFrame, n_folds: int) -> DataFrame:
@@ -50,15 +49,18 @@ def predict_prices(history: DataFrame, n_folds: int) -> DataFrame:
     """
     facts = latest_with_flags(history, ["url"], ["place_alias", *_CARD_FACTS]).where("price > 0")
     listings = checkpoint(facts.selectExpr("*", f"{fold_of('url', n_folds)} AS fold"))
-    score = cross_fit(listings, _card_features(history), "ln(price)", n_folds, ridge)
-    residuals = listings.selectExpr("*", f"explode(array_remove(sequence(0, {n_folds - 1}), fold)) AS model").selectExpr(
-        "place_alias", "model AS fold", f"ln(price) - {score('model')} AS residual"
-    )
-    levels = aggregate(residuals, ["place_alias", "fold"], level=f"sum(residual) / (count(*) + {_PLACE_PRIOR_LISTINGS})")
-    scored = listings.selectExpr("url", "place_alias", "price", "fold", f"{score('fold')} AS score")
-    return join_groups(scored, levels, ["place_alias", "fold"], "left").selectExpr(
-        "url", "place_alias", "price", "fold", "exp(least(greatest(score + coalesce(level, 0), -700), 700)) AS predicted_price"
+    scored = cross_fit(listings, _card_features(history), "ln(price)", n_folds, ridge)
+    # Under each model, only the listings that it was fitted on may set the level of their place.
+    residuals = (
+        scored.selectExpr("*", "posexplode_outer(scores) AS (model, score)")
+        .where("model != fold")
+        .selectExpr("place_alias", "model AS fold", "ln(price) - score AS residual")
     )
+    place = ["place_alias", "fold"]
+    levels = aggregate(residuals, place, level=f"sum(residual) / (count(*) + {_PLACE_PRIOR_LISTINGS})")
+    held_out = scored.selectExpr("url", "price", *place, "scores[fold] AS score")
+    prediction = "exp(least(greatest(score + coalesce(level, 0), -700), 700)) AS predicted_price"
+    return join_groups(held_out, levels, place, "left").selectExpr("url", "place_alias", "price", "fold", prediction)
 
 
 def price_errors(predictions: DataFrame) -> DataFrame:
@@ -77,8 +79,9 @@ def predict_superhosts(history: DataFrame, n_folds: int) -> DataFrame:
     """Each listing with the ``probability`` of a superhost, by a model that has seen no label of its ``fold``."""
     facts = latest_with_flags(history, ["url"], _CARD_FACTS, is_superhost=ANY_SUPERHOST_SEARCH)
     listings = checkpoint(facts.selectExpr("*", f"{fold_of('url', n_folds)} AS fold"))
-    log_odds = cross_fit(listings, [*_card_features(history), _logarithm("price")], "is_superhost", n_folds, discriminant)
-    return listings.selectExpr("url", "is_superhost", "fold", f"1 / (1 + exp(-{log_odds('fold')})) AS probability")
+    features = _card_features(history, _logarithm("price"))
+    scored = cross_fit(listings, features, "is_superhost", n_folds, discriminant)
+    return scored.selectExpr("url", "is_superhost", "fold", "1 / (1 + exp(-scores[fold])) AS probability")
 
 
 def area_under_curve(predictions: DataFrame) -> DataFrame:

@@ -14,34 +14,27 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lodgebook.config import SITE, Selector, Site
-from lodgebook.functions import markup, paging
+from lodgebook.functions import paging
+from lodgebook.functions.markup import Markup
 from lodgebook.operators.grouping import named
 from lodgebook.schemas import CARD_TEXT_COLUMNS, LONG, TEXT, struct
 
 _PAGES_PER_STEP = 256
 
 
-def map_pages(
-    pages: DataFrame,
-    read: Callable[[str, markup.TagCache], tuple],
-    results: Mapping[str, DataType],
-    selectors: Sequence[Selector] = (),
-) -> DataFrame:
-    """Replace the column ``html`` by the ``results`` that ``read`` returns for it. Null is read as an empty page.
+def map_pages(pages: DataFrame, read: Callable[[Markup], list[pa.Array]], results: Mapping[str, DataType]) -> DataFrame:
+    """Replace the column ``html`` by the columns that ``read`` makes of each batch, named and typed by ``results``.
 
     Spark cannot prune columns or push filters through this step, so select and filter before it.
     """
     kept = [column for column in pages.schema if column.name != "html"]
     names = [column.name for column in kept]
-    result_type = to_arrow_type(struct(results))
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = markup.TagCache(selectors)
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_STEP):
                 step = batch.slice(start, _PAGES_PER_STEP)
-                values = pa.array([read(html or "", cache) for html in step["html"].to_pylist()], result_type)
-                yield pa.record_batch([*step.select(names).columns, *values.flatten()], names=[*names, *results])
+                yield pa.record_batch([*step.select(names).columns, *read(Markup(step["html"]))], [*names, *results])
 
     return pages.mapInArrow(read_batches, StructType([*kept, *struct(results)]))
 
@@ -59,21 +52,18 @@ def pick_elements(
     """
     fields, counts = fields or {}, counts or {}
     results: dict[str, DataType] = {**dict.fromkeys(counts, LONG), **dict.fromkeys(fields, TEXT)}
-    selectors = [*counts.values(), *fields.values()]
-    counted, picked, card = range(len(counts)), range(len(counts), len(selectors)), len(selectors)
     if cards:
         results["cards"] = ArrayType(struct(dict.fromkeys(cards[1], TEXT)))
-        selectors += [cards[0], *cards[1].values()]
-    in_card = range(card + 1, len(selectors))
 
-    def read(html: str, cache: markup.TagCache) -> tuple:
-        page = markup.Page(html, cache)
-        values = [*(len(page.found[selector]) for selector in counted), *map(page.pick, picked)]
+    def read(markup: Markup) -> list[pa.Array]:
+        found = [*map(markup.count, counts.values()), *(markup.pick(each, markup.pages) for each in fields.values())]
         if cards:
-            values.append([tuple([page.pick(field, start) for field in in_card]) for start in page.found[card]])
-        return tuple(values)
+            starts = markup.find(cards[0])
+            scope = starts, markup.ends[starts]
+            found.append(markup.per_page(starts, {name: markup.pick(each, scope) for name, each in cards[1].items()}))
+        return found
 
-    return map_pages(pages, read, results, selectors)
+    return map_pages(pages, read, results)
 
 
 def read_results(

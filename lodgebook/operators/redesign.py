@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from lodgebook.config import SITE, Site
-from lodgebook.functions import markup
+from lodgebook.config import SITE, Selector, Site
+from lodgebook.functions.markup import Markup
 from lodgebook.functions.text import literal, literal_array
-from lodgebook.operators.grouping import aggregate, first_rows, join_groups
+from lodgebook.operators.grouping import aggregate, first_rows, join_groups, named
 from lodgebook.operators.pages import explode_cards, map_pages, pick_elements, read_results, without_copies
-from lodgebook.schemas import CARD_TEXT_COLUMNS, INT, TEXT, struct
+from lodgebook.schemas import CARD_TEXT_COLUMNS, LONG, TEXT, struct
 from lodgebook.sources.scratch import checkpoint
 
-# A replacement resembles the lost class at least so much, and shares at most such a part of its pages with it.
-MIN_SIMILARITY = 0.5
-MAX_SHARED_PAGES = 0.1
+# A replacement resembles the lost class at least so much, and at most such a share of it stands on pages with that one.
+MIN_SIMILARITY = 0.6
+MAX_BESIDE_OLD = 0.1
 
-_DIGITS, _WORDS = re.compile(r"\d[\d.,]*"), re.compile(r"[^\W\d]+(?:[ '.-]+[^\W\d]+)*")
+# An element's traits are the tags at these distances from its start tag and its end, and the shape of its text.
+_AROUND_START, _AROUND_END = (-2, -1, 1, 2, 3), (-1, 1, 2)
+_N_TRAITS = len(_AROUND_START) + len(_AROUND_END) + 1
+_CANDIDATE = ["pattern", "class_name"]
 
 
 def _dated_html(pages: DataFrame) -> DataFrame:
@@ -32,29 +36,35 @@ def _dated_html(pages: DataFrame) -> DataFrame:
 def missing_fields(pages: DataFrame, site: Site = SITE) -> DataFrame:
     """Per day, how many cards lack each field; under the field ``card``, how many pages lack any card."""
     gaps = {name: f"size(cards) - size(array_compact(cards.{name}))" for name in CARD_TEXT_COLUMNS}
-    per_page = read_results(_dated_html(pages), site).selectExpr(
-        "page_id", "fetch_day", "size(cards) AS n_cards", *(f"{gap} AS {name}" for name, gap in gaps.items())
-    )
+    per_page = read_results(_dated_html(pages), site)
     days = aggregate(
-        without_copies(per_page),
+        per_page.selectExpr("page_id", "fetch_day", "size(cards) AS n_cards", *named(gaps)).distinct(),
         ["fetch_day"],
         n_pages="count(*)",
         n_cardless="count_if(n_cards = 0)",
         **{name: f"sum({name})" for name in ("n_cards", *gaps)},
     )
     fields = ["'card', n_pages, n_cardless", *(f"'{name}', n_cards, {name}" for name in gaps)]
-    return days.selectExpr(
-        "fetch_day", f"stack({len(fields)}, {', '.join(fields)}) AS (field, n_checked, n_missing)"
-    ).selectExpr("*", "try_divide(n_missing, n_checked) AS missing_share")
+    stacked = days.selectExpr("fetch_day", f"stack({len(fields)}, {', '.join(fields)}) AS (field, n_checked, n_missing)")
+    return stacked.selectExpr("*", "try_divide(n_missing, n_checked) AS missing_share")
+
+
+def _tally(markup: Markup, elements: np.ndarray, **columns: pa.Array) -> pa.Array:
+    """Per page, the distinct rows of some columns about elements, each with the number ``n`` of its elements."""
+    rows = pa.table({"page": markup.pages[1].searchsorted(elements), "element": elements, **columns})
+    groups = rows.group_by(["page", *columns], use_threads=False).aggregate([("element", "min"), ([], "count_all")])
+    groups = groups.sort_by("element_min").rename_columns({"count_all": "n"})
+    return markup.per_page(groups["element_min"].to_numpy(), {name: groups[name].combine_chunks() for name in (*columns, "n")})
 
 
 def class_census(pages: DataFrame) -> DataFrame:
     """Every tag and class, with its numbers of elements and pages and the first and last day on which it was seen."""
 
-    def read(html: str, cache: markup.TagCache) -> tuple:
-        return ([(*name, n) for name, n in markup.count_classes(html, cache).items()],)
+    def read(markup: Markup) -> list[pa.Array]:
+        elements, classes = markup.classes()
+        return [_tally(markup, elements, tag=markup.names(elements), class_name=classes)]
 
-    entry = struct({"tag": TEXT, "class_name": TEXT, "n": INT})
+    entry = struct({"tag": TEXT, "class_name": TEXT, "n": LONG})
     per_page = without_copies(map_pages(_dated_html(pages), read, {"classes": ArrayType(entry)}))
     return aggregate(
         per_page.selectExpr("fetch_day", "inline(classes)"),
@@ -66,110 +76,103 @@ def class_census(pages: DataFrame) -> DataFrame:
     )
 
 
-def _read_traits(html: str, cache: markup.TagCache) -> tuple:
-    """Which selectors find nothing on the page, and how often each class has each trait; trait ``''`` counts all.
+def _traits(markup: Markup, elements: np.ndarray) -> pa.Array:
+    """The traits of each element, separated by blanks. They name no classes, and so outlast the renaming of all."""
+    ends = markup.ends[elements]
+    tokens = [*(elements + step for step in _AROUND_START), *(ends + step for step in _AROUND_END)]
+    # The text up to the second tag inside, with "a" for words and "0" for numbers: "4 guests" has the shape "0a".
+    openings = markup.text_between(elements, np.minimum(ends, elements + 2)).dictionary_encode()
+    shapes = pc.replace_substring_regex(openings.dictionary, r"[0-9][0-9.,]*", "0")
+    shapes = pc.replace_substring_regex(shapes, r"[\pL\pM\s'.-]+", "a").take(openings.indices)
+    return pc.binary_join_element_wise(*map(markup.names, tokens), shapes, " ")
+
+
+def _trait_tallies(pages: DataFrame, patterns: Mapping[Selector, list[str]]) -> DataFrame:
+    """For each ``pattern``, how often the classes of its tag have each trait, on pages where it ``is_lost`` or not."""
+
+    def read(markup: Markup) -> list[pa.Array]:
+        elements, classes = markup.classes()
+        traits = _tally(markup, elements, tag=markup.names(elements), class_name=classes, traits=_traits(markup, elements))
+        return [traits, *map(markup.count, patterns)]
+
+    entry = struct({"tag": TEXT, "class_name": TEXT, "traits": TEXT, "n": LONG})
+    counts = {f"n_matches_{pos}": LONG for pos in range(len(patterns))}
+    per_page = without_copies(map_pages(_dated_html(pages), read, {"classes": ArrayType(entry), **counts}))
+    lost = ", ".join(f"{name} = 0" for name in counts)
+    described = ", ".join(
+        f"struct({pos}, {literal(selector.tag)}, {literal_array(selector.classes)}, {literal_array(fields)}, lost[{pos}])"
+        for pos, (selector, fields) in enumerate(patterns.items())
+    )
+    tallies = aggregate(
+        per_page.selectExpr("fetch_day", f"array({lost}) AS lost", "inline(classes)"),
+        ["lost", "tag", "class_name", "traits"],
+        n="sum(n)",
+        first_day="min(fetch_day)",
+    )
+    return (
+        tallies.selectExpr("*", f"inline(array({described})) AS (pattern, pattern_tag, classes, fields, is_lost)")
+        .where("tag = pattern_tag")
+        .selectExpr("* EXCEPT (lost, traits)", "posexplode(split(traits, ' ')) AS (slot, trait)")
+    )
+
 
-    Traits name no classes, so they outlast a redesign that renames every one: the tags around and inside an
-    element, its place among its like, and the shape of its first text.
-    """
-    page = markup.Page(html, cache)
-    counts: Counter[tuple[str, str, str]] = Counter()
-    for parent, children in page.children().items():
-        around = "" if parent is None else page.tags[parent].name
-        for place, element in enumerate(children):
-            tag = page.tags[element]
-            if parent is not None:
-                counts.update((around, name, f"holds {tag.name}") for name in page.tags[parent].classes)
-            if tag.classes:
-                shape = _DIGITS.sub("0", _WORDS.sub("a", page.first_text(element)))
-                traits = ("", f"in {around}", f"followed by {min(len(children) - place - 1, 5)}", f"reads {shape}")
-                counts.update((tag.name, name, trait) for name in tag.classes for trait in traits)
-    return [pos for pos, matches in enumerate(page.found) if not matches], [(*key, n) for key, n in counts.items()]
+def _trait_shares(tallies: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The share of each group's elements that has each trait."""
+    totals = aggregate(tallies.where("slot = 0"), keys, total="sum(n)")
+    counts = aggregate(tallies, [*keys, "slot", "trait"], n="sum(n)")
+    return join_groups(counts, totals, keys).selectExpr(*keys, "slot", "trait", f"n / total AS {name}")
 
 
 def find_replacements(pages: DataFrame, site: Site = SITE) -> DataFrame:
     """For each selector whose class the site has renamed, the new ``class_name``. At most one row per ``field``.
 
     The pages have to reach back to before the change. A candidate is a class of the same tag that shows up where
-    the selector finds nothing, and hardly anywhere else. Its ``similarity`` is the weighted Jaccard index between the
-    traits of its elements and those of the old ones. Candidate and old class must be each other's best match.
+    the selector finds nothing, and hardly anywhere else. Its ``similarity`` is the mean overlap between the traits of
+    its elements and those of the old ones. Candidate and old class must be each other's best match.
     """
-    fields: dict[tuple[str, tuple[str, ...]], list[str]] = {}
-    for name, selector in site.selectors.items():
+    patterns: dict[Selector, list[str]] = {}
+    for field, selector in site.selectors.items():
         if selector.classes:
-            fields.setdefault((selector.tag, selector.classes), []).append(name)
-    patterns = ", ".join(
-        f"struct({pos}, {literal(tag)}, {literal_array(classes)}, {literal_array(names)})"
-        for pos, ((tag, classes), names) in enumerate(fields.items())
-    )
-    pattern_type = "ARRAY<STRUCT<pattern: INT, pattern_tag: STRING, classes: ARRAY<STRING>, fields: ARRAY<STRING>>>"
-
-    entry = struct({"tag": TEXT, "class_name": TEXT, "trait": TEXT, "n": INT})
-    per_page = map_pages(
-        _dated_html(pages),
-        _read_traits,
-        {"lost": ArrayType(INT), "traits": ArrayType(entry)},
-        [site.selectors[names[0]] for names in fields.values()],
-    )
-    tallies = checkpoint(
-        aggregate(
-            without_copies(per_page).selectExpr("lost", "fetch_day", "inline(traits)"),
-            ["lost", "tag", "class_name", "trait"],
-            n="sum(n)",
-            n_pages="count(*)",
-            first_day="min(fetch_day)",
-        )
-        .selectExpr("*", f"inline(CAST(array({patterns}) AS {pattern_type}))")
-        .where("tag = pattern_tag")
-    )
-    in_use = literal_array(name for _, classes in fields for name in classes)
-    scored = _similarities(tallies.where("array_contains(classes, class_name)"), tallies.where(f"NOT array_contains({in_use}, class_name)"))
-    best_pattern = first_rows(scored, ["tag", "class_name"], "similarity DESC, pattern", 1, "pattern_rank")
-    # Of classes that fit about equally well, the commoner one marks all elements and the other only some of them.
-    best_class = first_rows(best_pattern, ["pattern"], "similarity * ln(1 + n_elements) DESC, class_name", 1, "class_rank")
-    return best_class.selectExpr("explode(fields) AS field", "tag", "class_name", "similarity", "n_pages", "first_day")
-
-
-def _similarities(old: DataFrame, others: DataFrame) -> DataFrame:
-    """The candidates for each pattern that are similar enough, from the tallies of its own and of other classes."""
-    candidate = ["pattern", "class_name"]
-    where_lost = "array_contains(lost, pattern)"
+            patterns.setdefault(Selector(selector.tag, selector.classes), []).append(field)
+    tallies = checkpoint(_trait_tallies(pages, patterns))
+    others = tallies.where(~tallies.class_name.isin([name for selector in patterns for name in selector.classes]))
     candidates = aggregate(
-        others.where("trait = ''"),
-        [*candidate, "tag", "fields"],
-        n_elements=f"sum(n) FILTER (WHERE {where_lost})",
-        n_pages=f"sum(n_pages) FILTER (WHERE {where_lost})",
-        first_day=f"min(first_day) FILTER (WHERE {where_lost})",
-        all_pages="sum(n_pages)",
-    ).where(f"n_pages >= (1 - {MAX_SHARED_PAGES}) * all_pages")
-    new_counts = aggregate(others.where(f"trait != '' AND {where_lost}"), [*candidate, "trait"], n="sum(n)")
-    old_counts = aggregate(old.where("trait != ''"), ["pattern", "trait"], old_n="sum(n)")
-    old_totals = aggregate(old, ["pattern"], old_elements="sum(IF(trait = '', n, 0))", old_traits="sum(IF(trait = '', 0, n))")
-    compared = join_groups(join_groups(new_counts, candidates, candidate), old_totals, ["pattern"])
-    shared = "sum(least(n / n_elements, coalesce(old_n, 0) / old_elements))"
-    return aggregate(
-        join_groups(compared, old_counts, ["pattern", "trait"], "left"),
-        [name for name in candidates.columns if name != "all_pages"],
-        similarity=f"{shared} / (sum(n / n_elements) + max(old_traits / old_elements) - {shared})",
-    ).where(f"similarity >= {MIN_SIMILARITY}")
+        others.where("slot = 0"),
+        [*_CANDIDATE, "tag", "fields"],
+        n_elements="sum(n) FILTER (WHERE is_lost)",
+        first_day="min(first_day) FILTER (WHERE is_lost)",
+        n_anywhere="sum(n)",
+    ).where(f"n_elements >= (1 - {MAX_BESIDE_OLD}) * n_anywhere")
+
+    old = _trait_shares(tallies.where("array_contains(classes, class_name)"), ["pattern"], "old_share")
+    new = _trait_shares(others.where("is_lost"), _CANDIDATE, "new_share")
+    overlap = f"sum(least(old_share, new_share)) / {_N_TRAITS}"
+    similar = aggregate(join_groups(new, old, ["pattern", "slot", "trait"]), _CANDIDATE, similarity=overlap)
+    scored = candidates.join(similar.where(f"similarity >= {MIN_SIMILARITY}"), _CANDIDATE)
+
+    best = first_rows(scored, ["tag", "class_name"], "similarity DESC, pattern", 1, "pattern_rank")
+    # Of classes that fit about equally well, the commoner one marks all the elements and the other only some.
+    best = first_rows(best, ["pattern"], "similarity + ln(n_elements) / 20 DESC, class_name", 1, "class_rank")
+    return best.selectExpr("explode(fields) AS field", "tag", "class_name", "similarity", "n_elements", "first_day")
 
 
 def repaired_site(site: Site, replacements: Mapping[str, str]) -> Site:
     """A site whose selectors take each field's new class as well as the old, and so read pages of both designs."""
-    widened = {
-        field: replace(site.selectors[field], classes=(*site.selectors[field].classes, class_name))
-        for field, class_name in replacements.items()
-    }
-    return site.with_selectors(widened)
+    old = site.selectors
+    return site.with_selectors(
+        {field: replace(old[field], classes=(*old[field].classes, name)) for field, name in replacements.items()}
+    )
 
 
 def reread_cards(pages: DataFrame, replacements: Mapping[str, str], site: Site = SITE) -> DataFrame:
     """The cards of the pages that use a new class, with the names of the ``repaired_fields`` of their page."""
     repaired = repaired_site(site, replacements)
-    uses = {f"n_{field}": replace(site.selectors[field], classes=(name,)) for field, name in sorted(replacements.items())}
+    uses = {f"n_{field}": Selector(site.selectors[field].tag, (name,)) for field, name in replacements.items()}
     mentions_one = " OR ".join(["false", *(f"contains(html, {literal(name)})" for name in set(replacements.values()))])
-    cards = (repaired.selectors["card"], repaired.pick(*CARD_TEXT_COLUMNS))
+    cards = repaired.selectors["card"], repaired.pick(*CARD_TEXT_COLUMNS)
     read = pick_elements(pages.where(mentions_one).select("page_id", "html"), counts=uses, cards=cards)
     used = "".join(f", IF(n_{field} > 0, {literal(field)}, NULL)" for field in sorted(replacements))
-    affected = read.selectExpr("page_id", f"concat_ws(','{used}) AS repaired_fields", "cards").where("repaired_fields != ''")
-    return explode_cards(without_copies(affected)).select("page_id", "card_pos", *CARD_TEXT_COLUMNS, "repaired_fields")
+    affected = read.selectExpr("page_id", f"concat_ws(','{used}) AS repaired_fields", "cards")
+    return explode_cards(without_copies(affected.where("repaired_fields != ''"))).selectExpr(
+        "page_id", "card_pos", *CARD_TEXT_COLUMNS, "repaired_fields"
+    )

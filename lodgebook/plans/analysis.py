@@ -28,6 +28,11 @@ def filter_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.label_audit(_history(spark, tables_dir), Tables(spark, tables_dir).search_filters())
 
 
+def corrected_search_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the rows that were stored under the wrong search, each with the label that fits its type of home."""
+    return audits.corrected_labels(_history(spark, tables_dir), Tables(spark, tables_dir).search_filters())
+
+
 def room_spot_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pull out stored studios and homes with shared or half baths, to check how their room lines were read."""
     return audits.special_rooms(_history(spark, tables_dir))

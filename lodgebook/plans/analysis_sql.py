@@ -42,14 +42,21 @@ SELECT place_alias, scrape_day + 1 AS gap_start,
        (gap_end - gap_start + 1)::INT AS n_days
 FROM (SELECT DISTINCT place_alias, scrape_day FROM {DATED_ROWS}) QUALIFY n_days > 0"""
 
-WRONG_LABELS = """
+_TYPED_ROWS = """(
+    SELECT *, CASE WHEN type LIKE 'Entire %' THEN 'Entire home'
+                   WHEN type IN ('Hotel room', 'Private room', 'Shared room') THEN type END AS own
+    FROM listing_history JOIN search_filters USING (search_filter) WHERE room_type IS NOT NULL)"""
+
+WRONG_LABELS = f"""
 SELECT place_alias, search_filter, count(*) AS n_rows, count(*) - count(own) AS n_unclear,
        count(*) FILTER (own != room_type) AS n_wrong, n_wrong / nullif(count(own), 0) AS wrong_share
-FROM (SELECT *, CASE WHEN type LIKE 'Entire %' THEN 'Entire home'
-                     WHEN type IN ('Hotel room', 'Private room', 'Shared room') THEN type END AS own
-      FROM listing_history)
-JOIN search_filters USING (search_filter)
-WHERE room_type IS NOT NULL GROUP BY place_alias, search_filter"""
+FROM {_TYPED_ROWS} GROUP BY place_alias, search_filter"""
+
+CORRECTED_LABELS = f"""
+SELECT row_id, place_alias, url, type, saved.search_filter, fitting.search_filter AS corrected_filter
+FROM {_TYPED_ROWS} saved
+LEFT JOIN search_filters fitting ON fitting.room_type = own AND fitting.superhost = saved.superhost
+WHERE own != saved.room_type"""
 
 SPECIAL_ROOMS = """
 SELECT row_id, place_alias, url, guests, bedrooms, beds, is_studio, baths, half_baths, shared_baths

@@ -57,5 +57,5 @@ def extend_facility_schema(
     extended = folder.vocabulary(tables)
     datasets = folder.datasets(extended)
     datasets.append(records.conform(records.widen(history, extended), datasets.flags), ["row_id"])
-    datasets.append(records.listing_records(tables.read("card_texts"), extended, ["card_id", "place_alias"], site), ["card_id"])
+    datasets.append(records.listing_records(tables.read_spread("card_texts"), extended, ["card_id", "place_alias"], site), ["card_id"])
     return vocabulary.with_flag_counts(table.read(), datasets.read().where("card_id IS NOT NULL"), extended)

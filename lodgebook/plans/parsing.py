@@ -43,14 +43,15 @@ def parse_room_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_room_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read each card's room counts as the datasets store them: guests equal beds, one bed is null, a half bath is 0."""
-    cards = records.with_room_tokens(_cards(spark, tables_dir))
+    cards = records.with_room_tokens(Tables(spark, tables_dir).read_spread("card_texts"))
     return cards.selectExpr("card_id", *named(records.room_fields()), "size(room_tokens) = 0 AS parse_error")
 
 
 def parse_room_info_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read each card's room counts as they are meant, with real guest counts, singulars, private and half baths."""
-    cards = _cards(spark, tables_dir).selectExpr("card_id", f"{rooms.room_tokens(line_items('room_text'))} AS tokens")
-    return cards.selectExpr("card_id", *named(rooms.intended_reading("tokens")))
+    cards = Tables(spark, tables_dir).read_spread("card_texts")
+    tokens = cards.selectExpr("card_id", f"{rooms.room_tokens(line_items('room_text'))} AS tokens")
+    return tokens.selectExpr("card_id", *named(rooms.intended_reading("tokens")))
 
 
 def room_info_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,6 +71,6 @@ def validate_cards(
     complaint = "raise_error(concat('Unreadable card ', card_id, ': ', array_join(reasons, ', ')))"
     verdict = f"IF(size(reasons) = 0, 'sound', {complaint if strict else repr('quarantined')}) AS verdict"
     checked = DataFolder(spark, data_dir).table("checked_cards")
-    cards = records.with_faults(tables.read("card_texts"), tables.vocabulary())
+    cards = records.with_faults(tables.read_spread("card_texts"), tables.vocabulary())
     checked.publish(cards.selectExpr("*", verdict), partition_by=["verdict"])
     return records.fault_rows(checked.read().where("verdict = 'quarantined'"), ["card_id"])

@@ -37,7 +37,7 @@ def crawl_all_places(
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
     vocabulary = folder.vocabulary(tables)
-    fetches = StagedFetches(frontier.read_fetches(tables.pages(), tables.read("places"), tables.search_filters(), site))
+    fetches = StagedFetches(frontier.read_fetches(tables.read_spread("search_pages"), tables.read("places"), tables.search_filters(), site))
     used = checkpoint(frontier.used_pages(fetches.outline, site))
 
     # Verdicts are stored before any record, so that a rerun finishes the very visits that this run began to store.
@@ -78,7 +78,7 @@ def record_searches(
     of records that the datasets hold for it. The report ``dataset_locations`` tells where they lie.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    log, places, filters = tables.pages(), tables.read("places"), tables.search_filters()
+    log, places, filters = tables.read_spread("search_pages"), tables.read("places"), tables.search_filters()
     if search_filter is not None:
         filters = [each for each in filters if each.label == search_filter]
         if not filters:

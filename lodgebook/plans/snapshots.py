@@ -39,7 +39,7 @@ def raw_snapshot_create(
     spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, site: Site = SITE
 ) -> DataFrame:
     """Save the raw strings of every card in columns ``a`` to ``h``, as a fresh version of the table ``raw_snapshot``."""
-    cards = pages.cards_of(Tables(spark, tables_dir).pages().select("page_id", "html"), site, snapshots.LETTER_FIELDS)
+    cards = pages.cards_of(Tables(spark, tables_dir).read_spread("search_pages").select("page_id", "html"), site, snapshots.LETTER_FIELDS)
     table = DataFolder(spark, data_dir).table("raw_snapshot")
     table.publish(snapshots.letter_layout(cards, ["page_id", "card_pos"], site))
     return table.read()
@@ -54,7 +54,7 @@ def daily_csv_snapshots(
     """
     tables = Tables(spark, tables_dir)
     fetches = StagedFetches(
-        frontier.read_fetches(tables.pages(), tables.read("places"), tables.search_filters(), site, snapshots.LETTER_FIELDS)
+        frontier.read_fetches(tables.read_spread("search_pages"), tables.read("places"), tables.search_filters(), site, snapshots.LETTER_FIELDS)
     )
     chosen = checkpoint(snapshots.daily_pages(frontier.used_pages(fetches.outline, site)))
     keep = [*SNAPSHOT_KEY, "CAST(first_row_no + card_pos AS INT) AS row_no"]

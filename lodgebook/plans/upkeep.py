@@ -43,7 +43,7 @@ def append_to_datasets(
     folder.datasets().append(tables.read("listing_history"), ["row_id"])
     vocabulary = folder.vocabulary(tables)
     datasets = folder.datasets(vocabulary)
-    new = records.listing_records(tables.read("card_texts"), vocabulary, ["card_id", "place_alias"], site)
+    new = records.listing_records(tables.read_spread("card_texts"), vocabulary, ["card_id", "place_alias"], site)
     datasets.append(new, ["card_id"])
     return (
         datasets.read()
@@ -67,13 +67,19 @@ def legacy_backfill(spark: SparkSession, tables_dir: str, data_dir: str | None =
     datasets = folder.datasets(vocabulary)
     side_by_side(
         spark,
-        lambda: datasets.append(snapshots.legacy_records(rows, labels, vocabulary), snapshots.ROW_KEY),
+        lambda: datasets.append(snapshots.legacy_records(tables.read_spread("letter_rows"), labels, vocabulary), snapshots.ROW_KEY),
         lambda: folder.write_report("undated_snapshot_rows", snapshots.undated_rows(rows)),
     )
     shown = ["scrape_day" if name == "ds" else quoted(name) for name in datasets.record]
     return datasets.read().where("file_name IS NOT NULL").selectExpr(*snapshots.ROW_KEY, *shown)
 
 
+def export_history(spark: SparkSession, tables_dir: str, data_dir: str) -> DataFrame:
+    """Give everything in the datasets as a ``listing_history`` table, which is what the analyses take."""
+    folder = DataFolder(spark, data_dir)
+    return history.as_history(folder.datasets(folder.vocabulary(Tables(spark, tables_dir))).read())
+
+
 def current_listings_upsert(
     spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, site: Site = SITE
 ) -> DataFrame:

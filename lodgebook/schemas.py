@@ -19,48 +19,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from lodgebook.config import STANDARD_FACILITIES
+
 TEXT, FLAG, NUMBER = StringType(), BooleanType(), DoubleType()
 INT, LONG, DAY, TIME = IntegerType(), LongType(), DateType(), TimestampNTZType()
 
-# The facility flags of a listing record, in stored order.
-FLAG_COLUMNS = (
-    "gym_bool",
-    "wifi_bool",
-    "self_check_in_bool",
-    "air_conditioning_bool",
-    "pets_allowed_bool",
-    "indoor_fireplace_bool",
-    "hot_tub_bool",
-    "free_parking_bool",
-    "pool_bool",
-    "kitchen_bool",
-    "breakfast_bool",
-    "elevator_bool",
-    "washer_bool",
-    "dryer_bool",
-    "heating_bool",
-    "waterfront_bool",
-    "dishwasher_bool",
-    "beachfront_bool",
-    "ski_in_ski_out_bool",
-    "terrace_bool",
-    "sonos_sound_system_bool",
-    "bbq_grill_bool",
-    "hair_dryer_bool",
-    "chefs_kitchen_bool",
-    "wet_bar_bool",
-    "sun_loungers_bool",
-    "home_theater_bool",
-    "housekeeping_bool",
-    "gated_property_bool",
-    "gas_fireplace_bool",
-    "plunge_pool_bool",
-    "infinity_pool_bool",
-    "sun_deck_bool",
-    "game_room_bool",
-    "surround_sound_system_bool",
-    "resort_access_bool",
-)
+FLAG_COLUMNS = tuple(facility.column for facility in STANDARD_FACILITIES)
 IDENTITY_COLUMNS = ("url", "title", "type", "location")
 ROOM_COLUMNS = ("guests", "bedrooms", "beds", "is_studio", "baths", "half_baths", "shared_baths")
 

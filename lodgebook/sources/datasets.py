@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lodgebook.functions.text import literal, quoted
 from lodgebook.schemas import FLAG_COLUMNS, PROVENANCE, TEXT, SchemaError, record_types, require_columns, struct
 from lodgebook.sources import files
-from lodgebook.sources.scratch import stage
 
 # The characters that Spark percent-encodes in the name of a partition folder, and its name for an empty value.
 _ENCODED_CHARACTERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
@@ -39,14 +38,6 @@ class PlaceDatasets:
         defaults = {"place_alias": "''", **{name: "false" for name in self.flags if name not in FLAG_COLUMNS}}
         return stored.withColumns({name: F.expr(f"coalesce({quoted(name)}, {to})") for name, to in defaults.items()})
 
-    def history(self) -> DataFrame:
-        """All records in the shape of ``listing_history``, as the analyses take it.
-
-        They use ``row_id`` to break ties, so a record that came without one gets a stable hash of its provenance.
-        """
-        row_id = f"coalesce(row_id, xxhash64({', '.join(PROVENANCE)})) AS row_id"
-        return self.read().selectExpr(row_id, *map(quoted, self.record))
-
     def append(self, records: DataFrame, key: Sequence[str]) -> None:
         """Add the records whose ``key``, a set of provenance columns, is not stored yet.
 
@@ -69,10 +60,12 @@ class PlaceDatasets:
         )
 
     def _not_stored(self, records: DataFrame, key: Sequence[str]) -> DataFrame:
-        records = stage(records)
+        # Ids grow with time, so Parquet statistics rule out nearly all of the history without reading it, and only
+        # a repeated or overlapping append pays for the join.
         low, high = records.agg(F.min(key[0]), F.max(key[0])).first()
-        # Ids grow with time, so Parquet statistics rule out nearly all of the history without reading it.
         stored = self.read().where(F.col(key[0]).between(low, high)).select(*key)
+        if stored.isEmpty():
+            return records
         return records.join(stored, list(key), "left_anti").selectExpr(*map(quoted, records.columns))
 
     def location(self, place_alias: str) -> str:

@@ -27,13 +27,17 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
-        return self.spark.read.schema(struct(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(struct(TABLES[name])).parquet(self.path(name))
 
     def read_checked(self, name: str) -> DataFrame:
         """Like ``read``, but files that lack a declared column are an error, instead of reading null in it."""
-        require_columns(self.spark.read.parquet(f"{self.folder}/{name}.parquet", mergeSchema=True), TABLES[name])
+        require_columns(self.spark.read.parquet(self.path(name), mergeSchema=True), TABLES[name])
         return self.read(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,19 +50,19 @@ class Tables:
         # The braces make the path a pattern, which may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def pages(self, name: str = "search_pages") -> DataFrame:
-        """A table of web pages whose markup is going to be read."""
+    def read_spread(self, name: str) -> DataFrame:
+        """Like ``read``, for a job that does much work per row: even a small table keeps all task slots busy."""
         scan = self.read(name)
         return self._spread(scan, scan)
 
-    def page_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The fetch log as a stream of pages whose markup is going to be read."""
-        return self._spread(self.stream("search_pages", files_per_batch), self.read("search_pages"))
+    def stream_spread(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Like ``stream``, for a job that does much work per row."""
+        return self._spread(self.stream(name, files_per_batch), self.read(name))
 
-    def _spread(self, pages: DataFrame, scan: DataFrame) -> DataFrame:
-        """Deal out a table that is too small to give most slots a split. The pages of a larger one never move."""
+    def _spread(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
+        """Deal out a table that is too small to give most slots a split. The rows of a larger one never move."""
         slots = self.spark.sparkContext.defaultParallelism
-        return pages.repartition(slots) if 2 * scan.rdd.getNumPartitions() <= slots else pages
+        return rows.repartition(slots) if 2 * scan.rdd.getNumPartitions() <= slots else rows
 
     def search_filters(self) -> list[SearchFilter]:
         """The searches that are run for every place."""

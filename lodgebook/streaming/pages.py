@@ -43,7 +43,7 @@ def stream_listing_ingest(
         strays = labelled.where("place_alias IS NULL").select("page_id", "run_id", "fetched_at", "page_url")
         side_by_side(spark, lambda: datasets.append(new, card_key), lambda: unplanned.upsert(strays))
 
-    catch_up(tables.page_stream(files_per_batch).writeStream.foreachBatch(store), folder, "listing_ingest")
+    catch_up(tables.stream_spread("search_pages", files_per_batch).writeStream.foreachBatch(store), folder, "listing_ingest")
     place_alias, *record = map(quoted, datasets.record)
     return (
         datasets.read()
@@ -61,7 +61,7 @@ def stream_crawl_health(
     site: Site = SITE,
 ) -> DataFrame:
     """Keep the table ``crawl_health``: per hour, the pages that were fetched, failed, had no cards or came late."""
-    log = Tables(spark, tables_dir).page_stream(files_per_batch)
+    log = Tables(spark, tables_dir).stream_spread("search_pages", files_per_batch)
     requests = log.selectExpr(
         "page_id",
         f"{hour_start('fetched_at')} AS hour_start",
@@ -94,7 +94,7 @@ def stream_search_completion(
     The state of a search is its set of distinct page numbers, a handful however often they are fetched.
     """
     tables = Tables(spark, tables_dir)
-    fetched = tables.page_stream(files_per_batch).where("html IS NOT NULL")
+    fetched = tables.stream_spread("search_pages", files_per_batch).where("html IS NOT NULL")
     counted = pages.read_results(frontier.first_page_markup(fetched, site), site, card_fields=(), count=True)
     labelled = frontier.label(counted, tables.read("places"), tables.search_filters(), site)
     announced = f"struct(fetched_at, page_id, greatest({paging.page_count('count_text', site)}, 1) AS n_pages)"

@@ -9,6 +9,7 @@ import pytest
 
 from lodgebook.schemas import TABLES
 from lodgebook.session import build_session
+from lodgebook.sources.folder import DataFolder
 from tests.support.tables import SETTINGS, awkward_tables, write_tables
 
 
@@ -48,6 +49,12 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def folder(spark, tmp_path) -> DataFolder:
+    """A new, empty data folder."""
+    return DataFolder(spark, str(tmp_path / "data"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

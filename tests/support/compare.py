@@ -18,6 +18,13 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted rows of some SQL expressions as tuples, or the bare values of a single one. Nulls come last."""
+    rows = [tuple(row) for row in frame.selectExpr(*columns).collect()]
+    rows.sort(key=lambda row: [(value is None, value) for value in row])
+    return rows if len(columns) > 1 else [row[0] for row in rows]
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [value for value in row.values() if isinstance(value, float)]

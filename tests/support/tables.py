@@ -13,13 +13,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lodgebook.config import STANDARD_FACILITIES
 from lodgebook.schemas import CARD_TEXT_COLUMNS, FLAG_COLUMNS, LETTER_COLUMNS, LIST_COLUMNS, TABLES, struct
 
 NBSP, EM_SPACE, BOM = "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Clocks in Los Angeles skip from two to three o'clock on this day.
 START = datetime(2024, 3, 10)
 
-FACILITY_NAMES = [name.removesuffix("_bool").replace("_", " ").capitalize() for name in FLAG_COLUMNS]
+FACILITY_NAMES = [facility.name for facility in STANDARD_FACILITIES]
 SETTINGS = {
     "facilities": [{"facility": name, "flag_pos": pos} for pos, name in enumerate(FACILITY_NAMES, start=1)],
     "search_filters": [
@@ -200,7 +201,7 @@ class _Awkward:
             "c": strings["top_row"],
             "d": strings["room_text"],
             "e": self.pick([strings["price_text"], "$85 / night", "😀85", "$8,5/,", "$85//"]),
-            "f": self.pick([None, "[]", "·".join(self.some(_ITEMS, 4)).replace(" ", ""), "Self check in"]),
+            "f": self.pick([None, "[]", "·".join(self.some(_ITEMS, 4)).replace(" ", ""), "Self check-in"]),
             "g": self.pick([None, "", "4.5 out of 5;4.5 (12)", "x;4.512 reviews (12)", "x;4.5 (1,200)", ";4 (12;out of 5",
                             f"x;4.5 \t(12){NBSP}", f"x;4.5{NBSP}(12)", "x;4 a(1(2) b", "x;4 (1234567890)", "x;4 (12\t"]),
             "h": self.pick([None, "", "12 reviews"]),

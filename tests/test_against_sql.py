@@ -57,6 +57,7 @@ STATED = {
     analysis.dataset_profile: analysis_sql.NUMERIC_PROFILE,
     analysis.crawl_gaps: analysis_sql.RECORDING_GAPS,
     analysis.filter_label_audit: analysis_sql.WRONG_LABELS,
+    analysis.corrected_search_labels: analysis_sql.CORRECTED_LABELS,
     analysis.room_spot_check: analysis_sql.SPECIAL_ROOMS,
     analysis.daily_listings: analysis_sql.DAILY_LISTINGS,
     analysis.price_changes: analysis_sql.PRICE_CHANGES,
