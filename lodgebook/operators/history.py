@@ -144,7 +144,8 @@ def without_repeats(history: DataFrame) -> DataFrame:
 def as_history(stored: DataFrame) -> DataFrame:
     """The records of the datasets with a new ``row_id`` in place of their provenance, ascending with capture time."""
     numbered = number_rows(stored, ["place_alias", "ds", *PROVENANCE], "position")
-    return numbered.selectExpr("position AS row_id", *(quoted(name) for name in stored.columns if name not in PROVENANCE))
+    record = [quoted(name) for name in stored.columns if name not in ("place_alias", *PROVENANCE)]
+    return numbered.selectExpr("position AS row_id", "place_alias", *record)
 
 
 def current_rows(history: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def segment(history: DataFrame, n_segments: int, seed: int) -> DataFrame:
     # Keeps the squares finite, even of absurd stored values.
     bounded = [f"least(greatest({name}, -1E100), 1E100)" for name in SEGMENT_FEATURES]
     spreads = listings.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in bounded)).first()
-    if spreads[0][0] is None:
+    if not any(spread for _, spread in spreads):
         return listings.selectExpr("*", "0 AS segment")
     scores = (f"({value} - {mean!r}D) / {spread or 1.0!r}D" for value, (mean, spread) in zip(bounded, spreads))
     points = listings.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scores)})")))

@@ -46,16 +46,16 @@ def extend_facility_schema(
     The result is the vocabulary, with the number of cards that have each flag in the datasets.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    history = tables.read("listing_history")
-    answers = checkpoint(
-        vocabulary.judge_answers(tables.read("facility_answers"), tables.vocabulary(), [*history.columns, *PROVENANCE])
-    )
-    folder.write_report("refused_answers", answers.where("refusal IS NOT NULL"))
-    table = folder.table("vocabulary")
-    table.publish(vocabulary.extended(tables.read("facilities"), answers.where("refusal IS NULL")))
+    history, answers, table = tables.read("listing_history"), tables.read("facility_answers"), folder.table("vocabulary")
+    if table.exists():
+        answers = answers.union(vocabulary.accepted_before(table.read())).distinct()
+    judged = checkpoint(vocabulary.judge_answers(answers, tables.vocabulary(), [*history.columns, *PROVENANCE]))
+    folder.write_report("refused_answers", judged.where("refusal IS NOT NULL"))
+    table.publish(vocabulary.extended(tables.read("facilities"), judged.where("refusal IS NULL")))
 
     extended = folder.vocabulary(tables)
     datasets = folder.datasets(extended)
-    datasets.append(records.conform(records.widen(history, extended), datasets.flags), ["row_id"])
-    datasets.append(records.listing_records(tables.read_spread("card_texts"), extended, ["card_id", "place_alias"], site), ["card_id"])
+    new = records.listing_records(tables.read_spread("card_texts"), extended, ["card_id", "place_alias"], site)
+    datasets.append(records.conform(records.widen(history, extended)), ["row_id"])
+    datasets.append(new, ["card_id"])
     return vocabulary.with_flag_counts(table.read(), datasets.read().where("card_id IS NOT NULL"), extended)

@@ -71,7 +71,7 @@ class CsvSnapshots:
 
     def _list(self, path: str) -> DataFrame:
         schema = f"{_FILE_COLUMNS}, edition STRING, scrape_day DATE, search_alias STRING"
-        if self.index.read().isEmpty():
+        if not any("=" in name for name in files.list_names(self.spark, path)):
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.format("binaryFile").schema(schema).option("basePath", self.files)
         return files.load_partitioned(self.spark, reader, path).fillna({"search_alias": ""})

@@ -68,9 +68,9 @@ class DataFolder:
         return f"{self.path}/streams/{name}"
 
     def vocabulary(self, tables: Tables) -> list[Facility]:
-        """The facilities of this folder's datasets: those of the input tables, until they have been extended here."""
-        extended = self.table("vocabulary")
+        """The facilities of this folder's datasets: those of the input tables, and those that were added here."""
+        known, extended = tables.vocabulary(), self.table("vocabulary")
         if not extended.exists():
-            return tables.vocabulary()
-        rows = collect_settings(extended.read().select("flag_pos", "facility", "column_name"), "facilities")
-        return [Facility(row.facility, row.column_name) for row in sorted(rows)]
+            return known
+        added = extended.read().where("answer_id IS NOT NULL").select("flag_pos", "facility", "column_name")
+        return known + [Facility(row.facility, row.column_name) for row in sorted(collect_settings(added, "facilities"))]
