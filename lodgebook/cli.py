@@ -28,7 +28,8 @@ from lodgebook.plans import (
 from lodgebook.session import build_session
 from lodgebook.streaming import cards, pages
 
-_MODULES = (fetching, planning, recording, extraction, parsing, facilities, snapshots, upkeep, analysis, modelling, pages, cards)
+_BATCH = (fetching, planning, recording, extraction, parsing, facilities, snapshots, upkeep, analysis, modelling)
+_STREAMING = (pages, cards)
 
 
 def _site_file(path: str) -> Site:
@@ -56,7 +57,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
     return {
         name: job
-        for module in _MODULES
+        for module in (*_BATCH, *_STREAMING)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -71,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("tables_dir", help="folder of the input tables")
         command.add_argument("--master", help="Spark master, if not that of spark-submit")
-        command.add_argument("--output", help="new folder for the result as Parquet; otherwise its first rows are shown")
+        command.add_argument("--output", help="new folder for the result as Parquet; or else its first rows are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             how = _OPTIONS.get(parameter.annotation.removesuffix(" | None"))
             if how is not None:

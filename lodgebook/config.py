@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -114,6 +116,15 @@ STANDARD_FILTERS = (
 )
 
 
+@dataclass(frozen=True)
+class Crawl:
+    """The searches to be made: each of the ``filters`` for each of the ``places`` (``place_alias``, ``slug``)."""
+
+    places: DataFrame
+    filters: Sequence[SearchFilter] = STANDARD_FILTERS
+    site: Site = SITE
+
+
 @dataclass(frozen=True)
 class Facility:
     """A facility as cards spell it, and the flag column that records it."""

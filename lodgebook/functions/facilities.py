@@ -35,11 +35,8 @@ def packed_flags(names: Sequence[str]) -> dict[str, str]:
 
     A boolean takes eight bytes in a sorted or shuffled row, so packing makes a record several times smaller.
     """
-    words = [names[start : start + _BITS] for start in range(0, len(names), _BITS)]
-    return {
-        f"flag_bits_{index}": " | ".join(f"IF({quoted(name)}, shiftleft(1L, {bit}), 0L)" for bit, name in enumerate(word))
-        for index, word in enumerate(words)
-    }
+    bits = [f"IF({quoted(name)}, shiftleft(1L, {pos % _BITS}), 0L)" for pos, name in enumerate(names)]
+    return {f"flag_bits_{pos // _BITS}": " | ".join(bits[pos : pos + _BITS]) for pos in range(0, len(bits), _BITS)}
 
 
 def unpacked_flags(names: Sequence[str]) -> dict[str, str]:

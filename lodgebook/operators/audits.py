@@ -38,14 +38,13 @@ def room_anomalies(cards: DataFrame) -> DataFrame:
         lines.selectExpr("*", f"explode({tokens}) AS token")
         .selectExpr("*", f"{rooms.words('token')} AS words")
         .selectExpr(f"{reason} AS reason", "coalesce(token, '') AS token", "n_cards", "example_card_id")
+        .where("reason IS NOT NULL")
     )
-    return aggregate(
-        findings.where("reason IS NOT NULL"), ["reason", "token"], n_cards="sum(n_cards)", example_card_id="min(example_card_id)"
-    )
+    return aggregate(findings, ["reason", "token"], n_cards="sum(n_cards)", example_card_id="min(example_card_id)")
 
 
 def _with_room_types(history: DataFrame, filters: Sequence[SearchFilter]) -> DataFrame:
-    """The rows of room-type searches, with the type that was ``searched`` for and the one ``shown``, if that is clear."""
+    """The rows of room-type searches, with the type ``searched`` for and the one ``shown``, if that is clear."""
     wanted = {each.label: each.room_type for each in filters if each.room_type is not None}
     shown = f"""CASE WHEN startswith(type, 'Entire ') THEN {literal(ENTIRE_HOME)}
                      WHEN array_contains({literal_array(SINGLE_ROOMS)}, type) THEN type END"""

@@ -1,7 +1,7 @@
 """Looking into snapshots, and comparing each with that of the same search a day earlier.
 
-All pairs of days are compared at once, by joining the rows with themselves moved on by one day. The join keys
-include the row number or the listing, so even a very large snapshot is spread over all tasks.
+All pairs of days are compared at once and in one shuffle. A window follows each row number, or each listing, of a
+search through the days. It thus meets one row per day, and even a very large snapshot is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from lodgebook.functions import names
 from lodgebook.functions.text import first_part
-from lodgebook.operators.grouping import aggregate, first_rows, join_groups
+from lodgebook.operators.grouping import aggregate, first_rows, join_groups, last_by
 from lodgebook.operators.snapshots import ROW_KEY
 from lodgebook.schemas import LETTER_COLUMNS
 
 SNAPSHOT = ["search_alias", "scrape_day"]
+_IN_BOTH = "new IS NOT NULL AND old IS NOT NULL"
 
 
 def sample_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
@@ -46,65 +47,81 @@ def _dated(rows: DataFrame) -> DataFrame:
     return _with_snapshot(rows).where("scrape_day IS NOT NULL").drop("file_name")
 
 
-def _beside_day_before(rows: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on snapshot and ``keys`` with the rows of a day earlier, whose other columns are prefixed ``prev_``."""
-    values = [f"{name} AS prev_{name}" for name in rows.columns if name not in (*SNAPSHOT, *keys)]
-    earlier = rows.selectExpr("search_alias", "date_add(scrape_day, 1) AS scrape_day", *keys, *values)
-    return rows.join(earlier, [*SNAPSHOT, *keys], how)
+def _beside_day_before(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per snapshot and ``keys``, with the other columns as the struct ``new`` and a day earlier's as ``old``.
+
+    Either may be null, as in a full outer join: keys that are missing on the next day get a row for that day too.
+    """
+    row = f"struct({', '.join(name for name in rows.columns if name not in (*SNAPSHOT, *keys))})"
+    by_day = f"OVER (PARTITION BY {', '.join(['search_alias', *keys])} ORDER BY scrape_day)"
+    return (
+        rows.selectExpr(*SNAPSHOT, *keys, f"{row} AS own")
+        .selectExpr(
+            "*",
+            f"IF(lag(scrape_day) {by_day} = scrape_day - 1, lag(own) {by_day}, NULL) AS previous",
+            f"lead(scrape_day) {by_day} <=> scrape_day + 1 AS goes_on",
+        )
+        .selectExpr("*", "explode_outer(IF(goes_on, array(0), array(0, 1))) AS shift")
+        .selectExpr(
+            "search_alias",
+            "scrape_day + shift AS scrape_day",
+            *keys,
+            "IF(shift = 0, own, NULL) AS new",
+            "IF(shift = 0, previous, own) AS old",
+        )
+    )
 
 
 def _of_pairs_only(compared: DataFrame, rows: DataFrame) -> DataFrame:
     """Leave out the snapshots that are missing on one of the two days."""
-    pairs = _beside_day_before(_dated(rows.select("file_name").distinct()), [], "left_semi")
+    pairs = row_counts(rows).where("prev_rows IS NOT NULL").select(*SNAPSHOT)
     return join_groups(compared, pairs, SNAPSHOT, "left_semi")
 
 
-def _aligned(rows: DataFrame) -> DataFrame:
-    return _beside_day_before(_dated(rows).selectExpr("*", "true AS present"), ["row_no"], "full")
-
-
 def row_counts(rows: DataFrame) -> DataFrame:
     """Each file's number of rows beside that of a day earlier."""
-    sizes = _with_snapshot(aggregate(rows, ["file_name"], rows="count(*)"))
-    return _beside_day_before(sizes, [], "left").selectExpr(
-        "file_name", *SNAPSHOT, "rows AS n_rows", "prev_rows", "rows - prev_rows AS row_change"
-    )
+    sizes = _with_snapshot(aggregate(rows, ["file_name"], n_rows="count(*)"))
+    # Undated files have no alias, and must not all end up in one window for that.
+    by_day = "OVER (PARTITION BY coalesce(search_alias, file_name) ORDER BY scrape_day)"
+    prev_rows = f"IF(lag(scrape_day) {by_day} = scrape_day - 1, lag(n_rows) {by_day}, NULL) AS prev_rows"
+    both = sizes.selectExpr("file_name", *SNAPSHOT, "n_rows", prev_rows)
+    return both.selectExpr("*", "n_rows - prev_rows AS row_change")
 
 
 def cell_equality(rows: DataFrame) -> DataFrame:
     """For each row number of either day, which cells hold the same on both. Null equals nothing."""
-    equal = [f"coalesce({name} = prev_{name}, false) AS {name}_equal" for name in LETTER_COLUMNS]
-    in_both = "coalesce(present AND prev_present, false) AS in_both"
-    return _of_pairs_only(_aligned(rows).selectExpr(*SNAPSHOT, "row_no", in_both, *equal), rows)
+    equal = [f"coalesce(new.{name} = old.{name}, false) AS {name}_equal" for name in LETTER_COLUMNS]
+    aligned = _beside_day_before(_dated(rows), ["row_no"])
+    return _of_pairs_only(aligned.selectExpr(*SNAPSHOT, "row_no", f"{_IN_BOTH} AS in_both", *equal), rows)
 
 
 def match_counts(rows: DataFrame) -> DataFrame:
     """For each pair of days, how many cells of each column hold the same on both."""
     return aggregate(
-        _aligned(rows),
+        _beside_day_before(_dated(rows), ["row_no"]),
         SNAPSHOT,
-        n_rows="count(present)",
-        prev_rows="count(prev_present)",
-        same_shape="every(present <=> prev_present)",
-        **{f"{name}_matches": f"count_if({name} = prev_{name})" for name in LETTER_COLUMNS},
+        n_rows="count(new)",
+        prev_rows="count(old)",
+        same_shape=f"every({_IN_BOTH})",
+        **{f"{name}_matches": f"count_if(new.{name} = old.{name})" for name in LETTER_COLUMNS},
     ).where("n_rows > 0 AND prev_rows > 0")
 
 
 def listing_diff(rows: DataFrame) -> DataFrame:
     """For each listing of either day, whether it was added, was removed, stayed or moved, with both price texts."""
     linked = rows.where("a IS NOT NULL").selectExpr(*ROW_KEY, f"{first_part('a', '?')} AS url", "e AS price_text")
-    listings = aggregate(_dated(linked), [*SNAPSHOT, "url"], first="min(struct(row_no, price_text))")
-    status = """CASE WHEN prev_first IS NULL THEN 'added'
-                     WHEN first IS NULL THEN 'removed'
-                     WHEN first.row_no = prev_first.row_no THEN 'stayed'
+    listings = last_by(_dated(linked), [*SNAPSHOT, "url"], ["-BIGINT(row_no)"], ["row_no", "price_text"])
+    status = """CASE WHEN old IS NULL THEN 'added'
+                     WHEN new IS NULL THEN 'removed'
+                     WHEN new.row_no = old.row_no THEN 'stayed'
                      ELSE 'moved' END"""
-    compared = _beside_day_before(listings, ["url"], "full").selectExpr(
+    compared = _beside_day_before(listings, ["url"]).selectExpr(
         *SNAPSHOT,
         "url",
         f"{status} AS status",
-        "first.row_no AS row_no",
-        "prev_first.row_no AS prev_row_no",
-        "first.price_text AS price_text",
-        "prev_first.price_text AS prev_price_text",
+        "new.row_no",
+        "old.row_no AS prev_row_no",
+        "new.price_text",
+        "old.price_text AS prev_price_text",
     )
     return _of_pairs_only(compared, rows)

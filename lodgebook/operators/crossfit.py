@@ -24,7 +24,7 @@ _PENALTY_ROWS = 10.0
 
 @dataclass(frozen=True)
 class Features:
-    """SQL expressions that are never null. Each of the ``bit_sets`` is a bigint that stands for 64 yes-or-no features."""
+    """SQL expressions that are never null. Each of the ``bit_sets`` is a bigint that holds 64 yes-or-no features."""
 
     numbers: Sequence[str]
     bit_sets: Sequence[str] = ()
@@ -50,7 +50,7 @@ def fold_of(key: str, n_folds: int) -> str:
 
 
 def fold_moments(rows: DataFrame, features: Features, target: str, n_folds: int) -> np.ndarray:
-    """For each ``fold``, the summed products of (1, features, target): a matrix whose size no number of rows changes."""
+    """For each ``fold``, the summed products of (1, features, target): a small matrix, however many rows."""
     shape = n_folds, len(features) + 2, len(features) + 2
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

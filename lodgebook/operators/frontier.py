@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from lodgebook.config import SITE, SearchFilter, Site
+from lodgebook.config import SITE, Crawl, Site
 from lodgebook.functions import paging
 from lodgebook.functions.names import search_alias
 from lodgebook.functions.text import first_part, literal, literal_array
-from lodgebook.operators.grouping import aggregate, last_by
+from lodgebook.operators.grouping import aggregate, last_by, named
 from lodgebook.operators.pages import count_texts, read_results, with_result_count
 from lodgebook.schemas import CARD_TEXT_COLUMNS
 from lodgebook.sources.scratch import checkpoint
@@ -43,52 +44,45 @@ def paired_place_lists(lists: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def plan_searches(places: DataFrame, filters: Sequence[SearchFilter], site: Site = SITE) -> DataFrame:
+def plan_searches(crawl: Crawl) -> DataFrame:
     """One row per place and filter, with the search's alias and address. Columns other than ``slug`` are kept.
 
     The filters are a literal array that each place is exploded over, so there is no join.
     """
-    labels = literal_array(search_filter.label for search_filter in filters)
-    query_strings = literal_array(search_filter.query_string for search_filter in filters)
-    searches = places.selectExpr("*", f"inline(arrays_zip({labels}, {query_strings})) AS (search_filter, query_string)")
-    return searches.selectExpr(
-        *(name for name in places.columns if name != "slug"),
-        "search_filter",
+    labels = literal_array(search_filter.label for search_filter in crawl.filters)
+    query_strings = literal_array(search_filter.query_string for search_filter in crawl.filters)
+    filters = f"inline(arrays_zip({labels}, {query_strings})) AS (search_filter, query_string)"
+    return crawl.places.selectExpr("*", filters).selectExpr(
+        "* EXCEPT (slug, query_string)",
         f"{paging.city('slug')} AS city",
         f"{search_alias('place_alias', 'search_filter')} AS search_alias",
-        f"{paging.search_url('slug', 'query_string', site)} AS search_url",
+        f"{paging.search_url('slug', 'query_string', crawl.site)} AS search_url",
     )
 
 
-def label(pages: DataFrame, places: DataFrame, filters: Sequence[SearchFilter], site: Site = SITE) -> DataFrame:
+def label(pages: DataFrame, crawl: Crawl) -> DataFrame:
     """Replace each page's ``url`` by ``place_alias``, ``search_filter`` and ``page_no``: null outside the plan.
 
-    The address is taken apart and matched on its first page, so the plan needs no row for later pages. It counts
-    only if putting it together again gives the very same text. A slug listed twice goes to its least alias.
+    The address is taken apart and matched on its first page, so the plan needs no row for later pages. An offset
+    counts only if putting the parts together gives the very same address. A slug listed twice goes to its least alias.
     """
-    plan = plan_searches(aggregate(places, ["slug"], place_alias="min(place_alias)"), filters, site)
+    plan = plan_searches(replace(crawl, places=aggregate(crawl.places, ["slug"], place_alias="min(place_alias)")))
     kept = [name for name in pages.columns if name != "url"]
-    parts = pages.selectExpr(
-        "*", f"{paging.first_page_url('url')} AS first_url", f"{paging.page_number('url', site)} AS page_no"
-    ).selectExpr(
-        *kept, "page_no", f"IF({paging.page_url('first_url', 'page_no', site)} = url, first_url, url) AS search_url"
-    )
-    return parts.join(plan, "search_url", "left").selectExpr(
-        *kept, "place_alias", "search_filter", "IF(place_alias IS NULL, NULL, page_no) AS page_no"
+    parts = {"first_url": paging.first_page_url("url"), "page_no": paging.page_number("url", crawl.site)}
+    rebuilt = paging.page_url("first_url", "page_no", crawl.site)
+    return (
+        pages.selectExpr("*", *named(parts))
+        .selectExpr(*kept, "page_no", f"IF({rebuilt} = url, first_url, url) AS search_url")
+        .join(plan, "search_url", "left")
+        .selectExpr(*kept, "place_alias", "search_filter", "IF(place_alias IS NULL, NULL, page_no) AS page_no")
     )
 
 
-def read_fetches(
-    log: DataFrame,
-    places: DataFrame,
-    filters: Sequence[SearchFilter],
-    site: Site = SITE,
-    card_fields: Sequence[str] = CARD_TEXT_COLUMNS,
-) -> DataFrame:
+def read_fetches(log: DataFrame, crawl: Crawl, card_fields: Sequence[str] = CARD_TEXT_COLUMNS) -> DataFrame:
     """The log's successful fetches of planned searches, labelled, with ``count_text`` and ``cards``. Copies stay."""
-    fetched = log.where(f"html IS NOT NULL AND startswith(url, {literal(site.search_prefix)})")
-    results = read_results(fetched.select("run_id", *FETCH_ORDER, "url", "html"), site, card_fields, count=True)
-    return label(results, places, filters, site).where("place_alias IS NOT NULL")
+    fetched = log.where(f"html IS NOT NULL AND startswith(url, {literal(crawl.site.search_prefix)})")
+    results = read_results(fetched.select("run_id", *FETCH_ORDER, "url", "html"), crawl.site, card_fields, count=True)
+    return label(results, crawl).where("place_alias IS NOT NULL")
 
 
 def next_pages(first_pages: DataFrame, site: Site = SITE) -> DataFrame:
@@ -118,34 +112,22 @@ def first_page_markup(log: DataFrame, site: Site = SITE) -> DataFrame:
     return log.selectExpr("run_id", *FETCH_ORDER, "url", "html IS NOT NULL AS succeeded", first_html)
 
 
-def owed_pages(log: DataFrame, places: DataFrame, filters: Sequence[SearchFilter], site: Site = SITE) -> DataFrame:
+def owed_pages(log: DataFrame, crawl: Crawl) -> DataFrame:
     """The pages that each run lacks for the places that it has begun, and how often it has tried each in vain."""
-    attempts = label(count_texts(first_page_markup(log, site), site), places, filters, site)
-    tried = checkpoint(
-        last_by(
-            attempts.where("place_alias IS NOT NULL"),
-            PAGE_SLOT,
-            ["succeeded", *FETCH_ORDER],
-            ["succeeded", f"IF(succeeded, {paging.page_count('count_text', site)}, 1) AS n_pages"],
-            n_tries="count(*)",
-        )
-    )
-    begun = tried.select("run_id", "place_alias").distinct().join(places, "place_alias")
-    first_pages = tried.where("page_no = 1").select(*SEARCH_RUN, "n_pages")
+    site = crawl.site
+    attempts = label(count_texts(first_page_markup(log, site), site), crawl).where("place_alias IS NOT NULL")
+    outcome = ["succeeded", f"{paging.page_count('count_text', site)} AS n_pages"]
+    tried = checkpoint(last_by(attempts, PAGE_SLOT, ["succeeded", *FETCH_ORDER], outcome, n_tries="count(*)"))
+
+    begun = tried.select("run_id", "place_alias").distinct().join(crawl.places, "place_alias")
     due = (
-        plan_searches(begun, filters, site)
-        .join(first_pages, SEARCH_RUN, "left")
+        plan_searches(replace(crawl, places=begun))
+        .join(tried.where("page_no = 1").select(*SEARCH_RUN, "n_pages"), SEARCH_RUN, "left")
         .selectExpr(*SEARCH_RUN, "search_url", "explode(sequence(1, greatest(n_pages, 1))) AS page_no")
     )
-    return (
-        due.join(tried, PAGE_SLOT, "left")
-        .where("succeeded IS NOT TRUE")
-        .selectExpr(
-            *PAGE_SLOT,
-            f"{paging.page_url('search_url', 'page_no', site)} AS page_url",
-            "coalesce(n_tries, 0) AS n_failed",
-        )
-    )
+    owed = due.join(tried, PAGE_SLOT, "left").where("succeeded IS NOT TRUE")
+    page_url = paging.page_url("search_url", "page_no", site)
+    return owed.selectExpr(*PAGE_SLOT, f"{page_url} AS page_url", "coalesce(n_tries, 0) AS n_failed")
 
 
 def completeness(used: DataFrame, site: Site = SITE) -> DataFrame:

@@ -81,4 +81,5 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     shifts = aggregate(ranged, ["part"], size="count(*)", first="min(serial)").selectExpr(
         "part", f"{before} - first + 1 AS shift"
     )
-    return ranged.join(F.broadcast(shifts), "part").selectExpr("* EXCEPT (part, serial, shift)", f"serial + shift AS {name}")
+    shifted = ranged.join(F.broadcast(shifts), "part")
+    return shifted.selectExpr("* EXCEPT (part, serial, shift)", f"serial + shift AS {name}")

@@ -79,8 +79,8 @@ def price_changes(history: DataFrame) -> DataFrame:
 
 def price_outliers(history: DataFrame, factor: float) -> DataFrame:
     """The days on which a listing's price is more than ``factor`` times above or below its median daily price."""
-    factor = float(factor)
-    direction = f"CASE WHEN price > {factor}D * median_price THEN 'high' WHEN {factor}D * price < median_price THEN 'low' END"
+    direction = f"""CASE WHEN price > {float(factor)}D * median_price THEN 'high'
+                         WHEN {float(factor)}D * price < median_price THEN 'low' END"""
     return (
         daily_prices(history)
         .selectExpr(

@@ -59,8 +59,8 @@ def _with_component(members: DataFrame, links: DataFrame, member: str, shared: S
     """
     hubs = aggregate(links, shared, dst=f"min({member})", n="count(*)").where("n > 1")
     edges = join_groups(links, hubs, shared).selectExpr(f"{member} AS src", "dst").where("src != dst").distinct()
-    labels = connected_components(edges).toDF(member, "label")
-    return members.join(labels, member, "left").selectExpr("* EXCEPT (label)", f"coalesce(label, {member}) AS component")
+    labelled = members.join(connected_components(edges).toDF(member, "label"), member, "left")
+    return labelled.selectExpr("* EXCEPT (label)", f"coalesce(label, {member}) AS component")
 
 
 def markets(history: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def missing_fields(pages: DataFrame, site: Site = SITE) -> DataFrame:
         **{name: f"sum({name})" for name in ("n_cards", *gaps)},
     )
     fields = ["'card', n_pages, n_cardless", *(f"'{name}', n_cards, {name}" for name in gaps)]
-    stacked = days.selectExpr("fetch_day", f"stack({len(fields)}, {', '.join(fields)}) AS (field, n_checked, n_missing)")
-    return stacked.selectExpr("*", "try_divide(n_missing, n_checked) AS missing_share")
+    stacked = f"stack({len(fields)}, {', '.join(fields)}) AS (field, n_checked, n_missing)"
+    return days.selectExpr("fetch_day", stacked).selectExpr("*", "try_divide(n_missing, n_checked) AS missing_share")
 
 
 def _tally(markup: Markup, elements: np.ndarray, **columns: pa.Array) -> pa.Array:
@@ -54,7 +54,8 @@ def _tally(markup: Markup, elements: np.ndarray, **columns: pa.Array) -> pa.Arra
     rows = pa.table({"page": markup.pages[1].searchsorted(elements), "element": elements, **columns})
     groups = rows.group_by(["page", *columns], use_threads=False).aggregate([("element", "min"), ([], "count_all")])
     groups = groups.sort_by("element_min").rename_columns({"count_all": "n"})
-    return markup.per_page(groups["element_min"].to_numpy(), {name: groups[name].combine_chunks() for name in (*columns, "n")})
+    tallied = {name: groups[name].combine_chunks() for name in (*columns, "n")}
+    return markup.per_page(groups["element_min"].to_numpy(), tallied)
 
 
 def class_census(pages: DataFrame) -> DataFrame:
@@ -92,16 +93,16 @@ def _trait_tallies(pages: DataFrame, patterns: Mapping[Selector, list[str]]) ->
 
     def read(markup: Markup) -> list[pa.Array]:
         elements, classes = markup.classes()
-        traits = _tally(markup, elements, tag=markup.names(elements), class_name=classes, traits=_traits(markup, elements))
-        return [traits, *map(markup.count, patterns)]
+        about = {"tag": markup.names(elements), "class_name": classes, "traits": _traits(markup, elements)}
+        return [_tally(markup, elements, **about), *map(markup.count, patterns)]
 
     entry = struct({"tag": TEXT, "class_name": TEXT, "traits": TEXT, "n": LONG})
     counts = {f"n_matches_{pos}": LONG for pos in range(len(patterns))}
     per_page = without_copies(map_pages(_dated_html(pages), read, {"classes": ArrayType(entry), **counts}))
     lost = ", ".join(f"{name} = 0" for name in counts)
     described = ", ".join(
-        f"struct({pos}, {literal(selector.tag)}, {literal_array(selector.classes)}, {literal_array(fields)}, lost[{pos}])"
-        for pos, (selector, fields) in enumerate(patterns.items())
+        f"struct({pos}, {literal(each.tag)}, {literal_array(each.classes)}, {literal_array(fields)}, lost[{pos}])"
+        for pos, (each, fields) in enumerate(patterns.items())
     )
     tallies = aggregate(
         per_page.selectExpr("fetch_day", f"array({lost}) AS lost", "inline(classes)"),

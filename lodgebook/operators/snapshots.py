@@ -50,7 +50,7 @@ def letter_layout(cards: DataFrame, keep: Sequence[str], site: Site = SITE, quer
 
 
 def daily_pages(used: DataFrame) -> DataFrame:
-    """The used pages that make up the snapshot of each ``search_alias`` and ``scrape_day``, with their ``first_row_no``.
+    """The used pages in the snapshot of each ``search_alias`` and ``scrape_day``, with their ``first_row_no``.
 
     A search belongs to the day of its first page. Where several runs made it that day, the last to begin counts.
     """
@@ -183,7 +183,7 @@ def legacy_records(letter_rows: DataFrame, labels: Sequence[str], vocabulary: Se
     return (
         records.with_room_tokens(dated, room_text="d")
         .selectExpr("*", "coalesce(split(f, '·'), array()) AS items")
-        .selectExpr(*ROW_KEY, "place_alias", "scrape_day", *named(fields), *flags("items", squeezed))
+        .selectExpr(*ROW_KEY, "place_alias", *named(fields), *flags("items", squeezed))
     )
 
 

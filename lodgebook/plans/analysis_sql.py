@@ -97,7 +97,8 @@ GROUP BY place_alias, scrape_day"""
 
 PRICE_INDEX = f"""
 WITH prices AS (
-    SELECT place_alias, url, scrape_day, price, dense_rank() OVER (PARTITION BY place_alias ORDER BY scrape_day) AS day_no
+    SELECT place_alias, url, scrape_day, price,
+           dense_rank() OVER (PARTITION BY place_alias ORDER BY scrape_day) AS day_no
     FROM {latest(_PRICED_ROWS, "place_alias, url, scrape_day")}
 ), days AS (
     SELECT new.place_alias, new.scrape_day, count(old.price) AS n_matched,
@@ -173,7 +174,8 @@ FROM members JOIN (
 ) USING (least)"""
 
 _DESCRIPTIONS = """
-    SELECT DISTINCT url, [title, type, location] FROM listing_history WHERE title != '' AND type != '' AND location != ''"""
+    SELECT DISTINCT url, [title, type, location] FROM listing_history
+    WHERE title != '' AND type != '' AND location != ''"""
 
 RELISTING_GROUPS = f"""
 SELECT url, least AS group_url, count(*) OVER (PARTITION BY least) AS n_urls FROM {_components("url", _DESCRIPTIONS)}"""

@@ -25,15 +25,15 @@ OUTLINE_FIELDS = {
 def listings_from_pages(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:
     """Turn every card of every fetched page into a typed listing record. A bad card or page never stops the job."""
     tables = Tables(spark, tables_dir)
-    fetched = tables.read_spread("search_pages").where("html IS NOT NULL").select("page_id", "url", "fetched_at", "html")
+    fetched = tables.fetch_log().where("html IS NOT NULL").select("page_id", "url", "fetched_at", "html")
     results = pages.without_copies(pages.read_results(fetched, site))
-    cards = pages.explode_cards(frontier.label(results, tables.read("places"), tables.search_filters(), site))
+    cards = pages.explode_cards(frontier.label(results, tables.crawl(site)))
     return records.listing_records(cards, tables.vocabulary(), ["page_id", "card_pos", "place_alias"], site)
 
 
 def extract_cards(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:
     """Cut every fetched page into its listing cards, and pick the raw strings that the site's selectors point at."""
-    return pages.cards_of(Tables(spark, tables_dir).read_spread("search_pages").select("page_id", "html"), site)
+    return pages.cards_of(Tables(spark, tables_dir).fetch_log().select("page_id", "html"), site)
 
 
 def select_page_elements(
@@ -49,12 +49,12 @@ def select_page_elements(
 
 def selector_health(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:
     """Show per day how often each card field was not found. A jump means that the site has changed its markup."""
-    return redesign.missing_fields(Tables(spark, tables_dir).read_spread("search_pages"), site)
+    return redesign.missing_fields(Tables(spark, tables_dir).fetch_log(), site)
 
 
 def markup_class_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every tag and class of the fetched pages with the days on which it was seen."""
-    return redesign.class_census(Tables(spark, tables_dir).read_spread("search_pages"))
+    return redesign.class_census(Tables(spark, tables_dir).fetch_log())
 
 
 def repair_selectors(
@@ -64,7 +64,7 @@ def repair_selectors(
 
     The classes go to the report ``selector_replacements``, for someone to confirm and add to the site's settings.
     """
-    log = Tables(spark, tables_dir).read_spread("search_pages")
+    log = Tables(spark, tables_dir).fetch_log()
     report = DataFolder(spark, data_dir).write_report("selector_replacements", redesign.find_replacements(log, site))
     replacements = dict(collect_settings(report.read().select("field", "class_name"), "selectors"))
     return redesign.reread_cards(log, replacements, site)

@@ -46,7 +46,8 @@ def extend_facility_schema(
     The result is the vocabulary, with the number of cards that have each flag in the datasets.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    history, answers, table = tables.read("listing_history"), tables.read("facility_answers"), folder.table("vocabulary")
+    history, answers = tables.read("listing_history"), tables.read("facility_answers")
+    table = folder.table("vocabulary")
     if table.exists():
         answers = answers.union(vocabulary.accepted_before(table.read())).distinct()
     judged = checkpoint(vocabulary.judge_answers(answers, tables.vocabulary(), [*history.columns, *PROVENANCE]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from lodgebook.operators import frontier, visits
 from lodgebook.operators.grouping import number_rows
 from lodgebook.schemas import TABLES, struct
 from lodgebook.sources import web
+from lodgebook.sources.scratch import checkpoint
 from lodgebook.sources.tables import Tables
 
 
@@ -48,20 +49,20 @@ def fetch_live_pages(
     """Fetch all pages of every planned search from the site into ``search_pages``, and return the run's log.
 
     The crawl goes in waves: the first pages, then whatever the log says is still owed, until nothing is or it has
-    been tried ``max_tries`` times. The log is all the state there is, so calling again with the same ``run_id`` resumes.
-    Places whose history ends on ``skip_recorded_on`` are left out.
+    been tried ``max_tries`` times. The log is all the state there is, so calling again with the same ``run_id``
+    resumes. Places whose history ends on ``skip_recorded_on`` are left out.
     """
     tables = Tables(spark, tables_dir)
-    places, filters = tables.read("places"), tables.search_filters()
+    crawl = tables.crawl(site)
     if skip_recorded_on is not None:
-        fresh = visits.freshness(places, tables.read("listing_history"), skip_recorded_on).where("is_fresh")
-        places = places.join(fresh, "place_alias", "left_anti")
-    first_pages = frontier.plan_searches(places, filters, site).selectExpr("search_url AS url").distinct()
+        fresh = visits.freshness(crawl.places, tables.read("listing_history"), skip_recorded_on).where("is_fresh")
+        crawl = replace(crawl, places=crawl.places.join(fresh, "place_alias", "left_anti"))
+    first_pages = checkpoint(frontier.plan_searches(crawl).selectExpr("search_url AS url"))
 
     while True:
         log = tables.read("search_pages")
         run = log.where(log.run_id == run_id)
-        owed = frontier.owed_pages(run, places, filters, site).where(f"n_failed < {int(max_tries)}")
+        owed = frontier.owed_pages(run, tables.crawl(site)).where(f"n_failed < {int(max_tries)}")
         due = first_pages.join(run, "url", "left_anti").union(owed.select("page_url")).distinct()
         requests = number_rows(due, ["url"], "request_no")
         if requests.isEmpty():

@@ -42,7 +42,7 @@ def superhost_model(
 def listing_segments(
     spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, n_segments: int = 6, seed: int = 1
 ) -> DataFrame:
-    """Group listings into market segments by price, size and equipment; the report ``segment_profiles`` sums them up."""
+    """Group listings into segments by price, size and equipment; the report ``segment_profiles`` sums them up."""
     segments = models.segment(Tables(spark, tables_dir).read("listing_history"), n_segments, seed)
     DataFolder(spark, data_dir).write_report("segment_profiles", models.segment_profiles(segments))
     return segments

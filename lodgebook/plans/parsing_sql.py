@@ -1,4 +1,4 @@
-"""The results of ``parsing`` in DuckDB's SQL. Strings are taken apart step by step here, not with the jobs' patterns."""
+"""The results of ``parsing`` in DuckDB's SQL. Strings are taken apart step by step, not with the jobs' patterns."""
 
 _SPACE = r"\t-\r\x{85}\pZ"
 
@@ -22,7 +22,8 @@ def tokens_of(source: str, key: str, items: str) -> str:
                 WHEN len(w) = 3 THEN w[2] || '-' || w[3]
                 WHEN len(w) > 3 AND w[2] = 'total' THEN 'bedrooms'
                 WHEN len(w) > 3 THEN array_to_string(w, ' ') END AS unit,
-           CASE WHEN unit IS NULL THEN 'broken' WHEN len(w) > 3 AND w[2] != 'total' THEN 'long' ELSE 'plain' END AS kind,
+           CASE WHEN unit IS NULL THEN 'broken'
+                WHEN len(w) > 3 AND w[2] != 'total' THEN 'long' ELSE 'plain' END AS kind,
            CASE WHEN len(w) > 1 THEN w[1] WHEN unit IS NOT NULL THEN '0' END AS quantity
     FROM (SELECT *, regexp_extract_all(token, '[^{_SPACE}]+') AS w
           FROM (SELECT {key}, unnest({items}) AS token, generate_subscripts({items}, 1) AS pos FROM {source}))"""

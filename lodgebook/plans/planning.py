@@ -16,7 +16,7 @@ from lodgebook.sources.tables import Tables
 
 
 def pair_place_lists(spark: SparkSession, tables_dir: str, data_dir: str | None = None) -> DataFrame:
-    """Pair proposed slugs and aliases by position. Lists that don't line up go to the report ``invalid_place_lists``."""
+    """Pair proposed slugs and aliases by position. Faulty lists go to the report ``invalid_place_lists``."""
     tables = Tables(spark, tables_dir)
     lists = tables.read("place_lists")
     DataFolder(spark, data_dir).write_report("invalid_place_lists", frontier.invalid_place_lists(lists))
@@ -26,7 +26,7 @@ def pair_place_lists(spark: SparkSession, tables_dir: str, data_dir: str | None
 def search_plan(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:
     """List every search of every place, with the address of its first page."""
     tables = Tables(spark, tables_dir)
-    return frontier.plan_searches(tables.read("places"), tables.search_filters(), site)
+    return frontier.plan_searches(tables.crawl(site))
 
 
 def freshness_guard(spark: SparkSession, tables_dir: str, *, today: date = date(2024, 2, 4)) -> DataFrame:
@@ -39,26 +39,26 @@ def label_pages(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> D
     """Tell the place, search, page number, capture time and size of each logged page."""
     tables = Tables(spark, tables_dir)
     log = tables.read("search_pages").selectExpr("page_id", "run_id", "url", "fetched_at", "length(html) AS html_chars")
-    return frontier.label(log.distinct(), tables.read("places"), tables.search_filters(), site).selectExpr(
+    return frontier.label(log.distinct(), tables.crawl(site)).selectExpr(
         "page_id", *frontier.PAGE_SLOT, f"{capture_stamp('fetched_at')} AS ds", "html_chars"
     )
 
 
 def result_counts(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:
     """Read from each page how many results its search has, and which of them it shows."""
-    log = Tables(spark, tables_dir).read_spread("search_pages").select("page_id", "html")
+    log = Tables(spark, tables_dir).fetch_log().select("page_id", "html")
     return pages.with_result_count(pages.count_texts(log, site))
 
 
 def page_counts(spark: SparkSession, tables_dir: str, *, strict: bool = False, site: Site = SITE) -> DataFrame:
     """Work out from each fetched page how many pages its search has. With ``strict``, an unreadable count fails."""
-    fetched = Tables(spark, tables_dir).read_spread("search_pages").where("html IS NOT NULL").select("page_id", "html")
+    fetched = Tables(spark, tables_dir).fetch_log().where("html IS NOT NULL").select("page_id", "html")
     return pages.with_page_count(pages.count_texts(fetched, site), site, strict).drop("count_text")
 
 
 def next_page_urls(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:
     """List the further addresses that each fetched first page calls for, whether or not its search was planned."""
-    log = Tables(spark, tables_dir).read_spread("search_pages").select("page_id", "run_id", "url", "html")
+    log = Tables(spark, tables_dir).fetch_log().select("page_id", "run_id", "url", "html")
     first_pages = log.where(f"html IS NOT NULL AND NOT contains(url, {literal(paging.OFFSET_PARAMETER)})")
     counted = pages.with_page_count(pages.count_texts(first_pages, site), site)
     return frontier.next_pages(counted, site=site).select("page_id", "page_no", "run_id", "page_url")
@@ -67,11 +67,11 @@ def next_page_urls(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -
 def resume_frontier(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:
     """List the pages that each run has yet to fetch for the places that it has begun."""
     tables = Tables(spark, tables_dir)
-    return frontier.owed_pages(tables.read_spread("search_pages"), tables.read("places"), tables.search_filters(), site)
+    return frontier.owed_pages(tables.fetch_log(), tables.crawl(site))
 
 
 def search_completeness(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:
     """Set the listings that each search delivered against the number it announced, to find short and capped ones."""
     tables = Tables(spark, tables_dir)
-    fetched = frontier.read_fetches(tables.read_spread("search_pages"), tables.read("places"), tables.search_filters(), site, ["href"])
+    fetched = frontier.read_fetches(tables.fetch_log(), tables.crawl(site), ["href"])
     return frontier.completeness(frontier.used_pages(fetched, site), site)

@@ -21,8 +21,8 @@ SEARCH_PLAN = """
 SELECT place_alias, search_filter, string_split(slug, '--')[1] AS city,
        concat_ws('_', place_alias, nullif(search_filter, '')) AS search_alias,
        concat_ws('?', 'http://www.stays.example/s/' || slug || '/homes',
-                 nullif(concat_ws('&', 'room_types[]=' || room_type, CASE WHEN superhost THEN 'superhost=true' END), ''))
-           AS search_url
+                 nullif(concat_ws('&', 'room_types[]=' || room_type,
+                                  CASE WHEN superhost THEN 'superhost=true' END), '')) AS search_url
 FROM (SELECT *, unnest((SELECT list(search_filters) FROM search_filters), recursive := true) FROM places)"""
 
 PLACE_FRESHNESS = f"""

@@ -7,10 +7,11 @@ there, and is stored once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgebook.config import SITE, Facility, Site
+from lodgebook.config import SITE, Crawl, Facility, Site
 from lodgebook.functions.text import quoted
 from lodgebook.operators import frontier, records, visits
 from lodgebook.operators.fetches import StagedFetches
@@ -37,7 +38,7 @@ def crawl_all_places(
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
     vocabulary = folder.vocabulary(tables)
-    fetches = StagedFetches(frontier.read_fetches(tables.read_spread("search_pages"), tables.read("places"), tables.search_filters(), site))
+    fetches = StagedFetches(frontier.read_fetches(tables.fetch_log(), tables.crawl(site)))
     used = checkpoint(frontier.used_pages(fetches.outline, site))
 
     # Verdicts are stored before any record, so that a rerun finishes the very visits that this run began to store.
@@ -47,12 +48,12 @@ def crawl_all_places(
     chosen = used.join(ledger.read().where("verdict = 'recorded'"), visits.VISIT, "left_semi")
 
     cards, datasets = fetches.cards(chosen), folder.datasets(vocabulary)
-    side_by_side(
+    appended, _ = side_by_side(
         spark,
         lambda: datasets.append(records.listing_records(cards, vocabulary, _PROVENANCE, site), CARD_KEY),
         lambda: _report_unreadable(folder, cards, vocabulary),
     )
-    added = datasets.read().join(chosen, "page_id", "left_semi")
+    added = datasets.read().where(appended).join(chosen, "page_id", "left_semi")
     return added.selectExpr(*CARD_KEY, "run_id", *map(quoted, datasets.record))
 
 
@@ -78,35 +79,39 @@ def record_searches(
     of records that the datasets hold for it. The report ``dataset_locations`` tells where they lie.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    log, places, filters = tables.read_spread("search_pages"), tables.read("places"), tables.search_filters()
-    if search_filter is not None:
-        filters = [each for each in filters if each.label == search_filter]
-        if not filters:
-            raise ValueError(f"No search has the label {search_filter!r}")
-    if place_alias is not None:
-        places = places.where(places.place_alias == place_alias)
-        if (place := places.first()) is None:
-            raise ValueError(f"No place has the alias {place_alias!r}")
-        log = log.where(log.url.startswith(site.search_prefix + place.slug + site.search_suffix))
-
+    log, crawl = _narrowed(tables.fetch_log(), tables.crawl(site), place_alias, search_filter)
     vocabulary = folder.vocabulary(tables)
     datasets = folder.datasets(vocabulary)
-    fetches = StagedFetches(frontier.read_fetches(log, places, filters, site))
+    fetches = StagedFetches(frontier.read_fetches(log, crawl))
     used = checkpoint(frontier.used_pages(fetches.outline, site, n_pages))
     locations = aggregate(used.where("n_cards > 0"), ["place_alias"], n_records="sum(n_cards)").selectExpr(
         "*", f"{datasets.location('place_alias')} AS path"
     )
-    side_by_side(
+    appended, _ = side_by_side(
         spark,
         lambda: datasets.append(records.listing_records(fetches.cards(used), vocabulary, _PROVENANCE, site), CARD_KEY),
         lambda: folder.write_report("dataset_locations", locations),
     )
-    stored = aggregate(datasets.read(), ["page_id"], n_records="count(*)")
+    stored = aggregate(datasets.read().where(appended), ["page_id"], n_records="count(*)")
     return used.join(stored, "page_id", "left").selectExpr(
         *frontier.PAGE_SLOT, "page_id", "n_pages", "coalesce(n_records, 0) AS n_records"
     )
 
 
+def _narrowed(log: DataFrame, crawl: Crawl, place_alias: str | None, label: str | None) -> tuple[DataFrame, Crawl]:
+    """The log and the crawl for one place, one filter or both. The pages of other places are not even read."""
+    if label is not None:
+        crawl = replace(crawl, filters=[each for each in crawl.filters if each.label == label])
+        if not crawl.filters:
+            raise ValueError(f"No search has the label {label!r}")
+    if place_alias is not None:
+        crawl = replace(crawl, places=crawl.places.where(crawl.places.place_alias == place_alias))
+        if (place := crawl.places.first()) is None:
+            raise ValueError(f"No place has the alias {place_alias!r}")
+        log = log.where(log.url.startswith(crawl.site.search_prefix + place.slug + crawl.site.search_suffix))
+    return log, crawl
+
+
 def record_searches_fixed_pages(
     spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, n_pages: int = 3, site: Site = SITE
 ) -> DataFrame:

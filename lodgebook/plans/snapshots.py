@@ -38,8 +38,9 @@ def _load(folder: DataFolder, name: str, records: DataFrame) -> DataFrame:
 def raw_snapshot_create(
     spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, site: Site = SITE
 ) -> DataFrame:
-    """Save the raw strings of every card in columns ``a`` to ``h``, as a fresh version of the table ``raw_snapshot``."""
-    cards = pages.cards_of(Tables(spark, tables_dir).read_spread("search_pages").select("page_id", "html"), site, snapshots.LETTER_FIELDS)
+    """Save the raw strings of every card in columns ``a`` to ``h``, as a new version of the table ``raw_snapshot``."""
+    log = Tables(spark, tables_dir).fetch_log()
+    cards = pages.cards_of(log.select("page_id", "html"), site, snapshots.LETTER_FIELDS)
     table = DataFolder(spark, data_dir).table("raw_snapshot")
     table.publish(snapshots.letter_layout(cards, ["page_id", "card_pos"], site))
     return table.read()
@@ -53,9 +54,7 @@ def daily_csv_snapshots(
     A rerun replaces the snapshots that it makes and no others. The snapshots' index gives the row count of each.
     """
     tables = Tables(spark, tables_dir)
-    fetches = StagedFetches(
-        frontier.read_fetches(tables.read_spread("search_pages"), tables.read("places"), tables.search_filters(), site, snapshots.LETTER_FIELDS)
-    )
+    fetches = StagedFetches(frontier.read_fetches(tables.fetch_log(), tables.crawl(site), snapshots.LETTER_FIELDS))
     chosen = checkpoint(snapshots.daily_pages(frontier.used_pages(fetches.outline, site)))
     keep = [*SNAPSHOT_KEY, "CAST(first_row_no + card_pos AS INT) AS row_no"]
     rows = snapshots.letter_layout(fetches.cards(chosen), keep, site, query_strings=False)

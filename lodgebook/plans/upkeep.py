@@ -62,16 +62,16 @@ def legacy_backfill(spark: SparkSession, tables_dir: str, data_dir: str | None =
     Rows of files whose name tells no search and day go to the report ``undated_snapshot_rows``.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    rows, vocabulary = tables.read("letter_rows"), folder.vocabulary(tables)
-    labels = [search_filter.label for search_filter in tables.search_filters()]
+    labels, vocabulary = [search_filter.label for search_filter in tables.search_filters()], folder.vocabulary(tables)
+    converted = snapshots.legacy_records(tables.read_spread("letter_rows"), labels, vocabulary)
     datasets = folder.datasets(vocabulary)
-    side_by_side(
+    appended, _ = side_by_side(
         spark,
-        lambda: datasets.append(snapshots.legacy_records(tables.read_spread("letter_rows"), labels, vocabulary), snapshots.ROW_KEY),
-        lambda: folder.write_report("undated_snapshot_rows", snapshots.undated_rows(rows)),
+        lambda: datasets.append(converted, snapshots.ROW_KEY),
+        lambda: folder.write_report("undated_snapshot_rows", snapshots.undated_rows(tables.read("letter_rows"))),
     )
-    shown = ["scrape_day" if name == "ds" else quoted(name) for name in datasets.record]
-    return datasets.read().where("file_name IS NOT NULL").selectExpr(*snapshots.ROW_KEY, *shown)
+    shown = ["CAST(ds AS DATE) AS scrape_day" if name == "ds" else quoted(name) for name in datasets.record]
+    return datasets.read().where(appended).selectExpr(*snapshots.ROW_KEY, *shown)
 
 
 def export_history(spark: SparkSession, tables_dir: str, data_dir: str) -> DataFrame:

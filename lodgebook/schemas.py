@@ -56,7 +56,6 @@ PROVENANCE = {
     "card_pos": INT,
     "file_name": TEXT,
     "row_no": INT,
-    "scrape_day": DAY,
 }
 
 

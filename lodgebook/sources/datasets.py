@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.functions.text import literal, quoted
@@ -38,19 +38,24 @@ class PlaceDatasets:
         defaults = {"place_alias": "''", **{name: "false" for name in self.flags if name not in FLAG_COLUMNS}}
         return stored.withColumns({name: F.expr(f"coalesce({quoted(name)}, {to})") for name, to in defaults.items()})
 
-    def append(self, records: DataFrame, key: Sequence[str]) -> None:
+    def append(self, records: DataFrame, key: Sequence[str]) -> Column:
         """Add the records whose ``key``, a set of provenance columns, is not stored yet.
 
         Files appear whole or not at all. So wherever an append stops, repeating it adds just what is missing.
+
+        Returns a filter that all the records pass. As ids grow with time, Parquet statistics show that nearly all
+        older files fail it, and those are then not read.
         """
-        provenance = {name: kind for name, kind in PROVENANCE.items() if name in {*records.columns, *key}}
-        require_columns(records, {**provenance, **self.record})
-        if undeclared := [name for name in records.columns if name not in provenance and name not in self.record]:
-            raise SchemaError(f"undeclared columns: {', '.join(undeclared)}")
+        self._check(records, key)
+        in_range = F.col(key[0]).isNotNull()
         if files.exists(self.spark, self.path):
-            records = self._not_stored(records, key)
+            in_range = F.col(key[0]).between(*records.agg(F.min(key[0]), F.max(key[0])).first())
+            stored = self.read().where(in_range).select(*key)
+            # Only a repeated or overlapping append pays for the join.
+            if not stored.isEmpty():
+                records = records.join(stored, list(key), "left_anti").selectExpr(*map(quoted, records.columns))
         (
-            # Rebalancing gives a small place one file and splits a large one over many tasks.
+            # Rebalancing brings the rows of a small place together, and splits a large one over many tasks.
             records.hint("rebalance", "place_alias")
             .write.mode("append")
             # Under a shared attempt number, this commit would also publish the files that a killed append left behind.
@@ -58,15 +63,13 @@ class PlaceDatasets:
             .partitionBy("place_alias")
             .parquet(self.path)
         )
+        return in_range
 
-    def _not_stored(self, records: DataFrame, key: Sequence[str]) -> DataFrame:
-        # Ids grow with time, so Parquet statistics rule out nearly all of the history without reading it, and only
-        # a repeated or overlapping append pays for the join.
-        low, high = records.agg(F.min(key[0]), F.max(key[0])).first()
-        stored = self.read().where(F.col(key[0]).between(low, high)).select(*key)
-        if stored.isEmpty():
-            return records
-        return records.join(stored, list(key), "left_anti").selectExpr(*map(quoted, records.columns))
+    def _check(self, records: DataFrame, key: Sequence[str]) -> None:
+        provenance = {name: kind for name, kind in PROVENANCE.items() if name in {*records.columns, *key}}
+        require_columns(records, {**provenance, **self.record})
+        if undeclared := [name for name in records.columns if name not in provenance and name not in self.record]:
+            raise SchemaError(f"undeclared columns: {', '.join(undeclared)}")
 
     def location(self, place_alias: str) -> str:
         """SQL expression for the folder of a place's dataset."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from lodgebook.session import default_setting
+from lodgebook.session import default_settings
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,5 +38,5 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
 def load_partitioned(spark: SparkSession, reader: DataFrameReader, path: str | list[str]) -> DataFrame:
     """Load a folder of many partitions, listing them with a task per slot rather than Spark's task per partition."""
     slots = spark.sparkContext.defaultParallelism
-    with default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", slots):
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots)}):
         return reader.load(path)

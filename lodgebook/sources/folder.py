@@ -73,4 +73,4 @@ class DataFolder:
         if not extended.exists():
             return known
         added = extended.read().where("answer_id IS NOT NULL").select("flag_pos", "facility", "column_name")
-        return known + [Facility(row.facility, row.column_name) for row in sorted(collect_settings(added, "facilities"))]
+        return known + [Facility(name, column) for _, name, column in sorted(collect_settings(added, "facilities"))]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from lodgebook.config import Facility, SearchFilter
+from lodgebook.config import SITE, Crawl, Facility, SearchFilter, Site
 from lodgebook.functions.facilities import flag_name
 from lodgebook.functions.text import literal_array
 from lodgebook.schemas import FLAG_COLUMNS, TABLES, require_columns, struct
@@ -64,6 +64,14 @@ class Tables:
         slots = self.spark.sparkContext.defaultParallelism
         return rows.repartition(slots) if 2 * scan.rdd.getNumPartitions() <= slots else rows
 
+    def fetch_log(self) -> DataFrame:
+        """The fetched pages, for a job that reads their markup."""
+        return self.read_spread("search_pages")
+
+    def crawl(self, site: Site = SITE) -> Crawl:
+        """All searches of all listed places."""
+        return Crawl(self.read("places"), self.search_filters(), site)
+
     def search_filters(self) -> list[SearchFilter]:
         """The searches that are run for every place."""
         rows = collect_settings(self.read("search_filters"), "search filters")

@@ -30,7 +30,9 @@ def http_get(url: str) -> str | None:
         return None
 
 
-def fetch(requests: DataFrame, connections: int, pause: float, get: Callable[[str], str | None] = http_get) -> DataFrame:
+def fetch(
+    requests: DataFrame, connections: int, pause: float, get: Callable[[str], str | None] = http_get
+) -> DataFrame:
     """Add the ``html`` of each ``url``, null if the request failed, with the times just before and after the request.
 
     ``connections`` tasks fetch at once, and each waits ``pause`` seconds after every request, which bounds the load on

@@ -2,8 +2,8 @@
 
 Each works off the files that have arrived in its table, stops, and returns its output as read back. Called again
 with the same ``data_dir``, it takes up where it left off, after a crash too. ``files_per_batch`` bounds the size of a
-micro-batch.
+micro-batch. With ``poll_seconds`` a stream does not stop by itself, but looks for new files that often.
 
 Pages and cards can be days late and must still count, so no stream has a watermark. Their state therefore only
-grows. It is kept to a few values per key, and belongs in the RocksDB state store on a cluster.
+grows. It is kept to a few values per key, and lives in RocksDB rather than on the heap.
 """

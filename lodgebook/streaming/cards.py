@@ -10,7 +10,7 @@ from lodgebook.operators.grouping import aggregate
 from lodgebook.operators.vocabulary import unknown_sightings
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.tables import Tables
-from lodgebook.streaming.runner import catch_up, keep_table
+from lodgebook.streaming.runner import keep_table, run_stream
 
 _SCRAPE_DAY = "CAST(fetched_at AS DATE) AS scrape_day"
 
@@ -26,9 +26,10 @@ def stream_current_prices(
     data_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     site: Site = SITE,
 ) -> DataFrame:
-    """Keep the table ``current_prices``: each listing's newest price and its price range, in whatever order cards come."""
+    """Keep the table ``current_prices``: each listing's newest price and price range, however late cards come."""
     prices = aggregate(
         _linked_cards(Tables(spark, tables_dir), files_per_batch, site).where("price IS NOT NULL"),
         ["url"],
@@ -37,7 +38,7 @@ def stream_current_prices(
         max_price="max(price)",
         n_cards="count(*)",
     ).selectExpr("url", "newest.card_id", "newest.fetched_at", "newest.price", "min_price", "max_price", "n_cards")
-    return keep_table(prices, DataFolder(spark, data_dir), "current_prices", ["url"])
+    return keep_table(prices, DataFolder(spark, data_dir), "current_prices", ["url"], poll_seconds)
 
 
 def stream_daily_sightings(
@@ -46,6 +47,7 @@ def stream_daily_sightings(
     data_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     site: Site = SITE,
 ) -> DataFrame:
     """Append each listing to the table ``daily_sightings`` once per place and day, by the first card to arrive.
@@ -59,16 +61,21 @@ def stream_daily_sightings(
         .dropDuplicates(["place_alias", "url", "scrape_day"])
     )
     path = folder.table_path("daily_sightings")
-    catch_up(sightings.writeStream.format("parquet").option("path", path), folder, "daily_sightings")
+    run_stream(sightings.writeStream.format("parquet").option("path", path), folder, "daily_sightings", poll_seconds)
     return spark.read.schema(sightings.schema).parquet(path)
 
 
 def stream_unknown_facilities(
-    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    data_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the table ``unknown_facilities``: per day, the names that await the operator, while the crawl goes on."""
     tables = Tables(spark, tables_dir)
     cards = tables.stream("card_texts", files_per_batch).selectExpr("fetched_at", _SCRAPE_DAY, "facility_text")
-    key = ["facility", "scrape_day"]
-    names = aggregate(unknown_sightings(cards, tables.vocabulary()), key, n_cards="count(*)", first_seen="min(fetched_at)")
-    return keep_table(names, DataFolder(spark, data_dir), "unknown_facilities", key)
+    sightings, key = unknown_sightings(cards, tables.vocabulary()), ["facility", "scrape_day"]
+    names = aggregate(sightings, key, n_cards="count(*)", first_seen="min(fetched_at)")
+    return keep_table(names, DataFolder(spark, data_dir), "unknown_facilities", key, poll_seconds)

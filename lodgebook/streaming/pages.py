@@ -14,7 +14,7 @@ from lodgebook.session import side_by_side
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.scratch import stage
 from lodgebook.sources.tables import Tables
-from lodgebook.streaming.runner import catch_up, keep_table
+from lodgebook.streaming.runner import keep_table, run_stream
 
 
 def stream_listing_ingest(
@@ -23,6 +23,7 @@ def stream_listing_ingest(
     data_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     site: Site = SITE,
 ) -> DataFrame:
     """Add the listing records of arriving pages to the datasets. Pages of no known search go to ``unplanned_pages``.
@@ -31,19 +32,20 @@ def stream_listing_ingest(
     is delivered again and a batch that is repeated after a crash.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    places, filters, vocabulary = tables.read("places"), tables.search_filters(), folder.vocabulary(tables)
+    crawl, vocabulary = tables.crawl(site), folder.vocabulary(tables)
     datasets, unplanned = folder.datasets(vocabulary), folder.table("unplanned_pages", ["page_id"])
     card_key = ["page_id", "card_pos"]
 
     def store(batch: DataFrame, _: int) -> None:
         arrived = batch.selectExpr("page_id", "run_id", "fetched_at", "url AS page_url", "url", "html")
-        labelled = stage(frontier.label(pages.without_copies(pages.read_results(arrived, site)), places, filters, site))
+        labelled = stage(frontier.label(pages.without_copies(pages.read_results(arrived, site)), crawl))
         cards = pages.explode_cards(labelled.where("place_alias IS NOT NULL"))
         new = records.listing_records(cards, vocabulary, [*card_key, "run_id", "place_alias"], site)
         strays = labelled.where("place_alias IS NULL").select("page_id", "run_id", "fetched_at", "page_url")
         side_by_side(spark, lambda: datasets.append(new, card_key), lambda: unplanned.upsert(strays))
 
-    catch_up(tables.stream_spread("search_pages", files_per_batch).writeStream.foreachBatch(store), folder, "listing_ingest")
+    log = tables.stream_spread("search_pages", files_per_batch)
+    run_stream(log.writeStream.foreachBatch(store), folder, "listing_ingest", poll_seconds)
     place_alias, *record = map(quoted, datasets.record)
     return (
         datasets.read()
@@ -58,6 +60,7 @@ def stream_crawl_health(
     data_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     site: Site = SITE,
 ) -> DataFrame:
     """Keep the table ``crawl_health``: per hour, the pages that were fetched, failed, had no cards or came late."""
@@ -78,7 +81,7 @@ def stream_crawl_health(
         n_cards="sum(n_cards)",
         n_late="count_if(late)",
     )
-    return keep_table(hours, DataFolder(spark, data_dir), "crawl_health", ["hour_start"])
+    return keep_table(hours, DataFolder(spark, data_dir), "crawl_health", ["hour_start"], poll_seconds)
 
 
 def stream_search_completion(
@@ -87,6 +90,7 @@ def stream_search_completion(
     data_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     site: Site = SITE,
 ) -> DataFrame:
     """Keep the table ``search_progress``: which searches of each run have all the pages that they announced.
@@ -96,7 +100,7 @@ def stream_search_completion(
     tables = Tables(spark, tables_dir)
     fetched = tables.stream_spread("search_pages", files_per_batch).where("html IS NOT NULL")
     counted = pages.read_results(frontier.first_page_markup(fetched, site), site, card_fields=(), count=True)
-    labelled = frontier.label(counted, tables.read("places"), tables.search_filters(), site)
+    labelled = frontier.label(counted, tables.crawl(site))
     announced = f"struct(fetched_at, page_id, greatest({paging.page_count('count_text', site)}, 1) AS n_pages)"
     progress = aggregate(
         labelled.where("place_alias IS NOT NULL"),
@@ -111,4 +115,4 @@ def stream_search_completion(
         "size(filter(arrived, page_no -> page_no <= n_expected)) <=> n_expected AS is_complete",
         "last_fetched_at",
     )
-    return keep_table(progress, DataFolder(spark, data_dir), "search_progress", frontier.SEARCH_RUN)
+    return keep_table(progress, DataFolder(spark, data_dir), "search_progress", frontier.SEARCH_RUN, poll_seconds)

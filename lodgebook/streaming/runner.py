@@ -1,4 +1,4 @@
-"""Running a stream until it has caught up."""
+"""Running a stream against a data folder."""
 
 from __future__ import annotations
 
@@ -7,24 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from lodgebook.session import default_settings
 from lodgebook.sources.folder import DataFolder
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def catch_up(writer: DataStreamWriter, folder: DataFolder, name: str) -> None:
-    """Process everything that has arrived since the named stream last ran on the folder."""
-    query = writer.option("checkpointLocation", folder.stream_checkpoint(name)).trigger(availableNow=True).start()
+
+def run_stream(writer: DataStreamWriter, folder: DataFolder, name: str, poll_seconds: int | None) -> None:
+    """Resume the named stream on the folder. It runs until it has caught up or, if it polls, until it is stopped."""
+    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+    with default_settings(folder.spark, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", folder.stream_checkpoint(name)).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_table(aggregates: DataFrame, folder: DataFolder, name: str, key: Sequence[str]) -> DataFrame:
+def keep_table(
+    aggregates: DataFrame, folder: DataFolder, name: str, key: Sequence[str], poll_seconds: int | None
+) -> DataFrame:
     """Bring the named table up to date with a streaming aggregation, and return the table.
 
     Each batch upserts only the groups that it changed. These are totals rather than increments, so a batch that is
     repeated after a crash changes nothing.
     """
     table = folder.table(name, key, aggregates.schema)
-    catch_up(aggregates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)), folder, name)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    run_stream(writer, folder, name, poll_seconds)
     return table.read()

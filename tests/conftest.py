@@ -10,7 +10,8 @@ import pytest
 from lodgebook.schemas import TABLES
 from lodgebook.session import build_session
 from lodgebook.sources.folder import DataFolder
-from tests.support.tables import SETTINGS, awkward_tables, write_tables
+from tests.support.awkward import awkward_tables
+from tests.support.tables import SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")

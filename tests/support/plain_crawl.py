@@ -13,6 +13,7 @@ from tests.support.compare import table_rows
 from tests.support.tables import NBSP
 
 SEARCH = ("run_id", "place_alias", "search_filter")
+PAGE = (*SEARCH, "page_no", "page_id")
 
 
 def part(text: str | None, separator: str, index: int) -> str | None:
@@ -84,7 +85,8 @@ def fetch_order(page: dict) -> tuple:
 
 
 def page_url(first_url: str, page_no: int) -> str:
-    return first_url if page_no == 1 else f"{first_url}{'&' if '?' in first_url else '?'}items_offset={20 * (page_no - 1)}"
+    joiner = "&" if "?" in first_url else "?"
+    return first_url if page_no == 1 else f"{first_url}{joiner}items_offset={20 * (page_no - 1)}"
 
 
 def card_strings(card: dom.Element) -> dict:
@@ -123,27 +125,34 @@ def announced_pages(count_text: str | None) -> int | None:
 class PlainCrawl:
     def __init__(self, folder: str) -> None:
         self.folder = folder
-        self.facilities = {FLAG_COLUMNS[row["flag_pos"] - 1]: row["facility"] for row in table_rows(folder, "facilities")}
+        self.facilities = {row["flag_pos"]: row["facility"] for row in table_rows(folder, "facilities")}
         self.plan = dict(self._searches())
-        self.log = [self._read(row) for row in {row["page_id"]: row for row in table_rows(folder, "search_pages")}.values()]
+        requests = {row["page_id"]: row for row in table_rows(folder, "search_pages")}
+        self.log = list(map(self._read, requests.values()))
         self.fetched = [page for page in self.log if page["html"] is not None]
-        self.usable = {key: max(pages, key=fetch_order) for key, pages in grouped(self.fetched, ("run_id", "url")).items()}
+        self.usable = {(page["run_id"], page["url"]): page for page in sorted(self.fetched, key=fetch_order)}
 
     def _searches(self) -> Iterator[tuple[str, dict]]:
         for each in table_rows(self.folder, "search_filters"):
-            parameters = [f"room_types[]={each['room_type']}"] * bool(each["room_type"]) + ["superhost=true"] * each["superhost"]
+            room_type = each["room_type"] and f"room_types[]={each['room_type']}"
+            query = "&".join(filter(None, [room_type, each["superhost"] and "superhost=true"]))
             for place in table_rows(self.folder, "places"):
-                url = f"http://www.stays.example/s/{place['slug']}/homes?{'&'.join(parameters)}".removesuffix("?")
+                url = f"http://www.stays.example/s/{place['slug']}/homes{query and '?'}{query}"
                 yield url, {"place_alias": place["place_alias"], "search_filter": each["search_filter"]}
 
+    def _label(self, url: str) -> dict:
+        page_no = (count(url.rpartition("items_offset=")[2]) or 0) // 20 + 1
+        for first_url, search in self.plan.items():
+            if page_url(first_url, page_no) == url:
+                return {**search, "page_no": page_no}
+        return {"place_alias": None, "search_filter": None, "page_no": None}
+
     def _read(self, row: dict) -> dict:
         page = dom.parse(row["html"])
-        page_no = (count(row["url"].rpartition("items_offset=")[2]) or 0) // 20 + 1
-        labels = ({**search, "page_no": page_no} for url, search in self.plan.items() if page_url(url, page_no) == row["url"])
         announced = announced_pages(page.text("div.result-count"))
         return {
             **row,
-            **next(labels, dict.fromkeys(("place_alias", "search_filter", "page_no"))),
+            **self._label(row["url"]),
             "day": row["fetched_at"].date(),
             "count_text": page.text("div.result-count"),
             "n_pages": 1 if announced is None else announced,
@@ -155,7 +164,8 @@ class PlainCrawl:
     def _recorded_searches(self, n_pages: int | None = None) -> Iterator[list[dict]]:
         for (run_id, url), first in self.usable.items():
             if url in self.plan:
-                later = (self.usable.get((run_id, page_url(url, n))) for n in range(2, (n_pages or first["n_pages"]) + 1))
+                last = n_pages or first["n_pages"]
+                later = (self.usable.get((run_id, page_url(url, page_no))) for page_no in range(2, last + 1))
                 yield [first, *filter(None, later)]
 
     def _records(self, page: dict, **leading: object) -> Iterator[dict]:
@@ -175,7 +185,7 @@ class PlainCrawl:
                 **room_counts(card["room_text"]),
                 "price": price(card["price_text"]),
                 **dict(zip(("avg_rating", "n_reviews"), rating(card["rating_text"]))),
-                **{name: self.facilities[name] in items for name in FLAG_COLUMNS},
+                **{name: self.facilities[pos] in items for pos, name in enumerate(FLAG_COLUMNS, start=1)},
             }
 
     @staticmethod
@@ -216,23 +226,26 @@ class PlainCrawl:
 
     def next_page_urls(self) -> Iterator[dict]:
         for page in self.fetched:
-            for n in range(2, 0 if "items_offset=" in page["url"] else page["n_pages"] + 1):
-                yield {"page_id": page["page_id"], "page_no": n, "run_id": page["run_id"], "page_url": page_url(page["url"], n)}
+            for page_no in range(2, 0 if "items_offset=" in page["url"] else page["n_pages"] + 1):
+                url = page_url(page["url"], page_no)
+                yield {"page_id": page["page_id"], "page_no": page_no, "run_id": page["run_id"], "page_url": url}
 
     def record_searches(self) -> Iterator[dict]:
         for pages in self._recorded_searches():
             for page in pages:
-                yield {**pick(page, *SEARCH, "page_no", "page_id"), "n_pages": pages[0]["n_pages"], "n_records": len(page["cards"])}
+                yield {**pick(page, *PAGE), "n_pages": pages[0]["n_pages"], "n_records": len(page["cards"])}
 
     def record_searches_fixed_pages(self) -> Iterator[dict]:
         for pages in self._recorded_searches(n_pages=3):
-            yield from ({**pick(page, *SEARCH, "page_no", "page_id"), "n_records": len(page["cards"])} for page in pages)
+            for page in pages:
+                yield {**pick(page, *PAGE), "n_records": len(page["cards"])}
 
     def crawl_all_places(self) -> Iterator[dict]:
         history = sorted(table_rows(self.folder, "listing_history"), key=lambda row: row["row_id"])
         done = set({row["place_alias"]: part(row["ds"], " ", 0) for row in history}.items())
         visits = grouped((page for pages in self._recorded_searches() for page in pages), ("run_id", "place_alias"))
-        for start, run_id, place in sorted((min(page["fetched_at"] for page in pages), *key) for key, pages in visits.items()):
+        starts = [(min(page["fetched_at"] for page in pages), *visit) for visit, pages in visits.items()]
+        for start, run_id, place in sorted(starts):
             if (place, str(start.date())) not in done:
                 done.add((place, str(start.date())))
                 for page in visits[run_id, place]:
@@ -246,7 +259,8 @@ class PlainCrawl:
                 for page_no in range(1, n_pages + 1) if search["place_alias"] == place else ():
                     due = page_url(url, page_no)
                     if (run_id, due) not in self.usable:
-                        yield {"run_id": run_id, **search, "page_no": page_no, "page_url": due, "n_failed": tries[run_id, due]}
+                        n_failed = tries[run_id, due]
+                        yield {"run_id": run_id, **search, "page_no": page_no, "page_url": due, "n_failed": n_failed}
 
     def search_completeness(self) -> Iterator[dict]:
         for pages in self._recorded_searches():
@@ -274,10 +288,16 @@ class PlainCrawl:
 
     def selector_health(self) -> Iterator[dict]:
         for (day,), pages in grouped(self.fetched, ("day",)).items():
-            checks = {name: [card[name] is None for page in pages for card in page["cards"]] for name in CARD_TEXT_COLUMNS}
+            cards = [card for page in pages for card in page["cards"]]
+            checks = {name: [card[name] is None for card in cards] for name in CARD_TEXT_COLUMNS}
             for name, missing in {**checks, "card": [not page["cards"] for page in pages]}.items():
-                share = sum(missing) / len(missing) if missing else None
-                yield {"fetch_day": day, "field": name, "n_checked": len(missing), "n_missing": sum(missing), "missing_share": share}
+                yield {
+                    "fetch_day": day,
+                    "field": name,
+                    "n_checked": len(missing),
+                    "n_missing": sum(missing),
+                    "missing_share": sum(missing) / len(missing) if missing else None,
+                }
 
     def markup_class_census(self) -> Iterator[dict]:
         for tag, name in {key for page in self.log for key in page["classes"]}:
@@ -306,7 +326,8 @@ class PlainCrawl:
             }
 
     def stream_crawl_health(self) -> Iterator[dict]:
-        for hour, pages in grouped(self.log, lambda page: page["fetched_at"].replace(minute=0, second=0, microsecond=0)).items():
+        hours = grouped(self.log, lambda page: page["fetched_at"].replace(minute=0, second=0, microsecond=0))
+        for hour, pages in hours.items():
             yield {
                 "hour_start": hour,
                 "n_pages": len(pages),

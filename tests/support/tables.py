@@ -1,12 +1,9 @@
-"""Small input tables for tests. All places, listings and texts are made up, and many are corrupted on purpose."""
+"""Small input tables for tests. All places, listings and texts are made up."""
 
 from __future__ import annotations
 
-import csv
 import html
-import io
-import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,15 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lodgebook.config import STANDARD_FACILITIES
-from lodgebook.schemas import CARD_TEXT_COLUMNS, FLAG_COLUMNS, LETTER_COLUMNS, LIST_COLUMNS, TABLES, struct
+from lodgebook.schemas import TABLES, struct
 
 NBSP, EM_SPACE, BOM = "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Clocks in Los Angeles skip from two to three o'clock on this day.
 START = datetime(2024, 3, 10)
 
-FACILITY_NAMES = [facility.name for facility in STANDARD_FACILITIES]
 SETTINGS = {
-    "facilities": [{"facility": name, "flag_pos": pos} for pos, name in enumerate(FACILITY_NAMES, start=1)],
+    "facilities": [{"facility": each.name, "flag_pos": pos} for pos, each in enumerate(STANDARD_FACILITIES, start=1)],
     "search_filters": [
         {"search_filter": "", "room_type": None, "superhost": False},
         {"search_filter": "super_hosts", "room_type": None, "superhost": True},
@@ -30,7 +26,6 @@ SETTINGS = {
         {"search_filter": "hotel_room_super_hosts", "room_type": "Hotel room", "superhost": True},
     ],
 }
-QUERY_STRINGS = ["", "?superhost=true", "?room_types[]=Entire home", "?room_types[]=Hotel room&superhost=true"]
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
@@ -70,7 +65,8 @@ def stored(row_id: int, number: int = 1, day: int | None = 1, **changes: object)
     """A row of ``listing_history``, captured on the given day of March."""
     ds = None if day is None else f"2024-03-{day:02d} 08:00:00"
     url = f"http://stays.example/rooms/{number}"
-    return {"row_id": row_id, "place_alias": "velmar", "ds": ds, "search_filter": "", "url": url, "price": 85.0, **changes}
+    row = {"row_id": row_id, "place_alias": "velmar", "ds": ds, "search_filter": "", "url": url, "price": 85.0}
+    return {**row, **changes}
 
 
 def card_html(strings: dict) -> str:
@@ -84,7 +80,7 @@ def card_html(strings: dict) -> str:
         "rating_text": '<div class="rating-box"><span class="sr-note">Rated;</span><span class="score">{}</span>'
         '<span class="sr-note">12 reviews</span></div>',
     }
-    parts = (templates[name].format(html.escape(strings[name])) for name in CARD_TEXT_COLUMNS if strings[name] is not None)
+    parts = (templates[name].format(html.escape(text)) for name, text in strings.items() if text is not None)
     return f'<div class="stay-card">{"".join(parts)}</div>'
 
 
@@ -94,171 +90,9 @@ def page_html(cards: list[dict], count_text: str | None = "1 – 2 of 2 stays")
     return f'<!DOCTYPE html><html>{script}<main><div class="grid">{"".join(map(card_html, cards))}</div>{count}</main>'
 
 
-def fetch(page_id: int, query: str, body: str | None, at: datetime = START, run_id: int = 1, slug: str = "Velmar") -> dict:
+def fetch(
+    page_id: int, query: str, body: str | None, at: datetime = START, run_id: int = 1, slug: str = "Velmar"
+) -> dict:
     """A row of ``search_pages``."""
     url = f"http://www.stays.example/s/{slug}/homes{query}"
     return {"page_id": page_id, "run_id": run_id, "url": url, "fetched_at": at, "stored_at": at, "html": body}
-
-
-_PLACES = {
-    "velmar": "Velmar--Upper-Vale",
-    "velmar_super_hosts": "Velmar-Heights",
-    "007": "St.-Ørn's--Vale--Mark",
-    "a/b=c %41 é": "Odd?Town",
-    "": "--Nameless",
-}
-_ODD_STRINGS = {
-    "href": [None, "", "?", "/rooms/1", "/rooms/2??a", "/rooms/3?x=1&region=2"],
-    "title_text": [None, "", " - null - ", "A - null - B - null - C", ' "Quoted", \\ \r\nline\r 😀 ', "\n", '"', "#1"],
-    "top_row": [None, "", " in ", "Hotel room in ", "Room in inn in Velmar", "Loft IN Velmar", "a in in b"],
-    "price_text": [None, "", "$", "$1,200/ night", "$85/night", "Was $100 Price:$85", "$ 85", "$85d", "€85", "$85/,",
-                   f"${NBSP}85{NBSP}/", "$8.5$9", "$85\n", "$.5", "$1e3", "Price:Price:$4", "$٨٥"],
-    "rating_text": [None, "", "New", "4.5 (12)", f"4,5{NBSP}(12)", f"4.5{NBSP}(1,200)", f" 5 {NBSP}x( 7 )", f"4{NBSP}(12",
-                    f"4{NBSP}(1(2){NBSP}x", f"4{NBSP}(3(", f"4{NBSP}{NBSP}(3)", f"4{NBSP}(3😀", f"4{NBSP}(3\n"],
-}
-_ROOM_TOKENS = ["2 guests", "1 guest", "16+ guests", "Studio", " Studio ", "studio", "3 Studio", "1 bedroom", "2 bedrooms",
-                "two bedrooms", "3 total bedrooms", "4 total bedrooms here", "2 total", "1 bed", f"2{NBSP}beds", "5\nbeds",
-                "1.5 baths", "1 bath", "x baths", "Half-bath", "2 Half bath", f"2 shared{EM_SPACE} baths", "1 shared bath",
-                "1 private bath", "a very long token", "", "·"]
-_ITEMS = [*FACILITY_NAMES[:5], "Resort access", "wifi", "Wifi ", "Sauna", "Kids' playroom", "露天風呂", "", "${env:HOME}"]
-_COUNT_TEXTS = [None, "", "1 – 20 of 300+ stays", "1 – 20 of 41 stays", "1 – 20 of 40 stays", "1 – 20 of <b>61</b> stays",
-                "0 – 0 of 0 stays", "1 &ndash; 20 of 400+ stays", "1 – 20 of 1,234 stays", "1 - 20 of 41 stays +",
-                "1,300+ stays", "1 – 2 – 3 of 45 of 9+", " of ", "1 – 20 of 1234567890 stays"]
-
-
-class _Awkward:
-    """Draws rows from small pools of values, so that ties, repeats and unreadable texts all come up often."""
-
-    def __init__(self, seed: int) -> None:
-        self.random = random.Random(seed)
-        self.pick = self.random.choice
-
-    def some(self, pool: list, most: int) -> list:
-        return self.random.choices(pool, k=self.random.randint(0, most))
-
-    def time(self) -> datetime:
-        return START + timedelta(hours=self.pick([0, 2, 2, 23, 24, 50]), microseconds=self.pick([0, 0, 1, 500_000]))
-
-    def card(self) -> dict:
-        odd = {name: self.pick(pool) for name, pool in _ODD_STRINGS.items() if self.random.random() < 0.5}
-        for name, pool in (("room_text", _ROOM_TOKENS), ("facility_text", _ITEMS)):
-            odd[name] = " · ".join(self.some(pool, 5)) if self.random.random() < 0.9 else None
-        return card(self.random.randint(1, 40), **odd)
-
-    def card_texts(self) -> list[dict]:
-        return [{**captured(i, at=self.time()), **self.card(), "place_alias": self.pick([*_PLACES, "new"])} for i in range(400)]
-
-    def search_pages(self) -> list[dict]:
-        rows = []
-        for page_id in range(400):
-            slug, query = self.pick([*_PLACES.values(), "Unlisted"]), self.pick(QUERY_STRINGS)
-            joiner = "&" if "?" in slug + query else "?"
-            offset = self.pick([*[""] * 8, *[f"{joiner}items_offset={n}" for n in (20, 20, 40, 40, 60, 0, "020", 30)],
-                                "&items_offset=20", "?items_offset=20", f"{joiner}items_offset=20\n"])
-            body = page_html([self.card() for _ in range(self.random.randint(0, 3))], self.pick(_COUNT_TEXTS))
-            body = self.pick([*[body] * 6, None, "", body.replace("</div>", "", 3), body.rpartition("</DIV>")[0]])
-            row = fetch(page_id, query + offset, body, self.time(), self.random.randint(1, 5), slug)
-            rows.append({**row, "stored_at": row["fetched_at"] + timedelta(hours=1, microseconds=self.pick([0, 1]))})
-        return rows + self.random.sample(rows, 40)
-
-    def listing_history(self) -> list[dict]:
-        def ds() -> str | None:
-            valid = f"2024-03-{self.pick(['01', '02', '03', '06', '10'])}{self.pick([' 08:00:00', ' 08:00:00.5', ''])}"
-            return self.pick([*[valid] * 14, None, "", "2024-02-30 08:00", "2024-3-1 08:00", "2024-03-01T08", "later"])
-
-        rows = [
-            {
-                **stored(0, self.random.randint(1, 30)),
-                "place_alias": self.pick(list(_PLACES)[:4]),
-                "ds": ds(),
-                "search_filter": self.pick([None, "unheard_of", *(f["search_filter"] for f in SETTINGS["search_filters"])]),
-                "title": self.pick([None, "", "Nest", f"Den {self.random.randint(1, 300)}"]),
-                "type": self.pick([None, "", "Entire cabin", "Entirely", "Hotel room", "Private room"]),
-                "location": self.pick([None, "", "Velmar", "velmar"]),
-                "price": self.pick([None, 0.0, -5.0, 10.0, 50.0, 50.0, 50.0, 51.5, 250.0, 251.0, 9.0]),
-                "avg_rating": self.pick([None, 4.5, 4.5, 5.0]),
-                "is_studio": self.pick([None, True, False]),
-                **{name: self.pick([None, 0.0, 2.0, 7.0]) for name in ("n_reviews", "beds", "bedrooms", "half_baths")},
-                **{name: self.pick([None, True, False]) for name in (*FLAG_COLUMNS[:4], FLAG_COLUMNS[-1])},
-            }
-            for _ in range(500)
-        ]
-        rows += self.random.choices(rows, k=60)
-        rows += [stored(0, 100 + i + step, place_alias=f"link {i}", day=None) for i in range(6) for step in (0, 1)]
-        rows += [stored(0, 99, place_alias="", day=10), stored(0, 1, place_alias="007", day=11)]
-        return [{**row, "row_id": row_id} for row_id, row in enumerate(rows)]
-
-    def file_names(self) -> list[str]:
-        aliases = ["velmar", "velmar_super_hosts", "velmar_hotel_room_super_hosts", "_super_hosts", "x\ny", "007", ""]
-        endings = ["2024-01-11.csv", "2024-01-12.csv", "2024-01-14.csv", "2024-02-30.csv", "2024-01-12 copy.csv"]
-        return [f"{alias}_{ending}" for alias in aliases for ending in endings]
-
-    def letter_row(self) -> dict:
-        strings = self.card()
-        return {
-            "a": self.pick([None, "", "xhttps://a", *(f"https://stays.example/rooms/{n}?v" for n in range(9))]),
-            "b": strings["title_text"],
-            "c": strings["top_row"],
-            "d": strings["room_text"],
-            "e": self.pick([strings["price_text"], "$85 / night", "😀85", "$8,5/,", "$85//"]),
-            "f": self.pick([None, "[]", "·".join(self.some(_ITEMS, 4)).replace(" ", ""), "Self check-in"]),
-            "g": self.pick([None, "", "4.5 out of 5;4.5 (12)", "x;4.512 reviews (12)", "x;4.5 (1,200)", ";4 (12;out of 5",
-                            f"x;4.5 \t(12){NBSP}", f"x;4.5{NBSP}(12)", "x;4 a(1(2) b", "x;4 (1234567890)", "x;4 (12\t"]),
-            "h": self.pick([None, "", "12 reviews"]),
-        }
-
-    def list_row(self) -> dict:
-        lists = (self.pick([None, "[", "['a\", \"b']", *[str(self.some(pool, 4))] * 9]) for pool in (_ROOM_TOKENS, _ITEMS))
-        return dict(zip(LIST_COLUMNS, (self.pick([None, "https://stays.example/rooms/1"]), *lists)))
-
-    def snapshot_rows(self, row) -> list[dict]:
-        return [
-            {"file_name": name, "row_no": row_no, **row()}
-            for name in self.file_names()
-            for row_no in self.random.sample(range(16), self.pick([1, 7, 14, 16, 16]))
-        ]
-
-    def csv_body(self) -> str:
-        header, row = self.pick([(LETTER_COLUMNS, self.letter_row), (LIST_COLUMNS, self.list_row)])
-        header = self.random.sample(header, len(header))
-        text = io.StringIO()
-        writer = csv.writer(text, lineterminator=self.pick(["\n", "\r\n"]), quoting=self.pick([csv.QUOTE_ALL, 0]))
-        writer.writerow(self.pick([*[header] * 8, header[1:], [*header, header[0]], [name.upper() for name in header]]))
-        for values in ([fields[name] for name in header] for fields in (row() for _ in range(self.random.randint(0, 6)))):
-            writer.writerow(self.pick([*[values] * 6, values[1:], [*values, ""], [], [""]]))
-        body = text.getvalue()
-        unclosed = body + "," * (len(header) - 1) + '"open\n""'
-        return self.pick([body, body, BOM + body, f"{BOM}\r\n\n{body}\r\n", body.rstrip("\r\n"), unclosed, "", BOM])
-
-    def place_lists(self) -> list[dict]:
-        def entries(pool: list) -> list | None:
-            return self.pick([None, *[self.some([*pool, *pool, None], 2)] * 7])
-
-        return [{"list_id": i, "slugs": entries([*_PLACES.values()]), "aliases": entries([*_PLACES, "new"])} for i in range(80)]
-
-    def facility_answers(self) -> list[dict]:
-        names = [None, "", "exit", "EXIT", "WIFI_bool", "Price", "sauna_bool", "Sauna_Bool", "a `b`.c", "it's ${x}"]
-        facilities = [*_ITEMS, "Walk-in/Out", "walk in-out", "ÉTÉ"]
-        return [
-            {"answer_id": i, "facility": self.pick(facilities), "is_new": self.pick("yyyYn"), "column_name": self.pick(names)}
-            for i in range(40)
-        ]
-
-
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """All input tables, holding nothing that their schemas forbid but much that real data rarely shows."""
-    draw = _Awkward(seed)
-    search_pages = draw.search_pages()
-    outlines = [None, "", "<a>x</a><a href=/2><h1></h1><li>1<li>2<b>3</ul>4", "<article>a<p>b &amp; <style>c</style>d"]
-    return {
-        "places": [{"place_alias": alias, "slug": slug} for alias, slug in _PLACES.items()],
-        "place_lists": draw.place_lists(),
-        "facility_answers": draw.facility_answers(),
-        "search_pages": search_pages,
-        "pages": [{"page_id": i, "html": body} for i, body in enumerate(outlines + [p["html"] for p in search_pages[:20]])],
-        "card_texts": draw.card_texts(),
-        "listing_history": draw.listing_history(),
-        "letter_rows": draw.snapshot_rows(draw.letter_row),
-        "list_rows": draw.snapshot_rows(draw.list_row),
-        "csv_files": [{"file_name": name, "body": draw.csv_body()} for name in draw.file_names()],
-    }

@@ -53,8 +53,9 @@ def csv_rows(body: str) -> list[dict]:
     header, *records = records or [[]]
     if sorted(header) not in (sorted(LETTER_COLUMNS), sorted(LIST_COLUMNS)):
         return []
+    blank = dict.fromkeys(LETTER_COLUMNS + LIST_COLUMNS)
     return [
-        {"row_no": row_no, **{name: dict(zip(header, record)).get(name) or None for name in LETTER_COLUMNS + LIST_COLUMNS}}
+        {"row_no": row_no, **blank, **{name: value for name, value in zip(header, record) if value}}
         for row_no, record in enumerate(records)
         if len(record) == len(header)
     ]

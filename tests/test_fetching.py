@@ -40,7 +40,8 @@ def test_crawl_follows_pages_retries_and_resumes(spark, tables):
 
 def test_places_recorded_today_are_not_fetched(spark, tables):
     write_table(tables / "listing_history.parquet" / "more.parquet", "listing_history", [stored(1, day=5)])
-    log = fetching.fetch_live_pages(spark, tables, run_id=1, skip_recorded_on=date(2024, 3, 5), pause=0, get=made_up_site())
+    today = date(2024, 3, 5)
+    log = fetching.fetch_live_pages(spark, tables, run_id=1, skip_recorded_on=today, pause=0, get=made_up_site())
     assert values(log, "contains(url, '/Other/')") == [True] * 10
 
 

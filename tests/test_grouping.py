@@ -53,7 +53,8 @@ def test_components_of_chains_stars_and_scraps(spark, chunk_size):
         ("", ""),
     ]
     draw.shuffle(edges)
-    labels = values(connected_components(spark.createDataFrame(edges, "src STRING, dst STRING"), chunk_size), "node", "label")
+    graph = spark.createDataFrame(edges, "src STRING, dst STRING")
+    labels = values(connected_components(graph, chunk_size), "node", "label")
 
     found = {label: frozenset(node for node, own in labels if own == label) for label in dict(labels).values()}
     assert len(labels) == len(dict(labels))

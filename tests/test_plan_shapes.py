@@ -7,10 +7,9 @@ import pytest
 from lodgebook.operators import records
 from lodgebook.operators.grouping import aggregate, join_groups
 from lodgebook.plans import analysis, extraction, parsing, planning, snapshots
-from lodgebook.schemas import TABLES, struct
+from lodgebook.schemas import record_types
 from lodgebook.sources.tables import Tables
 from tests.support.compare import values
-from tests.support.tables import stored
 
 
 def plan_of(frame):
@@ -54,7 +53,9 @@ def test_history_scans_are_pruned_and_filtered(spark, sample_dir, as_if_large):
     assert "GreaterThan(price,0.0)" in plan
 
 
-@pytest.mark.parametrize("job", [analysis.top_rated_listings, snapshots.sample_snapshot_rows, snapshots.snapshot_head_tail])
+@pytest.mark.parametrize(
+    "job", [analysis.top_rated_listings, snapshots.sample_snapshot_rows, snapshots.snapshot_head_tail]
+)
 def test_limits_apply_before_the_shuffle(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
     assert len(re.findall("WindowGroupLimit.*Partial", plan)) == plan.count("Window [") > 0
@@ -84,8 +85,12 @@ def test_a_hot_group_is_split_when_joined_with_its_totals(spark, as_if_large, se
 
 def test_a_hot_place_is_written_by_several_tasks(spark, folder, settings):
     settings(SMALL_PARTITIONS)
-    record = spark.createDataFrame([stored(task) for task in range(8)], struct(TABLES["listing_history"])).repartition(8)
-    rows = record.selectExpr("* EXCEPT (row_id, place_alias)", "explode(sequence(row_id, 29999, 8)) AS row_id")
-    folder.datasets().append(rows.selectExpr("*", "IF(row_id % 3 = 0, 'hot', string(row_id % 20)) AS place_alias"), ["row_id"])
+    blanks = [f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in record_types().items()]
+    place = "IF(id % 3 = 0, 'hot', string(id % 20)) AS place_alias"
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id AS row_id", place, *blanks)
+    folder.datasets().append(rows, ["row_id"])
     files = spark.read.parquet(folder.datasets().path).select("place_alias", "_metadata.file_name").distinct()
-    assert values(aggregate(files, ["place_alias"], n="count(*)").where("n > 2"), "place_alias") == ["hot"]
+    places = aggregate(files, ["place_alias"], n_files="count(*)")
+    # Spark splits a whole shuffle partition, and so also the places that happen to share it with the hot one.
+    beside_hot = places.where("pmod(hash(place_alias), 32) = pmod(hash('hot'), 32)")
+    assert values(places.where("n_files > 1"), "place_alias") == values(beside_hot, "place_alias") == ["13", "hot"]

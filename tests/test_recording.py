@@ -44,7 +44,8 @@ def test_daily_job_reports_what_it_skips_and_cannot_read(spark, tmp_path, folder
 def test_daily_job_remembers_the_days_that_earlier_runs_recorded(spark, tmp_path, folder):
     page = page_html([card()])
     recording.crawl_all_places(spark, log_tables(tmp_path / "first", fetch(1, "", page, START + HOUR)), folder.path)
-    later = log_tables(tmp_path / "second", fetch(2, "", page, START, run_id=2), fetch(3, "", page, START + DAY, run_id=3))
+    same_day, next_day = fetch(2, "", page, START, run_id=2), fetch(3, "", page, START + DAY, run_id=3)
+    later = log_tables(tmp_path / "second", same_day, next_day)
 
     assert values(recording.crawl_all_places(spark, later, folder.path), "page_id") == [3]
     assert values(folder.datasets().read(), "page_id") == [1, 3]
@@ -96,4 +97,4 @@ def test_selectors_are_parameters(spark, tmp_path):
     tables = log_tables(tmp_path, fetch(1, "", '<li class="tile"><b class="cost">$70 a night</b></li>'))
     site = SITE.with_selectors({"card": Selector("LI", "tile"), "price_text": Selector("b", ("fee", "cost"))})
     assert extraction.extract_cards(spark, tables).isEmpty()
-    assert values(extraction.listings_from_pages(spark, tables, site=site), "place_alias", "price") == [("velmar", 70.0)]
+    assert values(extraction.listings_from_pages(spark, tables, site=site), "price") == [70.0]

@@ -9,7 +9,7 @@ from pathlib import Path
 from lodgebook.operators import comparison
 from lodgebook.plans import snapshots
 from lodgebook.sources.tables import Tables
-from tests.support.compare import assert_same_rows, rows_of, table_rows, values
+from tests.support.compare import rows_of, table_rows, values
 from tests.support.plain_crawl import grouped
 from tests.support.tables import START, card, fetch, page_html, write_tables
 
@@ -80,8 +80,8 @@ def test_long_files_and_fields_load_whole(spark, tmp_path):
 
 def test_scan_takes_parameters_and_real_files(spark, tmp_path, folder):
     (tmp_path / "csv").mkdir()
-    for name, body in {"a b+c_2024-05-01": f"{HEADER}u,r,b", "a b+c_x_2024-05-01": "?", "other_2024-05-01": f"{HEADER},,"}.items():
-        (tmp_path / "csv" / f"{name}.csv").write_text(body)
+    for alias, body in {"a b+c": f"{HEADER}u,r,b", "a b+c_x": "?", "other": f"{HEADER},,"}.items():
+        (tmp_path / "csv" / f"{alias}_2024-05-01.csv").write_text(body)
     tables = write_tables(tmp_path, places=[*PLACES, {"place_alias": "a b+c", "slug": "Abc"}])
     scanned = snapshots.multi_snapshot_scan(
         spark,

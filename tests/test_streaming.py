@@ -2,6 +2,7 @@
 
 import os
 import random
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -60,9 +61,9 @@ def assert_one_card_per_sighting(sightings, tables_dir):
         for row in table_rows(tables_dir, "card_texts")
         if row["href"] is not None
     }
-    key, found = ("place_alias", "url", "scrape_day"), rows_of(sightings)
+    key, found = itemgetter("place_alias", "url", "scrape_day"), rows_of(sightings)
     assert all(row == candidates[row["card_id"]] for row in found)
-    assert sorted(tuple(row[name] for name in key) for row in found) == sorted(plain_crawl.grouped(candidates.values(), key))
+    assert sorted(map(key, found)) == sorted(set(map(key, candidates.values())))
 
 
 def test_sightings(spark, tables_dir):

@@ -89,7 +89,7 @@ def test_current_listings_do_not_depend_on_batches(spark, tmp_path, folder):
 
 def test_new_facilities_widen_the_stored_rows(spark, tmp_path, folder):
     def tables(name, card, *answers):
-        return write_tables(tmp_path / name, listing_history=[stored(1)], card_texts=[card], facility_answers=list(answers))
+        return write_tables(tmp_path / name, listing_history=[stored(1)], card_texts=[card], facility_answers=answers)
 
     upkeep.append_to_datasets(spark, tables("before", captured(1, facility_text="Wifi")), folder.path)
     answers = [
