@@ -135,10 +135,8 @@ def versions(history: DataFrame) -> DataFrame:
 
 def without_repeats(history: DataFrame) -> DataFrame:
     """The first of each set of rows that differ only in ``row_id``, with the set's size as ``n_copies``."""
-    content = ", ".join(quoted(name) for name in history.columns if name != "row_id")
-    return history.sparkSession.sql(
-        f"SELECT min(row_id) AS row_id, {content}, count(*) AS n_copies FROM {{history}} GROUP BY ALL", history=history
-    )
+    content = [quoted(name) for name in history.columns if name != "row_id"]
+    return aggregate(history, content, row_id="min(row_id)", n_copies="count(*)")
 
 
 def as_history(stored: DataFrame) -> DataFrame:

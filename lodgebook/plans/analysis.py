@@ -104,8 +104,8 @@ def approx_distinct_listings(spark: SparkSession, tables_dir: str, data_dir: str
     The job upserts a sketch for each place and day of the history. Given only the latest days, it still covers all
     days that the folder has seen.
     """
-    sketches = DataFolder(spark, data_dir).table("listing_sketches", market.PLACE_DAY)
-    sketches.upsert(market.listing_sketches(_history(spark, tables_dir)))
+    sketches = DataFolder(spark, data_dir).table("listing_sketches")
+    sketches.upsert(market.listing_sketches(_history(spark, tables_dir)), market.PLACE_DAY)
     return market.distinct_listings(sketches.read())
 
 

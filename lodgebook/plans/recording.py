@@ -42,9 +42,9 @@ def crawl_all_places(
     used = checkpoint(frontier.used_pages(fetches.outline, site))
 
     # Verdicts are stored before any record, so that a rerun finishes the very visits that this run began to store.
-    ledger = folder.table("visits", visits.VISIT)
+    ledger = folder.table("visits")
     claims = ledger.read().where("verdict = 'recorded'") if ledger.exists() else None
-    ledger.upsert(visits.judge_visits(used, tables.read("listing_history"), claims))
+    ledger.upsert(visits.judge_visits(used, tables.read("listing_history"), claims), visits.VISIT)
     chosen = used.join(ledger.read().where("verdict = 'recorded'"), visits.VISIT, "left_semi")
 
     cards, datasets = fetches.cards(chosen), folder.datasets(vocabulary)

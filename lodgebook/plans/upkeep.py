@@ -89,14 +89,15 @@ def current_listings_upsert(
     each row. Cards without a link go to the report ``cards_without_link``.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    cards, table = tables.read("card_texts"), folder.table("current_listings", ["url"])
+    cards, table = tables.read("card_texts"), folder.table("current_listings")
     merge_id = literal(uuid.uuid4().hex)
 
     def merge() -> None:
         if not table.exists():
             start = history.current_rows(tables.read("listing_history"))
             table.publish(start.selectExpr("*", "'kept' AS outcome", "'' AS merge_id"))
-        table.upsert(history.accepted_changes(table.read(), cards, site).selectExpr("*", f"{merge_id} AS merge_id"))
+        changes = history.accepted_changes(table.read(), cards, site)
+        table.upsert(changes.selectExpr("*", f"{merge_id} AS merge_id"), ["url"])
 
     side_by_side(spark, merge, lambda: folder.write_report("cards_without_link", cards.where("href IS NULL")))
     outcome = f"IF(merge_id = {merge_id}, outcome, 'kept') AS outcome"

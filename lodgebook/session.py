@@ -18,8 +18,11 @@ RECOMMENDED_SETTINGS = {
     # Pages compress some 25 times, so a split holds far more work than its size on disk suggests.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a method of more than 8,000 bytes, so Spark had better not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One recording job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -38,7 +38,7 @@ class CsvSnapshots:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.files = f"{path}/files"
-        self.index = VersionedTable(spark, f"{path}/index", SNAPSHOT_KEY, _INDEX)
+        self.index = VersionedTable(spark, f"{path}/index", _INDEX)
 
     def save(self, sizes: DataFrame, rows: DataFrame) -> DataFrame:
         """Write the snapshots listed in ``sizes`` (with ``n_rows``) from ``rows``, and return those as read back."""
@@ -56,7 +56,7 @@ class CsvSnapshots:
             .partitionBy(*SNAPSHOT_KEY)
             .csv(f"{self.files}/edition={edition}")
         )
-        self.index.upsert(sizes.selectExpr(*SNAPSHOT_KEY, "n_rows", f"{literal(edition)} AS edition"))
+        self.index.upsert(sizes.selectExpr(*SNAPSHOT_KEY, "n_rows", f"{literal(edition)} AS edition"), SNAPSHOT_KEY)
         return self._rows(self._list(f"{self.files}/edition={edition}"))
 
     def read(self, search_alias: str | None = None, scrape_day: date | None = None) -> DataFrame:

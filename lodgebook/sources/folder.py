@@ -17,6 +17,7 @@ from lodgebook.sources.tables import Tables, collect_settings
 from lodgebook.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
+_LOGGED_ROWS = 10
 
 
 class DataFolder:
@@ -28,6 +29,7 @@ class DataFolder:
         tables/{name}/            tables that are replaced or upserted
         reports/{name}/           what a run skipped, set aside or measured; one version per run
         snapshots/                daily CSV snapshots
+        sightings/                each listing once per place and day
         streams/{name}/           the progress and state of each stream
     """
 
@@ -40,29 +42,31 @@ class DataFolder:
         flags = FLAG_COLUMNS if vocabulary is None else [facility.column for facility in vocabulary]
         return PlaceDatasets(self.spark, f"{self.path}/listings", flags)
 
-    def table_path(self, name: str) -> str:
-        """Where a named table lies."""
-        return f"{self.path}/tables/{name}"
-
-    def table(self, name: str, key: Sequence[str] = (), schema: StructType | None = None) -> VersionedTable:
-        """A named table. Upserting it, and reading it afterwards, takes its ``key``."""
-        return VersionedTable(self.spark, self.table_path(name), key, schema)
+    def table(self, name: str, schema: StructType | None = None) -> VersionedTable:
+        """A named table."""
+        return VersionedTable(self.spark, f"{self.path}/tables/{name}", schema)
 
     def report(self, name: str) -> VersionedTable:
         """A named report."""
         return VersionedTable(self.spark, f"{self.path}/reports/{name}")
 
     def write_report(self, name: str, rows: DataFrame) -> VersionedTable:
-        """Publish this run's version of a report."""
+        """Publish this run's version of a report, and log its first rows."""
         report = self.report(name)
         report.publish(rows)
-        log.info("Wrote report %s", report.path)
+        if log.isEnabledFor(logging.INFO):
+            first_rows = "".join(f"\n  {row.asDict()}" for row in report.read().take(_LOGGED_ROWS))
+            log.info("Report %s%s", report.path, first_rows or " is empty")
         return report
 
     def snapshots(self) -> CsvSnapshots:
         """The daily CSV snapshots."""
         return CsvSnapshots(self.spark, f"{self.path}/snapshots")
 
+    def sightings_path(self) -> str:
+        """The plain Parquet folder that daily sightings are streamed to."""
+        return f"{self.path}/sightings"
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps what it needs to resume."""
         return f"{self.path}/streams/{name}"

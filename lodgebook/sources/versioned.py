@@ -14,6 +14,7 @@ from lodgebook.sources import files
 
 _VERSION = re.compile(r"([0-9]{8})-(full|changes)")
 _MAX_CHANGE_SETS = 16
+_KEY_MARK = "lodgebook.key"
 
 
 class VersionedTable:
@@ -23,13 +24,12 @@ class VersionedTable:
     table as it was, on object stores too. Versions before the last full one are history, and may be archived.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+        """With a ``schema``, a table that has not been written yet reads as empty."""
         self.spark = spark
         self.path = path
-        self.key = list(key)
-        self.schema = schema
+        self._schema = schema
+        self._written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -39,14 +39,15 @@ class VersionedTable:
         """Make ``rows`` the content of the table, in a folder for each value of the ``partition_by`` columns."""
         self._write(rows, "full", partition_by)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows, at most one per key, in place of stored rows with the same key. Doing so twice does no harm.
 
-        Only the given rows are written. Now and then the change sets are folded into a new full version, which
-        keeps reading cheap.
+        Only the given rows are written, with their key columns marked in the files' schema for later readers. Now and
+        then the change sets are folded into a new full version, which keeps reading cheap.
         """
-        if not self.key:
-            raise ValueError(f"{self.path} was opened without a key")
+        marks = {column.name: False for column in rows.schema if _KEY_MARK in column.metadata}
+        for name, is_key in {**marks, **dict.fromkeys(key, True)}.items():
+            rows = rows.withMetadata(name, {_KEY_MARK: is_key})
         n_versions = len(self._live_versions())
         self._write(rows, "changes" if n_versions else "full")
         if n_versions >= _MAX_CHANGE_SETS:
@@ -56,17 +57,19 @@ class VersionedTable:
         """The table as it is now. Later writes do not change what the returned DataFrame holds."""
         versions = self._live_versions()
         if not versions:
-            if self.schema is None:
+            if self._schema is None:
                 raise FileNotFoundError(f"No finished version in {self.path}")
-            return self.spark.createDataFrame([], self.schema)
-        full = (self.spark.read if self.schema is None else self.spark.read.schema(self.schema)).parquet(versions[0])
+            return self.spark.createDataFrame([], self._schema)
+        # Reading the schema from the files takes a job, which a table that has just written them can do without.
+        schema = self._written.get(versions[-1]) or self.spark.read.parquet(versions[-1]).schema
+        full = self.spark.read.schema(schema).parquet(versions[0])
         if len(versions) == 1:
             return full
-        row = f"struct({', '.join(map(quoted, full.columns))})"
-        changes = self.spark.read.schema(full.schema).parquet(*versions[1:])
+        key = [column.name for column in schema if column.metadata.get(_KEY_MARK)]
+        changes = self.spark.read.schema(schema).parquet(*versions[1:])
         # Version numbers have a fixed width, so the greatest path belongs to the newest one.
-        newest = changes.groupBy(*self.key).agg(F.expr(f"max_by({row}, _metadata.file_path) AS row")).select("row.*")
-        return newest.unionByName(full.join(changes, self.key, "left_anti"))
+        newest = F.expr(f"max_by(struct({', '.join(map(quoted, schema.names))}), _metadata.file_path) AS newest")
+        return changes.groupBy(*key).agg(newest).select("newest.*").unionByName(full.join(changes, key, "left_anti"))
 
     def _version_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if _VERSION.fullmatch(name)]
@@ -83,6 +86,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
         number = 1 + max((int(_VERSION.fullmatch(name)[1]) for name in self._version_names()), default=0)
+        version = f"{self.path}/{number:08d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:08d}-{kind}", partitionBy=list(partition_by) or None)
-        self.schema = rows.schema
+        writer.parquet(version, partitionBy=list(partition_by) or None)
+        self._written = {version: rows.schema}

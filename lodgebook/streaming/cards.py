@@ -50,7 +50,7 @@ def stream_daily_sightings(
     poll_seconds: int | None = None,
     site: Site = SITE,
 ) -> DataFrame:
-    """Append each listing to the table ``daily_sightings`` once per place and day, by the first card to arrive.
+    """Append each listing to the folder's ``sightings`` once per place and day, by the first card to arrive.
 
     Spark's file sink logs the files of each finished batch, and so publishes every row exactly once.
     """
@@ -60,7 +60,7 @@ def stream_daily_sightings(
         .selectExpr("place_alias", "url", _SCRAPE_DAY, "card_id", "search_filter", "price")
         .dropDuplicates(["place_alias", "url", "scrape_day"])
     )
-    path = folder.table_path("daily_sightings")
+    path = folder.sightings_path()
     run_stream(sightings.writeStream.format("parquet").option("path", path), folder, "daily_sightings", poll_seconds)
     return spark.read.schema(sightings.schema).parquet(path)
 

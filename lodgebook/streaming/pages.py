@@ -33,7 +33,7 @@ def stream_listing_ingest(
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
     crawl, vocabulary = tables.crawl(site), folder.vocabulary(tables)
-    datasets, unplanned = folder.datasets(vocabulary), folder.table("unplanned_pages", ["page_id"])
+    datasets, unplanned = folder.datasets(vocabulary), folder.table("unplanned_pages")
     card_key = ["page_id", "card_pos"]
 
     def store(batch: DataFrame, _: int) -> None:
@@ -42,7 +42,7 @@ def stream_listing_ingest(
         cards = pages.explode_cards(labelled.where("place_alias IS NOT NULL"))
         new = records.listing_records(cards, vocabulary, [*card_key, "run_id", "place_alias"], site)
         strays = labelled.where("place_alias IS NULL").select("page_id", "run_id", "fetched_at", "page_url")
-        side_by_side(spark, lambda: datasets.append(new, card_key), lambda: unplanned.upsert(strays))
+        side_by_side(spark, lambda: datasets.append(new, card_key), lambda: unplanned.upsert(strays, ["page_id"]))
 
     log = tables.stream_spread("search_pages", files_per_batch)
     run_stream(log.writeStream.foreachBatch(store), folder, "listing_ingest", poll_seconds)

@@ -37,7 +37,7 @@ def keep_table(
     Each batch upserts only the groups that it changed. These are totals rather than increments, so a batch that is
     repeated after a crash changes nothing.
     """
-    table = folder.table(name, key, aggregates.schema)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    table = folder.table(name, aggregates.schema)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))
     run_stream(writer, folder, name, poll_seconds)
     return table.read()

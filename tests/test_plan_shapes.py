@@ -93,4 +93,4 @@ def test_a_hot_place_is_written_by_several_tasks(spark, folder, settings):
     places = aggregate(files, ["place_alias"], n_files="count(*)")
     # Spark splits a whole shuffle partition, and so also the places that happen to share it with the hot one.
     beside_hot = places.where("pmod(hash(place_alias), 32) = pmod(hash('hot'), 32)")
-    assert values(places.where("n_files > 1"), "place_alias") == values(beside_hot, "place_alias") == ["13", "hot"]
+    assert values(places.where("n_files > 2"), "place_alias") == values(beside_hot, "place_alias") == ["13", "hot"]

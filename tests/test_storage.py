@@ -74,34 +74,34 @@ def test_one_place_is_read_without_the_others(spark, folder):
 
 
 def test_versions_replace_and_upserts_merge(spark, folder):
-    table = folder.table("prices", ["id"])
+    table = folder.table("prices")
     table.publish(spark.sql("VALUES (1, 'old'), (2, 'old') AS t(id, state)"))
     before = table.read()
-    table.upsert(spark.sql("VALUES (2, 'newer'), (3, 'newer') AS t(id, state)"))
-    table.upsert(spark.sql("VALUES (3, 'newest') AS t(id, state)"))
+    table.upsert(spark.sql("VALUES (2, 'newer'), (3, 'newer') AS t(id, state)"), ["id"])
+    table.upsert(spark.sql("VALUES (3, 'newest') AS t(id, state)"), ["id"])
 
-    assert values(folder.table("prices", ["id"]).read(), "id", "state") == [(1, "old"), (2, "newer"), (3, "newest")]
+    assert values(folder.table("prices").read(), "id", "state") == [(1, "old"), (2, "newer"), (3, "newest")]
     assert values(before, "state") == ["old", "old"]
     table.publish(spark.sql("VALUES (9, 'only') AS t(id, state)"))
     assert values(table.read(), "id") == [9]
 
 
 def test_unfinished_versions_do_not_count(spark, folder):
-    table = folder.table("prices", ["id"])
+    table = folder.table("prices")
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.upsert(spark.range(1))
-    table.upsert(spark.range(1, 2))
+    table.upsert(spark.range(1), ["id"])
+    table.upsert(spark.range(1, 2), ["id"])
     Path(table.path, "00000002-changes", "_SUCCESS").unlink()
     assert values(table.read(), "id") == [0]
-    table.upsert(spark.range(2, 3))
+    table.upsert(spark.range(2, 3), ["id"])
     assert values(table.read(), "id") == [0, 2]
 
 
 def test_change_sets_are_folded_now_and_then(spark, folder):
-    table = folder.table("prices", ["id"])
+    table = folder.table("prices")
     for turn in range(18):
-        table.upsert(spark.sql(f"SELECT {turn % 3} AS id, {turn} AS turn"))
+        table.upsert(spark.sql(f"SELECT {turn % 3} AS id, {turn} AS turn"), ["id"])
     assert values(table.read(), "turn") == [15, 16, 17]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
