@@ -10,6 +10,7 @@ from lodgebook.operators.grouping import aggregate
 from lodgebook.operators.vocabulary import unknown_sightings
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.tables import Tables
+from lodgebook.streaming.dedup import first_arrivals
 from lodgebook.streaming.runner import keep_table, run_stream
 
 _SCRAPE_DAY = "CAST(fetched_at AS DATE) AS scrape_day"
@@ -55,10 +56,10 @@ def stream_daily_sightings(
     Spark's file sink logs the files of each finished batch, and so publishes every row exactly once.
     """
     folder = DataFolder(spark, data_dir)
-    sightings = (
-        _linked_cards(Tables(spark, tables_dir), files_per_batch, site)
-        .selectExpr("place_alias", "url", _SCRAPE_DAY, "card_id", "search_filter", "price")
-        .dropDuplicates(["place_alias", "url", "scrape_day"])
+    cards = _linked_cards(Tables(spark, tables_dir), files_per_batch, site)
+    sightings = first_arrivals(
+        cards.selectExpr("place_alias", "url", _SCRAPE_DAY, "card_id", "search_filter", "price"),
+        ["place_alias", "url", "scrape_day"],
     )
     path = folder.sightings_path()
     run_stream(sightings.writeStream.format("parquet").option("path", path), folder, "daily_sightings", poll_seconds)

@@ -14,6 +14,7 @@ from lodgebook.session import side_by_side
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.scratch import stage
 from lodgebook.sources.tables import Tables
+from lodgebook.streaming.dedup import first_arrivals
 from lodgebook.streaming.runner import keep_table, run_stream
 
 
@@ -73,7 +74,7 @@ def stream_crawl_health(
         "html",
     )
     hours = aggregate(
-        pages.without_copies(pages.pick_elements(requests, counts={"n_cards": site.selectors["card"]})),
+        first_arrivals(pages.pick_elements(requests, counts={"n_cards": site.selectors["card"]}), ["page_id"]),
         ["hour_start"],
         n_pages="count(*)",
         n_failed="count_if(failed)",
