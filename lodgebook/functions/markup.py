@@ -29,10 +29,14 @@ VOID_ELEMENTS = frozenset(b"area base br col embed hr img input link meta param
 
 _TOKEN = re.compile(
     rb"""<(?: (?P<slash>/?) (?P<name>(?<!/)(?P<raw>script|style)(?=[\s/>]) | [a-z][^\s/>]*+)
-              (?P<attributes>(?: [^>=]*+ =\s*+ (?:"[^"]*+"? | '[^']*+'? | [^\s>]*+) )*+ (?P<tail>[^>]*+))
-              (?P<whole>>)? (?(raw) [^<]*+ (?:<(?!/(?P=raw)[\s/>])[^<]*+)*+ )
-            | !--.*?(?:-->|\Z)
-            | [!?/][^>]*+>? )""",
+              (?P<attributes>
+                  (?: [^>=]*+ =\s*+ (?:"[^"]*+"? | '[^']*+'? | [^\s>]*+) )*+  # quoted values may hold brackets
+                  (?P<tail>[^>]*+))                                           # ends in a slash if self-closed
+              (?P<whole>>)?                                                   # missing if the page is cut off
+              (?(raw) [^<]*+ (?:<(?!/(?P=raw)[\s/>])[^<]*+)*+ )               # the content of a script or style
+            | !--.*?(?:-->|\Z)                                                # a comment
+            | [!?/][^>]*+>? )                                                 # a doctype or other non-element
+    """,
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(rb"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lodgebook.sources.scratch import checkpoint
+from lodgebook.sources.scratch import stage
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     """
     passes: list[DataFrame] = []
     for seed in itertools.count():
-        stars = checkpoint(_contract(edges, seed, chunk_size))
+        stars = stage(_contract(edges, seed, chunk_size))
         labels = stars.where("is_first").select("node", "label")
         passes.append(labels)
         if stars.where("root != label").isEmpty():

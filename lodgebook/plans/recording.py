@@ -1,66 +1,32 @@
 """Jobs that record searches: from the fetch log to the dataset of each place.
 
-All of them can be run again after a stop, or on a log that has grown. A card is known by its page and its position
-there, and is stored once.
+Within a run, a search counts if its first page was fetched. That page says how many others belong to it; of several
+fetches of a page the latest counts, and a missing one is passed over. ``Recorder`` tells what else the jobs write.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgebook.config import SITE, Crawl, Facility, Site
-from lodgebook.functions.text import quoted
-from lodgebook.operators import frontier, records, visits
-from lodgebook.operators.fetches import StagedFetches
-from lodgebook.operators.grouping import aggregate
-from lodgebook.operators.vocabulary import unknown_facility_summary
-from lodgebook.schemas import CARD_TEXT_COLUMNS
-from lodgebook.session import side_by_side
+from lodgebook.config import SITE, Crawl, Site
+from lodgebook.plans.recorder import Recorder
 from lodgebook.sources.folder import DataFolder
-from lodgebook.sources.scratch import checkpoint
 from lodgebook.sources.tables import Tables
 
-CARD_KEY = ["page_id", "card_pos"]
-_PROVENANCE = [*CARD_KEY, "run_id", "place_alias"]
-
 
 def crawl_all_places(
     spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, site: Site = SITE
 ) -> DataFrame:
     """The daily job: record every search of every listed place, but no place twice on one day.
 
-    Returns the records of the visits that count, as read back from the datasets. The table ``visits`` tells of each
-    visit whether it was recorded or why it was skipped. The reports ``unreadable_cards`` and ``unknown_facilities``
-    tell what could not be read; such cards are stored all the same, with nulls.
+    Returns the added records as read back from the datasets, and reports skipped places, unreadable cards and unknown
+    facilities. Run again after a stop, it completes the work and adds nothing twice.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    vocabulary = folder.vocabulary(tables)
-    fetches = StagedFetches(frontier.read_fetches(tables.fetch_log(), tables.crawl(site)))
-    used = checkpoint(frontier.used_pages(fetches.outline, site))
-
-    # Verdicts are stored before any record, so that a rerun finishes the very visits that this run began to store.
-    ledger = folder.table("visits")
-    claims = ledger.read().where("verdict = 'recorded'") if ledger.exists() else None
-    ledger.upsert(visits.judge_visits(used, tables.read("listing_history"), claims), visits.VISIT)
-    chosen = used.join(ledger.read().where("verdict = 'recorded'"), visits.VISIT, "left_semi")
-
-    cards, datasets = fetches.cards(chosen), folder.datasets(vocabulary)
-    appended, _ = side_by_side(
-        spark,
-        lambda: datasets.append(records.listing_records(cards, vocabulary, _PROVENANCE, site), CARD_KEY),
-        lambda: _report_unreadable(folder, cards, vocabulary),
-    )
-    added = datasets.read().where(appended).join(chosen, "page_id", "left_semi")
-    return added.selectExpr(*CARD_KEY, "run_id", *map(quoted, datasets.record))
-
-
-def _report_unreadable(folder: DataFolder, cards: DataFrame, vocabulary: Sequence[Facility]) -> None:
-    checked = records.with_faults(cards.selectExpr(*_PROVENANCE, "fetched_at", *CARD_TEXT_COLUMNS), vocabulary)
-    unreadable = folder.write_report("unreadable_cards", checked.where("size(reasons) > 0")).read()
-    folder.write_report("unknown_facilities", unknown_facility_summary(unreadable, vocabulary, example="page_id"))
+    recorder = Recorder(tables.crawl(site), folder, folder.vocabulary(tables))
+    return recorder.record_visits(tables.fetch_log(), tables.read("listing_history"))
 
 
 def record_searches(
@@ -76,26 +42,11 @@ def record_searches(
     """Record each search of each run from its first page to its last, or only those of one place or filter.
 
     The first page tells how many there are, unless ``n_pages`` does. Returns one row per page used, with the number
-    of records that the datasets hold for it. The report ``dataset_locations`` tells where they lie.
+    of records that the datasets hold for it, and reports where each dataset lies.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
     log, crawl = _narrowed(tables.fetch_log(), tables.crawl(site), place_alias, search_filter)
-    vocabulary = folder.vocabulary(tables)
-    datasets = folder.datasets(vocabulary)
-    fetches = StagedFetches(frontier.read_fetches(log, crawl))
-    used = checkpoint(frontier.used_pages(fetches.outline, site, n_pages))
-    locations = aggregate(used.where("n_cards > 0"), ["place_alias"], n_records="sum(n_cards)").selectExpr(
-        "*", f"{datasets.location('place_alias')} AS path"
-    )
-    appended, _ = side_by_side(
-        spark,
-        lambda: datasets.append(records.listing_records(fetches.cards(used), vocabulary, _PROVENANCE, site), CARD_KEY),
-        lambda: folder.write_report("dataset_locations", locations),
-    )
-    stored = aggregate(datasets.read().where(appended), ["page_id"], n_records="count(*)")
-    return used.join(stored, "page_id", "left").selectExpr(
-        *frontier.PAGE_SLOT, "page_id", "n_pages", "coalesce(n_records, 0) AS n_records"
-    )
+    return Recorder(crawl, folder, folder.vocabulary(tables)).record_searches(log, n_pages)
 
 
 def _narrowed(log: DataFrame, crawl: Crawl, place_alias: str | None, label: str | None) -> tuple[DataFrame, Crawl]:

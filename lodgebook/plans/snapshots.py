@@ -14,7 +14,7 @@ from lodgebook.operators.grouping import aggregate
 from lodgebook.schemas import LIST_COLUMNS
 from lodgebook.sources.csv_snapshots import SNAPSHOT_KEY, read_csv_files
 from lodgebook.sources.folder import DataFolder
-from lodgebook.sources.scratch import checkpoint
+from lodgebook.sources.scratch import stage
 from lodgebook.sources.tables import Tables
 
 SCANNED_LABELS = ("", "super_hosts", "private_room_super_hosts", "hotel_room_super_hosts", "shared_room_super_hosts")
@@ -55,7 +55,7 @@ def daily_csv_snapshots(
     """
     tables = Tables(spark, tables_dir)
     fetches = StagedFetches(frontier.read_fetches(tables.fetch_log(), tables.crawl(site), snapshots.LETTER_FIELDS))
-    chosen = checkpoint(snapshots.daily_pages(frontier.used_pages(fetches.outline, site)))
+    chosen = stage(snapshots.daily_pages(frontier.used_pages(fetches.outline, site)))
     keep = [*SNAPSHOT_KEY, "CAST(first_row_no + card_pos AS INT) AS row_no"]
     rows = snapshots.letter_layout(fetches.cards(chosen), keep, site, query_strings=False)
     return DataFolder(spark, data_dir).snapshots().save(aggregate(chosen, SNAPSHOT_KEY, n_rows="sum(n_cards)"), rows)

@@ -41,7 +41,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table. Unlike a checkpoint, it lets each user read only some columns."""
+    """Compute rows once into a Parquet table.
+
+    Unlike a checkpoint, a table lets each user read only some columns, and tells joins its true size.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)

@@ -8,11 +8,10 @@ from lodgebook.config import SITE, Site
 from lodgebook.functions import paging
 from lodgebook.functions.text import quoted
 from lodgebook.functions.times import hour_start
-from lodgebook.operators import frontier, pages, records
+from lodgebook.operators import frontier, pages
 from lodgebook.operators.grouping import aggregate
-from lodgebook.session import side_by_side
+from lodgebook.plans.recorder import CARD_KEY, Recorder
 from lodgebook.sources.folder import DataFolder
-from lodgebook.sources.scratch import stage
 from lodgebook.sources.tables import Tables
 from lodgebook.streaming.dedup import first_arrivals
 from lodgebook.streaming.runner import keep_table, run_stream
@@ -33,26 +32,13 @@ def stream_listing_ingest(
     is delivered again and a batch that is repeated after a crash.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    crawl, vocabulary = tables.crawl(site), folder.vocabulary(tables)
-    datasets, unplanned = folder.datasets(vocabulary), folder.table("unplanned_pages")
-    card_key = ["page_id", "card_pos"]
-
-    def store(batch: DataFrame, _: int) -> None:
-        arrived = batch.selectExpr("page_id", "run_id", "fetched_at", "url AS page_url", "url", "html")
-        labelled = stage(frontier.label(pages.without_copies(pages.read_results(arrived, site)), crawl))
-        cards = pages.explode_cards(labelled.where("place_alias IS NOT NULL"))
-        new = records.listing_records(cards, vocabulary, [*card_key, "run_id", "place_alias"], site)
-        strays = labelled.where("place_alias IS NULL").select("page_id", "run_id", "fetched_at", "page_url")
-        side_by_side(spark, lambda: datasets.append(new, card_key), lambda: unplanned.upsert(strays, ["page_id"]))
-
+    recorder = Recorder(tables.crawl(site), folder, folder.vocabulary(tables))
     log = tables.stream_spread("search_pages", files_per_batch)
-    run_stream(log.writeStream.foreachBatch(store), folder, "listing_ingest", poll_seconds)
-    place_alias, *record = map(quoted, datasets.record)
-    return (
-        datasets.read()
-        .where("page_id IS NOT NULL")
-        .selectExpr(*card_key, place_alias, "CAST(ds AS DATE) AS scrape_day", *record)
-    )
+    writer = log.writeStream.foreachBatch(lambda batch, _: recorder.record_pages(batch))
+    run_stream(writer, folder, "listing_ingest", poll_seconds)
+    place_alias, *record = map(quoted, recorder.datasets.record)
+    stored = recorder.datasets.read().where("page_id IS NOT NULL")
+    return stored.selectExpr(*CARD_KEY, place_alias, "CAST(ds AS DATE) AS scrape_day", *record)
 
 
 def stream_crawl_health(

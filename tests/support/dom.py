@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-from lodgebook.functions.markup import VOID_ELEMENTS
+VOID_ELEMENTS = "area base br col embed hr img input link meta param source track wbr".split()
 
 
 @dataclass
