@@ -139,9 +139,9 @@ def without_repeats(history: DataFrame) -> DataFrame:
     return aggregate(history, content, row_id="min(row_id)", n_copies="count(*)")
 
 
-def as_history(stored: DataFrame) -> DataFrame:
-    """The records of the datasets with a new ``row_id`` in place of their provenance, ascending with capture time."""
-    numbered = number_rows(stored, ["place_alias", "ds", *PROVENANCE], "position")
+def as_history(stored: DataFrame, order: Sequence[str] = ("ds", *PROVENANCE)) -> DataFrame:
+    """Stored records with a unique ``row_id`` instead of their provenance, ascending in ``order`` in each place."""
+    numbered = number_rows(stored, ["place_alias", *order], "position")
     record = [quoted(name) for name in stored.columns if name not in ("place_alias", *PROVENANCE)]
     return numbered.selectExpr("position AS row_id", "place_alias", *record)
 

@@ -65,7 +65,7 @@ def daily_pages(used: DataFrame) -> DataFrame:
 
 
 def split_csv(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record of each file's ``body``, with the columns of both layouts matched by header name.
+    """One row per record of each file's ``body``, with its ``layout`` and the columns of both, matched by name.
 
     ``fault`` is null for a good record. A bad one has its text in ``record`` instead of any values. A file that is
     missing (null), empty or headed by neither layout gives a single row with a ``fault`` and no ``row_no``.
@@ -94,6 +94,7 @@ def split_csv(files: DataFrame, keep: Sequence[str]) -> DataFrame:
             *keep,
             "IF(file_fault IS NULL, pos, NULL) AS row_no",
             *named(values),
+            "IF(file_fault IS NULL, IF(array_contains(header, 'a'), 'letter', 'list'), NULL) AS layout",
             "fault",
             "IF(fault IS NULL, NULL, line) AS record",
         )

@@ -11,26 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgebook.config import SITE, STANDARD_FACILITIES, STANDARD_FILTERS, Site
 from lodgebook.operators import frontier, visits
 from lodgebook.operators.grouping import number_rows
+from lodgebook.operators.history import as_history
 from lodgebook.schemas import TABLES, struct
 from lodgebook.sources import web
+from lodgebook.sources.datasets import read_place_files
 from lodgebook.sources.scratch import checkpoint
 from lodgebook.sources.tables import Tables
 
 
-def create_tables(spark: SparkSession, tables_dir: str, *, places_csv: str) -> DataFrame:
+def create_tables(
+    spark: SparkSession, tables_dir: str, *, places_csv: str, history_dir: str | None = None
+) -> DataFrame:
     """Start a new folder of input tables from a CSV file headed ``place_alias,slug``, and return the places.
 
-    The folder gets the standard searches and facilities, and all other tables empty. Existing tables are an error.
+    The folder gets the standard searches and facilities. Its history starts out as the files ``{alias}.parquet`` in
+    ``history_dir``, such as a single-machine crawler keeps. All other tables are empty. Existing tables are an error.
     """
-    tables = Tables(spark, tables_dir)
-    places = spark.read.csv(places_csv, struct(TABLES["places"]), header=True, enforceSchema=False, mode="FAILFAST")
-    places.write.parquet(tables.path("places"))
     settings = {
         "search_filters": list(map(astuple, STANDARD_FILTERS)),
         "facilities": [(facility.name, pos) for pos, facility in enumerate(STANDARD_FACILITIES, start=1)],
     }
-    for name in TABLES.keys() - {"places"}:
-        spark.createDataFrame(settings.get(name, []), struct(TABLES[name])).coalesce(1).write.parquet(tables.path(name))
+    content = {name: spark.createDataFrame(settings.get(name, []), struct(TABLES[name])).coalesce(1) for name in TABLES}
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    content["places"] = reader.csv(places_csv, struct(TABLES["places"]))
+    if history_dir:
+        content["listing_history"] = as_history(read_place_files(spark, history_dir), order=["row_no"])
+    tables = Tables(spark, tables_dir)
+    for name, rows in content.items():
+        rows.write.parquet(tables.path(name))
     return tables.read("places")
 
 

@@ -62,15 +62,22 @@ def daily_csv_snapshots(
 
 
 def csv_snapshot_load(
-    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, csv_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    data_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    layouts: Sequence[str] = ("letter", "list"),
 ) -> DataFrame:
     """Load CSV snapshots of both layouts as text into the table ``loaded_snapshots``, matching columns by name.
 
     They come from the table ``csv_files``, or from the files in ``csv_dir``. Bad files and records are kept there too,
-    under ``verdict=quarantined``, with their file name and fault.
+    under ``verdict=quarantined``, with their file name and fault. The good rows of the given ``layouts`` are returned;
+    those of one alone can serve as ``letter_rows`` or ``list_rows``.
     """
     records = snapshots.split_csv(_csv_files(Tables(spark, tables_dir), csv_dir), ["file_name"])
-    return _load(DataFolder(spark, data_dir), "loaded_snapshots", records)
+    loaded = _load(DataFolder(spark, data_dir), "loaded_snapshots", records)
+    return loaded.where(loaded.layout.isin(list(layouts))).drop("layout")
 
 
 def multi_snapshot_scan(

@@ -23,9 +23,7 @@ _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.csv`` files of a folder as (``file_name``, ``body``), the form in which snapshots are loaded."""
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return found.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "CAST(content AS STRING) AS body"
-    )
+    return found.selectExpr(f"{files.FILE_NAME} AS file_name", "CAST(content AS STRING) AS body")
 
 
 class CsvSnapshots:

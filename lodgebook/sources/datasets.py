@@ -17,6 +17,13 @@ _ENCODED_CHARACTERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def read_place_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of single-file datasets, ``{alias}.parquet``, with their ``place_alias`` and ``row_no``."""
+    found = spark.read.schema(struct(record_types())).option("pathGlobFilter", "*.parquet").parquet(folder)
+    place_alias = f"regexp_replace({files.FILE_NAME}, '[.]parquet$', '') AS place_alias"
+    return found.selectExpr(place_alias, "_metadata.row_index AS row_no", "*")
+
+
 class PlaceDatasets:
     """The datasets under ``path``, each in a folder ``place_alias={alias}`` that any Parquet reader can open."""
 

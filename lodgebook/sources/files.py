@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lodgebook.session import default_settings
 
+# SQL expression for the name of the file that a scanned row comes from. Spark gives it percent-encoded.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -26,13 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes when the application ends. An existing path is refused, and so is never removed."""
+def make_session_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, random name inside ``parent``. It alone is removed when the application ends."""
+    path = f"{parent}/lodgebook-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
 
 
 def load_partitioned(spark: SparkSession, reader: DataFrameReader, path: str | list[str]) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on storage that all executors share")
-        folder = f"file:{Path(tempfile.gettempdir(), f'lodgebook-{uuid.uuid4().hex}')}"
-        files.make_session_folder(spark, folder)
+        folder = files.make_session_folder(spark, f"file:{tempfile.gettempdir()}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -29,9 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/lodgebook-{uuid.uuid4().hex}"
-    files.make_session_folder(spark, folder)
-    return folder
+    return files.make_session_folder(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lodgebook.plans import fetching, planning, recording
@@ -45,6 +47,19 @@ def test_places_recorded_today_are_not_fetched(spark, tables):
     assert values(log, "contains(url, '/Other/')") == [True] * 10
 
 
+def test_single_file_datasets_become_the_history(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    appended_late = pa.table({"ds": ["2024-03-05", "2024-03-04"], "url": ["a", "b"]})
+    pq.write_table(appended_late, tmp_path / "old/new velmar.parquet")
+    pq.write_table(pa.table({"url": ["c"], "gym_bool": [True]}), tmp_path / "old/other.parquet")
+    (tmp_path / "places.csv").write_text("place_alias,slug\nnew velmar,Velmar\nother,Other\n")
+    tables = str(tmp_path / "tables")
+    fetching.create_tables(spark, tables, places_csv=str(tmp_path / "places.csv"), history_dir=str(tmp_path / "old"))
+
+    freshness = planning.freshness_guard(spark, tables, today=date(2024, 3, 4))
+    assert values(freshness, "place_alias", "last_row_id", "is_fresh") == [("new velmar", 2, True), ("other", 3, False)]
+
+
 def test_existing_tables_are_not_replaced(spark, tables):
     with pytest.raises(Exception, match="already exists"):
         fetching.create_tables(spark, tables, places_csv=str(tables.parent / "places.csv"))

@@ -72,6 +72,12 @@ def test_bad_files_and_records_are_quarantined(spark, tmp_path, folder):
     ]
 
 
+def test_one_layout_can_be_picked(spark, tmp_path):
+    files = [{"file_name": "x", "body": f"{HEADER},,"}, {"file_name": "y", "body": "a,b,c,d,e,f,g,h\n,,,,,,,"}]
+    tables = write_tables(tmp_path, csv_files=files)
+    assert values(snapshots.csv_snapshot_load(spark, tables, layouts=["letter"]), "file_name") == ["y"]
+
+
 def test_long_files_and_fields_load_whole(spark, tmp_path):
     body = HEADER + 'u,"' + 'x""\r\n' * 200_000 + '",b\n' + "u,r,b\n" * 50_000 + "\n" * 100_000
     loaded = snapshots.csv_snapshot_load(spark, write_tables(tmp_path, csv_files=[{"file_name": "long", "body": body}]))

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from lodgebook.schemas import TABLES, SchemaError, struct
-from lodgebook.sources import files, scratch
+from lodgebook.sources import scratch
 from lodgebook.sources.tables import MAX_SETTING_ROWS, collect_settings
 from tests.support.compare import values
 from tests.support.tables import stored
@@ -119,11 +119,6 @@ def test_a_cluster_has_to_name_its_shared_folder():
         scratch.shared_folder(session)
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.make_session_folder(spark, str(tmp_path))
-
-
 def test_settings_are_refused_rather_than_cut_off(spark):
     assert len(collect_settings(spark.range(MAX_SETTING_ROWS), "things")) == MAX_SETTING_ROWS
     with pytest.raises(ValueError, match="things"):

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import pytest
 from lodgebook.streaming import cards, pages
 from tests.support import plain_crawl
 from tests.support.compare import assert_same_rows, rows_of, table_rows, values
-from tests.support.tables import card, fetch, page_html, write_table, write_tables
+from tests.support.tables import captured, card, fetch, page_html, write_table, write_tables
 
 STREAMS = {
     pages.stream_listing_ingest: "search_pages",
@@ -75,6 +77,25 @@ def test_sightings_survive_disorder_and_restarts(spark, awkward_dir, tmp_path, f
     assert_one_card_per_sighting(sightings, awkward_dir)
 
 
+def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, folder):
+    arrivals, table = tmp_path / "card_texts.parquet", folder.table("current_prices")
+    arrivals.mkdir()
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(cards.stream_current_prices, spark, str(tmp_path), folder.path, poll_seconds=1)
+        try:
+            for n_cards in (1, 2):
+                write_table(tmp_path / "upload", "card_texts", [captured(n_cards, price_text=f"${n_cards}")])
+                (tmp_path / "upload").rename(arrivals / f"{n_cards}.parquet")
+                deadline = time.monotonic() + 120
+                while not (table.exists() and values(table.read(), "n_cards") == [n_cards]):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "price", "min_price") == [(2.0, 1.0)]
+
+
 def test_pages_of_no_known_search_are_set_aside(spark, tmp_path, folder):
     stray = fetch(2, "?adults=2", page_html([card()]))
     log = [fetch(1, "", page_html([card()])), stray, stray]
