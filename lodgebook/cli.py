@@ -76,7 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             how = _OPTIONS.get(parameter.annotation.removesuffix(" | None"))
             if how is not None:
-                option, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
+                # A scheduled command must never fall back on a fixed day.
+                required = parameter.default is parameter.empty or isinstance(parameter.default, date)
+                option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, required=required, default=argparse.SUPPRESS, **how)
     return parser
 

@@ -72,7 +72,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order`` without bringing them into one task.
 
     Rows are sorted into ranges and numbered within each. Only the sizes of the ranges, one row per task, are summed
-    up in one place.
+    up in one place and broadcast.
     """
     ranged = checkpoint(
         rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")

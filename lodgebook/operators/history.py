@@ -97,20 +97,16 @@ def price_outliers(history: DataFrame, factor: float) -> DataFrame:
 
 def review_growth(history: DataFrame) -> DataFrame:
     """Each listing's first and last known number of reviews, and the gain per day in between."""
-    sighting = f"struct({', '.join(STORED_ORDER)}, scrape_day, n_reviews)"
-    ends = aggregate(
-        dated(history.where("n_reviews IS NOT NULL")), ["url"], first=f"min({sighting})", last=f"max({sighting})"
-    )
-    gained = "(last.n_reviews - first.n_reviews)"
+    first = f"min(struct({', '.join(STORED_ORDER)}, scrape_day, n_reviews))"
+    ends = latest(dated(history.where("n_reviews IS NOT NULL")), ["url"], ["scrape_day", "n_reviews"], first=first)
     return ends.selectExpr(
         "url",
         "first.scrape_day AS first_day",
-        "last.scrape_day AS last_day",
+        "scrape_day AS last_day",
         "first.n_reviews AS first_reviews",
-        "last.n_reviews AS last_reviews",
-        f"{gained} AS reviews_gained",
-        f"try_divide({gained}, datediff(last.scrape_day, first.scrape_day)) AS reviews_per_day",
-    )
+        "n_reviews AS last_reviews",
+        "n_reviews - first.n_reviews AS reviews_gained",
+    ).selectExpr("*", "try_divide(reviews_gained, datediff(last_day, first_day)) AS reviews_per_day")
 
 
 def versions(history: DataFrame) -> DataFrame:

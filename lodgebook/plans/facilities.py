@@ -50,9 +50,9 @@ def extend_facility_schema(
     table = folder.table("vocabulary")
     if table.exists():
         answers = answers.union(vocabulary.accepted_before(table.read())).distinct()
-    judged = checkpoint(vocabulary.judge_answers(answers, tables.vocabulary(), [*history.columns, *PROVENANCE]))
-    folder.write_report("refused_answers", judged.where("refusal IS NOT NULL"))
-    table.publish(vocabulary.extended(tables.read("facilities"), judged.where("refusal IS NULL")))
+    screened = checkpoint(vocabulary.screen_answers(answers, tables.vocabulary(), [*history.columns, *PROVENANCE]))
+    folder.write_report("refused_answers", screened.where("refusal IS NOT NULL"))
+    table.publish(vocabulary.extended(tables.read("facilities"), screened.where("refusal IS NULL")))
 
     extended = folder.vocabulary(tables)
     datasets = folder.datasets(extended)

@@ -64,13 +64,13 @@ def validate_cards(
 ) -> DataFrame:
     """Sort cards into sound and quarantined ones, and list each fault of the latter with the string it concerns.
 
-    One pass writes the table ``checked_cards``, with a folder for each ``verdict``. With ``strict``, the first bad card
+    One pass writes the table ``checked_cards``, with a folder for each ``status``. With ``strict``, the first bad card
     fails the job and nothing is published.
     """
     tables = Tables(spark, tables_dir)
     complaint = "raise_error(concat('Unreadable card ', card_id, ': ', array_join(reasons, ', ')))"
-    verdict = f"IF(size(reasons) = 0, 'sound', {complaint if strict else repr('quarantined')}) AS verdict"
+    status = f"IF(size(reasons) = 0, 'sound', {complaint if strict else repr('quarantined')}) AS status"
     checked = DataFolder(spark, data_dir).table("checked_cards")
     cards = records.with_faults(tables.read_spread("card_texts"), tables.vocabulary())
-    checked.publish(cards.selectExpr("*", verdict), partition_by=["verdict"])
-    return records.fault_rows(checked.read().where("verdict = 'quarantined'"), ["card_id"])
+    checked.publish(cards.selectExpr("*", status), partition_by=["status"])
+    return records.fault_rows(checked.read().where("status = 'quarantined'"), ["card_id"])

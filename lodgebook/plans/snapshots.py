@@ -31,8 +31,8 @@ def _csv_files(tables: Tables, csv_dir: str | None) -> DataFrame:
 def _load(folder: DataFolder, name: str, records: DataFrame) -> DataFrame:
     """Write split CSV records in one pass, those with a fault in a folder of their own, and return the good ones."""
     table = folder.table(name)
-    table.publish(records.selectExpr("*", "IF(fault IS NULL, 'sound', 'quarantined') AS verdict"), ["verdict"])
-    return table.read().where("verdict = 'sound'").drop("verdict", "fault", "record")
+    table.publish(records.selectExpr("*", "IF(fault IS NULL, 'sound', 'quarantined') AS status"), ["status"])
+    return table.read().where("status = 'sound'").drop("status", "fault", "record")
 
 
 def raw_snapshot_create(
@@ -72,7 +72,7 @@ def csv_snapshot_load(
     """Load CSV snapshots of both layouts as text into the table ``loaded_snapshots``, matching columns by name.
 
     They come from the table ``csv_files``, or from the files in ``csv_dir``. Bad files and records are kept there too,
-    under ``verdict=quarantined``, with their file name and fault. The good rows of the given ``layouts`` are returned;
+    under ``status=quarantined``, with their file name and fault. The good rows of the given ``layouts`` are returned;
     those of one alone can serve as ``letter_rows`` or ``list_rows``.
     """
     records = snapshots.split_csv(_csv_files(Tables(spark, tables_dir), csv_dir), ["file_name"])
@@ -92,7 +92,7 @@ def multi_snapshot_scan(
 ) -> DataFrame:
     """Load one day's snapshots of some searches, for all listed places or some, into the table ``scanned_snapshots``.
 
-    Wanted files that are missing or bad are named there under ``verdict=quarantined``.
+    Wanted files that are missing or bad are named there under ``status=quarantined``.
     """
     tables = Tables(spark, tables_dir)
     places = tables.read("places")

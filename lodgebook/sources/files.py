@@ -14,7 +14,7 @@ FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -40,7 +40,7 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def load_partitioned(spark: SparkSession, reader: DataFrameReader, path: str | list[str]) -> DataFrame:
+def load_partitioned(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
     """Load a folder of many partitions, listing them with a task per slot rather than Spark's task per partition."""
     slots = spark.sparkContext.defaultParallelism
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots)}):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from lodgebook.schemas import TABLES
 from lodgebook.session import build_session
 from lodgebook.sources.folder import DataFolder
 from tests.support.awkward import awkward_tables
+from tests.support.compare import rows_of
 from tests.support.tables import SETTINGS, write_tables
 
 
@@ -75,3 +77,13 @@ def empty_dir(tmp_path_factory) -> str:
 def tables_dir(request) -> str:
     """Each set of input tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    """A future of the rows of each ``job`` that the module's selected tests name. Small jobs are best run together."""
+    tests = [test for test in request.session.items if test.module is request.module and "job" in test.fixturenames]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(lambda job: rows_of(job(spark, tables_dir)), job) for job in jobs}
+        pool.shutdown(cancel_futures=True)

@@ -40,8 +40,8 @@ def plain_crawl(tables_dir):
 
 
 @pytest.mark.parametrize("job", PAGE_JOBS)
-def test_page_job(spark, tables_dir, plain_crawl, job):
-    assert_same_rows(job(spark, tables_dir), getattr(plain_crawl, job.__name__)())
+def test_page_job(results, plain_crawl, job):
+    assert_same_rows(results[job].result(), getattr(plain_crawl, job.__name__)())
 
 
 def csv_rows(body: str) -> list[dict]:

@@ -79,9 +79,9 @@ STATED = {
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_sql(spark, tables_dir, job):
+def test_job_matches_its_sql(results, tables_dir, job):
     with duckdb.connect() as database:
         for name in TABLES:
             database.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
         expected = database.sql(STATED[job]).to_arrow_table().to_pylist()
-    assert_same_rows(job(spark, tables_dir), expected)
+    assert_same_rows(results[job].result(), expected)

@@ -31,7 +31,7 @@ def test_daily_job_reports_what_it_skips_and_cannot_read(spark, tmp_path, folder
 
     assert values(added, "page_id", "card_pos", "price", "wifi_bool") == [(1, 0, 85.0, True), (1, 1, None, True)]
     assert folder.datasets().read().count() == 2
-    assert values(folder.table("visits").read(), "place_alias", "run_id", "verdict") == [
+    assert values(folder.table("visits").read(), "place_alias", "run_id", "status") == [
         ("a/b%", 1, "already_recorded"),
         ("velmar", 1, "recorded"),
         ("velmar", 2, "later_visit"),

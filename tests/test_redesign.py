@@ -1,4 +1,4 @@
-"""Selector repair, tried on sample pages whose classes the tests rename."""
+"""Selector repair, tried on pages whose classes the tests rename."""
 
 import re
 from datetime import date
@@ -7,7 +7,7 @@ import pytest
 
 from lodgebook.plans import extraction
 from tests.support.compare import assert_same_rows, table_rows, values
-from tests.support.tables import write_tables
+from tests.support.tables import card, fetch, page_html, write_tables
 
 REDESIGN_DAY = date(2024, 2, 6)
 SELECTED = ["stay-card", "top-row", "info-line", "price-box", "rating-box", "score", "sr-note", "result-count"]
@@ -44,6 +44,17 @@ def test_renamed_classes_are_found_and_their_pages_read_as_before(spark, log, tm
     assert_same_rows(repaired.drop("repaired_fields"), expected)
 
 
+def test_repair_among_failed_empty_and_repeated_pages(spark, tmp_path):
+    old = page_html([card(1), card(2, price_text=None, href=None)])
+    new = fetch(5, "", old.replace("price-box", "cost"))
+    log = [fetch(1, "", old), fetch(2, "", None), fetch(3, "", ""), fetch(4, "", "<div class=error>503"), new, new]
+    repaired = extraction.repair_selectors(spark, write_tables(tmp_path, search_pages=log))
+    assert values(repaired, "page_id", "price_text", "repaired_fields") == [
+        (5, "Price:$85 / night", "price_text"),
+        (5, None, "price_text"),
+    ]
+
+
 def test_a_new_class_elsewhere_repairs_nothing(spark, log, tmp_path, folder):
     tables = write_tables(tmp_path, search_pages=redesigned(log, {"badge": "ribbon", "foot": "base"}))
     assert extraction.repair_selectors(spark, tables, folder.path).isEmpty()

@@ -63,7 +63,7 @@ def test_bad_files_and_records_are_quarantined(spark, tmp_path, folder):
     loaded = snapshots.csv_snapshot_load(spark, write_tables(tmp_path, csv_files=files), folder.path)
 
     assert values(loaded, "row_no", "room_info", "basic_facilities") == [(1, "r\n", None)]
-    quarantined = folder.table("loaded_snapshots").read().where("verdict = 'quarantined'")
+    quarantined = folder.table("loaded_snapshots").read().where("status = 'quarantined'")
     assert values(quarantined, "file_name", "row_no", "fault", "record") == [
         ("empty", None, "empty_file", None),
         ("headless", None, "bad_header", "u,r,b"),
@@ -99,7 +99,7 @@ def test_scan_takes_parameters_and_real_files(spark, tmp_path, folder):
         csv_dir=str(tmp_path / "csv"),
     )
     assert values(scanned, "place_alias", "search_filter", "url") == [("a b+c", "", "u")]
-    faults = folder.table("scanned_snapshots").read().where("verdict = 'quarantined'")
+    faults = folder.table("scanned_snapshots").read().where("status = 'quarantined'")
     assert values(faults, "search_filter", "fault") == [("x", "bad_header"), ("y", "missing_file")]
 
 

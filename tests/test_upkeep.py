@@ -134,12 +134,12 @@ def test_each_card_is_either_sound_or_quarantined(spark, tmp_path, folder):
     assert not checked.exists()
 
     parsing.validate_cards(spark, tables, folder.path)
-    assert values(checked.read(), "card_id", "verdict", "reasons") == [
+    assert values(checked.read(), "card_id", "status", "reasons") == [
         (1, "sound", []),
         (2, "sound", []),
         (3, "quarantined", ["no_link", "bad_room_info"]),
     ]
-    assert {Path(file).parent.name for file in checked.read().inputFiles()} == {"verdict=sound", "verdict=quarantined"}
+    assert {Path(file).parent.name for file in checked.read().inputFiles()} == {"status=sound", "status=quarantined"}
     assert parsing.validate_cards(spark, write_tables(tmp_path / "sound", card_texts=cards[:2]), strict=True).isEmpty()
 
 
