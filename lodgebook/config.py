@@ -49,13 +49,17 @@ DEFAULT_SELECTORS = {
 
 @dataclass(frozen=True)
 class Site:
-    """A rental site that lists ``page_size`` results per page and stops at ``max_results`` per search."""
+    """A rental site that lists ``page_size`` results per page and stops at ``max_results`` per search.
+
+    A result count such as ``1,234`` tells a search's number of pages only with ``commas_in_counts``.
+    """
 
     host: str = "stays.example"
     search_prefix: str = "http://www.stays.example/s/"
     search_suffix: str = "/homes"
     page_size: int = 20
     max_results: int = 300
+    commas_in_counts: bool = False
     selectors: Mapping[str, Selector] = field(default_factory=lambda: dict(DEFAULT_SELECTORS))
 
     @property

@@ -39,11 +39,6 @@ def page_number(url: str, site: Site) -> str:
     return f"CAST(coalesce(CAST({extract(url, _OFFSET_SUFFIX)} AS INT), 0) DIV {site.page_size} + 1 AS INT)"
 
 
-def later_pages(n_pages: str) -> str:
-    """The array of page numbers from 2 up. The guard is needed because ``sequence`` also counts downwards."""
-    return f"IF({n_pages} > 1, sequence(2, {n_pages}), array())"
-
-
 def result_count(count_text: str) -> dict[str, str]:
     """``first_item``, ``last_item``, ``total`` and ``capped`` of a text like ``21 – 40 of 300+ stays``."""
     shown = f"IF({contains(count_text, _TOTAL_SEPARATOR)}, {first_part(count_text, _TOTAL_SEPARATOR)}, NULL)"
@@ -59,7 +54,8 @@ def result_count(count_text: str) -> dict[str, str]:
 def announced_pages(count_text: str, site: Site) -> str:
     """How many pages a result count announces; null if it is unreadable or capped at an unexpected number."""
     total_text = second_part(count_text, _TOTAL_SEPARATOR)
-    total = to_count(first_part(total_text, " "))
+    word = first_part(total_text, " ")
+    total = to_count(f"replace({word}, ',')" if site.commas_in_counts else word)
     return f"""CASE WHEN contains({count_text}, '{site.max_results}+') THEN {site.max_pages}
                     WHEN NOT contains({total_text}, '+') THEN CAST(ceil({total} / {site.page_size}) AS INT) END"""
 

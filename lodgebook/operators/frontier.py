@@ -20,6 +20,7 @@ SEARCH_RUN = ["run_id", "place_alias", "search_filter"]
 PAGE_SLOT = [*SEARCH_RUN, "page_no"]
 FETCH_ORDER = ["fetched_at", "page_id"]
 
+_PAGES_PER_BLOCK = 1000
 _LIST_FAULT = """CASE WHEN slugs IS NULL OR aliases IS NULL THEN 'missing_list'
                       WHEN size(slugs) != size(aliases) THEN 'unequal_lengths'
                       WHEN exists(concat(slugs, aliases), entry -> entry IS NULL) THEN 'null_entry' END"""
@@ -85,11 +86,18 @@ def read_fetches(log: DataFrame, crawl: Crawl, card_fields: Sequence[str] = CARD
     return label(results, crawl).where("place_alias IS NOT NULL")
 
 
+def _page_numbers(searches: DataFrame, first: int, last: str) -> DataFrame:
+    """One row per search and ``page_no``. They come in blocks, so that an absurd count never makes a huge array."""
+    blocks = f"IF({last} < {first}, array(), sequence({first}, {last}, {_PAGES_PER_BLOCK}))"
+    return searches.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
+        "* EXCEPT (block)", f"explode(sequence(block, least(block + {_PAGES_PER_BLOCK - 1}, {last}))) AS page_no"
+    )
+
+
 def next_pages(first_pages: DataFrame, site: Site = SITE) -> DataFrame:
     """One row per first page and ``page_no`` from 2 to its ``n_pages``, with that page's ``page_url``."""
-    return first_pages.selectExpr("*", f"explode({paging.later_pages('n_pages')}) AS page_no").selectExpr(
-        "*", f"{paging.page_url('url', 'page_no', site)} AS page_url"
-    )
+    page_url = paging.page_url("url", "page_no", site)
+    return _page_numbers(first_pages, 2, "n_pages").selectExpr("*", f"{page_url} AS page_url")
 
 
 def used_pages(fetched: DataFrame, site: Site = SITE, n_pages: int | None = None) -> DataFrame:
@@ -120,11 +128,9 @@ def owed_pages(log: DataFrame, crawl: Crawl) -> DataFrame:
     tried = checkpoint(last_by(attempts, PAGE_SLOT, ["succeeded", *FETCH_ORDER], outcome, n_tries="count(*)"))
 
     begun = tried.select("run_id", "place_alias").distinct().join(crawl.places, "place_alias")
-    due = (
-        plan_searches(replace(crawl, places=begun))
-        .join(tried.where("page_no = 1").select(*SEARCH_RUN, "n_pages"), SEARCH_RUN, "left")
-        .selectExpr(*SEARCH_RUN, "search_url", "explode(sequence(1, greatest(n_pages, 1))) AS page_no")
-    )
+    announced = tried.where("page_no = 1").select(*SEARCH_RUN, "n_pages")
+    searches = plan_searches(replace(crawl, places=begun)).join(announced, SEARCH_RUN, "left")
+    due = _page_numbers(searches, 1, "greatest(n_pages, 1)")
     owed = due.join(tried, PAGE_SLOT, "left").where("succeeded IS NOT TRUE")
     page_url = paging.page_url("search_url", "page_no", site)
     return owed.selectExpr(*PAGE_SLOT, f"{page_url} AS page_url", "coalesce(n_tries, 0) AS n_failed")

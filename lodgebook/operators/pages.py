@@ -18,7 +18,8 @@ from lodgebook.functions.markup import Markup
 from lodgebook.operators.grouping import named
 from lodgebook.schemas import CARD_TEXT_COLUMNS, LONG, TEXT, struct
 
-_PAGES_PER_STEP = 256
+# So much HTML is read at a time. The arrays that describe it take a few times as much memory.
+_BYTES_PER_STEP = 2 << 20
 
 
 def map_pages(pages: DataFrame, read: Callable[[Markup], list[pa.Array]], results: Mapping[str, DataType]) -> DataFrame:
@@ -31,8 +32,9 @@ def map_pages(pages: DataFrame, read: Callable[[Markup], list[pa.Array]], result
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_PER_STEP):
-                step = batch.slice(start, _PAGES_PER_STEP)
+            n_pages = 1 + batch.num_rows * _BYTES_PER_STEP // max(batch.nbytes, 1)
+            for start in range(0, batch.num_rows, n_pages):
+                step = batch.slice(start, n_pages)
                 yield pa.record_batch([*step.select(names).columns, *read(Markup(step["html"]))], [*names, *results])
 
     return pages.mapInArrow(read_batches, StructType([*kept, *struct(results)]))

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The default of 4,096 rows comes to 2 GB if they are pages of the largest size.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The JVM never compiles a method of more than 8,000 bytes, so Spark had better not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One recording job generates more classes than the default cache holds.

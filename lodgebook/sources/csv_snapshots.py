@@ -17,7 +17,16 @@ from lodgebook.sources.versioned import VersionedTable
 SNAPSHOT_KEY = ["scrape_day", "search_alias"]
 _FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _INDEX = struct({"scrape_day": DAY, "search_alias": TEXT, "n_rows": LONG, "edition": TEXT})
-_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+_WRITE_OPTIONS = {
+    "quoteAll": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    # On a mounted disk, Hadoop would otherwise put a checksum file beside each of these many small files.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +59,7 @@ class CsvSnapshots:
             .repartition(*SNAPSHOT_KEY)
             .sortWithinPartitions(*SNAPSHOT_KEY, "line_no")
             .drop("line_no")
-            .write.options(quoteAll=True, **_CSV_OPTIONS)
+            .write.options(**_WRITE_OPTIONS)
             .partitionBy(*SNAPSHOT_KEY)
             .csv(f"{self.files}/edition={edition}")
         )

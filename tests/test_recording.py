@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lodgebook.config import SITE, Selector
+from lodgebook.config import SITE, Selector, Site
 from lodgebook.plans import extraction, planning, recording
 from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.tables import START, card, fetch, page_html, stored, write_tables
@@ -93,6 +93,15 @@ def test_strict_page_counts_fail_instead_of_falling_back(spark, tmp_path):
         planning.page_counts(spark, tables, strict=True).collect()
 
 
+def test_a_huge_count_gives_every_page_once(spark, tmp_path):
+    tables = log_tables(tmp_path, fetch(1, "", page_html([], "1 – 20 of 40,021 stays")))
+    site = Site(commas_in_counts=True)
+    assert planning.next_page_urls(spark, tables).isEmpty()
+    assert values(planning.next_page_urls(spark, tables, site=site), "page_no") == list(range(2, 2003))
+    owed = planning.resume_frontier(spark, tables, site=site).where("search_filter = ''")
+    assert values(owed, "page_no") == list(range(2, 2003))
+
+
 def test_selectors_are_parameters(spark, tmp_path):
     tables = log_tables(tmp_path, fetch(1, "", '<li class="tile"><b class="cost">$70 a night</b></li>'))
     site = SITE.with_selectors({"card": Selector("LI", "tile"), "price_text": Selector("b", ("fee", "cost"))})
