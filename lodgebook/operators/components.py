@@ -20,7 +20,7 @@ from lodgebook.sources.scratch import stage
 EDGES_PER_CHUNK = 1_000_000
 
 
-def _roots(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that the edges connect each one with."""
     root = np.arange(n_nodes)
     while left.size:
@@ -41,7 +41,7 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     left, right = np.argsort(by_rank)[codes].reshape(2, -1)
     nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch([nodes, nodes.take(_roots(left, right, len(nodes)))], names=["node", "root"])
+    return pa.record_batch([nodes, nodes.take(lowest_connected(left, right, len(nodes)))], names=["node", "root"])
 
 
 def _contract(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
