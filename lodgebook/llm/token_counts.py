@@ -122,8 +122,9 @@ class CountingTransducer:
         states, emitted, known = states.copy(), np.zeros(len(states), np.int64), self._transitions.get
         for place in range(lengths.max()):
             running = np.flatnonzero(lengths > place)
-            keys = states[running] << _SYMBOL_BITS | symbols[starts[running] + place]
-            taken = np.array([known(key) or self._compile(key) for key in keys.tolist()])
+            keys = pa.array(states[running] << _SYMBOL_BITS | symbols[starts[running] + place]).dictionary_encode()
+            distinct = [known(key) or self._compile(key) for key in keys.dictionary.to_numpy().tolist()]
+            taken = np.array(distinct, np.int64)[keys.indices.to_numpy()]
             states[running] = taken >> _COUNT_BITS
             emitted[running] += taken & (1 << _COUNT_BITS) - 1
         return states, emitted
