@@ -4,9 +4,9 @@ Pairing start and end tags in broken markup takes a stack, which built-in expres
 batch becomes flat arrays with an entry per tag, and Python loops see only distinct or irregular tags. The rules:
 
 * Tag and attribute names ignore case; class names do not.
-* Comments, scripts and styles hold neither text nor elements.
+* Comments, scripts and styles hold neither text nor elements. ``<!-->`` is a whole comment.
 * An end tag closes the nearest open element of its name and everything inside it; stray ones are ignored.
-* Void and self-closed elements never stay open, and the end of the page closes all others.
+* Void and self-closed elements, even scripts, never stay open, and the end of the page closes all others.
 * Entities are decoded, in attribute values too.
 """
 
@@ -33,18 +33,22 @@ _TOKEN = re.compile(
                   (?: [^>=]*+ =\s*+ (?:"[^"]*+"? | '[^']*+'? | [^\s>]*+) )*+  # quoted values may hold brackets
                   (?P<tail>[^>]*+))                                           # ends in a slash if self-closed
               (?P<whole>>)?                                                   # missing if the page is cut off
-              (?(raw) [^<]*+ (?:<(?!/(?P=raw)[\s/>])[^<]*+)*+ )               # the content of a script or style
-            | !--.*?(?:-->|\Z)                                                # a comment
+              (?(raw) (?: (?<=/>) | [^<]*+ (?:<(?!/(?P=raw)[\s/>])[^<]*+)*+)) # the content of a script or style
+            | !--(?: -?> | .*?(?:-->|\Z) )                                    # a comment
             | [!?/][^>]*+>? )                                                 # a doctype or other non-element
     """,
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(rb"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_ENTITY = re.compile(r"&#?\w{1,32};?", re.ASCII)
+_ENTITY = re.compile(r"&(?:#(?P<decimal>[0-9]++)|#?\w++);?", re.ASCII)
 _PAGE_END = np.iinfo(np.int32).min
 
 
 def _entity_in_text(entity: re.Match) -> str:
+    if entity["decimal"]:
+        # Python refuses to read a number of thousands of digits, but no character's has more than seven.
+        digits = entity["decimal"].lstrip("0")
+        return unescape(f"&#0{digits};") if len(digits) <= 7 else "\N{REPLACEMENT CHARACTER}"
     return html5.get(entity[0][1:]) or unescape(entity[0])
 
 
@@ -56,7 +60,6 @@ def _entity_in_attribute(entity: re.Match) -> str:
 
 
 def _decode(source: bytes, read_entity: Callable[[re.Match], str] = _entity_in_text) -> bytes:
-    """Decode entities one by one: left to itself, ``unescape`` fails on a number of thousands of digits."""
     return _ENTITY.sub(read_entity, source.decode(errors="replace")).encode() if ord("&") in source else source
 
 
@@ -204,14 +207,19 @@ class Markup:
         return values.take(pa.array(np.cumsum(inside) - 1, mask=~inside))
 
     def text_between(self, firsts: np.ndarray, lasts: np.ndarray) -> pa.Array:
-        """All text between each pair of tokens, untrimmed and joined without separators."""
-        offsets = np.append(0, np.cumsum(lasts - firsts))
-        tokens = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], lasts - firsts)
-        texts = self._pieces.take(2 * tokens + 1).cast(pa.binary())
+        """All text between each pair of tokens, untrimmed and joined without separators.
+
+        The wanted text is joined once and then sliced, so that nested pairs cost no more than their results.
+        """
+        n_tokens = len(self.ends)
+        is_wanted = np.cumsum(np.bincount(firsts, minlength=n_tokens) - np.bincount(lasts, minlength=n_tokens)) > 0
+        texts = self._pieces.take(2 * np.flatnonzero(is_wanted) + 1).cast(pa.binary())
         encoded = pc.match_substring(texts, "&")
-        decoded = _strings(map(_decode, texts.filter(encoded).to_numpy(zero_copy_only=False)))
-        parts = pc.replace_with_mask(texts.view(pa.string()), encoded, decoded)
-        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), "")
+        decoded = pa.array(map(_decode, texts.filter(encoded).to_numpy(zero_copy_only=False)), pa.binary())
+        parts = pc.replace_with_mask(texts, encoded, decoded)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b"")[0].as_py()
+        offsets = np.append(0, np.cumsum(pc.binary_length(parts).to_numpy()))[np.cumsum(is_wanted) - is_wanted]
+        return _strings([joined[start:stop] for start, stop in zip(offsets[firsts].tolist(), offsets[lasts].tolist())])
 
     def names(self, tokens: np.ndarray) -> pa.Array:
         """The tag name of each token: with a leading slash for an end tag, and empty for anything but a tag."""
