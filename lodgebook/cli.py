@@ -22,13 +22,16 @@ from lodgebook.plans import (
     parsing,
     planning,
     recording,
+    routines,
     snapshots,
     upkeep,
 )
 from lodgebook.session import build_session
+from lodgebook.sources.tables import INPUT_TASKS_SETTING
 from lodgebook.streaming import cards, pages
 
-_BATCH = (fetching, planning, recording, extraction, parsing, facilities, snapshots, upkeep, analysis, modelling)
+_GATHERING = (fetching, planning, recording, extraction, parsing, facilities, snapshots)
+_USING = (upkeep, routines, analysis, modelling)
 _STREAMING = (pages, cards)
 
 
@@ -57,7 +60,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
     return {
         name: job
-        for module in (*_BATCH, *_STREAMING)
+        for module in (*_GATHERING, *_USING, *_STREAMING)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -72,12 +75,14 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("tables_dir", help="folder of the input tables")
         command.add_argument("--master", help="Spark master, if not that of spark-submit")
+        command.add_argument("--input-tasks", type=int, help="deal input of few splits out to so many tasks")
         command.add_argument("--output", help="new folder for the result as Parquet; or else its first rows are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             how = _OPTIONS.get(parameter.annotation.removesuffix(" | None"))
             if how is not None:
-                # A scheduled command must never fall back on a fixed day.
-                required = parameter.default is parameter.empty or isinstance(parameter.default, date)
+                # A command must never fall back on a fixed day, nor store its work in a folder that goes when it ends.
+                is_store = parameter.name == "data_dir" and parameter.kind is not parameter.KEYWORD_ONLY
+                required = is_store or parameter.default is parameter.empty or isinstance(parameter.default, date)
                 option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, required=required, default=argparse.SUPPRESS, **how)
     return parser
@@ -89,7 +94,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, master, output = jobs()[options.pop("job")], options.pop("master"), options.pop("output")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lodgebook").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    n_tasks = options.pop("input_tasks")
+    result = job(build_session(master, {INPUT_TASKS_SETTING: str(n_tasks)} if n_tasks else None), **options)
     if output:
         result.write.parquet(output)
     else:

@@ -7,6 +7,8 @@ All their repetitions are possessive: matching is linear and needs no stack, how
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from lodgebook.functions.text import literal
 
 _OPENED = r'"(?:[^"]++|"")*+'
@@ -14,6 +16,12 @@ _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:{_OPENED}"?+)?+{_BARE}'
 
 
+def csv_line(values: Iterable[str]) -> str:
+    """The values as one record: each in quotes, and nothing for null."""
+    fields = (f"""coalesce(concat('"', replace({value}, '"', '""'), '"'), '')""" for value in values)
+    return f"concat_ws(',', {', '.join(fields)})"
+
+
 def csv_records(body: str) -> str:
     """The records of a file, without its byte order mark, line ends and empty lines."""
     # \G anchors each match to the one before, so that no match can begin inside a record or a line end.

@@ -36,6 +36,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``").replace("${", "$${lodgebook.unset}{") + "`"
 
 
+def percent_encoded(text: str, characters: str) -> str:
+    """The text with every ASCII character that matches the pattern ``characters`` written as ``%XX``."""
+    encoded = f"IF(c RLIKE {literal(characters)}, concat('%', hex(c)), c)"
+    return f"array_join(transform(regexp_extract_all({text}, '(?s).', 0), c -> {encoded}), '')"
+
+
 def columns(*expressions: str) -> list[Column]:
     """SQL expressions as ``Column`` objects, for the DataFrame methods that take no SQL text."""
     return [F.expr(expression) for expression in expressions]

@@ -107,6 +107,20 @@ def match_counts(rows: DataFrame) -> DataFrame:
     ).where("n_rows > 0 AND prev_rows > 0")
 
 
+def file_match_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Like ``match_counts``, with a row for every one of the ``files``, also if it is empty or has no day before."""
+    matches = {f"{name}_matches": f"count_if(new.{name} = old.{name})" for name in LETTER_COLUMNS}
+    aligned = _beside_day_before(rows.select(*SNAPSHOT, "row_no", *LETTER_COLUMNS), ["row_no"])
+    counts = aggregate(aligned, SNAPSHOT, n_rows="count(new)", prev_rows="count(old)", **matches)
+    follows = "lag(scrape_day) OVER (PARTITION BY search_alias ORDER BY scrape_day) = scrape_day - 1 AS follows"
+    compared = (f"IF(follows, coalesce({name}, 0), NULL) AS {name}" for name in ("prev_rows", *matches))
+    return (
+        files.selectExpr("file_name", *SNAPSHOT, follows)
+        .join(counts, SNAPSHOT, "left")
+        .selectExpr("file_name", *SNAPSHOT, "coalesce(n_rows, 0) AS n_rows", *compared)
+    )
+
+
 def listing_diff(rows: DataFrame) -> DataFrame:
     """For each listing of either day, whether it was added, was removed, stayed or moved, with both price texts."""
     linked = rows.where("a IS NOT NULL").selectExpr(*ROW_KEY, f"{first_part('a', '?')} AS url", "e AS price_text")

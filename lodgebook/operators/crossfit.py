@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lodgebook.functions.text import columns
 from lodgebook.operators.grouping import aggregate
@@ -33,14 +32,14 @@ class Features:
         return len(self.numbers) + 64 * len(self.bit_sets)
 
     def arrays(self) -> list[Column]:
-        """The features in the compact form in which they travel to Python."""
+        """The features in compact form: an array of 1 and the numbers, and one of the bit sets."""
         numbers = ", ".join(f"CAST({number} AS DOUBLE)" for number in ("1", *self.numbers))
         return columns(f"array({numbers})", f"CAST(array({', '.join(self.bit_sets)}) AS ARRAY<BIGINT>)")
 
 
 def _design_matrix(numbers: pa.Array, bit_sets: pa.Array) -> np.ndarray:
     """A row of (1, features) for each row of ``Features.arrays``."""
-    bits = np.unpackbits(bit_sets.flatten().to_numpy().view(np.uint8))
+    bits = np.unpackbits(bit_sets.flatten().to_numpy().view(np.uint8), bitorder="little")
     return np.hstack([numbers.flatten().to_numpy().reshape(len(numbers), -1), bits.reshape(len(numbers), -1)])
 
 
@@ -110,11 +109,15 @@ def cross_fit(
     A row's held-out score is ``scores[fold]``. The rows are read once to fit and again to score.
     """
     moments = fold_moments(rows, features, target, n_folds)
-    weights = np.column_stack([solve(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(n_folds)])
-
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def score(numbers: pa.Array, bit_sets: pa.Array) -> pa.Array:
-        scores = _design_matrix(numbers, bit_sets) @ weights
-        return pa.ListArray.from_arrays(np.arange(len(scores) + 1, dtype=np.int32) * n_folds, scores.ravel())
-
-    return rows.withColumn("scores", score(*features.arrays()))
+    models = (solve(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(n_folds))
+    scores = ", ".join(_score(weights.tolist(), len(features.numbers) + 1) for weights in models)
+    numbers, bit_sets = features.arrays()
+    described = rows.withColumns({"numbers": numbers, "bit_sets": bit_sets})
+    return described.selectExpr("* EXCEPT (numbers, bit_sets)", f"array({scores}) AS scores")
+
+
+def _score(weights: list[float], n_numbers: int) -> str:
+    """SQL for the dot product of the weights with the columns ``numbers`` and ``bit_sets``."""
+    values = [f"numbers[{pos}]" for pos in range(n_numbers)]
+    values += [f"getbit(bit_sets[{pos // 64}], {pos % 64})" for pos in range(len(weights) - n_numbers)]
+    return " + ".join(f"{weight!r}D * {value}" for weight, value in zip(weights, values) if weight) or "0D"

@@ -65,9 +65,11 @@ def label(pages: DataFrame, crawl: Crawl) -> DataFrame:
     """Replace each page's ``url`` by ``place_alias``, ``search_filter`` and ``page_no``: null outside the plan.
 
     The address is taken apart and matched on its first page, so the plan needs no row for later pages. An offset
-    counts only if putting the parts together gives the very same address. A slug listed twice goes to its least alias.
+    counts only if putting the parts together gives the very same address. Of several searches with one address, that
+    with the least alias and then label gets the page.
     """
-    plan = plan_searches(replace(crawl, places=aggregate(crawl.places, ["slug"], place_alias="min(place_alias)")))
+    owners = aggregate(plan_searches(crawl), ["search_url"], owner="min(struct(place_alias, search_filter))")
+    plan = owners.select("search_url", "owner.*").hint("rebalance")
     kept = [name for name in pages.columns if name != "url"]
     parts = {"first_url": paging.first_page_url("url"), "page_no": paging.page_number("url", crawl.site)}
     rebuilt = paging.page_url("first_url", "page_no", crawl.site)
@@ -87,9 +89,11 @@ def read_fetches(log: DataFrame, crawl: Crawl, card_fields: Sequence[str] = CARD
 
 
 def _page_numbers(searches: DataFrame, first: int, last: str) -> DataFrame:
-    """One row per search and ``page_no``. They come in blocks, so that an absurd count never makes a huge array."""
+    """One row per search and ``page_no``. They come in blocks that are dealt out, so an absurd count burdens no task."""
     blocks = f"IF({last} < {first}, array(), sequence({first}, {last}, {_PAGES_PER_BLOCK}))"
-    return searches.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
+    # Blocks take little room, so adaptive execution would put them all back into one task if it could choose.
+    n_tasks = searches.sparkSession.sparkContext.defaultParallelism
+    return searches.selectExpr("*", f"explode({blocks}) AS block").repartition(n_tasks).selectExpr(
         "* EXCEPT (block)", f"explode(sequence(block, least(block + {_PAGES_PER_BLOCK - 1}, {last}))) AS page_no"
     )
 
@@ -100,15 +104,19 @@ def next_pages(first_pages: DataFrame, site: Site = SITE) -> DataFrame:
     return _page_numbers(first_pages, 2, "n_pages").selectExpr("*", f"{page_url} AS page_url")
 
 
-def used_pages(fetched: DataFrame, site: Site = SITE, n_pages: int | None = None) -> DataFrame:
+def used_pages(
+    fetched: DataFrame, site: Site = SITE, n_pages: int | None = None, preferred: Sequence[str] = ()
+) -> DataFrame:
     """The pages that make up each search of each run, with the search's ``n_pages``.
 
-    ``fetched`` comes from ``read_fetches``. Of several fetches of a page the latest counts. A search needs its first
-    page, whose ``count_text`` says how many others belong to it unless ``n_pages`` does.
+    ``fetched`` comes from ``read_fetches``. Of several fetches of a page the latest counts, unless another meets the
+    SQL conditions ``preferred``. A search needs its first page, whose ``count_text`` says how many others belong to
+    it unless ``n_pages`` does.
+
     Repeated fetches are folded first, so the window meets only the handful of page numbers that one search has.
     """
     carried = [name for name in fetched.columns if name not in PAGE_SLOT]
-    usable = last_by(fetched, PAGE_SLOT, FETCH_ORDER, carried)
+    usable = last_by(fetched, PAGE_SLOT, [*preferred, *FETCH_ORDER], carried)
     count = paging.page_count("count_text", site) if n_pages is None else str(int(n_pages))
     of_first_page = f"max(IF(page_no = 1, {count}, NULL)) OVER (PARTITION BY {', '.join(SEARCH_RUN)})"
     return usable.selectExpr("*", f"{of_first_page} AS n_pages").where("page_no = 1 OR page_no <= n_pages")

@@ -60,7 +60,7 @@ def with_median_marks(histogram: DataFrame, keys: Sequence[str], value: str, wei
     ``middle`` is the value on the one or two rows that hold the group's middle, and null elsewhere. Counting first
     means that the window goes through distinct values, such as prices, however many rows have them.
     """
-    group = f"PARTITION BY {', '.join(keys)}"
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     counted = f"IF({value} IS NULL, 0, {weight})"
     total = f"sum({counted}) OVER ({group})"
     up_to_here = f"sum({counted}) OVER ({group} ORDER BY {value} ROWS UNBOUNDED PRECEDING)"
@@ -74,12 +74,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     Rows are sorted into ranges and numbered within each. Only the sizes of the ranges, one row per task, are summed
     up in one place and broadcast.
     """
-    ranged = checkpoint(
-        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
-    )
+    places = ["spark_partition_id() AS part", "monotonically_increasing_id() AS serial"]
+    ranged = checkpoint(rows.orderBy(*order).selectExpr("struct(*) AS row", *places))
     before = "sum(size) OVER (ORDER BY part ROWS UNBOUNDED PRECEDING) - size"
     shifts = aggregate(ranged, ["part"], size="count(*)", first="min(serial)").selectExpr(
         "part", f"{before} - first + 1 AS shift"
     )
     shifted = ranged.join(F.broadcast(shifts), "part")
-    return shifted.selectExpr("* EXCEPT (part, serial, shift)", f"serial + shift AS {name}")
+    return shifted.selectExpr("row.*", f"serial + shift AS {name}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgebook.functions.facilities import packed_flags
 from lodgebook.operators.crossfit import Features, cross_fit, discriminant, fold_of, ridge
-from lodgebook.operators.grouping import aggregate, join_groups
+from lodgebook.operators.grouping import aggregate, join_groups, number_rows, with_median_marks
 from lodgebook.operators.history import ANY_SUPERHOST_SEARCH, flag_columns, latest_with_flags
 from lodgebook.sources.scratch import checkpoint
 
@@ -65,7 +65,8 @@ def predict_prices(history: DataFrame, n_folds: int) -> DataFrame:
 
 def price_errors(predictions: DataFrame) -> DataFrame:
     """One row: the mean absolute log error of the predictions, and that of always guessing the median price."""
-    median = predictions.selectExpr("percentile_approx(price, 0.5)").scalar()
+    histogram = aggregate(predictions, ["price"], n="count(*)")
+    median = with_median_marks(histogram, [], "price", "n").selectExpr("avg(middle)").scalar()
     return aggregate(
         predictions.withColumn("median_price", median),
         [],
@@ -87,20 +88,18 @@ def predict_superhosts(history: DataFrame, n_folds: int) -> DataFrame:
 def area_under_curve(predictions: DataFrame) -> DataFrame:
     """One row: the chance that a superhost's listing has a higher probability than another, ties counting half.
 
-    Probabilities are cut to four digits first, so the window over all of them has at most 10,001 rows.
+    It is exact, from the ranks of the superhosts' listings among all (Mann and Whitney).
     """
-    steps = aggregate(
-        predictions.selectExpr("floor(probability * 10000) AS step", "is_superhost"),
-        ["step"],
-        n_yes="count_if(is_superhost)",
-        n_no="count_if(NOT is_superhost)",
-    ).selectExpr("*", "sum(n_no) OVER (ORDER BY step) - n_no / 2 AS beaten")
+    ranked = number_rows(predictions.select("probability", "url", "is_superhost"), ["probability", "url"], "turn")
+    ties = aggregate(
+        ranked, ["probability"], n_yes="count_if(is_superhost)", n_no="count_if(NOT is_superhost)", turn="avg(turn)"
+    )
     return aggregate(
-        steps,
+        ties,
         [],
         n_superhost="sum(n_yes)",
         n_other="sum(n_no)",
-        auc="try_divide(sum(n_yes * beaten), DOUBLE(sum(n_yes)) * sum(n_no))",
+        auc="try_divide(try_divide(sum(n_yes * turn), sum(n_yes)) - (sum(n_yes) + 1) / 2, sum(n_no))",
     )
 
 

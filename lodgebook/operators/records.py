@@ -100,6 +100,18 @@ def listing_records(
     return _with_items(with_room_tokens(cards)).selectExpr(*keep, *named(fields), *flags("listed_items", vocabulary))
 
 
+def storable_records(
+    cards: DataFrame, vocabulary: Sequence[Facility], source: Sequence[str], site: Site = SITE
+) -> DataFrame:
+    """Listing records with their place and the provenance in ``source``.
+
+    Facilities without a standard flag are kept by name, so that records can be flagged when the vocabulary grows.
+    """
+    standard = [facility for facility in vocabulary if facility.column in FLAG_COLUMNS]
+    extra_items = f"{unknown_items('listed_items', standard)} AS extra_items"
+    return listing_records(cards, vocabulary, [*source, extra_items, "place_alias"], site)
+
+
 def with_faults(cards: DataFrame, vocabulary: Sequence[Facility]) -> DataFrame:
     """Add ``reasons``: the array of all that is wrong with a card, empty for a sound one."""
     offer = offer_fields()

@@ -166,10 +166,10 @@ def facility_marks(list_rows: DataFrame, vocabulary: Sequence[Facility]) -> Data
 
 
 def legacy_records(letter_rows: DataFrame, labels: Sequence[str], vocabulary: Sequence[Facility]) -> DataFrame:
-    """Listing records from the rows of dated files. No time of capture was kept, so ``ds`` is just the day."""
+    """Listing records from the rows of dated files. No time of capture was kept, so ``ds`` is the day's midnight."""
     avg_rating, n_reviews = card_text.snapshot_rating("g")
     fields = {
-        "ds": "CAST(scrape_day AS STRING)",
+        "ds": "concat(scrape_day, ' 00:00:00')",
         "search_filter": "search_filter",
         "url": f"regexp_replace({first_part('a', '?')}, '^https://', 'http://')",
         **records.description_fields(title_text="b", top_row="c"),
@@ -180,11 +180,12 @@ def legacy_records(letter_rows: DataFrame, labels: Sequence[str], vocabulary: Se
     }
     # Column f was saved without blanks, so it is compared with facility names that have none.
     squeezed = [Facility(facility.name.replace(" ", ""), facility.column) for facility in vocabulary]
+    source = ["'legacy' AS origin", "BIGINT(row_no) AS source_id", "file_name"]
     dated = with_search(letter_rows, labels).where("scrape_day IS NOT NULL")
     return (
         records.with_room_tokens(dated, room_text="d")
         .selectExpr("*", "coalesce(split(f, '·'), array()) AS items")
-        .selectExpr(*ROW_KEY, "place_alias", *named(fields), *flags("items", squeezed))
+        .selectExpr(*source, "place_alias", *named(fields), *flags("items", squeezed))
     )
 
 

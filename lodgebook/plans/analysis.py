@@ -1,124 +1,138 @@
-"""Jobs that audit and analyse the listing history."""
+"""Jobs that audit and analyse listings: the table ``listing_history`` or, given a ``data_dir``, its datasets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgebook.operators import audits, history, linkage, market
+from lodgebook.operators import audits, comparables, history, linkage, market, misfiling
+from lodgebook.plans.keeper import read_history
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.tables import Tables
 
 
-def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).read("listing_history")
-
-
-def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dataset_profile(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Profile the numeric columns of each place's dataset: nulls, distinct values, range and mean."""
-    return audits.profile(_history(spark, tables_dir))
+    return audits.profile(read_history(spark, tables_dir, data_dir))
 
 
-def crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def crawl_gaps(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Find the stretches of days on which a place was not recorded."""
-    return audits.recording_gaps(_history(spark, tables_dir))
+    return audits.recording_gaps(read_history(spark, tables_dir, data_dir))
 
 
-def filter_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_label_audit(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Count the stored rows whose type of home contradicts the search that they were saved under."""
-    return audits.label_audit(_history(spark, tables_dir), Tables(spark, tables_dir).search_filters())
+    return audits.label_audit(read_history(spark, tables_dir, data_dir), Tables(spark, tables_dir).search_filters())
 
 
-def corrected_search_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corrected_search_labels(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """List the rows that were stored under the wrong search, each with the label that fits its type of home."""
-    return audits.corrected_labels(_history(spark, tables_dir), Tables(spark, tables_dir).search_filters())
+    return audits.corrected_labels(read_history(spark, tables_dir, data_dir), Tables(spark, tables_dir).search_filters())
+
 
+def misfiled_pages(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
+    """Find later pages of filtered searches that were fetched without their filter, and so carry false labels."""
+    return misfiling.misfiled_pages(read_history(spark, tables_dir, data_dir))
 
-def room_spot_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def room_spot_check(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Pull out stored studios and homes with shared or half baths, to check how their room lines were read."""
-    return audits.special_rooms(_history(spark, tables_dir))
+    return audits.special_rooms(read_history(spark, tables_dir, data_dir))
 
 
-def daily_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_listings(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Fold the overlapping searches into one row per place, listing and day, noting who is a superhost."""
-    return history.daily_listings(_history(spark, tables_dir))
+    return history.daily_listings(read_history(spark, tables_dir, data_dir))
 
 
-def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_changes(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """List every change in a listing's nightly price from one observed day to the next."""
-    return history.price_changes(_history(spark, tables_dir))
+    return history.price_changes(read_history(spark, tables_dir, data_dir))
 
 
-def price_outliers(spark: SparkSession, tables_dir: str, *, factor: float = 5.0) -> DataFrame:
+def price_outliers(
+    spark: SparkSession, tables_dir: str, *, data_dir: str | None = None, factor: float = 5.0
+) -> DataFrame:
     """Find daily prices far from a listing's usual one: a sign of blocked dates or of misread text."""
-    return history.price_outliers(_history(spark, tables_dir), factor)
+    return history.price_outliers(read_history(spark, tables_dir, data_dir), factor)
 
 
-def review_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_growth(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Measure how fast each listing gains reviews, which hints at how often it is booked."""
-    return history.review_growth(_history(spark, tables_dir))
+    return history.review_growth(read_history(spark, tables_dir, data_dir))
 
 
-def daily_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_market_summary(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Summarise supply, prices and ratings per place and day, counting every listing once."""
-    return market.daily_summary(_history(spark, tables_dir))
+    return market.daily_summary(read_history(spark, tables_dir, data_dir))
 
 
-def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_index(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Follow each place's price level with matched listings, so that a changing supply does not distort it."""
-    return market.price_index(_history(spark, tables_dir))
+    return market.price_index(read_history(spark, tables_dir, data_dir))
 
 
-def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_churn(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Count the listings that appear, stay, return and vanish in each place from one recorded day to the next."""
-    return market.churn(_history(spark, tables_dir))
+    return market.churn(read_history(spark, tables_dir, data_dir))
 
 
-def superhost_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+def superhost_premium(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Compare the median prices of superhosts and other hosts, by place and type of home."""
-    return market.superhost_premium(_history(spark, tables_dir))
+    return market.superhost_premium(read_history(spark, tables_dir, data_dir))
 
 
-def top_rated_listings(spark: SparkSession, tables_dir: str, *, k: int = 10) -> DataFrame:
+def top_rated_listings(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None, k: int = 10) -> DataFrame:
     """Rank the ``k`` best-rated listings of each place."""
-    return market.top_rated(_history(spark, tables_dir), k)
+    return market.top_rated(read_history(spark, tables_dir, data_dir), k)
+
+
+def comparable_listings(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Find each listing's ``k`` most similar homes of the same place and type, to show what it competes with."""
+    return comparables.comparable_listings(read_history(spark, tables_dir, data_dir), k)
 
 
-def facility_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def facility_prevalence(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Show per place how common each facility is, and what listings with and without it cost."""
-    return market.facility_prevalence(_history(spark, tables_dir))
+    return market.facility_prevalence(read_history(spark, tables_dir, data_dir))
 
 
-def facility_bundles(spark: SparkSession, tables_dir: str, *, min_percent: float = 2.0) -> DataFrame:
+def facility_bundles(
+    spark: SparkSession, tables_dir: str, *, data_dir: str | None = None, min_percent: float = 2.0
+) -> DataFrame:
     """Find the sets of facilities that at least ``min_percent`` of all listings offer together."""
-    return market.facility_bundles(_history(spark, tables_dir), min_percent)
+    return market.facility_bundles(read_history(spark, tables_dir, data_dir), min_percent)
 
 
-def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Estimate low, middle and high nightly prices over the whole history, by place and type of home."""
-    return market.price_quantiles(_history(spark, tables_dir))
+    return market.price_quantiles(read_history(spark, tables_dir, data_dir))
 
 
-def approx_distinct_listings(spark: SparkSession, tables_dir: str, data_dir: str | None = None) -> DataFrame:
+def approx_distinct_listings(
+    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, from_datasets: bool = False
+) -> DataFrame:
     """Estimate distinct listings by place, by day and overall, from the table ``listing_sketches``.
 
     The job upserts a sketch for each place and day of the history. Given only the latest days, it still covers all
-    days that the folder has seen.
+    days that the folder has seen. ``from_datasets`` reads the folder's datasets in place of the history.
     """
     sketches = DataFolder(spark, data_dir).table("listing_sketches")
-    sketches.upsert(market.listing_sketches(_history(spark, tables_dir)), market.PLACE_DAY)
+    rows = read_history(spark, tables_dir, data_dir if from_datasets else None)
+    sketches.upsert(market.listing_sketches(rows), market.PLACE_DAY)
     return market.distinct_listings(sketches.read())
 
 
-def place_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def place_overlap(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Measure how many listings places share, to spot double counting between towns, neighbours and regions."""
-    return linkage.overlaps(_history(spark, tables_dir))
+    return linkage.overlaps(read_history(spark, tables_dir, data_dir))
 
 
-def market_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_clusters(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Group places into markets, which chains of shared listings hold together."""
-    return linkage.markets(_history(spark, tables_dir))
+    return linkage.markets(read_history(spark, tables_dir, data_dir))
 
 
-def relisting_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def relisting_groups(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """Find the homes that were listed again under new addresses, following them through changes of title."""
-    return linkage.relistings(_history(spark, tables_dir))
+    return linkage.relistings(read_history(spark, tables_dir, data_dir))

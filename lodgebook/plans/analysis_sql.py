@@ -179,3 +179,39 @@ _DESCRIPTIONS = """
 
 RELISTING_GROUPS = f"""
 SELECT url, least AS group_url, count(*) OVER (PARTITION BY least) AS n_urls FROM {_components("url", _DESCRIPTIONS)}"""
+
+MISFILED_PAGES = """
+WITH stored_pages AS (
+    SELECT place_alias, coalesce(search_filter, '') AS tag, ds, list(DISTINCT url) AS urls
+    FROM listing_history WHERE ds IS NOT NULL GROUP BY ALL
+), searches AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY place_alias ORDER BY ds, tag) AS search_no
+    FROM (SELECT *, tag IS DISTINCT FROM lag(tag) OVER (PARTITION BY place_alias ORDER BY ds, tag) AS opens
+          FROM stored_pages)
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY place_alias, search_no ORDER BY ds)::INT AS page_no,
+           max(CASE WHEN tag = '' THEN search_no END) OVER (PARTITION BY place_alias ORDER BY ds, tag) AS unfiltered_no
+    FROM searches
+)
+SELECT place_alias, own.tag AS search_filter, own.ds, page_no, twin.ds AS twin_ds, len(own.urls) AS n_listings,
+       len(list_intersect(own.urls, coalesce(twin.urls, []))) AS n_shared,
+       twin.ds IS NOT NULL AND 5 * n_shared >= 4 * greatest(n_listings, len(twin.urls)) AS is_misfiled
+FROM numbered own LEFT JOIN (FROM numbered WHERE tag = '') twin USING (place_alias, unfiltered_no, page_no)
+WHERE own.tag != '' AND page_no > 1"""
+
+_ROOM_GAPS = (f"abs(coalesce(own.{name}, 1) - coalesce(other.{name}, 1))" for name in ("bedrooms", "beds", "baths"))
+_FLAG_GAPS = (f"((own.{name} IS TRUE) != (other.{name} IS TRUE))::INT" for name in FLAG_COLUMNS)
+
+COMPARABLE_LISTINGS = f"""
+WITH listings AS (
+    FROM {latest("listing_history", "place_alias, url")} WHERE price > 0
+), pairs AS (
+    SELECT place_alias, own.url, other.url AS comp_url, {" + ".join(_ROOM_GAPS)} AS room_distance,
+           {" + ".join(_FLAG_GAPS)} AS flag_distance, own.price, other.price AS comp_price
+    FROM listings own JOIN listings other USING (place_alias, type) WHERE own.url != other.url
+)
+SELECT place_alias, url,
+       row_number() OVER (PARTITION BY place_alias, url ORDER BY room_distance, flag_distance, comp_url)::INT
+           AS comp_rank,
+       * EXCLUDE (place_alias, url)
+FROM pairs QUALIFY comp_rank <= 5"""

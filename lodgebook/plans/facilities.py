@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgebook.config import SITE, Site
 from lodgebook.operators import records, vocabulary
-from lodgebook.schemas import PROVENANCE
-from lodgebook.sources.folder import DataFolder
-from lodgebook.sources.scratch import checkpoint
+from lodgebook.plans.keeper import Keeper
 from lodgebook.sources.tables import Tables
 
 
@@ -39,24 +37,14 @@ def facility_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extend_facility_schema(
     spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, site: Site = SITE
 ) -> DataFrame:
-    """Add the facilities that the operator accepted to the vocabulary, and store the captured cards with their flags.
+    """Add the facilities that the operator accepted to the vocabulary, and rewrite the datasets with their flags.
 
-    The extended vocabulary becomes the folder's table ``vocabulary``, which all later jobs on the folder use. Stored
-    rows are not rewritten: they read false in the added columns. Other answers go to the report ``refused_answers``.
-    The result is the vocabulary, with the number of cards that have each flag in the datasets.
+    The datasets take in the history and the captured cards. Every card that listed a new facility gets its flag, also
+    if it was stored before; the history's rows read false. The extended vocabulary becomes the folder's table
+    ``vocabulary``, which all later jobs on the folder use, and other answers go to the report ``refused_answers``. The
+    result is the vocabulary, with the number of captured cards that have each flag in the datasets.
     """
-    tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    history, answers = tables.read("listing_history"), tables.read("facility_answers")
-    table = folder.table("vocabulary")
-    if table.exists():
-        answers = answers.union(vocabulary.accepted_before(table.read())).distinct()
-    screened = checkpoint(vocabulary.screen_answers(answers, tables.vocabulary(), [*history.columns, *PROVENANCE]))
-    folder.write_report("refused_answers", screened.where("refusal IS NOT NULL"))
-    table.publish(vocabulary.extended(tables.read("facilities"), screened.where("refusal IS NULL")))
-
-    extended = folder.vocabulary(tables)
-    datasets = folder.datasets(extended)
-    new = records.listing_records(tables.read_spread("card_texts"), extended, ["card_id", "place_alias"], site)
-    datasets.append(records.conform(records.widen(history, extended)), ["row_id"])
-    datasets.append(new, ["card_id"])
-    return vocabulary.with_flag_counts(table.read(), datasets.read().where("card_id IS NOT NULL"), extended)
+    keeper = Keeper(spark, tables_dir, data_dir, site)
+    extended = keeper.extend_vocabulary(with_tables=True).drop("stored_name")
+    cards = keeper.datasets.read().where("origin = 'new'")
+    return vocabulary.with_flag_counts(extended, cards, keeper.datasets.vocabulary)

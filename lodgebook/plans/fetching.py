@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgebook.config import SITE, STANDARD_FACILITIES, STANDARD_FILTERS, Site
-from lodgebook.operators import frontier, visits
+from lodgebook.operators import frontier
 from lodgebook.operators.grouping import number_rows
-from lodgebook.operators.history import as_history
+from lodgebook.plans.planning import freshness_guard
 from lodgebook.schemas import TABLES, struct
 from lodgebook.sources import web
 from lodgebook.sources.datasets import read_place_files
@@ -35,7 +35,8 @@ def create_tables(
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
     content["places"] = reader.csv(places_csv, struct(TABLES["places"]))
     if history_dir:
-        content["listing_history"] = as_history(read_place_files(spark, history_dir), order=["row_no"])
+        numbered = number_rows(read_place_files(spark, history_dir), ["place_alias", "row_no"], "row_id")
+        content["listing_history"] = numbered.select(*TABLES["listing_history"])
     tables = Tables(spark, tables_dir)
     for name, rows in content.items():
         rows.write.parquet(tables.path(name))
@@ -48,6 +49,7 @@ def fetch_live_pages(
     *,
     run_id: int,
     skip_recorded_on: date | None = None,
+    data_dir: str | None = None,
     max_tries: int = 3,
     connections: int = 4,
     pause: float = 1.0,
@@ -58,12 +60,12 @@ def fetch_live_pages(
 
     The crawl goes in waves: the first pages, then whatever the log says is still owed, until nothing is or it has
     been tried ``max_tries`` times. The log is all the state there is, so calling again with the same ``run_id``
-    resumes. Places whose history ends on ``skip_recorded_on`` are left out.
+    resumes. Places whose history, or dataset in ``data_dir``, ends on ``skip_recorded_on`` are left out.
     """
     tables = Tables(spark, tables_dir)
     crawl = tables.crawl(site)
     if skip_recorded_on is not None:
-        fresh = visits.freshness(crawl.places, tables.read("listing_history"), skip_recorded_on).where("is_fresh")
+        fresh = freshness_guard(spark, tables_dir, data_dir=data_dir, today=skip_recorded_on).where("is_fresh")
         crawl = replace(crawl, places=crawl.places.join(fresh, "place_alias", "left_anti"))
     first_pages = checkpoint(frontier.plan_searches(crawl).selectExpr("search_url AS url"))
 

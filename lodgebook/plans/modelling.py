@@ -1,48 +1,59 @@
-"""Jobs that learn from the latest state of every listing."""
+"""Jobs that learn from the latest state of every listing: in the history or, with ``from_datasets``, as stored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgebook.operators import models
+from lodgebook.plans.keeper import read_history
 from lodgebook.sources.folder import DataFolder
-from lodgebook.sources.tables import Tables
 
 
-def price_model(spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, n_folds: int = 5) -> DataFrame:
+def price_model(
+    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, n_folds: int = 5, from_datasets: bool = False
+) -> DataFrame:
     """Predict each listing's price from its place and card, to show which are cheap or dear.
 
     Predictions are held out, and go to the table ``price_predictions``. The report ``price_model_error`` sets their
     error beside that of always guessing the median.
     """
+    history = read_history(spark, tables_dir, data_dir if from_datasets else None)
     folder = DataFolder(spark, data_dir)
     table = folder.table("price_predictions")
-    table.publish(models.predict_prices(Tables(spark, tables_dir).read("listing_history"), n_folds))
+    table.publish(models.predict_prices(history, n_folds))
     predictions = table.read()
     folder.write_report("price_model_error", models.price_errors(predictions))
     return predictions
 
 
 def superhost_model(
-    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, n_folds: int = 5
+    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, n_folds: int = 5, from_datasets: bool = False
 ) -> DataFrame:
     """Tell superhosts' listings from their cards alone, for places whose superhost searches failed or were cut off.
 
     Predictions are held out, and go to the table ``superhost_predictions``. The report ``superhost_model_auc`` gives
     their area under the ROC curve.
     """
+    history = read_history(spark, tables_dir, data_dir if from_datasets else None)
     folder = DataFolder(spark, data_dir)
     table = folder.table("superhost_predictions")
-    table.publish(models.predict_superhosts(Tables(spark, tables_dir).read("listing_history"), n_folds))
+    table.publish(models.predict_superhosts(history, n_folds))
     predictions = table.read()
     folder.write_report("superhost_model_auc", models.area_under_curve(predictions))
     return predictions
 
 
 def listing_segments(
-    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, n_segments: int = 6, seed: int = 1
+    spark: SparkSession,
+    tables_dir: str,
+    data_dir: str | None = None,
+    *,
+    n_segments: int = 6,
+    seed: int = 1,
+    from_datasets: bool = False,
 ) -> DataFrame:
     """Group listings into segments by price, size and equipment; the report ``segment_profiles`` sums them up."""
-    segments = models.segment(Tables(spark, tables_dir).read("listing_history"), n_segments, seed)
+    history = read_history(spark, tables_dir, data_dir if from_datasets else None)
+    segments = models.segment(history, n_segments, seed)
     DataFolder(spark, data_dir).write_report("segment_profiles", models.segment_profiles(segments))
     return segments

@@ -29,10 +29,18 @@ def search_plan(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> D
     return frontier.plan_searches(tables.crawl(site))
 
 
-def freshness_guard(spark: SparkSession, tables_dir: str, *, today: date = date(2024, 2, 4)) -> DataFrame:
-    """Tell which places have been recorded ``today`` and can be skipped. The clock is never read."""
+def freshness_guard(
+    spark: SparkSession, tables_dir: str, *, data_dir: str | None = None, today: date = date(2024, 2, 4)
+) -> DataFrame:
+    """Tell which places have been recorded ``today`` and can be skipped. The clock is never read.
+
+    It goes by the datasets in ``data_dir``, or else by the table ``listing_history``.
+    """
     tables = Tables(spark, tables_dir)
-    return visits.freshness(tables.read("places"), tables.read("listing_history"), today)
+    if data_dir is None:
+        return visits.freshness(tables.read("places"), tables.read("listing_history"), today)
+    freshness = visits.stored_freshness(tables.read("places"), DataFolder(spark, data_dir).datasets().read(), today)
+    return freshness.select("place_alias", "last_row_id", "last_day", "is_fresh")
 
 
 def label_pages(spark: SparkSession, tables_dir: str, *, site: Site = SITE) -> DataFrame:

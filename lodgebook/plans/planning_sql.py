@@ -41,7 +41,9 @@ WITH requests AS (
     SELECT *, CASE WHEN TRY_CAST(cut.n AS INT) % 20 = 0 AND (cut.joiner = '&') = contains(cut.base, '?')
                    THEN TRY_CAST(cut.n AS INT) // 20 + 1 ELSE 1 END AS position
     FROM requests
+), owners AS (
+    FROM ({SEARCH_PLAN}) QUALIFY row_number() OVER (PARTITION BY search_url ORDER BY place_alias, search_filter) = 1
 )
 SELECT page_id, run_id, place_alias, search_filter, CASE WHEN place_alias IS NOT NULL THEN position END AS page_no,
        {DS_OF_FETCH} AS ds, html_chars
-FROM numbered LEFT JOIN ({SEARCH_PLAN}) ON search_url = CASE WHEN position > 1 THEN cut.base ELSE url END"""
+FROM numbered LEFT JOIN owners ON search_url = CASE WHEN position > 1 THEN cut.base ELSE url END"""

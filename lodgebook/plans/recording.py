@@ -16,17 +16,28 @@ from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.tables import Tables
 
 
+def _log(tables: Tables, first_run: int | None) -> DataFrame:
+    log = tables.fetch_log()
+    return log if first_run is None else log.where(log.run_id >= first_run)
+
+
 def crawl_all_places(
-    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, site: Site = SITE
+    spark: SparkSession,
+    tables_dir: str,
+    data_dir: str | None = None,
+    *,
+    first_run: int | None = None,
+    site: Site = SITE,
 ) -> DataFrame:
     """The daily job: record every search of every listed place, but no place twice on one day.
 
     Returns the added records as read back from the datasets, and reports skipped places, unreadable cards and unknown
-    facilities. Run again after a stop, it completes the work and adds nothing twice.
+    facilities. Run again after a stop, it completes the work and adds nothing twice. With ``first_run``, the pages
+    of earlier runs are not read.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
     recorder = Recorder(tables.crawl(site), folder, folder.vocabulary(tables))
-    return recorder.record_visits(tables.fetch_log(), tables.read("listing_history"))
+    return recorder.record_visits(_log(tables, first_run), tables.read("listing_history"))
 
 
 def record_searches(
@@ -37,15 +48,17 @@ def record_searches(
     place_alias: str | None = None,
     search_filter: str | None = None,
     n_pages: int | None = None,
+    first_run: int | None = None,
     site: Site = SITE,
 ) -> DataFrame:
     """Record each search of each run from its first page to its last, or only those of one place or filter.
 
     The first page tells how many there are, unless ``n_pages`` does. Returns one row per page used, with the number
-    of records that the datasets hold for it, and reports where each dataset lies.
+    of records that the datasets hold for it, and reports where each dataset lies. With ``first_run``, the pages of
+    earlier runs are not read.
     """
     tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    log, crawl = _narrowed(tables.fetch_log(), tables.crawl(site), place_alias, search_filter)
+    log, crawl = _narrowed(_log(tables, first_run), tables.crawl(site), place_alias, search_filter)
     return Recorder(crawl, folder, folder.vocabulary(tables)).record_searches(log, n_pages)
 
 

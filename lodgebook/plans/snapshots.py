@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgebook.config import SITE, Site
 from lodgebook.operators import comparison, frontier, pages, snapshots
 from lodgebook.operators.fetches import StagedFetches
-from lodgebook.operators.grouping import aggregate
 from lodgebook.schemas import LIST_COLUMNS
-from lodgebook.sources.csv_snapshots import SNAPSHOT_KEY, read_csv_files
+from lodgebook.sources.csv_snapshots import SNAPSHOT_KEY, read_csv_files, snapshot_rows
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.scratch import stage
 from lodgebook.sources.tables import Tables
@@ -24,8 +23,8 @@ def _letter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).read("letter_rows")
 
 
-def _csv_files(tables: Tables, csv_dir: str | None) -> DataFrame:
-    return read_csv_files(tables.spark, csv_dir) if csv_dir else tables.read("csv_files")
+def _csv_files(tables: Tables, csv_dir: str | None, day: date | None = None) -> DataFrame:
+    return read_csv_files(tables.spark, csv_dir, day) if csv_dir else tables.read("csv_files")
 
 
 def _load(folder: DataFolder, name: str, records: DataFrame) -> DataFrame:
@@ -46,6 +45,14 @@ def raw_snapshot_create(
     return table.read()
 
 
+def _save_snapshots(tables: Tables, folder: DataFolder, site: Site) -> DataFrame:
+    fetches = StagedFetches(frontier.read_fetches(tables.fetch_log(), tables.crawl(site), snapshots.LETTER_FIELDS))
+    chosen = stage(snapshots.daily_pages(frontier.used_pages(fetches.outline, site)))
+    keep = [*SNAPSHOT_KEY, "CAST(first_row_no + card_pos AS INT) AS row_no"]
+    rows = snapshots.letter_layout(fetches.cards(chosen), keep, site, query_strings=False)
+    return folder.snapshots().save(chosen.where("page_no = 1"), rows)
+
+
 def daily_csv_snapshots(
     spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, site: Site = SITE
 ) -> DataFrame:
@@ -53,12 +60,20 @@ def daily_csv_snapshots(
 
     A rerun replaces the snapshots that it makes and no others. The snapshots' index gives the row count of each.
     """
-    tables = Tables(spark, tables_dir)
-    fetches = StagedFetches(frontier.read_fetches(tables.fetch_log(), tables.crawl(site), snapshots.LETTER_FIELDS))
-    chosen = stage(snapshots.daily_pages(frontier.used_pages(fetches.outline, site)))
-    keep = [*SNAPSHOT_KEY, "CAST(first_row_no + card_pos AS INT) AS row_no"]
-    rows = snapshots.letter_layout(fetches.cards(chosen), keep, site, query_strings=False)
-    return DataFolder(spark, data_dir).snapshots().save(aggregate(chosen, SNAPSHOT_KEY, n_rows="sum(n_cards)"), rows)
+    return snapshot_rows(_save_snapshots(Tables(spark, tables_dir), DataFolder(spark, data_dir), site))
+
+
+def snapshot_round_trip(
+    spark: SparkSession, tables_dir: str, data_dir: str | None = None, *, site: Site = SITE
+) -> DataFrame:
+    """Save the daily CSV snapshots, load those files like any others, and compare each with that of a day earlier.
+
+    The result has a row per file, with its rows and, for each column, the cells that are the same as a day earlier.
+    """
+    folder = DataFolder(spark, data_dir)
+    saved = _save_snapshots(Tables(spark, tables_dir), folder, site)
+    loaded = _load(folder, "loaded_snapshots", snapshots.split_csv(saved, [*SNAPSHOT_KEY, "file_name"]))
+    return comparison.file_match_counts(saved, loaded)
 
 
 def csv_snapshot_load(
@@ -71,9 +86,9 @@ def csv_snapshot_load(
 ) -> DataFrame:
     """Load CSV snapshots of both layouts as text into the table ``loaded_snapshots``, matching columns by name.
 
-    They come from the table ``csv_files``, or from the files in ``csv_dir``. Bad files and records are kept there too,
-    under ``status=quarantined``, with their file name and fault. The good rows of the given ``layouts`` are returned;
-    those of one alone can serve as ``letter_rows`` or ``list_rows``.
+    They come from the table ``csv_files``, or from ``csv_dir``: a folder of files, or a data folder's ``snapshots``.
+    Bad files and records are kept too, under ``status=quarantined``, with their file name and fault. The good rows of
+    the given ``layouts`` are returned; those of one alone can serve as ``letter_rows`` or ``list_rows``.
     """
     records = snapshots.split_csv(_csv_files(Tables(spark, tables_dir), csv_dir), ["file_name"])
     loaded = _load(DataFolder(spark, data_dir), "loaded_snapshots", records)
@@ -98,7 +113,7 @@ def multi_snapshot_scan(
     places = tables.read("places")
     if place_aliases is not None:
         places = places.where(places.place_alias.isin(list(place_aliases)))
-    wanted = snapshots.wanted_files(_csv_files(tables, csv_dir), places, labels, day)
+    wanted = snapshots.wanted_files(_csv_files(tables, csv_dir, day), places, labels, day)
     records = snapshots.split_csv(wanted, ["place_alias", "search_filter", "file_name"])
     loaded = _load(DataFolder(spark, data_dir), "scanned_snapshots", records)
     return loaded.select("place_alias", "search_filter", "row_no", *LIST_COLUMNS)

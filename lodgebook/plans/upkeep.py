@@ -11,25 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgebook.config import SITE, Site
 from lodgebook.functions.text import literal, quoted
-from lodgebook.operators import history, records, snapshots
+from lodgebook.operators import history, provenance, records
+from lodgebook.plans.keeper import Keeper
+from lodgebook.schemas import TABLES
 from lodgebook.session import side_by_side
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.tables import Tables
 
 
 def conform_datasets(spark: SparkSession, tables_dir: str, data_dir: str | None = None) -> DataFrame:
-    """Copy the history into fresh datasets in the declared schema, with false and ``''`` where null only meant that."""
-    datasets = DataFolder(spark, data_dir).datasets()
-    datasets.append(records.conform(Tables(spark, tables_dir).read_checked("listing_history")), ["row_id"])
-    return datasets.read().where("row_id IS NOT NULL").selectExpr("row_id", *datasets.record)
+    """Rewrite the history and all stored records as fresh datasets, with false and ``''`` where null only meant that.
+
+    Returns the history's rows as read back.
+    """
+    tables, datasets = Tables(spark, tables_dir), DataFolder(spark, data_dir).datasets()
+    tables.check("listing_history")
+    listed = records.widen(tables.history_records(), datasets.vocabulary)
+    datasets.rewrite(lambda rows: records.conform(provenance.with_row_ids(rows, listed), datasets.flags), listed)
+    return datasets.read().where("row_id IS NOT NULL").select(*TABLES["listing_history"])
 
 
 def compact_datasets(spark: SparkSession, tables_dir: str, data_dir: str | None = None) -> DataFrame:
-    """Copy the history into fresh datasets without the rows that were appended more than once."""
+    """Rewrite the datasets into few files, without the rows of the history that were appended more than once.
+
+    Returns the history's remaining rows as read back. Other records all stay; ``maintain_datasets`` folds those too.
+    """
     datasets = DataFolder(spark, data_dir).datasets()
-    datasets.append(history.without_repeats(Tables(spark, tables_dir).read("listing_history")), ["row_id"])
-    kept = datasets.read().where("n_copies IS NOT NULL")
-    return kept.selectExpr("row_id", "place_alias", "ds", "search_filter", "url", "price", "n_copies")
+    listed = records.widen(Tables(spark, tables_dir).history_records(), datasets.vocabulary)
+
+    def compact(stored: DataFrame) -> DataFrame:
+        rows = provenance.with_row_ids(stored, listed)
+        folded = provenance.without_copies(rows.where("row_id IS NOT NULL"), ["row_id"])
+        return folded.unionByName(rows.where("row_id IS NULL"))
+
+    datasets.rewrite(compact, listed)
+    kept = datasets.read().where("row_id IS NOT NULL")
+    return kept.select("row_id", "place_alias", "ds", "search_filter", "url", "price", "n_copies")
 
 
 def append_to_datasets(
@@ -37,23 +54,13 @@ def append_to_datasets(
 ) -> DataFrame:
     """Add a record for each captured card to its place's dataset, and return the stored and the new rows.
 
-    The datasets start out as the history, unchanged; whatever of it they lack is imported first.
+    The datasets start out as the history, unchanged. It is imported once, and again only if its files change.
     """
-    tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    folder.datasets().append(tables.read("listing_history"), ["row_id"])
-    vocabulary = folder.vocabulary(tables)
-    datasets = folder.datasets(vocabulary)
-    new = records.listing_records(tables.read_spread("card_texts"), vocabulary, ["card_id", "place_alias"], site)
-    datasets.append(new, ["card_id"])
-    return (
-        datasets.read()
-        .where("row_id IS NOT NULL OR card_id IS NOT NULL")
-        .selectExpr(
-            "IF(row_id IS NULL, 'new', 'stored') AS origin",
-            "coalesce(row_id, card_id) AS source_id",
-            *map(quoted, datasets.record),
-        )
-    )
+    keeper = Keeper(spark, tables_dir, data_dir, site)
+    keeper.import_history()
+    keeper.append_cards()
+    stored = keeper.datasets.read().where("origin IN ('stored', 'new')")
+    return stored.selectExpr("origin", "source_id", *map(quoted, keeper.datasets.record))
 
 
 def legacy_backfill(spark: SparkSession, tables_dir: str, data_dir: str | None = None) -> DataFrame:
@@ -61,23 +68,9 @@ def legacy_backfill(spark: SparkSession, tables_dir: str, data_dir: str | None =
 
     Rows of files whose name tells no search and day go to the report ``undated_snapshot_rows``.
     """
-    tables, folder = Tables(spark, tables_dir), DataFolder(spark, data_dir)
-    labels, vocabulary = [search_filter.label for search_filter in tables.search_filters()], folder.vocabulary(tables)
-    converted = snapshots.legacy_records(tables.read_spread("letter_rows"), labels, vocabulary)
-    datasets = folder.datasets(vocabulary)
-    appended, _ = side_by_side(
-        spark,
-        lambda: datasets.append(converted, snapshots.ROW_KEY),
-        lambda: folder.write_report("undated_snapshot_rows", snapshots.undated_rows(tables.read("letter_rows"))),
-    )
-    shown = ["CAST(ds AS DATE) AS scrape_day" if name == "ds" else quoted(name) for name in datasets.record]
-    return datasets.read().where(appended).selectExpr(*snapshots.ROW_KEY, *shown)
-
-
-def export_history(spark: SparkSession, tables_dir: str, data_dir: str) -> DataFrame:
-    """Give everything in the datasets as a ``listing_history`` table, which is what the analyses take."""
-    folder = DataFolder(spark, data_dir)
-    return history.as_history(folder.datasets(folder.vocabulary(Tables(spark, tables_dir))).read())
+    keeper = Keeper(spark, tables_dir, data_dir)
+    shown = ["CAST(ds AS DATE) AS scrape_day" if name == "ds" else quoted(name) for name in keeper.datasets.record]
+    return keeper.backfill().selectExpr("file_name", "INT(source_id) AS row_no", *shown)
 
 
 def current_listings_upsert(

@@ -45,17 +45,19 @@ RECORD_HEAD = {
 }
 NUMERIC_COLUMNS = tuple(name for name, kind in RECORD_HEAD.items() if kind == NUMBER)
 
-# Where a stored record came from: an imported history, a captured card, a fetched page or an old snapshot.
-# A record fills the columns of its own source and reads null in the others.
+# Where a stored record came from: an imported history, a captured card, a fetched page or an old snapshot. Its
+# source_id is, in turn, the row's id, the card's id, the page's id (with card_pos) or the row's number (with file_name).
+ORIGINS = ("stored", "new", "crawl", "legacy")
+IDENTITY = {"origin": TEXT, "source_id": LONG, "card_pos": INT, "file_name": TEXT}
 PROVENANCE = {
+    **IDENTITY,
+    # The record's id in the history that was last imported, and the run and page of the search that showed it.
     "row_id": LONG,
-    "n_copies": LONG,
-    "card_id": LONG,
     "run_id": LONG,
-    "page_id": LONG,
-    "card_pos": INT,
-    "file_name": TEXT,
-    "row_no": INT,
+    "page_no": INT,
+    # How many equal records it stands for, and the facilities on its card that have no standard flag.
+    "n_copies": LONG,
+    "extra_items": ArrayType(TEXT),
 }
 
 
@@ -75,11 +77,11 @@ def record_types(flags: Iterable[str] = FLAG_COLUMNS) -> dict[str, DataType]:
 
 def require_columns(rows: DataFrame, declared: Mapping[str, DataType]) -> None:
     """Raise a ``SchemaError`` naming every declared column that ``rows`` lacks or holds with another type."""
-    found = {column.name: column.dataType for column in rows.schema}
+    found = dict(rows.dtypes)
     faults = [
-        f"{name} is {found[name].simpleString()}, not {kind.simpleString()}" if name in found else f"{name} is missing"
+        f"{name} is {found[name]}, not {kind.simpleString()}" if name in found else f"{name} is missing"
         for name, kind in declared.items()
-        if found.get(name) != kind
+        if found.get(name) != kind.simpleString()
     ]
     if faults:
         raise SchemaError("; ".join(faults))

@@ -1,42 +1,63 @@
-"""Daily CSV snapshots: one file with a header for each search and day."""
+"""Daily CSV snapshots: a file ``{search alias}_{day}.csv``, headed ``a`` to ``h``, for each search and day."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lodgebook.functions.csv_text import csv_fields, csv_records, csv_value
-from lodgebook.functions.text import literal
+from lodgebook.functions.csv_text import csv_fields, csv_line, csv_records, csv_value
+from lodgebook.functions.names import snapshot_name
+from lodgebook.functions.text import literal, percent_encoded
 from lodgebook.schemas import DAY, LETTER_COLUMNS, LONG, TEXT, struct
+from lodgebook.session import no_rows
 from lodgebook.sources import files
 from lodgebook.sources.versioned import VersionedTable
 
 SNAPSHOT_KEY = ["scrape_day", "search_alias"]
-_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_INDEX = struct({"scrape_day": DAY, "search_alias": TEXT, "n_rows": LONG, "edition": TEXT})
-_WRITE_OPTIONS = {
-    "quoteAll": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # On a mounted disk, Hadoop would otherwise put a checksum file beside each of these many small files.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
-
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files of a folder as (``file_name``, ``body``), the form in which snapshots are loaded."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+_INDEX = struct({"scrape_day": DAY, "search_alias": TEXT, "n_rows": LONG, "path": TEXT})
+_FILE_NAME = snapshot_name("search_alias", "scrape_day")
+
+
+def read_csv_files(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The ``.csv`` files of a folder, or of one day, as (``file_name``, ``body``): the form in which they are loaded.
+
+    The folder may hold the files themselves, or be one that ``CsvSnapshots`` keeps.
+    """
+    if (store := CsvSnapshots(spark, folder)).index.exists():
+        return store.files(scrape_day=day).select("file_name", "body")
+    found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{day or ''}.csv").load(folder)
     return found.selectExpr(f"{files.FILE_NAME} AS file_name", "CAST(content AS STRING) AS body")
 
 
+def _stored_name(file_name: str) -> str:
+    """Encode what no file name may hold, and the first characters that would hide a file from Spark."""
+    encoded = percent_encoded(file_name, r"[\x00-\x1f%/:\\]")
+    return f"regexp_replace(regexp_replace({encoded}, '^_', '%5F'), '^[.]', '%2E')"
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write sorted lines to their files, and yield the rows of the index. A file takes its name once it is whole."""
+    file_system, root = files.for_tasks(folder)
+    lines = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (day, alias, path), rows in groupby(lines, key=lambda row: row[:3]):
+        parent, n_rows = f"{root}/{path.rpartition('/')[0]}", -1
+        file_system.create_dir(parent)
+        with file_system.open_output_stream(draft := f"{parent}/_{uuid.uuid4().hex}", buffer_size=1 << 16) as out:
+            for *_, line in rows:
+                out.write(line + b"\n")
+                n_rows += 1
+        file_system.move(draft, f"{root}/{path}")
+        yield pa.record_batch([[day], [alias], [n_rows], [path]], names=_INDEX.names)
+
+
 class CsvSnapshots:
-    """Snapshots under ``files/edition=…/scrape_day=…/search_alias=…``, with an index of the current ones.
+    """Snapshots under ``files/{day}/{edition}/``, with an ``index`` of the current ones and their row counts.
 
     Each save writes a new edition and then points the index at it. That replaces the saved snapshots in one step,
     even by empty ones, and leaves all others alone.
@@ -44,52 +65,59 @@ class CsvSnapshots:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.files = f"{path}/files"
+        self.path = path
         self.index = VersionedTable(spark, f"{path}/index", _INDEX)
 
-    def save(self, sizes: DataFrame, rows: DataFrame) -> DataFrame:
-        """Write the snapshots listed in ``sizes`` (with ``n_rows``) from ``rows``, and return those as read back."""
+    def save(self, snapshots: DataFrame, rows: DataFrame) -> DataFrame:
+        """Write the ``snapshots`` from their ``rows`` in the order of ``row_no``, and return them as in ``files``."""
         edition = uuid.uuid4().hex
-        fields = ("row_no", *LETTER_COLUMNS)
-        # The header is written as a line of its own, so that a search without cards gets a file too.
-        headers = sizes.selectExpr(*SNAPSHOT_KEY, "-1 AS line_no", *(f"'{name}' AS {name}" for name in fields))
-        lines = rows.selectExpr(*SNAPSHOT_KEY, "row_no AS line_no", "CAST(row_no AS STRING) AS row_no", *LETTER_COLUMNS)
-        (
-            headers.unionByName(lines)
-            .repartition(*SNAPSHOT_KEY)
-            .sortWithinPartitions(*SNAPSHOT_KEY, "line_no")
-            .drop("line_no")
-            .write.options(**_WRITE_OPTIONS)
-            .partitionBy(*SNAPSHOT_KEY)
-            .csv(f"{self.files}/edition={edition}")
+        # The header is a line of its own, so that a search without cards gets a file too.
+        headers = snapshots.selectExpr(*SNAPSHOT_KEY, "-1 AS row_no", f"'{','.join(LETTER_COLUMNS)}' AS line")
+        lines = headers.union(rows.selectExpr(*SNAPSHOT_KEY, "row_no", csv_line(LETTER_COLUMNS)))
+        path = f"concat_ws('/', scrape_day, {literal(edition)}, {_stored_name(_FILE_NAME)}) AS path"
+        written = (
+            lines.repartition(*SNAPSHOT_KEY)
+            .sortWithinPartitions(*SNAPSHOT_KEY, "row_no")
+            .selectExpr(*SNAPSHOT_KEY, path, "binary(line) AS line")
+            .mapInArrow(partial(_write_files, folder=files.qualified(self.spark, f"{self.path}/files")), _INDEX)
         )
-        self.index.upsert(sizes.selectExpr(*SNAPSHOT_KEY, "n_rows", f"{literal(edition)} AS edition"), SNAPSHOT_KEY)
-        return self._rows(self._list(f"{self.files}/edition={edition}"))
+        self.index.upsert(written, SNAPSHOT_KEY)
+        return self._open(self.index.read().where(f"contains(path, '/{edition}/')"))
 
-    def read(self, search_alias: str | None = None, scrape_day: date | None = None) -> DataFrame:
-        """The rows of the current snapshots, or only of those with the given alias or day."""
-        wanted = F.lit(True)
+    def files(self, search_alias: str | None = None, scrape_day: date | None = None) -> DataFrame:
+        """Key, ``file_name`` and ``body`` of the current snapshots, or only of those with the given alias or day.
+
+        The index tells where they lie, so no other day's folder is listed, and none at all for a single snapshot.
+        """
+        wanted = self.index.read()
         if search_alias is not None:
-            wanted &= F.col("search_alias") == search_alias
+            wanted = wanted.where(wanted.search_alias == search_alias)
         if scrape_day is not None:
-            wanted &= F.col("scrape_day") == scrape_day
-        current = self.index.read().where(wanted)
-        return self._rows(self._list(self.files).where(wanted).join(current, ["edition", *SNAPSHOT_KEY], "left_semi"))
-
-    def _list(self, path: str) -> DataFrame:
-        schema = f"{_FILE_COLUMNS}, edition STRING, scrape_day DATE, search_alias STRING"
-        if not any("=" in name for name in files.list_names(self.spark, path)):
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.format("binaryFile").schema(schema).option("basePath", self.files)
-        return files.load_partitioned(self.spark, reader, path).fillna({"search_alias": ""})
-
-    @staticmethod
-    def _rows(found: DataFrame) -> DataFrame:
-        records = csv_records("CAST(content AS STRING)")
-        values = [f"{csv_value(f'fields[{pos}]')} AS {name}" for pos, name in enumerate(LETTER_COLUMNS, start=1)]
-        return (
-            found.selectExpr(*SNAPSHOT_KEY, f"posexplode({records}) AS (line_no, record)")
-            .where("line_no > 0")
-            .selectExpr(*SNAPSHOT_KEY, f"{csv_fields('record')} AS fields")
-            .selectExpr("search_alias", "scrape_day", f"CAST({csv_value('fields[0]')} AS INT) AS row_no", *values)
-        )
+            wanted = wanted.where(wanted.scrape_day == scrape_day)
+        return self._open(wanted, one_by_one=search_alias is not None)
+
+    def read(self, search_alias: str | None = None, scrape_day: date | None = None) -> DataFrame:
+        """The rows of the ``files``."""
+        return snapshot_rows(self.files(search_alias, scrape_day))
+
+    def _open(self, wanted: DataFrame, one_by_one: bool = False) -> DataFrame:
+        """Only paths are collected: one per day and edition."""
+        roots = wanted.selectExpr("path" if one_by_one else "substring_index(path, '/', 2)").distinct().collect()
+        found = no_rows(self.spark, struct({"path": TEXT, "body": TEXT}))
+        if roots:
+            paths = [f"{self.path}/files/{root}" for (root,) in roots]
+            found = files.load_partitioned(self.spark, self.spark.read.format("binaryFile"), paths).selectExpr(
+                "substring_index(path, '/', -3) AS path", "CAST(content AS STRING) AS body"
+            )
+        return found.join(wanted, "path").selectExpr(*SNAPSHOT_KEY, f"{_FILE_NAME} AS file_name", "body")
+
+
+def snapshot_rows(saved: DataFrame) -> DataFrame:
+    """The rows of files that ``CsvSnapshots`` has written. The order of their lines gives ``row_no``."""
+    values = [f"{csv_value(f'fields[{pos}]')} AS {name}" for pos, name in enumerate(LETTER_COLUMNS)]
+    return (
+        saved.selectExpr(*SNAPSHOT_KEY, f"posexplode({csv_records('body')}) AS (line_no, record)")
+        .where("line_no > 0")
+        .selectExpr(*SNAPSHOT_KEY, "line_no - 1 AS row_no", f"{csv_fields('record')} AS fields")
+        .selectExpr("search_alias", "scrape_day", "row_no", *values)
+    )

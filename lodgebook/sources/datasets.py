@@ -1,20 +1,51 @@
-"""The listing datasets: a Parquet folder for each place, to which records are only ever added."""
+"""The listing datasets: plain Parquet by place, in which each captured card is stored once.
+
+::
+
+    00000002/                                 a generation; the last finished one counts
+        records/segment=base/place_alias=…/   what the rewrite that began the generation kept
+        records/segment=crawl_{first day}_{last day}/place_alias=…/     what has been appended since
+        keys/capture=crawl_{day}/             the identities of all records that the rewrite met, kept or not
+
+Folder names tell which origins and days they hold, so an append opens nothing but what its own days overlap.
+"""
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.functions.text import literal, quoted
-from lodgebook.schemas import FLAG_COLUMNS, PROVENANCE, TEXT, SchemaError, record_types, require_columns, struct
+from lodgebook.config import STANDARD_FACILITIES, Facility
+from lodgebook.functions.text import literal, percent_encoded, quoted
+from lodgebook.functions.times import begins_with_day
+from lodgebook.schemas import (
+    FLAG_COLUMNS,
+    IDENTITY,
+    ORIGINS,
+    PROVENANCE,
+    TEXT,
+    SchemaError,
+    record_types,
+    require_columns,
+    struct,
+)
+from lodgebook.session import no_rows, side_by_side
 from lodgebook.sources import files
 
+# An origin, and a day as YYYY-MM-DD.
+Capture = tuple[str, str]
+
 # The characters that Spark percent-encodes in the name of a partition folder, and its name for an empty value.
 _ENCODED_CHARACTERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BASE = "segment=base"
+_UNDATED = "0000-00-00"
+_CAPTURE_DAY = f"IF({begins_with_day('ds')}, left(ds, 10), '{_UNDATED}')"
+_KEY_COLUMNS = [*IDENTITY, "ds", "run_id", "place_alias", "search_filter", "page_no"]
 
 
 def read_place_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,62 +55,163 @@ def read_place_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.selectExpr(place_alias, "_metadata.row_index AS row_no", "*")
 
 
+def captures_of(rows: DataFrame) -> set[Capture]:
+    """The origins and days of rows that have ``origin`` and ``ds``. The calendar bounds their number."""
+    beginnings = rows.selectExpr("origin", "left(ds, 11) AS ds").distinct()
+    return set(map(tuple, beginnings.selectExpr("origin", _CAPTURE_DAY).coalesce(1).distinct().collect()))
+
+
+def join_by_identity(records: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join rows that stand for the same captured card. ``others`` adds its columns outside the ``IDENTITY``."""
+    # Unlike columns, the fields of a struct are equal where both are null.
+    identity = f"struct({', '.join(IDENTITY)}) AS identity"
+    others = others.selectExpr("*", identity).drop(*IDENTITY)
+    return records.selectExpr("*", identity).join(others, "identity", how).drop("identity")
+
+
 class PlaceDatasets:
-    """The datasets under ``path``, each in a folder ``place_alias={alias}`` that any Parquet reader can open."""
+    """The datasets under ``path``, read and written with the flags of ``vocabulary``."""
 
-    def __init__(self, spark: SparkSession, path: str, flags: Sequence[str] = FLAG_COLUMNS) -> None:
+    def __init__(self, spark: SparkSession, path: str, vocabulary: Sequence[Facility] = STANDARD_FACILITIES) -> None:
         self.spark = spark
         self.path = path
-        self.flags = flags
-        self.record = {"place_alias": TEXT, **record_types(flags)}
+        self.vocabulary = vocabulary
+        self.flags = [facility.column for facility in vocabulary]
+        self.record = {"place_alias": TEXT, **record_types(self.flags)}
+        self._columns = {**PROVENANCE, **self.record}
 
-    def read(self) -> DataFrame:
-        """All records with their provenance. A filter on ``place_alias`` opens only the files of those places.
+    def read(self, captures: Collection[Capture] | None = None, place_alias: str | None = None) -> DataFrame:
+        """The records with their provenance: all, or at least those of some ``captures``, or those of one place.
 
-        Flags that were added after a record was stored read false in it.
+        Other places and days are not even listed. A flag that was added after a record was stored is true if the
+        record's card listed the facility, and otherwise false.
         """
-        schema = struct({**PROVENANCE, **self.record})
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
-        stored = files.load_partitioned(self.spark, self.spark.read.schema(schema).format("parquet"), self.path)
-        defaults = {"place_alias": "''", **{name: "false" for name in self.flags if name not in FLAG_COLUMNS}}
-        return stored.withColumns({name: F.expr(f"coalesce({quoted(name)}, {to})") for name, to in defaults.items()})
-
-    def append(self, records: DataFrame, key: Sequence[str]) -> Column:
-        """Add the records whose ``key``, a set of provenance columns, is not stored yet.
+        generation = self._generation()
+        segments = self._segments(generation, captures)
+        if self._key_folders(generation, captures):
+            segments.append(f"{generation}/records/{_BASE}")
+        if place_alias is not None:
+            name = self.spark.sql(f"SELECT {_place_folder(literal(place_alias))}").first()[0]
+            segments = [path for segment in segments if files.exists(self.spark, path := f"{segment}/{name}")]
+        added = {
+            each.column: F.expr(f"coalesce(array_contains(extra_items, {literal(each.name)}), {quoted(each.column)}, false)")
+            for each in self.vocabulary
+            if each.column not in FLAG_COLUMNS
+        }
+        return self._load(f"{generation}/records", segments, list(self._columns)).withColumns(added)
+
+    def held(self, captures: Collection[Capture] | None = None) -> DataFrame:
+        """The identity and page of every record that was ever stored, also of those that a rewrite has removed."""
+        generation = self._generation()
+        rewritten = self._load(f"{generation}/keys", self._key_folders(generation, captures), _KEY_COLUMNS)
+        return rewritten.union(self._load(f"{generation}/records", self._segments(generation, captures), _KEY_COLUMNS))
+
+    def append(self, records: DataFrame, captures: Collection[Capture] | None = None) -> Collection[Capture]:
+        """Add the records that are not ``held`` yet, and return their captures, which a caller may already know.
 
         Files appear whole or not at all. So wherever an append stops, repeating it adds just what is missing.
-
-        Returns a filter that all the records pass. As ids grow with time, Parquet statistics show that nearly all
-        older files fail it, and those are then not read.
         """
-        self._check(records, key)
-        in_range = F.col(key[0]).isNotNull()
-        if files.exists(self.spark, self.path):
-            in_range = F.col(key[0]).between(*records.agg(F.min(key[0]), F.max(key[0])).first())
-            stored = self.read().where(in_range).select(*key)
-            # Only a repeated or overlapping append pays for the join.
-            if not stored.isEmpty():
-                records = records.join(stored, list(key), "left_anti").selectExpr(*map(quoted, records.columns))
-        (
-            # Rebalancing brings the rows of a small place together, and splits a large one over many tasks.
-            records.hint("rebalance", "place_alias")
-            .write.mode("append")
-            # Under a shared attempt number, this commit would also publish the files that a killed append left behind.
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .partitionBy("place_alias")
-            .parquet(self.path)
+        records = self._completed(records)
+        captures = captures_of(records) if captures is None else captures
+        if unknown := {origin for origin, _ in captures}.difference(ORIGINS):
+            raise SchemaError(f"unknown origins: {unknown}")
+        missing, folder, writes = self._missing(records, captures), f"{self._generation()}/records", []
+        for origin in ORIGINS:
+            if days := [day for its_origin, day in captures if its_origin == origin]:
+                segment = f"{folder}/segment={origin}_{min(days)}_{max(days)}"
+                writes.append(partial(_write, missing.where(f"origin = '{origin}'"), segment, "place_alias"))
+        side_by_side(self.spark, *writes)
+        return captures
+
+    def append_once(self, records: DataFrame, version: str) -> None:
+        """Like ``append``, but a ``version`` of the source that has been appended in full is not read again."""
+        receipt = f"{self.path}/imported/{version}"
+        if not files.exists(self.spark, receipt):
+            self.append(records)
+            files.touch(self.spark, receipt)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], *arriving: DataFrame) -> None:
+        """Make ``change`` of all records, and of those ``arriving`` that are not held yet, the next generation.
+
+        Readers turn to it only once it is complete, so a stop midway changes nothing. Records that ``change`` removes
+        stay ``held``, and no later append brings them back. Earlier generations are left for you to archive.
+        """
+        rows, keys = self.read(), self.held()
+        for records in arriving:
+            missing = self._missing(self._completed(records), None)
+            rows, keys = rows.unionByName(missing), keys.unionByName(missing.select(_KEY_COLUMNS))
+        generation = f"{self.path}/{max(map(int, self._generation_names()), default=0) + 1:08d}"
+        keys = keys.selectExpr("*", f"concat(origin, '_', {_CAPTURE_DAY}) AS capture")
+        side_by_side(
+            self.spark,
+            partial(_write, self._completed(change(rows)), f"{generation}/records/{_BASE}", "place_alias"),
+            partial(_write, keys, f"{generation}/keys", "capture"),
         )
-        return in_range
-
-    def _check(self, records: DataFrame, key: Sequence[str]) -> None:
-        provenance = {name: kind for name, kind in PROVENANCE.items() if name in {*records.columns, *key}}
-        require_columns(records, {**provenance, **self.record})
-        if undeclared := [name for name in records.columns if name not in provenance and name not in self.record]:
-            raise SchemaError(f"undeclared columns: {', '.join(undeclared)}")
+        files.touch(self.spark, f"{generation}/_SUCCESS")
 
     def location(self, place_alias: str) -> str:
-        """SQL expression for the folder of a place's dataset."""
-        encoded = f"IF(c RLIKE {literal(_ENCODED_CHARACTERS)}, concat('%', hex(c)), c)"
-        name = f"array_join(transform(regexp_extract_all({place_alias}, '(?s).', 0), c -> {encoded}), '')"
-        return f"concat({literal(self.path)}, '/place_alias=', IF({place_alias} = '', '{_EMPTY_PARTITION}', {name}))"
+        """SQL expression for the folders of a place's dataset, as a pattern with one ``*``."""
+        return f"concat({literal(f'{self._generation()}/records/*/')}, {_place_folder(place_alias)})"
+
+    def _generation_names(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, self.path) if name.isdigit()]
+
+    def _generation(self) -> str:
+        paths = (f"{self.path}/{name}" for name in reversed(self._generation_names()))
+        return next((path for path in paths if files.exists(self.spark, f"{path}/_SUCCESS")), f"{self.path}/{0:08d}")
+
+    def _segments(self, generation: str, captures: Collection[Capture] | None) -> list[str]:
+        """The appended segments that may hold records of the captures."""
+
+        def overlaps(name: str) -> bool:
+            origin, first, last = name.removeprefix("segment=").split("_")
+            return captures is None or any(wanted == origin and first <= day <= last for wanted, day in captures)
+
+        names = files.list_names(self.spark, f"{generation}/records")
+        appended = (name for name in names if name.startswith("segment=") and name != _BASE)
+        return [f"{generation}/records/{name}" for name in appended if overlaps(name)]
+
+    def _key_folders(self, generation: str, captures: Collection[Capture] | None) -> list[str]:
+        names = {name for name in files.list_names(self.spark, f"{generation}/keys") if name.startswith("capture=")}
+        if captures is not None:
+            names &= {f"capture={origin}_{day}" for origin, day in captures}
+        return [f"{generation}/keys/{name}" for name in sorted(names)]
+
+    def _load(self, root: str, folders: Sequence[str], names: Sequence[str]) -> DataFrame:
+        schema = struct({name: self._columns[name] for name in names})
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", root)
+        shown = ("coalesce(place_alias, '') AS place_alias" if name == "place_alias" else quoted(name) for name in names)
+        return files.load_partitioned(self.spark, reader, folders).selectExpr(*shown)
+
+    def _missing(self, records: DataFrame, captures: Collection[Capture] | None) -> DataFrame:
+        return join_by_identity(records, self.held(captures).select(*IDENTITY), "left_anti")
+
+    def _completed(self, records: DataFrame) -> DataFrame:
+        """Check records against the declared schema, and give them nulls for the provenance that they lack."""
+        given = set(records.columns)
+        optional = PROVENANCE.keys() - given - {"origin", "source_id"}
+        require_columns(records, {name: kind for name, kind in self._columns.items() if name not in optional})
+        if undeclared := sorted(given - self._columns.keys()):
+            raise SchemaError(f"undeclared columns: {', '.join(undeclared)}")
+        blanks = {name: f"CAST(NULL AS {PROVENANCE[name].simpleString()}) AS {name}" for name in optional}
+        return records.selectExpr(*(blanks.get(name, quoted(name)) for name in self._columns))
+
+
+def _place_folder(place_alias: str) -> str:
+    name = percent_encoded(place_alias, _ENCODED_CHARACTERS)
+    return f"concat('place_alias=', IF({place_alias} = '', '{_EMPTY_PARTITION}', {name}))"
+
+
+def _write(rows: DataFrame, folder: str, partition: str) -> None:
+    (
+        # Rebalancing brings the rows of a small partition together, and splits a large one over many tasks.
+        rows.hint("rebalance", partition)
+        .write.mode("append")
+        .options(**files.WITHOUT_CHECKSUM_FILES)
+        # Under a shared attempt number, this commit would also publish the files that a killed append left behind.
+        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        .partitionBy(partition)
+        .parquet(folder)
+    )

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lodgebook.session import default_settings
 
 # SQL expression for the name of the file that a scanned row comes from. Spark gives it percent-encoded.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+# Options for a writer. On a mounted disk, Hadoop would otherwise put a checksum file beside each of many small files.
+WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,6 +34,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def for_tasks(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a ``qualified`` folder, through which Python tasks write files of their own."""
+    scheme, _, path = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty file as a marker."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)
@@ -46,8 +65,8 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def load_partitioned(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
-    """Load a folder of many partitions, listing them with a task per slot rather than Spark's task per partition."""
+def load_partitioned(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Load exactly these paths, listing their partitions with a task per slot rather than Spark's task for each."""
     slots = spark.sparkContext.defaultParallelism
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots)}):
-        return reader.load(path)
+        return reader.load([re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths])

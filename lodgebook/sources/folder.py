@@ -5,11 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from lodgebook.config import Facility
-from lodgebook.schemas import FLAG_COLUMNS
+from lodgebook.config import STANDARD_FACILITIES, Facility
 from lodgebook.sources.csv_snapshots import CsvSnapshots
 from lodgebook.sources.datasets import PlaceDatasets
 from lodgebook.sources.scratch import scratch_folder
@@ -25,7 +24,7 @@ class DataFolder:
 
     ::
 
-        listings/place_alias=…/   the dataset of each place
+        listings/                 the dataset of each place
         tables/{name}/            tables that are replaced or upserted
         reports/{name}/           what a run skipped, set aside or measured; one version per run
         snapshots/                daily CSV snapshots
@@ -38,9 +37,8 @@ class DataFolder:
         self.path = str(path).rstrip("/") if path else scratch_folder(spark)
 
     def datasets(self, vocabulary: Sequence[Facility] | None = None) -> PlaceDatasets:
-        """The listing datasets, with the flags of the vocabulary or else the standard ones."""
-        flags = FLAG_COLUMNS if vocabulary is None else [facility.column for facility in vocabulary]
-        return PlaceDatasets(self.spark, f"{self.path}/listings", flags)
+        """The listing datasets, with the flags of the given vocabulary or else of the folder's own."""
+        return PlaceDatasets(self.spark, f"{self.path}/listings", vocabulary or self.vocabulary())
 
     def table(self, name: str, schema: StructType | None = None) -> VersionedTable:
         """A named table."""
@@ -71,10 +69,13 @@ class DataFolder:
         """Where a stream keeps what it needs to resume."""
         return f"{self.path}/streams/{name}"
 
-    def vocabulary(self, tables: Tables) -> list[Facility]:
-        """The facilities of this folder's datasets: those of the input tables, and those that were added here."""
-        known, extended = tables.vocabulary(), self.table("vocabulary")
-        if not extended.exists():
-            return known
-        added = extended.read().where("answer_id IS NOT NULL").select("flag_pos", "facility", "column_name")
-        return known + [Facility(name, column) for _, name, column in sorted(collect_settings(added, "facilities"))]
+    def added_facilities(self) -> list[Row]:
+        """The rows of the table ``vocabulary`` that answers have added here, in flag order."""
+        table = self.table("vocabulary")
+        added = collect_settings(table.read().where("answer_id IS NOT NULL"), "facilities") if table.exists() else []
+        return sorted(added, key=lambda row: row.flag_pos)
+
+    def vocabulary(self, tables: Tables | None = None) -> list[Facility]:
+        """The facilities of this folder's datasets: the tables' or else the standard ones, and those added here."""
+        known = tables.vocabulary() if tables else STANDARD_FACILITIES
+        return [*known, *(Facility(row.facility, row.stored_name) for row in self.added_facilities())]

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from lodgebook.config import SITE, Crawl, Facility, SearchFilter, Site
 from lodgebook.functions.facilities import flag_name
 from lodgebook.functions.text import literal_array
-from lodgebook.schemas import FLAG_COLUMNS, TABLES, require_columns, struct
+from lodgebook.schemas import FLAG_COLUMNS, IDENTITY, ORIGINS, TABLES, require_columns, struct
 
 MAX_SETTING_ROWS = 1000
+INPUT_TASKS_SETTING = "spark.lodgebook.inputTasks"
 
 
-def collect_settings(rows: DataFrame, what: str) -> list[Row]:
+def collect_settings(rows: DataFrame, what: str, n_given: int = 0) -> list[Row]:
     """Fetch rows that shape a plan, such as facilities, which become columns. Too many are an error, never cut off."""
     found = rows.coalesce(1).take(MAX_SETTING_ROWS + 1)
-    if len(found) > MAX_SETTING_ROWS:
+    if n_given + len(found) > MAX_SETTING_ROWS:
         raise ValueError(f"More than {MAX_SETTING_ROWS} {what}: these are settings, not data")
     return found
 
@@ -35,10 +36,24 @@ class Tables:
         """All rows of a table."""
         return self.spark.read.schema(struct(TABLES[name])).parquet(self.path(name))
 
-    def read_checked(self, name: str) -> DataFrame:
-        """Like ``read``, but files that lack a declared column are an error, instead of reading null in it."""
+    def check(self, name: str) -> None:
+        """Raise a ``SchemaError`` if the table's files lack a declared column, in which ``read`` would give nulls."""
         require_columns(self.spark.read.parquet(self.path(name), mergeSchema=True), TABLES[name])
-        return self.read(name)
+
+    def version(self, name: str) -> str:
+        """A digest that changes whenever a file of the table does. No file is opened for it."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(name))
+        digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+        return listed.selectExpr(digest).first()[0]
+
+    def history_records(self) -> DataFrame:
+        """The rows of ``listing_history`` as records to store. Those of an export keep the identity that they had."""
+        rows = self.spark.read.schema(struct({**TABLES["listing_history"], **IDENTITY}))
+        return rows.parquet(self.path("listing_history")).selectExpr(
+            "* EXCEPT (origin, source_id)",
+            f"IF(origin IN {ORIGINS}, origin, 'stored') AS origin",
+            f"IF(origin IN {ORIGINS}, source_id, row_id) AS source_id",
+        )
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and those that arrive later."""
@@ -51,18 +66,20 @@ class Tables:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def read_spread(self, name: str) -> DataFrame:
-        """Like ``read``, for a job that does much work per row: even a small table keeps all task slots busy."""
-        scan = self.read(name)
-        return self._spread(scan, scan)
+        """Like ``read``, for a job that does much work per row.
+
+        Rows are worked on where they are scanned. Only if the session sets ``INPUT_TASKS_SETTING`` are they first dealt
+        out to that many tasks, which pays for a table with fewer splits than there are task slots.
+        """
+        return self._spread(self.read(name))
 
     def stream_spread(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Like ``stream``, for a job that does much work per row."""
-        return self._spread(self.stream(name, files_per_batch), self.read(name))
+        """Like ``read_spread``, as a stream."""
+        return self._spread(self.stream(name, files_per_batch))
 
-    def _spread(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
-        """Deal out a table that is too small to give most slots a split. The rows of a larger one never move."""
-        slots = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(slots) if 2 * scan.rdd.getNumPartitions() <= slots else rows
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        n_tasks = self.spark.conf.get(INPUT_TASKS_SETTING, None)
+        return rows.repartition(int(n_tasks)) if n_tasks else rows
 
     def fetch_log(self) -> DataFrame:
         """The fetched pages, for a job that reads their markup."""

@@ -10,7 +10,7 @@ from lodgebook.functions.text import quoted
 from lodgebook.functions.times import hour_start
 from lodgebook.operators import frontier, pages
 from lodgebook.operators.grouping import aggregate
-from lodgebook.plans.recorder import CARD_KEY, Recorder
+from lodgebook.plans.recorder import Recorder
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.tables import Tables
 from lodgebook.streaming.dedup import first_arrivals
@@ -37,8 +37,7 @@ def stream_listing_ingest(
     writer = log.writeStream.foreachBatch(lambda batch, _: recorder.record_pages(batch))
     run_stream(writer, folder, "listing_ingest", poll_seconds)
     place_alias, *record = map(quoted, recorder.datasets.record)
-    stored = recorder.datasets.read().where("page_id IS NOT NULL")
-    return stored.selectExpr(*CARD_KEY, place_alias, "CAST(ds AS DATE) AS scrape_day", *record)
+    return recorder.recorded().selectExpr("page_id", "card_pos", place_alias, "CAST(ds AS DATE) AS scrape_day", *record)
 
 
 def stream_crawl_health(

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
+from datetime import timedelta
 
 from lodgebook.schemas import CARD_TEXT_COLUMNS, FLAG_COLUMNS
 from tests.support import dom
@@ -251,6 +252,20 @@ class PlainCrawl:
                 for page in visits[run_id, place]:
                     yield from self._records(page, run_id=run_id, place_alias=place)
 
+    def snapshot_round_trip(self) -> Iterator[dict]:
+        saved = grouped(self.daily_csv_snapshots(), ("search_alias", "scrape_day"))
+        for first, *_ in self._recorded_searches():
+            label = first["search_filter"]
+            saved.setdefault((f"{first['place_alias']}{label and '_'}{label}", first["day"]), [])
+        for (alias, day), rows in saved.items():
+            before = saved.get((alias, day - timedelta(days=1)))
+            counts = {"prev_rows": len(before or [])} | {
+                f"{name}_matches": sum(new[name] == old[name] is not None for new, old in zip(rows, before or []))
+                for name in "abcdefgh"
+            }
+            named = {"file_name": f"{alias}_{day}.csv", "search_alias": alias, "scrape_day": day, "n_rows": len(rows)}
+            yield named | (dict.fromkeys(counts) if before is None else counts)
+
     def resume_frontier(self) -> Iterator[dict]:
         tries = Counter((page["run_id"], page["url"]) for page in self.log)
         for run_id, place in grouped(self.log, ("run_id", "place_alias")):

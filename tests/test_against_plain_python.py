@@ -28,6 +28,7 @@ PAGE_JOBS = [
     recording.record_searches_fixed_pages,
     snapshots.raw_snapshot_create,
     snapshots.daily_csv_snapshots,
+    snapshots.snapshot_round_trip,
     pages.stream_listing_ingest,
     pages.stream_crawl_health,
     pages.stream_search_completion,

@@ -55,6 +55,8 @@ STATED = {
     upkeep.current_listings_upsert: upkeep_sql.CURRENT_LISTINGS,
     upkeep.listing_versions: upkeep_sql.LISTING_VERSIONS,
     analysis.dataset_profile: analysis_sql.NUMERIC_PROFILE,
+    analysis.misfiled_pages: analysis_sql.MISFILED_PAGES,
+    analysis.comparable_listings: analysis_sql.COMPARABLE_LISTINGS,
     analysis.crawl_gaps: analysis_sql.RECORDING_GAPS,
     analysis.filter_label_audit: analysis_sql.WRONG_LABELS,
     analysis.corrected_search_labels: analysis_sql.CORRECTED_LABELS,

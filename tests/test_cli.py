@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from lodgebook import cli
 from lodgebook.config import Selector
 from tests.support.compare import values
@@ -18,6 +20,14 @@ def test_options_become_parameters():
     assert picked.fields == {"lead": Selector("p", ("lead",))}
 
 
+def test_jobs_that_store_need_a_data_folder(capsys):
+    parse = cli.build_parser().parse_args
+    assert "data_dir" not in parse(["price_index", "in"])
+    with pytest.raises(SystemExit):
+        parse(["crawl_all_places", "in"])
+    assert "required: --data-dir" in capsys.readouterr().err
+
+
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.jobs())

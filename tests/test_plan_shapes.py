@@ -8,7 +8,7 @@ from lodgebook.operators import records
 from lodgebook.operators.grouping import aggregate, join_groups
 from lodgebook.plans import analysis, extraction, parsing, planning, snapshots
 from lodgebook.schemas import record_types
-from lodgebook.sources.tables import Tables
+from lodgebook.sources.tables import INPUT_TASKS_SETTING, Tables
 from tests.support.compare import values
 
 
@@ -17,9 +17,8 @@ def plan_of(frame):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, settings):
-    """Plan as for tables too large to be dealt out or broadcast."""
-    monkeypatch.setattr(Tables, "read_spread", Tables.read)
+def as_if_large(settings):
+    """Plan as for tables too large to be broadcast."""
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 10_000})
 
 
@@ -47,6 +46,11 @@ def test_row_by_row_jobs_stay_in_the_jvm_and_shuffle_nothing(spark, sample_dir,
     assert not re.search("Exchange|Join|Cartesian|Python|Arrow", plan_of(job(spark, sample_dir)))
 
 
+def test_input_is_dealt_out_on_request(spark, sample_dir, settings):
+    settings({INPUT_TASKS_SETTING: 5})
+    assert Tables(spark, sample_dir).fetch_log().rdd.getNumPartitions() == 5
+
+
 def test_history_scans_are_pruned_and_filtered(spark, sample_dir, as_if_large):
     plan = plan_of(analysis.price_changes(spark, sample_dir))
     assert "ReadSchema: struct<row_id:bigint,ds:string,url:string,price:double>" in plan
@@ -87,9 +91,9 @@ def test_a_hot_place_is_written_by_several_tasks(spark, folder, settings):
     settings(SMALL_PARTITIONS)
     blanks = [f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in record_types().items()]
     place = "IF(id % 3 = 0, 'hot', string(id % 20)) AS place_alias"
-    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id AS row_id", place, *blanks)
-    folder.datasets().append(rows, ["row_id"])
-    files = spark.read.parquet(folder.datasets().path).select("place_alias", "_metadata.file_name").distinct()
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("'new' AS origin", "id AS source_id", place, *blanks)
+    folder.datasets().append(rows)
+    files = folder.datasets().read().selectExpr("place_alias", "input_file_name()").distinct()
     places = aggregate(files, ["place_alias"], n_files="count(*)")
     # Spark splits a whole shuffle partition, and so also the places that happen to share it with the hot one.
     beside_hot = places.where("pmod(hash(place_alias), 32) = pmod(hash('hot'), 32)")

@@ -48,7 +48,7 @@ def test_daily_job_remembers_the_days_that_earlier_runs_recorded(spark, tmp_path
     later = log_tables(tmp_path / "second", same_day, next_day)
 
     assert values(recording.crawl_all_places(spark, later, folder.path), "page_id") == [3]
-    assert values(folder.datasets().read(), "page_id") == [1, 3]
+    assert values(folder.datasets().read(), "source_id") == [1, 3]
 
 
 @pytest.mark.parametrize("job", [recording.crawl_all_places, recording.record_searches])
@@ -56,7 +56,7 @@ def test_rerun_completes_a_stopped_job(spark, awkward_dir, folder, job):
     result = rows_of(job(spark, awkward_dir, folder.path))
     complete = rows_of(folder.datasets().read())
     # As if the job had been killed while it was moving its files into place.
-    unfinished, *finished = sorted(Path(folder.datasets().path).glob("*/*.parquet"))
+    unfinished, *finished = sorted(Path(folder.datasets().path).rglob("*.parquet"))
     unfinished.unlink()
     contents = [file.read_bytes() for file in finished]
 
@@ -65,6 +65,29 @@ def test_rerun_completes_a_stopped_job(spark, awkward_dir, folder, job):
     assert [file.read_bytes() for file in finished] == contents
 
 
+@pytest.mark.parametrize("job", [recording.crawl_all_places, recording.record_searches])
+def test_a_later_fetch_does_not_replace_a_stored_page(spark, tmp_path, folder, job):
+    first = fetch(1, "", page_html([card(1)], TWO_PAGES))
+    job(spark, log_tables(tmp_path / "short", first), folder.path)
+    again, second = fetch(2, "", page_html([card(1)]), START + HOUR), fetch(3, "?items_offset=20", page_html([card(2)]))
+
+    assert values(job(spark, log_tables(tmp_path / "long", first, again, second), folder.path), "page_id") == [1, 3]
+    assert values(folder.datasets().read(), "source_id") == [1, 3]
+
+
+def test_earlier_runs_can_be_left_unread(spark, tmp_path):
+    page = page_html([card()])
+    tables = log_tables(tmp_path, fetch(1, "", page), fetch(2, "", page, START + DAY, run_id=2))
+    assert values(recording.crawl_all_places(spark, tables, first_run=2), "page_id") == [2]
+
+
+def test_of_searches_with_one_address_the_least_gets_the_page(spark, tmp_path):
+    places = [{"place_alias": alias, "slug": "Velmar"} for alias in "ba"]
+    filters = [{"search_filter": label, "superhost": False} for label in "yx"]
+    tables = write_tables(tmp_path, places=places, search_filters=filters, search_pages=[fetch(1, "", "")])
+    assert values(planning.label_pages(spark, tables), "place_alias", "search_filter") == [("a", "x")]
+
+
 def test_one_search_can_be_recorded_alone(spark, tmp_path, folder):
     tables = log_tables(
         tmp_path,
@@ -98,6 +121,7 @@ def test_a_huge_count_gives_every_page_once(spark, tmp_path):
     site = Site(commas_in_counts=True)
     assert planning.next_page_urls(spark, tables).isEmpty()
     assert values(planning.next_page_urls(spark, tables, site=site), "page_no") == list(range(2, 2003))
+    assert len(set(values(planning.next_page_urls(spark, tables, site=site), "spark_partition_id()"))) == 3
     owed = planning.resume_frontier(spark, tables, site=site).where("search_filter = ''")
     assert values(owed, "page_no") == list(range(2, 2003))
 

@@ -28,13 +28,13 @@ def test_snapshots_are_plain_csv_files_in_result_order(spark, tmp_path, folder):
     snapshots.daily_csv_snapshots(spark, write_tables(tmp_path, places=PLACES, search_pages=log), folder.path)
 
     def lines(alias):
-        [file] = Path(folder.snapshots().files).glob(f"*/scrape_day=2024-03-10/search_alias={alias}/*.csv")
+        [file] = Path(folder.snapshots().path).glob(f"files/2024-03-10/*/{alias}_2024-03-10.csv")
         with file.open(newline="", encoding="utf-8") as text:
             return list(csv.reader(text))
 
     header, *rows = lines("velmar")
-    assert [(row[0], row[2]) for row in rows] == [(str(number), title) for number, title in enumerate(titles)]
-    assert lines("velmar_super_hosts") == [header] == [["row_no", *"abcdefgh"]]
+    assert [row[1] for row in rows] == titles
+    assert lines("velmar_super_hosts") == [header] == [list("abcdefgh")]
 
 
 def test_a_rerun_replaces_only_its_own_snapshots(spark, tmp_path, folder):
@@ -55,6 +55,32 @@ def test_a_rerun_replaces_only_its_own_snapshots(spark, tmp_path, folder):
     ]
     assert values(store.read(), "day(scrape_day)", "b") == [(10, "new"), (11, "old"), (11, "old")]
     assert values(store.read("velmar", START.date()), "b") == ["new"]
+    assert sum(file.endswith(".csv") for file in store.read("velmar", START.date()).inputFiles()) == 1
+
+
+def test_saved_snapshots_load_again_and_can_be_compared(spark, tmp_path, folder):
+    odd, tomorrow = "_a/b:[c]* %41ü", START + timedelta(days=1)
+    log = [
+        fetch(1, "", page_html([card(1), card(2)])),
+        fetch(2, "", page_html([card(1), card(3), card(4)]), tomorrow, run_id=2),
+        fetch(3, "", page_html([]), slug="Odd"),
+        fetch(4, "", page_html([card(5)]), tomorrow, run_id=2, slug="Odd"),
+    ]
+    tables = write_tables(tmp_path, places=[PLACES[0], {"place_alias": odd, "slug": "Odd"}], search_pages=log)
+    compared = snapshots.snapshot_round_trip(spark, tables, folder.path)
+    assert values(compared, "file_name", "n_rows", "prev_rows", "a_matches", "c_matches") == [
+        (f"{odd}_2024-03-10.csv", 0, None, None, None),
+        (f"{odd}_2024-03-11.csv", 1, 0, 0, 0),
+        ("velmar_2024-03-10.csv", 2, None, None, None),
+        ("velmar_2024-03-11.csv", 3, 2, 1, 2),
+    ]
+
+    csv_dir = folder.snapshots().path
+    snapshots.csv_snapshot_load(spark, tables, folder.path, csv_dir=csv_dir).write.parquet(f"{tables}/letter_rows.parquet")
+    assert values(folder.table("loaded_snapshots").read(), "status") == ["sound"] * 6
+    assert values(snapshots.snapshot_match_counts(spark, tables), "search_alias", "a_matches") == [("velmar", 1)]
+    scanned = snapshots.multi_snapshot_scan(spark, tables, day=tomorrow.date(), labels=[""], csv_dir=csv_dir)
+    assert values(scanned, "place_alias") == [odd, "velmar", "velmar", "velmar"]
 
 
 def test_bad_files_and_records_are_quarantined(spark, tmp_path, folder):

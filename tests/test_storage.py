@@ -13,15 +13,25 @@ from tests.support.compare import values
 from tests.support.tables import stored
 
 
-def history(spark, *rows):
-    return spark.createDataFrame(rows, struct(TABLES["listing_history"]))
+def history(spark, *rows, origin="stored"):
+    listed = spark.createDataFrame(rows, struct(TABLES["listing_history"])).coalesce(1)
+    return listed.selectExpr("*", f"'{origin}' AS origin", "row_id AS source_id")
+
+
+def on_fire(records, row_id):
+    return records.selectExpr("* EXCEPT (price)", f"IF(row_id = {row_id}, raise_error('disk on fire'), price) AS price")
+
+
+def corrupt(files):
+    """Overwrite files with junk made up for the test, so that a job fails if it opens one."""
+    assert sum(file.write_bytes(b"not parquet") for file in files)
 
 
 def test_append_adds_only_what_is_missing(spark, folder):
     datasets = folder.datasets()
     assert datasets.read().isEmpty()
-    datasets.append(history(spark, stored(1), stored(3)), ["row_id"])
-    datasets.append(history(spark, stored(2), stored(3, price=1.0), stored(4, place_alias="")), ["row_id"])
+    datasets.append(history(spark, stored(1), stored(3, day=None)))
+    datasets.append(history(spark, stored(2), stored(3, day=None, price=1.0), stored(4, place_alias="")))
     assert values(datasets.read(), "row_id", "place_alias", "price") == [
         (1, "velmar", 85.0),
         (2, "velmar", 85.0),
@@ -32,21 +42,18 @@ def test_append_adds_only_what_is_missing(spark, folder):
 
 def test_failed_append_leaves_the_stored_rows(spark, folder):
     datasets = folder.datasets()
-    datasets.append(history(spark, stored(1)), ["row_id"])
-    failing = history(spark, stored(2), stored(3)).selectExpr(
-        "* EXCEPT (price)", "IF(row_id = 3, raise_error('disk on fire'), price) AS price"
-    )
+    datasets.append(history(spark, stored(1)))
     with pytest.raises(Exception, match="disk on fire"):
-        datasets.append(failing, ["row_id"])
+        datasets.append(on_fire(history(spark, stored(2), stored(3, day=2)), 3))
     assert values(datasets.read(), "row_id") == [1]
 
 
 def test_files_that_a_killed_append_left_are_never_published(spark, folder):
     datasets = folder.datasets()
-    datasets.append(history(spark, stored(1)), ["row_id"])
-    root = Path(datasets.path)
+    datasets.append(history(spark, stored(1)))
+    [root] = Path(datasets.path).glob("*/records/segment=*")
     shutil.copytree(root / "place_alias=velmar", root / "_temporary/0/task_202403100000_0001_m_000000/place_alias=left")
-    datasets.append(history(spark, stored(2)), ["row_id"])
+    datasets.append(history(spark, stored(2)))
     assert values(datasets.read(), "row_id") == [1, 2]
 
 
@@ -54,23 +61,61 @@ def test_files_that_a_killed_append_left_are_never_published(spark, folder):
     ("columns", "complaint"),
     [
         (["* EXCEPT (gym_bool)"], "gym_bool is missing"),
-        (["* EXCEPT (row_id)"], "row_id is missing"),
+        (["* EXCEPT (source_id)"], "source_id is missing"),
         (["* EXCEPT (price)", "'85' AS price"], "price is string, not double"),
         (["*", "1 AS extra"], "undeclared columns: extra"),
+        (["* EXCEPT (origin)", "'rumour' AS origin"], "unknown origins"),
     ],
 )
 def test_append_refuses_other_schemas(spark, folder, columns, complaint):
     with pytest.raises(SchemaError, match=complaint):
-        folder.datasets().append(history(spark, stored(1)).selectExpr(*columns), ["row_id"])
+        folder.datasets().append(history(spark, stored(1)).selectExpr(*columns))
 
 
 def test_one_place_is_read_without_the_others(spark, folder):
-    datasets = folder.datasets()
-    datasets.append(history(spark, stored(1), stored(2, place_alias="other")), ["row_id"])
-    for file in Path(datasets.path).glob("place_alias=other/*.parquet"):
-        # Corrupted for the test: opening this file would fail.
-        file.write_bytes(b"not parquet")
+    datasets, odd = folder.datasets(), "a/{b}* ü"
+    datasets.append(history(spark, stored(1), stored(2, place_alias="other"), stored(3, place_alias=odd)))
+    corrupt(Path(datasets.path).glob("*/records/*/place_alias=other/*.parquet"))
     assert values(datasets.read().where("place_alias = 'velmar'"), "row_id") == [1]
+    assert values(datasets.read(place_alias=odd), "row_id", "place_alias") == [(3, odd)]
+    assert len(datasets.read(place_alias=odd).inputFiles()) == 1
+    assert datasets.read(place_alias="nowhere").isEmpty()
+
+
+def test_an_append_opens_only_its_own_days(spark, folder):
+    def days(origin, *numbers):
+        return history(spark, *(stored(day, day=day) for day in numbers), origin=origin)
+
+    datasets = folder.datasets()
+    datasets.rewrite(lambda rows: rows, days("crawl", *range(1, 28)), days("new", *range(1, 28)))
+    for batch in (days("crawl", 28), days("crawl", 29, 30), days("new", 28, 29, 30, 31)):
+        datasets.append(batch)
+
+    files = {file: file.read_bytes() for file in Path(datasets.path).rglob("*.parquet")}
+    needed = [file for file in files if "crawl_2024-03-05" in str(file) or "crawl_2024-03-28" in str(file)]
+    assert len(needed) == 2 and len(files) > 50
+    corrupt(files.keys() - needed)
+    late = history(spark, stored(99, day=5), origin="crawl")
+    datasets.append(days("crawl", 5, 28, 31).union(late))
+
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert values(datasets.read().where("origin = 'crawl'"), "source_id") == [*range(1, 32), 99]
+
+
+def test_a_rewrite_counts_only_when_complete_and_its_removals_last(spark, folder):
+    datasets = folder.datasets()
+    datasets.append(history(spark, stored(1), stored(2)))
+    with pytest.raises(Exception, match="disk on fire"):
+        datasets.rewrite(lambda rows: on_fire(rows, 2), history(spark, stored(3)))
+    datasets.append(history(spark, stored(3)))
+    before = datasets.read()
+
+    datasets.rewrite(lambda rows: rows.where("row_id != 2"))
+    datasets.rewrite(lambda rows: rows.where("row_id != 3"))
+    datasets.append(history(spark, stored(2), stored(3), stored(4)))
+    assert values(datasets.read(), "row_id") == [1, 4]
+    assert values(before, "row_id") == [1, 2, 3]
 
 
 def test_versions_replace_and_upserts_merge(spark, folder):

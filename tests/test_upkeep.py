@@ -6,9 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from lodgebook.plans import analysis, facilities, parsing, planning, upkeep
-from lodgebook.schemas import TABLES, SchemaError
-from lodgebook.sources.tables import Tables
+from lodgebook.plans import analysis, facilities, parsing, planning, routines, upkeep
+from lodgebook.schemas import IDENTITY, TABLES, SchemaError
+from lodgebook.sources.datasets import PlaceDatasets
+from lodgebook.sources.tables import MAX_SETTING_ROWS, Tables
 from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.tables import START, captured, stored, write_tables
 
@@ -49,9 +50,9 @@ def test_backfilled_and_new_records_make_one_history(spark, tmp_path, folder):
     )
     upkeep.append_to_datasets(spark, tables, folder.path)
     upkeep.legacy_backfill(spark, tables, folder.path)
-    history = upkeep.export_history(spark, tables, folder.path)
+    history = routines.export_history(spark, tables, folder.path, as_stored=True)
 
-    assert history.columns == list(TABLES["listing_history"])
+    assert history.columns == [*TABLES["listing_history"], *IDENTITY]
     assert values(history, "row_id", "price") == [(1, 70.0), (2, 80.0), (3, 85.0)]
     assert values(folder.report("undated_snapshot_rows").read(), "file_name") == ["velmar copy.csv"]
     history.write.parquet(str(tmp_path / "next" / "listing_history.parquet"))
@@ -125,6 +126,52 @@ def test_new_facilities_widen_the_stored_rows(spark, tmp_path, folder):
     assert folder.vocabulary(Tables(spark, later))[-1].column == "keep_bool"
 
 
+def test_conforming_and_compacting_rewrite_a_folder_in_use(spark, tmp_path, folder):
+    history = [stored(1, search_filter=None), stored(2, search_filter=None), stored(3, number=2)]
+    tables = write_tables(tmp_path, listing_history=history, card_texts=[captured(1), captured(2)])
+    upkeep.append_to_datasets(spark, tables, folder.path)
+
+    conformed = upkeep.conform_datasets(spark, tables, folder.path)
+    assert values(conformed, "row_id", "search_filter", "gym_bool") == [(row_id, "", False) for row_id in (1, 2, 3)]
+    assert values(upkeep.compact_datasets(spark, tables, folder.path), "row_id", "n_copies") == [(1, 2), (3, 1)]
+    afterwards = upkeep.append_to_datasets(spark, tables, folder.path)
+    assert values(afterwards, "origin", "source_id") == [("new", 1), ("new", 2), ("stored", 1), ("stored", 3)]
+
+
+def test_the_history_is_imported_again_only_if_it_changed(spark, tmp_path, folder, monkeypatch):
+    tables = write_tables(tmp_path, listing_history=[stored(1)], card_texts=[])
+    upkeep.append_to_datasets(spark, tables, folder.path)
+    appended, append = [], PlaceDatasets.append
+    monkeypatch.setattr(PlaceDatasets, "append", lambda *arguments: appended.extend(append(*arguments)))
+    upkeep.append_to_datasets(spark, tables, folder.path)
+    assert not appended
+
+    write_tables(tmp_path, listing_history=[stored(1), stored(2)])
+    assert values(upkeep.append_to_datasets(spark, tables, folder.path), "source_id") == [1, 2]
+
+
+def test_stored_cards_get_new_flags_under_any_name(spark, tmp_path, folder):
+    names = {"Sauna": "run_id", "Café": "café_bool", "Bar": "CAFÉ_bool", "Moat": "Origin", "Keep": "other_origin"}
+    answers = [answer(number, *pair) for number, pair in enumerate(names.items())]
+    cards = [captured(1, facility_text="Sauna · Café"), captured(2, facility_text="Wifi · Sauna · Moat")]
+    tables = write_tables(tmp_path, listing_history=[stored(1)], card_texts=cards, facility_answers=answers)
+    upkeep.append_to_datasets(spark, tables, folder.path)
+
+    added = facilities.extend_facility_schema(spark, tables, folder.path).where("flag_pos > 36")
+    assert values(added, "flag_pos", "column_name", "n_cards") == list(zip(range(37, 42), names.values(), [2, 1, 0, 1, 0]))
+    upkeep.compact_datasets(spark, tables, folder.path)
+    flags = values(upkeep.append_to_datasets(spark, tables, folder.path), "run_id_37_bool", "`café_bool`", "`CAFÉ_39_bool`")
+    assert flags == [(False, False, False), (True, False, False), (True, True, False)]
+
+
+def test_a_refused_extension_leaves_the_folder_usable(spark, tmp_path, folder):
+    answers = [answer(number, f"Thing {number}", f"thing_{number}") for number in range(MAX_SETTING_ROWS + 1)]
+    tables = write_tables(tmp_path, listing_history=[stored(1)], card_texts=[captured(1)], facility_answers=answers)
+    with pytest.raises(ValueError, match="added facilities"):
+        facilities.extend_facility_schema(spark, tables, folder.path)
+    assert upkeep.append_to_datasets(spark, tables, folder.path).count() == 2
+
+
 def test_each_card_is_either_sound_or_quarantined(spark, tmp_path, folder):
     cards = [captured(1), captured(2, rating_text="New", facility_text=None), captured(3, href=None, room_text="Loft")]
     tables = write_tables(tmp_path / "mixed", card_texts=cards)
