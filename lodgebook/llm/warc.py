@@ -141,18 +141,11 @@ def _train_dictionary(pages: DataFrame, n_pages: int, date: str) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
-
-
 def _write_files(
     pages: Iterator[Mapping], folder: str, dictionary: bytes, date: str, level: int, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Write unfinished files under names that no other attempt uses, and yield the index of each."""
-    file_system, path = _file_system(folder)
+    file_system, path = files.for_tasks(folder)
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     for first in pages:
         name, index = uuid.uuid4().hex + SUFFIX, []
@@ -170,7 +163,7 @@ def _write_files(
 
 
 def _finish_files(names: Iterable[str], folder: str) -> None:
-    file_system, path = _file_system(folder)
+    file_system, path = files.for_tasks(folder)
     for name in names:
         if file_system.get_file_info(f"{path}/{name}").type == fs.FileType.NotFound:
             file_system.move(f"{path}/{name}{_UNFINISHED}", f"{path}/{name}")
