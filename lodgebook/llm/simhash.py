@@ -179,7 +179,7 @@ def drop_near_duplicates(
     rows = _classified(docs, shingle_words, max_distance)
     documents = aggregate(rows, ["label", *DOCUMENT_KEY], n_rows="count(*)")
     firsts = aggregate(documents, ["label"], first="min(struct(id_order, text_hash, n_rows))").select("first.*")
-    chosen = keyed(docs).join(stage(firsts), DOCUMENT_KEY)
+    chosen = keyed(docs).join(stage(firsts).hint("shuffle_hash"), DOCUMENT_KEY)
     # Only the few repeated rows need be brought together a second time.
     repeated = chosen.where("n_rows > 1").dropDuplicates(DOCUMENT_KEY)
     return chosen.where("n_rows = 1").unionByName(repeated).select("doc.*")
