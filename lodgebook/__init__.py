@@ -6,6 +6,7 @@ Each layer uses only those before it:
 * ``sources`` reads the input tables and writes datasets, snapshots and reports.
 * ``operators`` turns DataFrames into DataFrames.
 * ``plans`` and ``streaming`` hold the jobs, each called as ``job(spark, tables_dir)``.
+* ``llm``, which is optional, prepares text corpora for training language models.
 """
 
 import sys

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +33,7 @@ from lodgebook.streaming import cards, pages
 
 _GATHERING = (fetching, planning, recording, extraction, parsing, facilities, snapshots)
 _USING = (upkeep, routines, analysis, modelling)
-_STREAMING = (pages, cards)
+_JOB_MODULES = (*_GATHERING, *_USING, pages, cards)
 
 
 def _site_file(path: str) -> Site:
@@ -56,21 +57,22 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the modules' public functions of a session and a folder of tables."""
     return {
         name: job
-        for module in (*_GATHERING, *_USING, *_STREAMING)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with a command for each job."""
     parser = argparse.ArgumentParser(prog="lodgebook", description="Rental listing datasets and analyses on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("tables_dir", help="folder of the input tables")
@@ -88,10 +90,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, output = jobs()[options.pop("job")], options.pop("master"), options.pop("output")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, master, output = jobs(modules)[options.pop("job")], options.pop("master"), options.pop("output")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lodgebook").setLevel(logging.INFO)
     n_tasks = options.pop("input_tasks")

@@ -89,7 +89,7 @@ def read_fetches(log: DataFrame, crawl: Crawl, card_fields: Sequence[str] = CARD
 
 
 def _page_numbers(searches: DataFrame, first: int, last: str) -> DataFrame:
-    """One row per search and ``page_no``. They come in blocks that are dealt out, so an absurd count burdens no task."""
+    """One row per search and ``page_no``. Blocks of them are dealt out, so an absurd count burdens no task."""
     blocks = f"IF({last} < {first}, array(), sequence({first}, {last}, {_PAGES_PER_BLOCK}))"
     # Blocks take little room, so adaptive execution would put them all back into one task if it could choose.
     n_tasks = searches.sparkSession.sparkContext.defaultParallelism

@@ -27,7 +27,8 @@ def filter_label_audit(spark: SparkSession, tables_dir: str, *, data_dir: str |
 
 def corrected_search_labels(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:
     """List the rows that were stored under the wrong search, each with the label that fits its type of home."""
-    return audits.corrected_labels(read_history(spark, tables_dir, data_dir), Tables(spark, tables_dir).search_filters())
+    filters = Tables(spark, tables_dir).search_filters()
+    return audits.corrected_labels(read_history(spark, tables_dir, data_dir), filters)
 
 
 def misfiled_pages(spark: SparkSession, tables_dir: str, *, data_dir: str | None = None) -> DataFrame:

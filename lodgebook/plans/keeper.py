@@ -53,7 +53,7 @@ class Keeper:
         return recorder.record_visits(self.tables.fetch_log(), self.tables.read("listing_history"))
 
     def backfill(self) -> DataFrame:
-        """Store the dated rows of ``letter_rows`` and return them. Others go to the report ``undated_snapshot_rows``."""
+        """Store and return the dated rows of ``letter_rows``. Others go to the report ``undated_snapshot_rows``."""
         labels = [search_filter.label for search_filter in self.tables.search_filters()]
         converted = snapshots.legacy_records(self.tables.read_spread("letter_rows"), labels, self.datasets.vocabulary)
         undated = snapshots.undated_rows(self.tables.read("letter_rows"))

@@ -46,7 +46,7 @@ RECORD_HEAD = {
 NUMERIC_COLUMNS = tuple(name for name, kind in RECORD_HEAD.items() if kind == NUMBER)
 
 # Where a stored record came from: an imported history, a captured card, a fetched page or an old snapshot. Its
-# source_id is, in turn, the row's id, the card's id, the page's id (with card_pos) or the row's number (with file_name).
+# source_id is, in turn, the row's id, the card's id, the page's id (see card_pos) or the row's number (see file_name).
 ORIGINS = ("stored", "new", "crawl", "legacy")
 IDENTITY = {"origin": TEXT, "source_id": LONG, "card_pos": INT, "file_name": TEXT}
 PROVENANCE = {

@@ -16,7 +16,7 @@ import secrets
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.config import STANDARD_FACILITIES, Facility
@@ -93,11 +93,7 @@ class PlaceDatasets:
         if place_alias is not None:
             name = self.spark.sql(f"SELECT {_place_folder(literal(place_alias))}").first()[0]
             segments = [path for segment in segments if files.exists(self.spark, path := f"{segment}/{name}")]
-        added = {
-            each.column: F.expr(f"coalesce(array_contains(extra_items, {literal(each.name)}), {quoted(each.column)}, false)")
-            for each in self.vocabulary
-            if each.column not in FLAG_COLUMNS
-        }
+        added = {each.column: _added_flag(each) for each in self.vocabulary if each.column not in FLAG_COLUMNS}
         return self._load(f"{generation}/records", segments, list(self._columns)).withColumns(added)
 
     def held(self, captures: Collection[Capture] | None = None) -> DataFrame:
@@ -182,7 +178,7 @@ class PlaceDatasets:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format("parquet").schema(schema).option("basePath", root)
-        shown = ("coalesce(place_alias, '') AS place_alias" if name == "place_alias" else quoted(name) for name in names)
+        shown = (f"coalesce({name}, '') AS {name}" if name == "place_alias" else quoted(name) for name in names)
         return files.load_partitioned(self.spark, reader, folders).selectExpr(*shown)
 
     def _missing(self, records: DataFrame, captures: Collection[Capture] | None) -> DataFrame:
@@ -199,6 +195,10 @@ class PlaceDatasets:
         return records.selectExpr(*(blanks.get(name, quoted(name)) for name in self._columns))
 
 
+def _added_flag(facility: Facility) -> Column:
+    return F.expr(f"coalesce(array_contains(extra_items, {literal(facility.name)}), {quoted(facility.column)}, false)")
+
+
 def _place_folder(place_alias: str) -> str:
     name = percent_encoded(place_alias, _ENCODED_CHARACTERS)
     return f"concat('place_alias=', IF({place_alias} = '', '{_EMPTY_PARTITION}', {name}))"

@@ -86,7 +86,8 @@ def test_comparables_rank_rooms_before_facilities_before_urls(run, monkeypatch):
         {"price": 0.0},
         {"type": "Tent"},
     ]
-    found = run(analysis.comparable_listings, [{"number": n, "type": "Hut", **home} for n, home in enumerate(homes)], k=4)
+    rows = [{"number": number, "type": "Hut", **home} for number, home in enumerate(homes)]
+    found = run(analysis.comparable_listings, rows, k=4)
     of_first = values(found.where("endswith(url, '/0')"), "comp_rank", "right(comp_url, 1)", "flag_distance")
     assert of_first == [(1, "3", 1), (2, "4", 1), (3, "2", 2), (4, "1", 0)]
     assert found.count() == 6 * 4

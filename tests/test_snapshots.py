@@ -76,7 +76,8 @@ def test_saved_snapshots_load_again_and_can_be_compared(spark, tmp_path, folder)
     ]
 
     csv_dir = folder.snapshots().path
-    snapshots.csv_snapshot_load(spark, tables, folder.path, csv_dir=csv_dir).write.parquet(f"{tables}/letter_rows.parquet")
+    loaded = snapshots.csv_snapshot_load(spark, tables, folder.path, csv_dir=csv_dir)
+    loaded.write.parquet(f"{tables}/letter_rows.parquet")
     assert values(folder.table("loaded_snapshots").read(), "status") == ["sound"] * 6
     assert values(snapshots.snapshot_match_counts(spark, tables), "search_alias", "a_matches") == [("velmar", 1)]
     scanned = snapshots.multi_snapshot_scan(spark, tables, day=tomorrow.date(), labels=[""], csv_dir=csv_dir)

@@ -158,9 +158,11 @@ def test_stored_cards_get_new_flags_under_any_name(spark, tmp_path, folder):
     upkeep.append_to_datasets(spark, tables, folder.path)
 
     added = facilities.extend_facility_schema(spark, tables, folder.path).where("flag_pos > 36")
-    assert values(added, "flag_pos", "column_name", "n_cards") == list(zip(range(37, 42), names.values(), [2, 1, 0, 1, 0]))
+    expected = zip(range(37, 42), names.values(), [2, 1, 0, 1, 0])
+    assert values(added, "flag_pos", "column_name", "n_cards") == list(expected)
     upkeep.compact_datasets(spark, tables, folder.path)
-    flags = values(upkeep.append_to_datasets(spark, tables, folder.path), "run_id_37_bool", "`café_bool`", "`CAFÉ_39_bool`")
+    afterwards = upkeep.append_to_datasets(spark, tables, folder.path)
+    flags = values(afterwards, "run_id_37_bool", "`café_bool`", "`CAFÉ_39_bool`")
     assert flags == [(False, False, False), (True, False, False), (True, True, False)]
 
 
