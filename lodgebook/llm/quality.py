@@ -28,6 +28,8 @@ STOP_WORDS = (
 ).split()
 
 _SPACE = r"\x20\x09-\x0D"
+# A word ends plainly in a letter or digit, or in one of those and a single punctuation mark.
+_ODD_ENDING = r"[^\p{L}\s\p{M}\p{N}](?!\S)(?<![\p{L}\p{M}\p{N}]\p{P})"
 
 
 @dataclass(frozen=True)
@@ -100,8 +102,7 @@ def _measure(rows: DataFrame) -> DataFrame:
         "n_ended_lines": r"""size(filter(lines, line -> right(line, 3) RLIKE r'[.!?"”»。]\s*$'))""",
         "n_capitals": _count_characters(r"^\p{Lu}"),
         "n_non_letters": _count_characters(rf"\p{{L}}{_SPACE}\p{{M}}"),
-        # Words that end in something other than a letter or digit, or one of those and a single punctuation mark.
-        "n_odd_words": rf"regexp_count(text, r'[^\p{{L}}{_SPACE}\p{{M}}\p{{N}}](?!\S)(?<![\p{{L}}\p{{M}}\p{{N}}]\p{{P}})')",
+        "n_odd_words": f"regexp_count(text, r'{_ODD_ENDING}')",
         "n_stop_words": f"size(filter(words, word -> word IN ({stop_words})))",
     }
     return rows.selectExpr("doc", *(f"bigint({count}) AS {name}" for name, count in measures.items()))

@@ -31,9 +31,9 @@ _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """A corpus table, with whatever columns it has."""
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

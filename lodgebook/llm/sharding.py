@@ -121,7 +121,8 @@ def _propagate(
         admitted, loads = admit(lots, loads, capacity)
         quotas = lookup_table(placed.sparkSession, [lot[:3] for lot in admitted], Lot._fields[:3])
         moves = ready.join(quotas, quotas.columns, "left_semi").select("node", "target")
-        placed = stage(placed.join(moves, "node", "left").selectExpr("node", "size", "coalesce(target, shard) AS shard"))
+        moved = placed.join(moves, "node", "left")
+        placed = stage(moved.selectExpr("node", "size", "coalesce(target, shard) AS shard"))
 
         # A shard that refused nodes rests for a pass, in which their neighbours can come out to them instead.
         full = {lot.target for lot in set(lots).difference(admitted)}
@@ -136,7 +137,7 @@ def _propagate(
 def partition_graph(
     nodes: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01, max_passes: int = 10
 ) -> DataFrame:
-    """Give each of ``nodes`` (a unique ``node`` and its ``size``) a ``shard``, cutting few ``links`` (``src``, ``dst``).
+    """Give each row of a unique ``node`` and its ``size`` a ``shard``, cutting few ``links`` (``src``, ``dst``).
 
     No shard exceeds the mean load by more than the share ``slack`` or the largest node, whichever is more. Links have
     no direction; loops, repeats and links to null or unknown nodes are ignored.
@@ -164,7 +165,7 @@ def partition_graph(
 def shard_documents(
     docs: DataFrame, n_shards: int, links: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """``doc_id``, ``size``, ``shard`` and ``slot`` of every row, and the SQL expressions ``carry`` as the struct ``doc``.
+    """``doc_id``, ``size``, ``shard`` and ``slot`` of every row, and the SQL of ``carry`` as the struct ``doc``.
 
     The size is the text's UTF-8 bytes plus ``RECORD_OVERHEAD``, and shards are near equal in size. Slots number a
     shard's rows from 0. Each row is linked to the first with the same text, null counting as empty, so copies share a

@@ -188,7 +188,8 @@ def write_archives(
     """
     folder = files.qualified(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload")
+    payload = "binary(coalesce(html, '')) AS payload"
+    pages = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", payload)
     same_payload, order = ["digest", "n_bytes", "second_hash"], "page_id IS NULL AS unnamed, page_id, url"
     # SHA-1 alone would not do: pages can be made to collide in it.
     described = _described(pages).selectExpr("*", "xxhash64(payload) AS second_hash")

@@ -8,6 +8,14 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, frame
 
 
+@pytest.fixture
+def fragment(settings):
+    """A function that makes Spark use many ranges and tiny batches, so that results cross their borders."""
+    return lambda: settings(
+        {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+    )
+
+
 @pytest.fixture(scope="session")
 def sample_rows(sample_dir) -> list[tuple]:
     """``doc_id`` and ``text`` of the sample documents."""

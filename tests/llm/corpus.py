@@ -44,7 +44,7 @@ ODD_ROWS = [
     (8, prose(3)),
     (None, prose(4)),
     (None, None),
-    (-(2**63), "ÉCOLE école İ ΣΑΣ 数据 集 x\x85y 🙂🙂 \x00 it's we'll 12,345.6 a<|endoftext|> b\r\n\r\n"),
+    (-(2**63), "ÉCOLE école İ ΣΑΣ 数据\xa0集\u2028x\x85y 🙂🙂 \x00 it's we'll 12,345.6 a<|endoftext|> b\r\n\r\n"),
     (2**63 - 1, "a b c a b c a b c #$% <b> | \nsame\nsame\n\n\nsame\n"),
     (9, prose(5, n_lines=4000)),
     (10, "x" * 20_001),

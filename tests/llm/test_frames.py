@@ -9,8 +9,8 @@ from lodgebook.llm import batches
 from lodgebook.llm.frames import running_totals
 
 
-def test_running_totals_carry_a_hot_group_across_batches_and_ranges(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+def test_running_totals_carry_a_hot_group_across_batches_and_ranges(spark, fragment):
+    fragment()
     rows = [(place, 5 if place % 3 else place % 7 - 2, place % 4) for place in range(600)]
     expected, totals = {}, Counter()
     for place, team, amount in rows:
@@ -30,7 +30,7 @@ def test_spans_cover_all_items_within_the_limit(sizes, limit):
     assert all(part and sum(part[1:]) < limit for part in parts)
 
 
-@given(st.lists(st.text("ab \t\n\x0b\x0c\r\x1c\x85 ")))
+@given(st.lists(st.text("ab \t\n\x0b\x0c\r\x1c\x85\xa0")))
 def test_words_are_split_at_ascii_white_space_only(texts):
     expected = [[word.decode() for word in text.encode().split()] for text in texts]
     assert batches.split_words(pa.array(texts, pa.string())).to_pylist() == expected

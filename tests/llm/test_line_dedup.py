@@ -16,7 +16,7 @@ def suffixes() -> list[str]:
     return [word[start:] for word in [*words, "a" * 16, "ab" * 8, words[3], "c"] for start in range(len(word))]
 
 
-def test_suffix_array_prefixes_and_matches_equal_brute_force(spark, settings, suffixes):
+def test_suffix_array_prefixes_and_matches_equal_brute_force(spark, fragment, suffixes):
     rows, begins = [], {}
     for at, suffix in enumerate(suffixes):
         rows.append((at, suffix[0], begins.setdefault(at + len(suffix), at), at + len(suffix)))
@@ -29,8 +29,7 @@ def test_suffix_array_prefixes_and_matches_equal_brute_force(spark, settings, su
     expected = {ordered.index(text): len(commonprefix([text, other])) for other, text in zip(["", *distinct], distinct)}
     assert dict(prefixes.select("rank", "lcp").collect()) == expected
 
-    # Small batches and many ranges, so that most intervals cross a border.
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    fragment()
     matches = suffix_array.earlier_matches(ranked, prefixes).collect()
     assert sorted(match.at for match in matches) == list(range(len(suffixes)))
     for match in matches:

@@ -24,7 +24,8 @@ def search(spark, vectors: np.ndarray, **options) -> list:
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     rng = np.random.default_rng(0)
     seeds = rng.normal(size=(1500, 64))
-    found = search(spark, np.vstack([seeds, at_cosine(rng, seeds[:1000], 0.90001), at_cosine(rng, seeds[1000:], 0.89999)]))
+    above, below = at_cosine(rng, seeds[:1000], 0.90001), at_cosine(rng, seeds[1000:], 0.89999)
+    found = search(spark, np.vstack([seeds, above, below]))
     assert all(row[1:] in ((0, row.vec_id), (1, row.vec_id - 1500)) for row in found[1500:2500])
     assert sum(row.n_links for row in found[1500:2500]) >= 975
     assert all(row[1:] == (0, row.vec_id) for row in found[2500:])

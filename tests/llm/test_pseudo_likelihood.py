@@ -62,7 +62,8 @@ def test_scores_equal_a_token_by_token_sum(spark, model, texts):
         of_class = model.network.log_probabilities(model.weights, np.array(window)[:, None], word_class)[0]
         return of_class + math.log(counts.get(word, 1) / lexicon.class_counts[word_class[0]])
 
-    assert sum(math.exp(log_probability(word, [0, 70, 71, 0])) for word in [*counts, "unseen"]) == pytest.approx(1, 1e-5)
+    total = sum(math.exp(log_probability(word, [0, 70, 71, 0])) for word in [*counts, "unseen"])
+    assert total == pytest.approx(1, rel=1e-5)
 
     rows = [(0, texts[0]), (1, "W1 rare7 unseen\nrare7 w4"), (2, "w5"), (3, None)]
     for (_, text), found in zip(rows, sorted(pseudo_likelihood.score(frame(spark, rows).coalesce(1), model).collect())):

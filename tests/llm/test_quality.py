@@ -36,7 +36,8 @@ def test_accuracies_are_recovered_without_labels():
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
-    labelled = queries.quality_verdicts(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    labelled = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     outcomes = bag(labelled.where("NOT base_failed").select("quality", "kept").collect())
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]

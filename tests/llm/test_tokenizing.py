@@ -19,7 +19,7 @@ LIBRARY = Tokenizer.from_file(PATH)
 VOCABULARY = ByteLevelVocabulary.load(PATH)
 ENCODER, DECODER, COUNTER = bpe.Encoder(VOCABULARY), bpe.Decoder(VOCABULARY), token_counts.TokenCounter(VOCABULARY)
 
-FRAGMENTS = [*"'''   \n\t \x85\x1csrvelltmdS1٣.é🙂", "<|endoftext|>", "<|", "ing", "the", "aa", "==", "00"]
+FRAGMENTS = [*"'''   \n\t\xa0\x85\x1csrvelltmdS1٣.é🙂", "<|endoftext|>", "<|", "ing", "the", "aa", "==", "00"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text(), min_size=1, max_size=8)
 
 
@@ -65,7 +65,8 @@ def test_forgetting_changes_no_result(monkeypatch):
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260), max_size=12))
 def test_any_ids_decode_as_in_the_library(ids):
-    assert DECODER(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [LIBRARY.decode(ids, skip_special_tokens=False)]
+    decoded = DECODER(pa.array([ids], pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [LIBRARY.decode(ids, skip_special_tokens=False)]
 
 
 def test_other_kinds_of_tokenizer_are_refused():
