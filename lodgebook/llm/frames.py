@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,6 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.operators.grouping import aggregate
 from lodgebook.sources.scratch import stage
 
 # Tells documents apart, and orders them, even where ids are null or repeated. Rows equal in both are one document.
@@ -44,22 +44,26 @@ def lookup_table(spark: SparkSession, rows: Sequence[Sequence[int]], names: Sequ
 
 
 def _totals_within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the total ``before`` each row within its group and range, and mark the range's first and last rows."""
     open_group, open_total = 0, 0
-    for batch in filter(len, batches):
+    for number, (batch, following) in enumerate(pairwise(chain(filter(len, batches), [None]))):
         group, weight = batch["grp"].to_numpy(), batch["weight"].to_numpy()
         before = np.cumsum(weight) - weight
         before -= before[np.searchsorted(group, group)]
         before[group == open_group] += open_total
         open_group, open_total = group[-1], before[-1] + weight[-1]
-        yield batch.append_column("before", pa.array(before))
+        is_end = np.zeros(len(batch), bool)
+        is_end[0] = number == 0
+        is_end[-1] |= following is None
+        yield batch.append_column("before", pa.array(before)).append_column("is_end", pa.array(is_end))
 
 
 def running_totals(rows: DataFrame, name: str, order: Sequence[str], group: str = "0", weight: str = "1") -> DataFrame:
     """Add the column ``name``: the total ``weight`` of the rows of the same ``group`` that come earlier in ``order``.
 
     All three are SQL; groups and weights are integers, and weights not negative. Unlike a window, this spreads a large
-    group over many tasks: rows are sorted into ranges and summed within each. One row per range is collected to carry
-    the totals across. Rows that tie in ``order`` share a range.
+    group over many tasks: rows are sorted into ranges and summed within each. Two rows per range are collected to
+    carry the totals across. Rows that tie in ``order`` share a range.
     """
     sort_keys = [f"key_{number}" for number in range(len(order))]
     ranges = (
@@ -73,12 +77,15 @@ def running_totals(rows: DataFrame, name: str, order: Sequence[str], group: str
         .sortWithinPartitions("grp", *sort_keys)
         .selectExpr("row", "grp", "weight", "bigint(spark_partition_id()) AS part")
     )
-    summed = stage(ranges.mapInArrow(_totals_within_range, ranges.selectExpr("*", "weight AS before").schema))
+    schema = ranges.selectExpr("*", "weight AS before", "true AS is_end").schema
+    summed = stage(ranges.mapInArrow(_totals_within_range, schema))
 
-    ends = aggregate(summed, ["part"], first="min(grp)", last="max(struct(grp, before + weight AS total))")
+    ends = sorted(summed.where("is_end").selectExpr("part", "grp", "before + weight AS total").collect())
     carried, totals = [], {}
-    for part, first_group, (last_group, last_total) in sorted(ends.collect()):
-        carried.append((part, first_group, totals.get(first_group, 0)))
-        totals[last_group] = totals.get(last_group, 0) + last_total
+    for part, its_ends in groupby(ends, key=lambda end: end.part):
+        first = next(its_ends)
+        last = next(its_ends, first)
+        carried.append((part, first.grp, totals.get(first.grp, 0)))
+        totals[last.grp] = totals.get(last.grp, 0) + last.total
     carries = lookup_table(rows.sparkSession, carried, ["part", "grp", "carry"])
     return summed.join(carries, ["part", "grp"], "left").selectExpr("row.*", f"before + coalesce(carry, 0) AS {name}")
