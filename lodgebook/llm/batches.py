@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,8 +73,8 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return lists_of(parts.flatten().filter(is_word), n_words)
 
 
-class MemoisedEncoder:
-    """Encodes texts part by part, and remembers the ids of up to ``MEMO_ENTRIES`` short parts.
+class MemoisedEncoder(ABC):
+    """Encodes texts part by part, and remembers the ids of about ``MEMO_ENTRIES`` short parts.
 
     Inside a broadcast variable it lives as long as the Python worker, so later tasks profit from earlier ones.
     """
@@ -82,23 +84,26 @@ class MemoisedEncoder:
     def __init__(self) -> None:
         self._memo: dict[str | bytes, bytes] = {}
 
+    @abstractmethod
     def encode_part(self, part: str | bytes) -> list[int]:
         """The token ids of one part."""
-        raise NotImplementedError
 
     def encode(self, parts: pa.ListArray) -> pa.ListArray:
         """For each list of parts, the token ids of them all."""
         coded = parts.flatten().dictionary_encode()
-        known = self._memo.get
-        packed = [known(part) or self._pack(part) for part in coded.dictionary.to_numpy(zero_copy_only=False)]
+        packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN_ID.itemsize
-        ids = lists_of(np.frombuffer(b"".join(packed), TOKEN_ID), sizes).take(coded.indices)
+        ids = lists_of(np.frombuffer(b"".join(packed), np.int32), sizes).take(coded.indices)
         return lists_of(ids.flatten(), sums_of(ids.value_lengths().to_numpy(), parts.value_lengths().to_numpy()))
 
-    def _pack(self, part: str | bytes) -> bytes:
-        packed = np.array(self.encode_part(part), TOKEN_ID).tobytes()
-        if len(self._memo) >= MEMO_ENTRIES:
-            self._memo.clear()
-        if len(part) <= self._LONGEST_REMEMBERED:
-            self._memo[part] = packed
+    def _look_up(self, distinct: list) -> list[bytes]:
+        # Frequent parts tend to come early, so it is the younger half that makes room.
+        if len(self._memo) > MEMO_ENTRIES:
+            self._memo = dict(islice(self._memo.items(), MEMO_ENTRIES // 2))
+        packed = list(map(self._memo.get, distinct))
+        for place in [place for place, ids in enumerate(packed) if ids is None]:
+            part = distinct[place]
+            packed[place] = array("i", self.encode_part(part)).tobytes()
+            if len(part) <= self._LONGEST_REMEMBERED:
+                self._memo[part] = packed[place]
         return packed

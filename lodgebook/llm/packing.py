@@ -7,6 +7,8 @@ of each length and hands them the places that the plan holds for that length.
 
 from __future__ import annotations
 
+import re
+import string
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -26,9 +28,15 @@ from lodgebook.llm.batches import (
     steps,
 )
 from lodgebook.llm.frames import broadcast_object, lookup_table, running_totals
+from lodgebook.llm.vocabulary import bytes_by_character
 from lodgebook.operators.grouping import aggregate
 from lodgebook.sources.scratch import stage
 
+# The small letters of Latin-1 and the marks that end a clause: most words of Western text consist of these.
+_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([A-Z{_LETTERS}]+)([{_MARKS}]*)")
+
 
 class _LibraryEncoder(MemoisedEncoder):
     def __init__(self, tokenizer_path: str) -> None:
@@ -41,6 +49,26 @@ class _LibraryEncoder(MemoisedEncoder):
         return self._tokenizer.encode(part, add_special_tokens=False).ids
 
 
+class _WordEncoder(_LibraryEncoder):
+    """Hands plain words straight to the tokenizer's model. Normalising and splitting would take four times as long."""
+
+    def __init__(self, tokenizer_path: str) -> None:
+        super().__init__(tokenizer_path)
+        self._alphabet = {byte: character for character, byte in bytes_by_character().items()}
+        probes = [_LETTERS, string.ascii_uppercase + _MARKS, "Word."]
+        if [token for word in probes for token in self.encode_part(word)] != super().encode_part(" \n".join(probes)):
+            raise ValueError(f"{tokenizer_path} cannot be applied word by word")
+
+    def encode_part(self, part: str) -> list[int]:
+        plain = _PLAIN_WORD.fullmatch(part)
+        if not plain:
+            return super().encode_part(part)
+        letters, marks, merge = plain[1].lower(), plain[2], self._tokenizer.model.tokenize
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self._alphabet)
+        return [token.id for token in (merge(letters) + merge(marks) if marks else merge(letters))]
+
+
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     sizes = ids.value_lengths().to_numpy().astype(np.int64)
     tokens = np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), end_id).astype(TOKEN_ID, copy=False)
@@ -66,10 +94,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     little-endian 32-bit integers. A null or empty text is one piece that holds only ``end_id``. Repeated rows have
     their pieces each, and other columns are ignored.
 
-    ``by_word`` encodes each distinct word once, which is many times faster. It gives the same ids only for tokenizers
-    that split at white space and drop it.
+    ``by_word`` encodes each distinct word once, which is many times faster. It suits byte-level tokenizers that
+    lower-case, drop white space and split letters from marks; a probe refuses others with a ``ValueError``.
     """
-    encoder = broadcast_object(docs.sparkSession, _LibraryEncoder(tokenizer_path))
+    encoder = broadcast_object(docs.sparkSession, (_WordEncoder if by_word else _LibraryEncoder)(tokenizer_path))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in steps(batches, "text"):

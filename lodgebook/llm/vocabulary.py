@@ -15,7 +15,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ[FOLDER_VARIABLE], name))
 
 
-def _bytes_by_character() -> dict[str, int]:
+def bytes_by_character() -> dict[str, int]:
     """The files spell a visible Latin-1 byte as itself, and the other bytes as the characters from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     hidden = [byte for byte in range(256) if byte not in visible]
@@ -58,7 +58,7 @@ class ByteLevelVocabulary:
         """Read a tokenizer file. One that asks for more than plain byte-level BPE is a ``ValueError``."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(spec, path)
-        ids, byte_of = spec["model"]["vocab"], _bytes_by_character()
+        ids, byte_of = spec["model"]["vocab"], bytes_by_character()
         rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"]]
         specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         spelled = {token: bytes(map(byte_of.__getitem__, text)) for text, token in ids.items()}

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -64,9 +65,20 @@ def test_pieces_of_a_table_are_the_librarys_and_fill_their_sequences(spark, corp
     assert len(lengths) <= -(-sum(lengths) // 4096) + 1
 
 
+def test_words_encode_alone_as_they_do_in_any_text(spark):
+    rng, path = random.Random(0), tokenizer_file(queries.WORD_TOKENIZER)
+    fragments = [*"aZéßÿÉİΣ1'.,!?-   \n\xa0\x85\x1c\u0301🙂", "'ll", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    docs = frame(spark, [(doc_id, "".join(rng.choices(fragments, k=30))) for doc_id in range(3000)])
+    by_word, whole = (packing.token_pieces(docs, path, 16, 1, by_word).collect() for by_word in (True, False))
+    assert sorted(by_word) == sorted(whole)
+    with pytest.raises(ValueError, match="word by word"):
+        packing.token_pieces(docs, tokenizer_file(queries.BYTE_TOKENIZER), 16, 1, by_word=True)
+
+
 def test_one_repeated_piece_may_be_most_of_the_table(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    pieces = spark.createDataFrame([(3, "x", "x")] * 900 + [(1, "y", "y")] * 300, "length int, rank string, offset string")
+    rows = [(3, "x", "x")] * 900 + [(1, "y", "y")] * 300
+    pieces = spark.createDataFrame(rows, "length int, rank string, offset string")
     assert sequence_lengths(packing.pack(pieces, 10).collect()) == [10] * 300
 
 
