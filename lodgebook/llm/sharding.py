@@ -106,8 +106,14 @@ def _undisputed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
 def _propagate(
     placed: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_passes: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """Move nodes until that hardly pays. Only the totals of lots are collected: ``MAX_LOTS`` at most."""
-    n_splits = min(32, MAX_LOTS // (_WORTH_LEVELS * n_shards**2))
+    """Move nodes until that hardly pays. Only the totals of lots are collected: ``MAX_LOTS`` at most.
+
+    Where shards are too many for each pair to have lots, these do not tell where they come from. A shard then takes
+    only what it has room for before the pass, and not what those who leave would free.
+    """
+    by_pair = _WORTH_LEVELS * n_shards**2 <= MAX_LOTS
+    n_splits = min(32, MAX_LOTS // (_WORTH_LEVELS * n_shards * (n_shards if by_pair else 1)))
+    source = "shard" if by_pair else f"{n_shards} AS shard"
     worth = f"least(greatest(floor(log(8, gain / greatest(size, 1))), {1 - _WORTH_LEVELS}), 0)"
     loads, full, gains = _loads(placed, n_shards), set(), []
     for seed in range(max_passes):
@@ -115,14 +121,15 @@ def _propagate(
         if wishes.isEmpty():
             break
         grade = f"{worth} * {n_splits} + pmod(xxhash64({seed}, node), {n_splits}) AS grade"
-        ready = stage(_undisputed(wishes, edges).selectExpr("* EXCEPT (urge)", grade))
+        ready = stage(_undisputed(wishes, edges).selectExpr("node", source, "target", grade, "size", "gain"))
         totals = aggregate(ready, Lot._fields[:3], size="sum(size)", gain="sum(gain)")
         lots = [Lot(*row) for row in totals.collect()]
-        admitted, loads = admit(lots, loads, capacity)
+        admitted, expected_loads = admit(lots, np.append(loads, 0), capacity)
         quotas = lookup_table(placed.sparkSession, [lot[:3] for lot in admitted], Lot._fields[:3])
         moves = ready.join(quotas, quotas.columns, "left_semi").select("node", "target")
         moved = placed.join(moves, "node", "left")
         placed = stage(moved.selectExpr("node", "size", "coalesce(target, shard) AS shard"))
+        loads = expected_loads[:-1] if by_pair else _loads(placed, n_shards)
 
         # A shard that refused nodes rests for a pass, in which their neighbours can come out to them instead.
         full = {lot.target for lot in set(lots).difference(admitted)}
@@ -142,8 +149,8 @@ def partition_graph(
     No shard exceeds the mean load by more than the share ``slack`` or the largest node, whichever is more. Links have
     no direction; loops, repeats and links to null or unknown nodes are ignored.
     """
-    if n_shards < 1 or _WORTH_LEVELS * n_shards**2 > MAX_LOTS:
-        raise ValueError(f"Between 1 and {int((MAX_LOTS / _WORTH_LEVELS) ** 0.5)} shards are possible")
+    if not 1 <= n_shards <= MAX_LOTS // _WORTH_LEVELS:
+        raise ValueError(f"Between 1 and {MAX_LOTS // _WORTH_LEVELS} shards are possible")
     both_ways = "inline(array(struct(src AS node, dst AS neighbour), struct(dst AS node, src AS neighbour)))"
     edges = stage(links.where("src != dst").selectExpr(both_ways).distinct())
     ends = edges.selectExpr("node", "true AS linked").distinct()

@@ -62,6 +62,13 @@ def test_communities_are_gathered_though_all_shards_are_full(spark):
     assert sum(shard[one] != shard[other] for one, other in links) < 0.15 * len(links)
 
 
+def test_many_shards_take_what_they_have_room_for(spark):
+    rows = [(doc_id, f"{doc_id // 2 if doc_id < 600 else doc_id:08}") for doc_id in range(3000)]
+    placed = sharding.shard_documents(frame(spark, rows), 300, carry=["text"]).collect()
+    assert loads_of(placed) == dict.fromkeys(range(300), 160)
+    assert len({(row.doc.text, row.shard) for row in placed}) == 2700
+
+
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 3), st.integers(1, 9), st.integers(1, 9)), max_size=20))
 def test_quotas_never_overfill_a_shard(wishes):
     lots = [Lot(shard, (shard + step) % 4, grade, *rest) for grade, (shard, step, *rest) in enumerate(wishes)]
