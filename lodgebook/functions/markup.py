@@ -173,6 +173,7 @@ class Markup:
         data, page_ends = pages.buffers()[2], np.cumsum(pc.binary_length(pages).to_numpy(), dtype=np.int64) - 2
         starts, stops, self._codes, tags = _tokenize(data, page_ends)
         self._tags, self._pieces = _Tags(tags), _cut(data, starts, stops)
+        self._before_text = np.flatnonzero(stops[:-1] < starts[1:])
         last_tokens = starts.searchsorted(page_ends)
         steps = self._tags.steps[self._codes]
         steps[last_tokens] = _PAGE_END
@@ -211,9 +212,10 @@ class Markup:
 
         The wanted text is joined once and then sliced, so that nested pairs cost no more than their results.
         """
-        n_tokens = len(self.ends)
-        is_wanted = np.cumsum(np.bincount(firsts, minlength=n_tokens) - np.bincount(lasts, minlength=n_tokens)) > 0
-        texts = self._pieces.take(2 * np.flatnonzero(is_wanted) + 1).cast(pa.binary())
+        firsts, lasts = self._before_text.searchsorted([firsts, lasts])
+        n_bounds = len(self._before_text) + 1
+        is_wanted = np.cumsum(np.bincount(firsts, minlength=n_bounds) - np.bincount(lasts, minlength=n_bounds)) > 0
+        texts = self._pieces.take(2 * self._before_text[is_wanted[:-1]] + 1).cast(pa.binary())
         encoded = pc.match_substring(texts, "&")
         decoded = pa.array(map(_decode, texts.filter(encoded).to_numpy(zero_copy_only=False)), pa.binary())
         parts = pc.replace_with_mask(texts, encoded, decoded)
