@@ -95,7 +95,8 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes:
     shortened = F.expr(rf"IF(runs IS NULL, doc.text, array_join(flatten({gaps}), '\n'))")
     return (
         keyed(docs.drop("deleted_runs"))
-        .join(runs, DOCUMENT_KEY, "left")
+        # The runs grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+        .join(runs.hint("shuffle_hash"), DOCUMENT_KEY, "left")
         .selectExpr("doc", "runs", f"IF(runs IS NULL, NULL, {_LINES.format('doc.text')}) AS lines")
         .select("doc", "runs", shortened.alias("shortened"))
         .select(F.col("doc").withField("text", F.col("shortened")).alias("doc"), "runs")
