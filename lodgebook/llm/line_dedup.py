@@ -19,6 +19,7 @@ MIN_LINES = 2
 MIN_BYTES = 100
 
 _LINES = r"split({}, '\n')"
+_RUN_COLUMNS = ["first_line", "last_line", "n_lines", "n_bytes", "source_doc_id", "source_line"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int =
         .selectExpr("*", "length AS n_lines", "bytes_so_far - skipped AS n_bytes")
         .where(f"n_lines >= {min_lines} OR n_bytes >= {min_bytes}")
         .join(lines.selectExpr("at AS source", "doc_id AS source_doc_id", "line AS source_line"), "source")
-        .select("doc_id", *DOCUMENT_KEY, "first_line", "last_line", "n_lines", "n_bytes", "source_doc_id", "source_line")
+        .select("doc_id", *DOCUMENT_KEY, *_RUN_COLUMNS)
     )
 
 

@@ -1,7 +1,7 @@
 """A suffix array over many sequences, its longest common prefixes, and the repeats that they reveal.
 
-The sequences lie end to end. The input has a row per symbol: its position ``at``, gapless from 0; the ``symbol``, of any
-orderable type; and ``begin`` and ``end``, the half-open range of its sequence. A suffix stops where its sequence ends.
+The sequences lie end to end. The input has a row per symbol: its position ``at``, gapless from 0; the ``symbol``, of
+any orderable type; and ``begin`` and ``end``, the half-open range of its sequence. A suffix stops with its sequence.
 """
 
 from __future__ import annotations
