@@ -56,13 +56,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_session_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new, random name inside ``parent``. It alone is removed when the application ends."""
-    path = f"{parent}/lodgebook-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class SessionFolder:
+    """A folder made under a new, random name inside ``parent``. It alone is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/lodgebook-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now rather than at the end."""
+        self._file_system.delete(self._location, True)
 
 
 def load_partitioned(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:

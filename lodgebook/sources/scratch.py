@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,9 @@ from lodgebook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders of the tables staged so far within the innermost ``stage_outcome``.
+_STEPS: ContextVar[list[files.SessionFolder]] = ContextVar("staged_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on storage that all executors share")
-        folder = files.make_session_folder(spark, f"file:{tempfile.gettempdir()}")
+        folder = files.SessionFolder(spark, f"file:{tempfile.gettempdir()}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -26,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It lasts as long as the application."""
-    return files.make_session_folder(spark, shared_folder(spark))
+    return files.SessionFolder(spark, shared_folder(spark)).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -41,6 +46,25 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table lets each user read only some columns, and tells joins its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = files.SessionFolder(spark, shared_folder(spark))
+    _STEPS.get([]).append(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_outcome(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Stage what ``compute`` returns, and free the space of the tables that it staged on the way there.
+
+    A job of many steps then needs room for one step's work at a time. ``compute`` must let no other DataFrame out.
+    """
+    steps: list[files.SessionFolder] = []
+    outer = _STEPS.set(steps)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _STEPS.reset(outer)
+    outcome = stage(rows)
+    for folder in steps:
+        folder.release()
+    return outcome
