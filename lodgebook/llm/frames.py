@@ -8,6 +8,7 @@ from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,3 +90,57 @@ def running_totals(rows: DataFrame, name: str, order: Sequence[str], group: str
         totals[last.grp] = totals.get(last.grp, 0) + last.total
     carries = lookup_table(rows.sparkSession, carried, ["part", "grp", "carry"])
     return summed.join(carries, ["part", "grp"], "left").selectExpr("row.*", f"before + coalesce(carry, 0) AS {name}")
+
+
+def _changes(keys: pa.Table) -> np.ndarray:
+    """Whether each row after the first differs from the one before it."""
+    return np.any([pc.not_equal(column[1:], column[:-1]).to_numpy() for column in keys.flatten().columns], axis=0)
+
+
+def _starts_within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add where in the range each row's group and tie start, and to its first and last rows the ``n_rows`` so far."""
+    previous, n_rows, open_starts = None, 0, {"group_start": 0, "tie_start": 0}
+    for batch, following in pairwise(chain(filter(len, batches), [None])):
+        neighbours = pa.Table.from_batches([batch[:1] if previous is None else previous, batch])
+        places = np.arange(n_rows, n_rows + len(batch))
+        previous, n_rows = batch[-1:], n_rows + len(batch)
+        for name, keys in zip(open_starts, (["grp"], ["grp", "key"])):
+            starts = np.maximum.accumulate(np.where(_changes(neighbours.select(keys)), places, open_starts[name]))
+            batch, open_starts[name] = batch.append_column(name, pa.array(starts)), starts[-1]
+        is_inner = places > 0
+        is_inner[-1] &= following is not None
+        yield batch.append_column("n_rows", pa.array(places + 1, mask=is_inner))
+
+
+def ranks_within(rows: DataFrame, name: str, group: str, key: str, spread: str) -> DataFrame:
+    """Add the column ``name``: the number of rows of the same ``group`` that have a smaller ``key``.
+
+    All three are SQL. Groups are integers, keys are plain values or structs of such, and neither is null. It takes one
+    shuffle, into ranges that also go by ``spread``, so even a tie of most rows is dealt out to many tasks. Two rows per
+    range are collected to carry the counts across.
+    """
+    ranges = (
+        rows.selectExpr("struct(*) AS row", f"bigint({group}) AS grp", f"{key} AS key", f"{spread} AS spread")
+        .repartitionByRange("grp", "key", "spread")
+        .sortWithinPartitions("grp", "key", "spread")
+        .selectExpr("row", "grp", "key", "bigint(spark_partition_id()) AS part")
+    )
+    added = (f"bigint(NULL) AS {column}" for column in ("group_start", "tie_start", "n_rows"))
+    started = ranges.mapInArrow(_starts_within_range, ranges.selectExpr("*", *added).schema)
+    edge = "IF(n_rows IS NULL, NULL, struct(n_rows, grp, key)) AS edge"
+    marked = stage(started.selectExpr("row", "part", "group_start", "tie_start", edge))
+
+    ends = marked.where("edge IS NOT NULL").select("part", "edge.*", "group_start", "tie_start").collect()
+    carried, last, in_group, in_tie = [], None, 0, 0
+    for part, its_ends in groupby(sorted(ends), key=lambda end: end.part):
+        first = next(its_ends)
+        if last is None or first.grp != last.grp:
+            in_group = in_tie = 0
+        elif first.key != last.key:
+            in_tie = 0
+        carried.append((part, in_group, in_tie))
+        last = next(its_ends, first)
+        in_group, in_tie = last.n_rows - (last.group_start or -in_group), last.n_rows - (last.tie_start or -in_tie)
+    carries = lookup_table(rows.sparkSession, carried, ["part", "in_group", "in_tie"])
+    rank = "IF(tie_start = 0, -in_tie, tie_start) - IF(group_start = 0, -in_group, group_start)"
+    return marked.join(carries, "part").selectExpr("row.*", f"{rank} AS {name}")

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lodgebook.llm import batches
-from lodgebook.llm.frames import running_totals
+from lodgebook.llm.frames import ranks_within, running_totals
 
 
 def test_running_totals_carry_a_hot_group_across_batches_and_ranges(spark, fragment):
@@ -23,6 +23,19 @@ def test_running_totals_carry_a_hot_group_across_batches_and_ranges(spark, fragm
     assert len(summed.inputFiles()) == 8
 
 
+def test_ranks_spread_a_hot_tie_over_ranges(spark, fragment):
+    fragment()
+    tied = [(1, "m", 0)] * 400
+    others = [(number % 3, "amz"[number % 7 % 3], number % 2) for number in range(200)]
+    rows = [(place, *row) for place, row in enumerate(tied + others)]
+    expected = {row[0]: sum(other[1] == row[1] and other[2:] < row[2:] for other in rows) for row in rows}
+
+    given_rows = spark.createDataFrame(rows, "place int, grp int, key string, part int")
+    ranked = ranks_within(given_rows, "rank", group="grp", key="struct(key, part)", spread="place")
+    assert {row.place: row.rank for row in ranked.collect()} == expected
+    assert max(spark.read.parquet(file).count() for file in ranked.inputFiles()) < 150
+
+
 @given(st.lists(st.integers(0, 30)), st.integers(1, 20))
 def test_spans_cover_all_items_within_the_limit(sizes, limit):
     parts = [sizes[span] for span in batches.spans(np.array(sizes, int), limit)]
