@@ -1,7 +1,8 @@
 """A suffix array over many sequences, its longest common prefixes, and the repeats that they reveal.
 
-The sequences lie end to end. The input has a row per symbol: its position ``at``, gapless from 0; the ``symbol``, of
-any orderable type; and ``begin`` and ``end``, the half-open range of its sequence. A suffix stops with its sequence.
+The sequences lie end to end. The input has a row per symbol: its position ``at``, gapless from 0; the ``symbol``, a
+plain value or a struct of such, never null; and ``begin`` and ``end``, the half-open range of its sequence. A suffix
+stops with its sequence.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lodgebook.llm.frames import running_totals
+from lodgebook.llm.frames import ranks_within
 from lodgebook.operators.grouping import aggregate
-from lodgebook.sources.scratch import stage
+from lodgebook.sources.scratch import stage, stage_outcome
 
 _RANK = "element_at(ranks, -1)"
 _ENTRY_COLUMNS = ["rank", "head", "at", "lcp", "length", "source"]
@@ -25,15 +26,26 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _refine(suffixes: DataFrame) -> DataFrame:
-    """Split each class of equal ``rank`` by the key ``following``, and append the new rank to ``ranks``.
+def _refine(suffixes: DataFrame, rank: str, following: str) -> DataFrame:
+    """Split each class of equal ``rank`` by the key ``following``, both SQL, and append the new rank to ``ranks``.
 
-    Only the sizes of the new classes are sorted, so a class may hold any share of all suffixes.
+    Positions spread a class over tasks, so it may hold any share of all suffixes.
     """
-    sizes = aggregate(suffixes, ["rank", "following"], size="count(*)")
-    shifts = running_totals(sizes, "shift", ["following"], group="rank", weight="size")
-    refined = suffixes.join(shifts, ["rank", "following"])
-    return refined.selectExpr("at", "begin", "end", "array_append(ranks, rank + shift) AS ranks")
+    refined = ranks_within(suffixes, "shift", group=rank, key=following, spread="at")
+    return refined.selectExpr("at", "begin", "end", f"array_append(ranks, {rank} + shift) AS ranks")
+
+
+def _double_prefixes(symbols: DataFrame) -> DataFrame:
+    """Each doubling takes two shuffles: one pairs the ranks within each sequence, and one sorts the pairs."""
+    longest = symbols.selectExpr("coalesce(max(end - begin), 0)").first()[0]
+    unsorted = symbols.selectExpr("at", "begin", "end", "symbol", "CAST(array() AS array<bigint>) AS ranks")
+    working, finished, span = _refine(unsorted, "0L", "symbol"), [], 1
+    while span < longest:
+        finished.append(working.where(f"end - begin < {span}"))
+        following = f"lead({_RANK}, {span}, -1) OVER (PARTITION BY begin ORDER BY at)"
+        working = _refine(working.where(f"end - begin >= {span}"), _RANK, following)
+        span *= 2
+    return _union([working, *finished]).selectExpr("at", "end", f"{_RANK} AS rank", "ranks").hint("rebalance")
 
 
 def sort_suffixes(symbols: DataFrame) -> DataFrame:
@@ -43,19 +55,7 @@ def sort_suffixes(symbols: DataFrame) -> DataFrame:
     ``ranks[k]`` is the same for the first ``2 ** k`` symbols alone. Refining one class moves no other (Larsson and
     Sadakane, 2007), so sequences drop out as soon as the sorted prefixes are longer than they.
     """
-    longest = symbols.selectExpr("coalesce(max(end - begin), 0)").first()[0]
-    unsorted = symbols.selectExpr(
-        "at", "begin", "end", "CAST(array() AS array<bigint>) AS ranks", "0L AS rank", "symbol AS following"
-    )
-    working, finished, span = _refine(unsorted), [], 1
-    while span < longest:
-        following = f"lead({_RANK}, {span}, -1) OVER (PARTITION BY begin ORDER BY at)"
-        paired = stage(working.selectExpr("*", f"{_RANK} AS rank", f"{following} AS following"))
-        settled = paired.where(f"end - at < {span}").select(*working.columns)
-        finished.append(settled.where(f"end - begin < {2 * span}"))
-        working = _refine(paired.where(f"end - at >= {span}")).unionByName(settled.where(f"end - begin >= {2 * span}"))
-        span *= 2
-    return stage(_union([working, *finished]).selectExpr("at", "end", f"{_RANK} AS rank", "ranks").hint("rebalance"))
+    return stage_outcome(_double_prefixes, symbols)
 
 
 def _extend(pairs: DataFrame) -> DataFrame:
