@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgebook.llm.frames import DOCUMENT_KEY, DOCUMENT_KEY_SQL, keyed, running_totals
 from lodgebook.llm.suffix_array import maximal_repeats
 from lodgebook.operators.grouping import aggregate, join_groups
-from lodgebook.sources.scratch import stage
+from lodgebook.sources.scratch import stage, stage_outcome
 
 MIN_LINES = 2
 MIN_BYTES = 100
@@ -62,6 +62,19 @@ def _sequences(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     )
 
 
+def _runs(lines: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """The maximal repeats of the sequences that are long enough, with their documents and line numbers."""
+    firsts = lines.selectExpr("at", "doc_id", *DOCUMENT_KEY, "line AS first_line", "bytes_so_far - n_bytes AS skipped")
+    return (
+        stage_outcome(maximal_repeats, lines)
+        .selectExpr("*", "at + length - 1 AS last")
+        .join(lines.selectExpr("at AS last", "line AS last_line", "bytes_so_far"), "last")
+        .join(firsts, "at")
+        .selectExpr("*", "length AS n_lines", "bytes_so_far - skipped AS n_bytes")
+        .where(f"n_lines >= {min_lines} OR n_bytes >= {min_bytes}")
+    )
+
+
 def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The maximal runs of lines that repeat an earlier run, and have ``min_lines`` lines or ``min_bytes`` bytes.
 
@@ -70,16 +83,13 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int =
     copy may lie in the same document. Runs may overlap, but none holds another.
     """
     lines = _sequences(_lines(docs), min_lines, min_bytes)
-    firsts = lines.selectExpr("at", "doc_id", *DOCUMENT_KEY, "line AS first_line", "bytes_so_far - n_bytes AS skipped")
-    return (
-        stage(maximal_repeats(lines).selectExpr("*", "at + length - 1 AS last"))
-        .join(firsts, "at")
-        .join(lines.selectExpr("at AS last", "line AS last_line", "bytes_so_far"), "last")
-        .selectExpr("*", "length AS n_lines", "bytes_so_far - skipped AS n_bytes")
-        .where(f"n_lines >= {min_lines} OR n_bytes >= {min_bytes}")
-        .join(lines.selectExpr("at AS source", "doc_id AS source_doc_id", "line AS source_line"), "source")
-        .select("doc_id", *DOCUMENT_KEY, *_RUN_COLUMNS)
-    )
+    sources = lines.selectExpr("at AS source", "doc_id AS source_doc_id", "line AS source_line")
+    return _runs(lines, min_lines, min_bytes).join(sources, "source").select("doc_id", *DOCUMENT_KEY, *_RUN_COLUMNS)
+
+
+def _runs_by_document(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    found = _runs(_sequences(_lines(docs), min_lines, min_bytes), min_lines, min_bytes)
+    return aggregate(found, DOCUMENT_KEY, runs="sort_array(collect_list(struct(first_line, last_line)))")
 
 
 def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -89,8 +99,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes:
     ``first_line`` and ``last_line`` of each run; all other columns are kept. A text without runs stays exactly as it
     was, also if null, and one that loses all lines becomes empty. An empty table gives an empty result.
     """
-    found = repeated_runs(docs, min_lines, min_bytes)
-    runs = stage(aggregate(found, DOCUMENT_KEY, runs="sort_array(collect_list(struct(first_line, last_line)))"))
+    runs = stage_outcome(_runs_by_document, docs, min_lines, min_bytes)
     start, stop = "coalesce(get(runs, i - 1).last_line + 1, 0)", "coalesce(get(runs, i).first_line, size(lines))"
     gaps = f"transform(sequence(0, size(runs)), i -> slice(lines, {start} + 1, greatest({stop} - {start}, 0)))"
     shortened = F.expr(rf"IF(runs IS NULL, doc.text, array_join(flatten({gaps}), '\n'))")
