@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgebook.llm import line_dedup, quality, queries, simhash
-from lodgebook.sources.scratch import stage
+from lodgebook.sources.scratch import stage_outcome
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet to shared storage and reread."""
+    """Apply all stages to the table ``documents``. Each result is written as Parquet to shared storage and reread.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = queries.read_table(spark, sf_dir)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = stage_outcome(apply, spark, docs, sf_dir)
     return docs
