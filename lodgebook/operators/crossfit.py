@@ -7,6 +7,7 @@ the rows once per fold, and an iterative solver many times more.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from lodgebook.functions.text import columns
+from lodgebook.functions.text import columns, literal
 from lodgebook.operators.grouping import aggregate
 
 # Weights are pulled towards zero as if by so many extra rows in which features say nothing.
@@ -101,23 +102,43 @@ def discriminant(moments: np.ndarray) -> np.ndarray:
     return prior + score * (mean_one - mean_zero) / max(within / n_rows, 1e-4)
 
 
+@dataclass(frozen=True)
+class FoldModels:
+    """For each fold, the intercept and ``weights`` of a model that has seen none of its rows."""
+
+    features: Features
+    weights: np.ndarray
+
+    def score(self, rows: DataFrame, model: str = "fold") -> DataFrame:
+        """Add ``model``, given as SQL that may explode to several, and the row's ``score`` under it.
+
+        The weights are looked up rather than written into the sum, so all models share one short expression.
+        """
+        numbers, bit_sets = self.features.arrays()
+        values = [f"numbers[{pos}]" for pos in range(len(self.features.numbers) + 1)]
+        for pos in range(len(self.features.bit_sets)):
+            values += [f"double(getbit(bit_sets[{pos}], {bit}))" for bit in range(64)]
+        used = np.flatnonzero(self.weights.any(axis=0))
+        table = literal(json.dumps(self.weights[:, used].tolist()))
+        score = _total([f"weights[{place}] * {values[pos]}" for place, pos in enumerate(used)])
+        return (
+            rows.withColumns({"numbers": numbers, "bit_sets": bit_sets})
+            .selectExpr("*", f"{model} AS model")
+            .selectExpr("*", f"from_json({table}, 'ARRAY<ARRAY<DOUBLE>>')[model] AS weights")
+            .selectExpr("* EXCEPT (numbers, bit_sets, weights)", f"{score} AS score")
+        )
+
+
+def _total(terms: Sequence[str]) -> str:
+    """SQL for a sum as a balanced tree, which stays shallow however many terms there are."""
+    half = len(terms) // 2
+    return f"({_total(terms[:half])} + {_total(terms[half:])})" if half else next(iter(terms), "0D")
+
+
 def cross_fit(
     rows: DataFrame, features: Features, target: str, n_folds: int, solve: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Fit a model for each ``fold`` on all other folds, and add ``scores``: each row's score under every model.
-
-    A row's held-out score is ``scores[fold]``. The rows are read once to fit and again to score.
-    """
+) -> FoldModels:
+    """Fit a model for each ``fold`` on all other folds. The rows are read once."""
     moments = fold_moments(rows, features, target, n_folds)
-    models = (solve(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(n_folds))
-    scores = ", ".join(_score(weights.tolist(), len(features.numbers) + 1) for weights in models)
-    numbers, bit_sets = features.arrays()
-    described = rows.withColumns({"numbers": numbers, "bit_sets": bit_sets})
-    return described.selectExpr("* EXCEPT (numbers, bit_sets)", f"array({scores}) AS scores")
-
-
-def _score(weights: list[float], n_numbers: int) -> str:
-    """SQL for the dot product of the weights with the columns ``numbers`` and ``bit_sets``."""
-    values = [f"numbers[{pos}]" for pos in range(n_numbers)]
-    values += [f"getbit(bit_sets[{pos // 64}], {pos % 64})" for pos in range(len(weights) - n_numbers)]
-    return " + ".join(f"{weight!r}D * {value}" for weight, value in zip(weights, values) if weight) or "0D"
+    weights = [solve(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(n_folds)]
+    return FoldModels(features, np.array(weights))

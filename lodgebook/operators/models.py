@@ -49,16 +49,13 @@ def predict_prices(history: DataFrame, n_folds: int) -> DataFrame:
     """
     facts = latest_with_flags(history, ["url"], ["place_alias", *_CARD_FACTS]).where("price > 0")
     listings = checkpoint(facts.selectExpr("*", f"{fold_of('url', n_folds)} AS fold"))
-    scored = cross_fit(listings, _card_features(history), "ln(price)", n_folds, ridge)
+    models = cross_fit(listings, _card_features(history), "ln(price)", n_folds, ridge)
     # Under each model, only the listings that it was fitted on may set the level of their place.
-    residuals = (
-        scored.selectExpr("*", "posexplode_outer(scores) AS (model, score)")
-        .where("model != fold")
-        .selectExpr("place_alias", "model AS fold", "ln(price) - score AS residual")
-    )
+    fitted = models.score(listings, f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
+    residuals = fitted.selectExpr("place_alias", "model AS fold", "ln(price) - score AS residual")
     place = ["place_alias", "fold"]
     levels = aggregate(residuals, place, level=f"sum(residual) / (count(*) + {_PLACE_PRIOR_LISTINGS})")
-    held_out = scored.selectExpr("url", "price", *place, "scores[fold] AS score")
+    held_out = models.score(listings).select("url", "price", *place, "score")
     prediction = "exp(least(greatest(score + coalesce(level, 0), -700), 700)) AS predicted_price"
     return join_groups(held_out, levels, place, "left").selectExpr("url", "place_alias", "price", "fold", prediction)
 
@@ -81,8 +78,8 @@ def predict_superhosts(history: DataFrame, n_folds: int) -> DataFrame:
     facts = latest_with_flags(history, ["url"], _CARD_FACTS, is_superhost=ANY_SUPERHOST_SEARCH)
     listings = checkpoint(facts.selectExpr("*", f"{fold_of('url', n_folds)} AS fold"))
     features = _card_features(history, _logarithm("price"))
-    scored = cross_fit(listings, features, "is_superhost", n_folds, discriminant)
-    return scored.selectExpr("url", "is_superhost", "fold", "1 / (1 + exp(-scores[fold])) AS probability")
+    scored = cross_fit(listings, features, "is_superhost", n_folds, discriminant).score(listings)
+    return scored.selectExpr("url", "is_superhost", "fold", "1 / (1 + exp(-score)) AS probability")
 
 
 def area_under_curve(predictions: DataFrame) -> DataFrame:
