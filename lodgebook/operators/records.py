@@ -13,7 +13,7 @@ from lodgebook.functions.facilities import flags, unknown_items
 from lodgebook.functions.text import line_items, literal, quoted
 from lodgebook.functions.times import capture_stamp
 from lodgebook.operators.grouping import named
-from lodgebook.schemas import FLAG_COLUMNS, record_types, require_columns
+from lodgebook.schemas import CARD_TEXT_COLUMNS, FLAG_COLUMNS, record_types, require_columns
 
 # What can be wrong with a card, and the raw string that each fault concerns.
 FAULT_SOURCES = {
@@ -112,20 +112,45 @@ def storable_records(
     return listing_records(cards, vocabulary, [*source, extra_items, "place_alias"], site)
 
 
-def with_faults(cards: DataFrame, vocabulary: Sequence[Facility]) -> DataFrame:
-    """Add ``reasons``: the array of all that is wrong with a card, empty for a sound one."""
-    offer = offer_fields()
+def _reasons(vocabulary: Sequence[Facility], home_type: str, no_rooms: str, price: str, rating: str, items: str) -> str:
+    """SQL for the faults of a card, from its raw strings and what was read from them."""
     tests = {
         "no_link": "href IS NULL",
         "no_title": "title_text IS NULL",
-        "bad_top_row": f"{card_text.home_type('top_row')} IS NULL",
-        "bad_room_info": f"room_text IS NULL OR {rooms.has_broken_token(rooms.room_tokens(line_items('room_text')))}",
-        "bad_price": f"{offer['price']} IS NULL",
-        "bad_rating": f"rating_text != {literal(card_text.UNRATED)} AND {offer['avg_rating']} IS NULL",
-        "unknown_facility": f"size({unknown_items(line_items('facility_text'), vocabulary)}) > 0",
+        "bad_top_row": f"{home_type} IS NULL",
+        "bad_room_info": no_rooms,
+        "bad_price": f"{price} IS NULL",
+        "bad_rating": f"rating_text != {literal(card_text.UNRATED)} AND {rating} IS NULL",
+        "unknown_facility": f"size({unknown_items(items, vocabulary)}) > 0",
     }
     found = ", ".join(f"IF({tests[reason]}, array('{reason}'), array())" for reason in FAULT_SOURCES)
-    return cards.selectExpr("*", f"concat({found}) AS reasons")
+    return f"concat({found}) AS reasons"
+
+
+def with_faults(cards: DataFrame, vocabulary: Sequence[Facility]) -> DataFrame:
+    """Add ``reasons``: the array of all that is wrong with a card, empty for a sound one."""
+    offer, home_type, items = offer_fields(), card_text.home_type("top_row"), line_items("facility_text")
+    no_rooms = f"room_text IS NULL OR {rooms.has_broken_token(rooms.room_tokens(line_items('room_text')))}"
+    return cards.selectExpr("*", _reasons(vocabulary, home_type, no_rooms, offer["price"], offer["avg_rating"], items))
+
+
+def checked_records(
+    cards: DataFrame, vocabulary: Sequence[Facility], source: Sequence[str], shown: Sequence[str], site: Site = SITE
+) -> DataFrame:
+    """``storable_records`` and their faults, from one reading of each card.
+
+    The column ``fault`` is null for a sound card, and else holds its ``shown`` columns, raw strings and ``reasons``.
+    """
+    card = f"struct({', '.join([*shown, *CARD_TEXT_COLUMNS])})"
+    evidence = f"struct({card} AS card, size(room_tokens) = 0 AS no_rooms, listed_items) AS fault"
+    reasons = _reasons(vocabulary, "record.type", "no_rooms", "record.price", "record.avg_rating", "listed_items")
+    return (
+        storable_records(cards, vocabulary, [*source, evidence], site)
+        # Flags may have any name, so the record is kept apart from the raw strings.
+        .selectExpr("struct(* EXCEPT (fault)) AS record", "fault.*", "fault.card.*")
+        .selectExpr("record", "card", reasons)
+        .selectExpr("record.*", "IF(size(reasons) > 0, struct(card.*, reasons), NULL) AS fault")
+    )
 
 
 def fault_rows(cards: DataFrame, keep: Sequence[str]) -> DataFrame:
