@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -13,10 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SIZE_PER_STEP = 2 << 20
+BLOCK_SIZE = 1 << 20
 MEMO_ENTRIES = 400_000
 TOKEN_ID = np.dtype("<i4")
 WHOLE_TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
 
+_WORD_END = re.compile(r"\S(?=[ \t-\r])")
+
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cover all items with slices whose sizes add up to less than ``limit``, not counting each one's first item."""
@@ -65,6 +69,31 @@ def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def join_lists(lists: pa.ListArray, sizes: np.ndarray) -> pa.ListArray:
+    """Runs of lists laid end to end, as one list each."""
+    return lists_of(lists.flatten(), sums_of(lists.value_lengths().to_numpy(), sizes))
+
+
+def _blocks_of(text: str, size: int) -> Iterator[str]:
+    start = 0
+    while word_end := _WORD_END.search(text, start + size - 1):
+        yield text[start : word_end.end()]
+        start = word_end.end()
+    yield text[start:]
+
+
+def in_blocks(texts: pa.Array, size: int = BLOCK_SIZE) -> tuple[list[pa.Array], np.ndarray]:
+    """Cut texts at the first word end after every ``size`` characters, where no token or word can be parted.
+
+    Returns all blocks in order, in at least one step of bounded size, and the number of blocks of each text. Working
+    step by step keeps the memory for a very long text near that of the text itself.
+    """
+    by_text = pa.array([list(_blocks_of(text, size)) for text in texts.to_pylist()], pa.list_(pa.large_string()))
+    blocks = by_text.flatten()
+    by_step = [blocks[some] for some in spans(pc.binary_length(blocks).to_numpy(), SIZE_PER_STEP + size)]
+    return by_step or [blocks], by_text.value_lengths().to_numpy()
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text: whatever stands between ASCII white space."""
     parts = pc.ascii_split_whitespace(texts)
@@ -94,7 +123,7 @@ class MemoisedEncoder(ABC):
         packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN_ID.itemsize
         ids = lists_of(np.frombuffer(b"".join(packed), np.int32), sizes).take(coded.indices)
-        return lists_of(ids.flatten(), sums_of(ids.value_lengths().to_numpy(), parts.value_lengths().to_numpy()))
+        return join_lists(ids, parts.value_lengths().to_numpy())
 
     def _look_up(self, distinct: list) -> list[bytes]:
         # Frequent parts tend to come early, so it is the younger half that makes room.

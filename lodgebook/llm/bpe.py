@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lodgebook.llm.batches import MemoisedEncoder, lists_of, map_texts, steps
+from lodgebook.llm.batches import BLOCK_SIZE, MemoisedEncoder, in_blocks, join_lists, lists_of, map_texts, steps
 from lodgebook.llm.frames import broadcast_object
 from lodgebook.llm.splitter import Splitter
 from lodgebook.llm.vocabulary import ByteLevelVocabulary
@@ -68,8 +68,9 @@ class Encoder(MemoisedEncoder):
         special = self._vocabulary.specials.get(part)
         return merge_piece(part, self._vocabulary) if special is None else [special]
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return self.encode(self._splitter.split(texts))
+    def __call__(self, texts: pa.Array, block_size: int = BLOCK_SIZE) -> pa.ListArray:
+        by_step, n_blocks = in_blocks(texts, block_size)
+        return join_lists(pa.concat_arrays([self.encode(self._splitter.split(blocks)) for blocks in by_step]), n_blocks)
 
 
 class Decoder:

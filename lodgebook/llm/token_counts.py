@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lodgebook.llm.batches import map_texts, offsets_of, places_within, sums_of
+from lodgebook.llm.batches import BLOCK_SIZE, in_blocks, map_texts, offsets_of, places_within, sums_of
 from lodgebook.llm.frames import broadcast_object
 from lodgebook.llm.splitter import Splitter, prefix_scan
 from lodgebook.llm.vocabulary import ByteLevelVocabulary
@@ -174,8 +174,13 @@ class TokenCounter:
         self._transducer = CountingTransducer(vocabulary)
         self._specials = pa.array(list(vocabulary.specials), pa.large_binary())
 
-    def count(self, texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
-        """The number of tokens in each text. Equal pieces run once."""
+    def count(self, texts: pa.Array, chunk_bytes: int = CHUNK_BYTES, block_size: int = BLOCK_SIZE) -> np.ndarray:
+        """The number of tokens in each text."""
+        by_step, n_blocks = in_blocks(texts, block_size)
+        return sums_of(np.concatenate([self._count_step(blocks, chunk_bytes) for blocks in by_step]), n_blocks)
+
+    def _count_step(self, texts: pa.Array, chunk_bytes: int) -> np.ndarray:
+        """Equal pieces run once."""
         pieces = self._splitter.split(texts)
         coded = pieces.flatten().dictionary_encode()
         counts = self._transducer.count(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), chunk_bytes)

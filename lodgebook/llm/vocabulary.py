@@ -33,6 +33,7 @@ def _require_plain_byte_level(spec: dict, path: str) -> None:
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in options)
         or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
+        or any(character.isspace() for token in spec["added_tokens"] for character in token["content"])
     )
     if unsupported:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

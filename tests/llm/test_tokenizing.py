@@ -27,10 +27,10 @@ def library_ids(texts):
     return [encoded.ids for encoded in LIBRARY.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
-def assert_as_library(texts, chunk_bytes=token_counts.CHUNK_BYTES):
+def assert_as_library(texts, chunk_bytes=token_counts.CHUNK_BYTES, block_size=batches.BLOCK_SIZE):
     expected = library_ids(texts)
-    assert ENCODER(pa.array(texts)).to_pylist() == expected
-    assert COUNTER.count(pa.array(texts), chunk_bytes).tolist() == list(map(len, expected))
+    assert ENCODER(pa.array(texts), block_size).to_pylist() == expected
+    assert COUNTER.count(pa.array(texts), chunk_bytes, block_size).tolist() == list(map(len, expected))
 
 
 @settings(max_examples=500, deadline=None)
@@ -39,6 +39,19 @@ def test_any_text_under_any_chunk_size(texts, chunk_bytes):
     assert_as_library(texts, chunk_bytes)
 
 
+@settings(max_examples=500, deadline=None)
+@given(TEXTS, st.integers(1, 9))
+def test_any_text_under_any_block_size(texts, block_size):
+    assert_as_library(texts, block_size=block_size)
+
+
+def test_a_very_long_text_is_taken_whole_in_steps_of_bounded_size():
+    texts = ["", prose(1, n_lines=100) * 1500, "end"]
+    by_step, n_blocks = batches.in_blocks(pa.array(texts))
+    assert max(blocks.nbytes for blocks in by_step) < len(texts[1]) / 2
+    assert list(map("".join, batches.lists_of(pa.concat_arrays(by_step), n_blocks).to_pylist())) == texts
+
+
 def test_characters_from_all_over_unicode():
     characters = [chr(point) for point in range(0, sys.maxunicode, 23) if not 0xD800 <= point < 0xE000]
     assert_as_library([f"a{character}1{character}  {character}'s" for character in characters])
