@@ -11,7 +11,8 @@ distance of 4 the halves have the thresholds 2 and 1, and a fingerprint makes ab
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import combinations, repeat
 from operator import xor
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgebook.llm.batches import WHOLE_TEXT, places_within, spans, steps
+from lodgebook.llm.batches import BLOCK_SIZE, WHOLE_TEXT, places_within, spans, steps
 from lodgebook.llm.frames import DOCUMENT_KEY, DOCUMENT_KEY_SQL, keyed, lookup_table
 from lodgebook.operators.components import connected_components, lowest_connected
 from lodgebook.operators.grouping import aggregate, join_groups
@@ -38,15 +39,32 @@ _COVERING_RADIUS = 1
 _LARGEST_DISTANCE = 7
 _CROWD_SAMPLE = 32
 _COMPARISONS_PER_STEP = 1 << 19
+_WHITE_SPACE = re.compile(rb"\s")
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+def _shingles(text: bytes, shingle_words: int, block_size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, a block at a time. The last words of each block are carried into the next."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + block_size)
+        stop = gap.end() if gap else len(text)
+        words = words[max(len(words) - shingle_words + 1, 0) :] + text[start:stop].lower().split()
+        start = stop
+        if len(words) >= shingle_words:
+            is_short = False
+            yield zip(*(words[first:] for first in range(shingle_words)))
+    if is_short and words:
+        yield [words]
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS, block_size: int = BLOCK_SIZE) -> int:
     """The bits, as a signed integer, that are set in over half of the hashes of a text's shingles."""
-    words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(ones > len(hashes) // 2).tobytes(), "little", signed=True)
+    ones, n_hashes = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words, block_size):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_hashes += len(hashes)
+    return int.from_bytes(np.packbits(ones > n_hashes // 2).tobytes(), "little", signed=True)
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

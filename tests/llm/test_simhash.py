@@ -3,6 +3,8 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
 from lodgebook.llm import queries, simhash
 from tests.llm.corpus import bag, classes_of, frame, least_ids, prose
@@ -49,6 +51,11 @@ def test_no_link_is_missed_or_invented_also_at_crowded_anchors(spark, settings,
     assert found == least_ids(values, plain_classes(values, distance))
 
 
+@given(st.text("aBé\xa0\x1c  \n\x0b", max_size=40), st.integers(0, 12))
+def test_a_fingerprint_does_not_depend_on_where_blocks_end(text, block_size):
+    assert simhash.fingerprint(text.encode(), block_size=block_size) % 2**64 == plain_fingerprint(text)
+
+
 def test_the_anchors_cover_every_word_exactly_once():
     homes = [syndrome for half, syndrome, _, is_visitor in simhash.anchor_offsets(4) if half == 0 and not is_visitor]
     assert sorted(homes) == list(range(32))
