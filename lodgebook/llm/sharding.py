@@ -13,12 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgebook.llm.frames import lookup_table, running_totals
 from lodgebook.operators.grouping import aggregate, join_groups
 from lodgebook.sources.scratch import stage
 
 RECORD_OVERHEAD = 8
+SLOTS_PER_FILE = 100_000
 MAX_LOTS = 1 << 18
 _WORTH_LEVELS = 8
 _LEAST_PROGRESS = 0.01
@@ -187,7 +189,8 @@ def shard_documents(
         f"struct({', '.join(carry) or 'doc_id'}) AS doc",
         "monotonically_increasing_id() AS serial",
     )
-    rows = running_totals(stage(described), "node", ["doc_id", "digest", "serial"])
+    staged = stage(described)
+    rows = running_totals(staged.drop("doc"), "node", ["doc_id", "digest", "serial"])
     originals = aggregate(rows, ["digest"], dst="min(node)", n="count(*)").where("n > 1")
     edges = join_groups(rows, originals, ["digest"]).selectExpr("node AS src", "dst")
     if links is not None:
@@ -196,5 +199,19 @@ def shard_documents(
         edges = edges.union(join_groups(given, firsts.toDF("dst", "dst_node"), ["dst"]).select("src_node", "dst_node"))
 
     placed = partition_graph(rows, edges, n_shards).select("node", "shard")
-    slotted = running_totals(placed, "slot", ["node"], group="shard")
-    return rows.join(slotted, "node").select("doc_id", "size", "shard", "slot", "doc")
+    slotted = running_totals(placed, "slot", ["node"], group="shard").join(rows.select("node", "serial"), "node")
+    # What is carried may be whole texts. It is shuffled here alone, and hashing the slots spares it a sort.
+    return staged.join(slotted.hint("shuffle_hash"), "serial").select("doc_id", "size", "shard", "slot", "doc")
+
+
+def write_shards(
+    docs: DataFrame, folder: str, n_shards: int, links: DataFrame | None = None, slots_per_file: int = SLOTS_PER_FILE
+) -> None:
+    """Write the rows to their shards of ``shard_documents``, as Parquet under ``shard=…`` in a folder that is new.
+
+    All columns are kept; ``shard`` and ``slot`` replace those of the same names. A shard is dealt out to tasks in runs
+    of ``slots_per_file`` slots, and each file is in slot order. An empty table leaves a folder without shards.
+    """
+    placed = shard_documents(docs.drop("shard", "slot"), n_shards, links, carry=["*"]).select("doc.*", "shard", "slot")
+    runs = placed.repartition("shard", F.expr(f"slot DIV {slots_per_file}")).sortWithinPartitions("shard", "slot")
+    runs.write.option("maxRecordsPerFile", slots_per_file).parquet(folder, partitionBy="shard")

@@ -3,12 +3,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lodgebook.llm import queries, sharding
 from lodgebook.llm.sharding import Lot
-from tests.llm.corpus import bag, frame
+from tests.llm.corpus import ODD_ROWS, bag, frame
 
 
 def loads_of(rows) -> Counter:
@@ -62,6 +64,19 @@ def test_communities_are_gathered_though_all_shards_are_full(spark):
     assert sum(shard[one] != shard[other] for one, other in links) < 0.15 * len(links)
 
 
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+def test_written_shards_hold_every_row_whole_and_in_slot_order(spark, tmp_path, rows):
+    docs = frame(spark, rows)
+    sharding.write_shards(docs, f"{tmp_path}/shards", 3, slots_per_file=4)
+    kept = docs.drop("shard", "slot")
+    written = spark.read.schema(kept.selectExpr("*", "0L AS slot", "0 AS shard").schema).parquet(f"{tmp_path}/shards")
+    assert bag(written.drop("shard", "slot").collect()) == bag(kept.collect())
+    assert set(loads_of(written.selectExpr("shard", "slot", "1 AS size").collect())) <= {0, 1, 2}
+    for file in tmp_path.glob("shards/shard=*/*.parquet"):
+        slots = pq.read_table(file, columns=["slot"])["slot"].to_pylist()
+        assert len(slots) <= 4 and slots == sorted(slots)
+
+
 def test_many_shards_take_what_they_have_room_for(spark):
     rows = [(doc_id, f"{doc_id // 2 if doc_id < 600 else doc_id:08}") for doc_id in range(3000)]
     placed = sharding.shard_documents(frame(spark, rows), 300, carry=["text"]).collect()
