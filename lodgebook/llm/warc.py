@@ -12,7 +12,8 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -111,14 +112,20 @@ def parse_record(record: bytes) -> dict[str, object]:
     }
 
 
-def unpack_records(archive: bytes | memoryview) -> Iterator[bytes]:
-    """The records of one file. A frame that is cut off or fails its checksum is an error."""
-    (marker, size), start = struct.unpack_from(_FRAME_HEADER, archive), struct.calcsize(_FRAME_HEADER)
-    position = start + size if marker == DICTIONARY_FRAME else 0
-    dictionary = bytes(archive[start:position])
+def _read_dictionary(archive: pa.NativeFile) -> tuple[zstandard.ZstdDecompressor, int]:
+    """What decompresses the records of a file that has just been opened, and where the first of them begins."""
+    marker, size = struct.unpack(_FRAME_HEADER, archive.read(struct.calcsize(_FRAME_HEADER)))
+    if marker != DICTIONARY_FRAME:
+        return zstandard.ZstdDecompressor(), 0
+    dictionary = archive.read(size)
     if dictionary.startswith(zstandard.FRAME_HEADER):
         dictionary = zstandard.decompress(dictionary)
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary) if dictionary else None), archive.tell()
+
+
+def unpack_records(archive: bytes | memoryview) -> Iterator[bytes]:
+    """The records of one file. A frame that is cut off or fails its checksum is an error."""
+    decompressor, position = _read_dictionary(pa.BufferReader(archive))
     while position < len(archive):
         frame, parts = decompressor.decompressobj(), []
         while not frame.eof:
@@ -212,18 +219,22 @@ def write_archives(
     return index
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parsed(records: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
-    for archive in (content for batch in batches for content in batch["content"]):
-        for record in unpack_records(memoryview(archive.as_buffer())):
-            held.append(parse_record(record))
-            n_bytes += len(record)
-            if n_bytes >= SIZE_PER_STEP:
-                yield pa.RecordBatch.from_pylist(held, _RECORDS)
-                held, n_bytes = [], 0
+    for record in records:
+        held.append(parse_record(record))
+        n_bytes += len(record)
+        if n_bytes >= SIZE_PER_STEP:
+            yield pa.RecordBatch.from_pylist(held, _RECORDS)
+            held, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(held, _RECORDS)
 
 
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    archives = (memoryview(content.as_buffer()) for batch in batches for content in batch["content"])
+    return _parsed(chain.from_iterable(map(unpack_records, archives)))
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the finished files in a folder; none if it is missing. A task holds whole files.
 
@@ -236,6 +247,28 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives.select("content").mapInArrow(_read_files, _RECORDS_SQL)
 
 
+def _fetch_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[bytes]:
+    file_system, path = files.for_tasks(folder)
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    for name, its_entries in groupby(entries, itemgetter("file")):
+        with file_system.open_input_file(f"{path}/{name}") as archive:
+            decompressor, _ = _read_dictionary(archive)
+            for entry in its_entries:
+                yield decompressor.decompress(archive.read_at(entry["length"], entry["offset"]))
+
+
+def look_up(index: DataFrame, folder: str) -> DataFrame:
+    """The records that some rows of the index of ``write_archives`` point to, as ``read_archives`` gives them.
+
+    Only their own frames and their files' dictionaries are read. A repeated row gives its record again, and one with a
+    null ``file``, ``offset`` or ``length`` gives none. Other columns are ignored.
+    """
+    folder = files.qualified(index.sparkSession, folder)
+    entries = index.select("file", "offset", "length").dropna().hint("rebalance", "file")
+    in_order = entries.sortWithinPartitions("file", "offset")
+    return in_order.mapInArrow(lambda batches: _parsed(_fetch_records(batches, folder)), _RECORDS_SQL)
+
+
 def resolve_revisits(records: DataFrame, **of_payload: str) -> DataFrame:
     """``page_id``, ``url`` and ``record_type`` of each record, and named SQL expressions of its full ``payload``.
 

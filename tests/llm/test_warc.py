@@ -68,6 +68,22 @@ def test_each_record_can_be_read_alone_with_its_files_dictionary(archives, pages
     assert sum(entry.length for entry in index) < 0.8 * without_dictionary
 
 
+def test_records_are_looked_up_without_reading_their_neighbours(spark, archives, pages, tmp_path):
+    (folder, index), payloads = archives, {page_id: html.encode() for page_id, _, html in pages}
+    wanted, copies = index[::7], {entry.file: bytearray((folder / entry.file).read_bytes()) for entry in index}
+    for entry in set(index).difference(wanted):
+        # All other records are corrupted on purpose.
+        copies[entry.file][entry.offset : entry.offset + entry.length] = bytes(entry.length)
+    for name, data in copies.items():
+        (tmp_path / name).write_bytes(data)
+
+    schema = "file string, page_id bigint, offset bigint, length bigint"
+    entries = spark.createDataFrame([*wanted, wanted[0], (None, 1, None, None)], schema)
+    found = warc.look_up(entries, str(tmp_path)).select("page_id", "payload")
+    assert bag(found.collect()) == bag((entry.page_id, payloads[entry.page_id]) for entry in [*wanted, wanted[0]])
+    assert warc.look_up(entries.limit(0), str(tmp_path)).isEmpty()
+
+
 def test_files_of_lost_attempts_are_not_read(spark, archives, tmp_path):
     folder, index = archives
     data = (folder / index[0].file).read_bytes()
