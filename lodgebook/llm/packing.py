@@ -11,6 +11,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -152,46 +153,72 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
         yield chosen, n_bins
 
 
-_PLACE_COLUMNS = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
+class _Place(NamedTuple):
+    """A range of the pieces of one length. They go, ``copies`` at a time, into sequences that follow each other."""
 
+    length: int
+    first_rank: int
+    end_rank: int
+    copies: int
+    first_sequence: int
+    first_offset: int
 
-def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """The plan as ranges of the pieces of each length, with where each range goes."""
+
+def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[_Place]:
     placed, first_sequence = Counter(), 0
     for chosen, n_bins in plan_bins(histogram, capacity):
         offset = 0
         for length, copies in sorted(chosen.items(), reverse=True):
-            yield length, placed[length], placed[length] + copies * n_bins, copies, first_sequence, offset
+            yield _Place(length, placed[length], placed[length] + copies * n_bins, copies, first_sequence, offset)
             placed[length] += copies * n_bins
             offset += copies * length
         first_sequence += n_bins
 
 
+def _with_places(ranked: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    """Join each ``length`` and ``rank`` with the place that holds it.
+
+    A common length may fill up thousands of different bins. Its ranks are therefore cut into as many even slabs as it
+    has places, so that a piece meets about two places on average rather than all of its length.
+    """
+    places = list(_places(histogram, capacity))
+    widths = {length: -(-histogram[length] // n) for length, n in Counter(place.length for place in places).items()}
+    by_slab = [
+        (slab, *place)
+        for place in places
+        for slab in range(place.first_rank // widths[place.length], (place.end_rank - 1) // widths[place.length] + 1)
+    ]
+    return (
+        ranked.join(lookup_table(ranked.sparkSession, list(widths.items()), ["length", "width"]), "length")
+        .selectExpr("*", "rank DIV width AS slab")
+        .join(lookup_table(ranked.sparkSession, by_slab, ["slab", *_Place._fields]), ["length", "slab"])
+        .where("rank >= first_rank AND rank < end_rank")
+    )
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset``, such that the lengths in a sequence fit ``capacity``.
 
-    Both are gapless from 0, and replace columns of the same names; all other columns are kept. Pieces of equal length
-    take their places in the order of a hash of their values, and repeated rows get a place each. A ``length`` that is
-    null or outside 1 to ``capacity`` is a ``ValueError``. An empty table gives an empty result.
+    Both are gapless from 0, and replace columns of the same names; all other columns are kept, and shuffled once.
+    Pieces of equal length take their places in the order of a hash of their values, and repeated rows get a place each.
+    A ``length`` that is null or outside 1 to ``capacity`` is a ``ValueError``. An empty table gives an empty result.
     """
     own = pieces.drop("sequence_id", "offset")
     checked_length = f"IF(length BETWEEN 1 AND {capacity}, bigint(length), 0) AS length"
-    rows = stage(own.selectExpr("struct(*) AS piece", checked_length, "monotonically_increasing_id() AS serial"))
+    described = own.selectExpr("struct(*) AS piece", checked_length, "monotonically_increasing_id() AS serial")
+    rows = stage(described.selectExpr("*", "xxhash64(piece) AS draw"))
     histogram = dict(rows.groupBy("length").count().collect())
     if 0 in histogram:
         raise ValueError(f"{histogram[0]} pieces have no length between 1 and {capacity}")
 
-    places = lookup_table(pieces.sparkSession, list(_places(histogram, capacity)), _PLACE_COLUMNS)
-    ranked = running_totals(rows, "rank", ["xxhash64(piece)", "serial"], group="length")
-    return (
-        ranked.join(places, "length")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
-            "first_offset + (rank - first_rank) % copies * length AS offset",
-        )
+    ranked = running_totals(rows.select("length", "draw", "serial"), "rank", ["draw", "serial"], group="length")
+    placed = _with_places(ranked, histogram, capacity).selectExpr(
+        "serial",
+        "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
+        "first_offset + (rank - first_rank) % copies * length AS offset",
     )
+    # Hashing the places spares the token ids a sort.
+    return rows.join(placed.hint("shuffle_hash"), "serial").select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

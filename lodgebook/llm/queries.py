@@ -55,15 +55,15 @@ def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes in the training sequences, with a checksum in place of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of token ``ids`` that fit a training sequence, each with a checksum of them."""
     pieces = packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
+    return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_table(spark, tables_dir))
+    """Where each piece of each document goes in the training sequences, with the checksum in place of its ids."""
+    return packing.pack(training_pieces(read_table(spark, tables_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def pseudo_likelihood_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

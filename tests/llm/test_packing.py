@@ -82,6 +82,13 @@ def test_one_repeated_piece_may_be_most_of_the_table(spark, settings):
     assert sequence_lengths(packing.pack(pieces, 10).collect()) == [10] * 300
 
 
+def test_one_common_length_may_fill_up_many_different_bins(spark):
+    lengths = [*range(51, 100), *[1] * sum(range(50)), *[1] * 700]
+    packed = packing.pack(spark.createDataFrame(enumerate(lengths), "serial int, length int"), 100).collect()
+    assert sorted(piece[:2] for piece in packed) == list(enumerate(lengths))
+    assert sequence_lengths(packed) == [100] * 56
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_pieces_that_cannot_be_packed_are_an_error(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
