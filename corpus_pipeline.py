@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgebook.llm import line_dedup, quality, queries, simhash
+from lodgebook.llm import line_dedup, packing, quality, queries, simhash
 from lodgebook.sources.scratch import stage_outcome
 
 
@@ -39,8 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null or empty text is its end marker alone."""
-    return queries.packing_plan(docs)
+    """Place every piece of every row in a training sequence. ``packing.sequences`` joins the pieces' token ``ids``.
+
+    A null or empty text is its end marker alone, repeated rows get a place each, and other columns are ignored.
+    """
+    return packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
