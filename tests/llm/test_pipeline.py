@@ -1,4 +1,9 @@
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from lodgebook.llm import queries
+from lodgebook.llm.vocabulary import tokenizer_file
 from lodgebook.sources.scratch import stage
 from tests.llm.corpus import frame, prose
 
@@ -29,9 +34,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert [row[:3] for row in distinct] == [*rows[:2], (3, prose(4), len(prose(4)))]
     assert {row.doc_id for row in packed} == {1, 2, 3}
 
+    library = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    expected = [token for row in distinct for token in (*library.encode(row.text, add_special_tokens=False).ids, 1)]
+    assert np.frombuffer(b"".join(piece.ids for piece in packed), "<u4").tolist() == expected
+
 
 def test_a_table_runs_through_to_pieces_of_most_of_its_documents(spark, corpus):
     rows, folder = corpus
     packed = corpus_pipeline.run(spark, folder)
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert 0.6 * len(rows) <= packed.where("piece = 0").count() <= 0.85 * len(rows)
