@@ -2,7 +2,8 @@
 
 Similarity is by rooms first and by facilities second. So listings are folded into *profiles* of equal rooms and flags,
 and profiles into *layouts* of equal rooms. A layout looks only at the nearest layouts that together hold enough
-listings. Their listings are packed into tiles, and a profile keeps just its best few from each tile.
+listings. Their listings are packed into tiles, and a profile keeps just its best few from each tile. Layouts find each
+other in the same way, so at neither level do all pairs become rows.
 """
 
 from __future__ import annotations
@@ -21,15 +22,29 @@ _ROOMS = ("bedrooms", "beds", "baths")
 _TILE_SIZE = 256
 
 
+def _layout_shortlists(layouts: DataFrame, n_wanted: int) -> DataFrame:
+    """Each layout with the ``n_wanted`` nearest ``other`` layouts, and their ties, from each bundle of its market."""
+    sizes = aggregate(layouts, _MARKET, n_bundles=f"ceil(count(*) / {_TILE_SIZE})")
+    dealt = join_groups(layouts, sizes, _MARKET).selectExpr("*", "pmod(xxhash64(rooms), n_bundles) AS bundle")
+    bundles = aggregate(dealt, [*_MARKET, "bundle"], members="collect_list(struct(rooms AS other, n, n_tiles))")
+    distance = " + ".join(f"abs(rooms.{name} - member.other.{name})" for name in _ROOMS)
+    by_distance = f"sort_array(transform(members, member -> struct({distance} AS room_distance, member AS member)))"
+    reach = f"near[least({n_wanted}, size(near)) - 1].room_distance"
+    return (
+        dealt.selectExpr(*_LAYOUT, "explode(sequence(0, n_bundles - 1)) AS bundle")
+        .transform(join_groups, bundles, [*_MARKET, "bundle"])
+        .selectExpr(*_LAYOUT, f"{by_distance} AS near")
+        .selectExpr(*_LAYOUT, f"inline(filter(near, each -> each.room_distance <= {reach}))")
+        .select(*_LAYOUT, "room_distance", "member.*")
+    )
+
+
 def _nearest_layouts(layouts: DataFrame, n_wanted: int) -> DataFrame:
     """One row per layout and each ``tile`` of the ``other`` layouts that it has to look at."""
-    distance = " + ".join(f"abs(rooms.{name} - other.{name})" for name in _ROOMS)
     by_distance = f"PARTITION BY {', '.join(_LAYOUT)} ORDER BY room_distance"
     nearer = f"sum(n) OVER ({by_distance}) - sum(n) OVER ({by_distance} RANGE CURRENT ROW)"
     return (
-        layouts.select(*_LAYOUT)
-        .join(layouts.withColumnRenamed("rooms", "other"), _MARKET)
-        .selectExpr("*", f"{distance} AS room_distance")
+        _layout_shortlists(layouts, n_wanted)
         .selectExpr("*", f"{nearer} AS n_nearer")
         .where(f"n_nearer < {n_wanted}")
         .selectExpr(*_LAYOUT, "other", "room_distance", "explode(sequence(0, n_tiles - 1)) AS tile")

@@ -1,5 +1,6 @@
 """The analyses on histories small enough to work the results out by hand."""
 
+import random
 from dataclasses import astuple
 
 import pytest
@@ -91,3 +92,18 @@ def test_comparables_rank_rooms_before_facilities_before_urls(run, monkeypatch):
     of_first = values(found.where("endswith(url, '/0')"), "comp_rank", "right(comp_url, 1)", "flag_distance")
     assert of_first == [(1, "3", 1), (2, "4", 1), (3, "2", 2), (4, "1", 0)]
     assert found.count() == 6 * 4
+
+
+def test_comparables_of_a_market_in_which_most_homes_have_a_layout_of_their_own(run, monkeypatch):
+    monkeypatch.setattr(comparables, "_TILE_SIZE", 16)
+    draw = random.Random(1)
+    rooms = {number: (draw.randrange(20) / 2, draw.randrange(20) / 2) for number in range(100, 300)}
+    rows = [{"number": n, "type": "Hut", "beds": beds, "baths": baths} for n, (beds, baths) in rooms.items()]
+
+    def nearest(own: int) -> list[int]:
+        others = (other for other in rooms if other != own)
+        return sorted(others, key=lambda other: sum(abs(x - y) for x, y in zip(rooms[own], rooms[other])))[:5]
+
+    compared = run(analysis.comparable_listings, rows)
+    found = values(compared, "int(right(url, 3))", "comp_rank", "int(right(comp_url, 3))")
+    assert found == [(own, rank, other) for own in rooms for rank, other in enumerate(nearest(own), 1)]
