@@ -171,16 +171,26 @@ def partition_graph(
     return gathered.unionByName(coarse).unionByName(fine)
 
 
+def _links_of_copies(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Link each row to the first with the same text. A group too large for a shard is cut into parts of that size."""
+    load = rows.selectExpr("coalesce(sum(size), 1)").first()[0] / n_shards
+    groups = aggregate(rows, ["digest"], n="count(*)", n_parts=f"ceil(sum(size) / {load!r}D)").where("n > 1")
+    part = "pmod(xxhash64(node), n_parts) AS part"
+    copies = stage(join_groups(rows, groups, ["digest"]).selectExpr("node AS src", "digest", part))
+    firsts = aggregate(copies, ["digest", "part"], dst="min(src)")
+    return join_groups(copies, firsts, ["digest", "part"]).select("src", "dst")
+
+
 def shard_documents(
     docs: DataFrame, n_shards: int, links: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """``doc_id``, ``size``, ``shard`` and ``slot`` of every row, and the SQL of ``carry`` as the struct ``doc``.
 
     The size is the text's UTF-8 bytes plus ``RECORD_OVERHEAD``, and shards are near equal in size. Slots number a
-    shard's rows from 0. Each row is linked to the first with the same text, null counting as empty, so copies share a
-    shard as far as it has room. ``links`` may add pairs of ids, ``src`` and ``dst``; a repeated id there means its
-    first row. Repeated rows and null ids get a slot each. Ties are settled by hashes, so the result does not depend on
-    how the input is partitioned. An empty table gives an empty result.
+    shard's rows from 0. Rows with the same text are linked, null counting as empty, so copies gather in one shard, or
+    in several if they must. ``links`` may add pairs of ids, ``src`` and ``dst``; a repeated id there means its first
+    row. Repeated rows and null ids get a slot each. Ties are settled by hashes, so the result does not depend on how
+    the input is partitioned. An empty table gives an empty result.
     """
     described = docs.selectExpr(
         "doc_id",
@@ -191,8 +201,7 @@ def shard_documents(
     )
     staged = stage(described)
     rows = running_totals(staged.drop("doc"), "node", ["doc_id", "digest", "serial"])
-    originals = aggregate(rows, ["digest"], dst="min(node)", n="count(*)").where("n > 1")
-    edges = join_groups(rows, originals, ["digest"]).selectExpr("node AS src", "dst")
+    edges = _links_of_copies(rows, n_shards)
     if links is not None:
         firsts = aggregate(rows, ["doc_id"], node="min(node)")
         given = join_groups(links.select("src", "dst"), firsts.toDF("src", "src_node"), ["src"])

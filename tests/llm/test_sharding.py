@@ -41,12 +41,13 @@ def test_sample_shards_are_even_and_keep_copies_together(spark, sample_dir):
     assert len({(row.text_crc32, row.shard) for row in placed}) == len({row.text_crc32 for row in placed})
 
 
-def test_a_group_larger_than_a_shard_fills_one_and_unbalances_none(spark):
+def test_a_group_the_size_of_two_shards_fills_two_and_unbalances_none(spark):
     rows = [(doc_id, "the same" if doc_id % 3 == 0 else f"{doc_id:08}") for doc_id in range(3000)]
     placed = sharding.shard_documents(frame(spark, rows), 6, carry=["text"]).collect()
     loads = loads_of(placed)
     assert len(loads) == 6 and max(loads.values()) <= 1.01 * loads.total() / 6
-    assert max(Counter(row.shard for row in placed if row.doc.text == "the same").values()) > 480
+    *_, second, first = sorted(Counter(row.shard for row in placed if row.doc.text == "the same").values())
+    assert first > 480 and first + second > 950
 
     again = sharding.shard_documents(frame(spark, rows[::-1]).repartition(5), 6, carry=["text"])
     assert bag(again.collect()) == bag(placed)
