@@ -169,8 +169,10 @@ def near_duplicate_vectors(
     """
     is_finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     is_usable = f"coalesce({is_finite} AND exists(embedding, x -> x != 0), false)"
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", f"{is_usable} AS usable")
-    distinct = aggregate(rows.where("usable"), ["vector"], copies="count(*)", first_id="min(vec_id)")
+    # 128 bits of hash stand in for a vector once it has been compared, so that it need not be shuffled again.
+    digest = "struct(xxhash64(embedding) AS high, xxhash64(1, embedding) AS low) AS digest"
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", digest, f"{is_usable} AS usable")
+    distinct = aggregate(rows.where("usable"), ["digest", "vector"], copies="count(*)", first_id="min(vec_id)")
     points = stage(distinct.selectExpr("*", "monotonically_increasing_id() AS point"))
 
     stars = stage(_search(points, _grow(points, threshold, recall, leaf_size, spill, seed), threshold, leaf_size))
@@ -178,9 +180,9 @@ def near_duplicate_vectors(
     degrees = aggregate(stars, ["src"], n_links="sum(n_links)").toDF("point", "n_links")
     labelled = stage(
         points.join(degrees.join(labels, "point"), "point", "left").selectExpr(
-            "vector", "first_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(label, point) AS label"
+            "digest", "first_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(label, point) AS label"
         )
     )
     classes = join_groups(labelled, aggregate(labelled, ["label"], component_id="min(first_id)"), ["label"])
-    linkable = rows.where("usable").join(classes, "vector").select("vec_id", "n_links", "component_id")
+    linkable = rows.where("usable").join(classes, "digest").select("vec_id", "n_links", "component_id")
     return linkable.union(rows.where("NOT usable").selectExpr("vec_id", "0L", "vec_id"))
