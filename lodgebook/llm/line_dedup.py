@@ -15,7 +15,7 @@ from lodgebook.llm.suffix_array import maximal_repeats
 from lodgebook.operators.grouping import aggregate, join_groups
 from lodgebook.sources.scratch import stage, stage_outcome
 
-MIN_LINES = 2
+MIN_LINES = 1
 MIN_BYTES = 100
 
 _LINES = r"split({}, '\n')"
@@ -80,7 +80,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int =
 
     A run has ``doc_id`` and the document's key, ``first_line`` and ``last_line`` from 0, ``n_lines`` and ``n_bytes``
     without blank lines and line ends, and the start of some earlier copy as ``source_doc_id`` and ``source_line``. The
-    copy may lie in the same document. Runs may overlap, but none holds another.
+    copy may lie in the same document. Runs may overlap, but none holds another. By default a single line is a run,
+    however short, so the runs cover every later copy of a line.
     """
     lines = _sequences(_lines(docs), min_lines, min_bytes)
     sources = lines.selectExpr("at AS source", "doc_id AS source_doc_id", "line AS source_line")

@@ -48,7 +48,7 @@ def plain_dedup(texts: list[str | None]) -> list[str | None]:
         for place, line in enumerate(content):
             runs = (commonprefix([content[place:], other[start:]]) for other, start in seen[line])
             run = max(runs, key=len, default=[])
-            if len(run) >= 2 or len("".join(run).encode()) >= 100:
+            if run:
                 deleted.update(range(numbers[place], numbers[place + len(run) - 1] + 1))
             seen[line].append((content, place))
         results.append(text and "\n".join(line for number, line in enumerate(lines) if number not in deleted))
@@ -67,18 +67,28 @@ def test_texts_of_a_table_equal_brute_force(spark, corpus):
     assert bag(row[:3] for row in queries.deduplicated_lines(spark, folder).collect()) == bag(expected)
 
 
-def test_runs_worked_out_by_hand(spark):
+def test_a_short_line_between_unique_text_is_kept_only_once(spark):
+    docs = frame(spark, [(doc_id, f"before {doc_id}\nfooter\nafter {doc_id}") for doc_id in range(5)])
+    found = line_dedup.delete_repeated_runs(docs).select("doc_id", "text", "deleted_runs")
+    later = [(doc_id, f"before {doc_id}\nafter {doc_id}", [(1, 1)]) for doc_id in range(1, 5)]
+    assert sorted(found.collect()) == [(0, "before 0\nfooter\nafter 0", []), *later]
+
+
+@pytest.mark.parametrize(
+    "options, lone_lines", [({}, ("z", [(0, 0), (2, 2)])), ({"min_lines": 2}, ("b\nz\na", []))], ids=["all", "long"]
+)
+def test_runs_worked_out_by_hand(spark, options, lone_lines):
     passage = "long " * 20
     cases = {
         1: (f"a\nb\nc\n{passage}", f"a\nb\nc\n{passage}", []),
         2: ("x\na\n\nb\nc\ny\n", "x\ny\n", [(1, 4)]),
-        3: ("b\nz\na", "b\nz\na", []),
+        3: ("b\nz\na", *lone_lines),
         4: (f"w\n{passage}", "w", [(1, 1)]),
         5: ("r\nr\nr\nr", "r", [(1, 3)]),
         6: ("a\nb\nz", "", [(0, 1), (1, 2)]),
     }
     docs = frame(spark, [(doc_id, case[0]) for doc_id, case in cases.items()])
-    found = line_dedup.delete_repeated_runs(docs).collect()
+    found = line_dedup.delete_repeated_runs(docs, **options).collect()
     assert {row.doc_id: (row.text, row.deleted_runs) for row in found} == {key: case[1:] for key, case in cases.items()}
     assert {(row.lines, row.runs, row.doc, row["a.b c"]) for row in found} == {("lines", "runs", "doc", "dotted")}
 
