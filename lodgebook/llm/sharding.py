@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,6 @@ RECORD_OVERHEAD = 8
 SLOTS_PER_FILE = 100_000
 MAX_LOTS = 1 << 18
 _WORTH_LEVELS = 8
-_LEAST_PROGRESS = 0.01
 
 
 class Lot(NamedTuple):
@@ -105,10 +105,10 @@ def _undisputed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     return wishes.join(disputed.select("node").distinct(), "node", "left_anti")
 
 
-def _propagate(
-    placed: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_passes: int
-) -> tuple[DataFrame, np.ndarray]:
-    """Move nodes until that hardly pays. Only the totals of lots are collected: ``MAX_LOTS`` at most.
+def _propagate(placed: DataFrame, edges: DataFrame, n_shards: int, capacity: float) -> tuple[DataFrame, np.ndarray]:
+    """Move nodes until no wish is left, or two passes in a row admit none. Every move lessens the cut, so this ends.
+
+    Only the totals of lots are collected: ``MAX_LOTS`` at most.
 
     Where shards are too many for each pair to have lots, these do not tell where they come from. A shard then takes
     only what it has room for before the pass, and not what those who leave would free.
@@ -117,11 +117,17 @@ def _propagate(
     n_splits = min(32, MAX_LOTS // (_WORTH_LEVELS * n_shards * (n_shards if by_pair else 1)))
     source = "shard" if by_pair else f"{n_shards} AS shard"
     worth = f"least(greatest(floor(log(8, gain / greatest(size, 1))), {1 - _WORTH_LEVELS}), 0)"
-    loads, full, gains = _loads(placed, n_shards), set(), []
-    for seed in range(max_passes):
+    loads, full, last_move = _loads(placed, n_shards), set(), -1
+    for seed in count():
+        if seed - last_move > 2:
+            break
         wishes = stage(_wishes(placed, edges, full, seed))
         if wishes.isEmpty():
-            break
+            if not full:
+                break
+            # Wishes for the shards that rested may still be left.
+            full = set()
+            continue
         grade = f"{worth} * {n_splits} + pmod(xxhash64({seed}, node), {n_splits}) AS grade"
         ready = stage(_undisputed(wishes, edges).selectExpr("node", source, "target", grade, "size", "gain"))
         totals = aggregate(ready, Lot._fields[:3], size="sum(size)", gain="sum(gain)")
@@ -137,15 +143,12 @@ def _propagate(
         full = {lot.target for lot in set(lots).difference(admitted)}
         if len(full) > n_shards // 2:
             full = set()
-        gains.append(sum(lot.gain for lot in admitted))
-        if len(gains) > 1 and gains[-1] <= _LEAST_PROGRESS * sum(gains):
-            break
+        if admitted:
+            last_move = seed
     return placed, loads
 
 
-def partition_graph(
-    nodes: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01, max_passes: int = 10
-) -> DataFrame:
+def partition_graph(nodes: DataFrame, links: DataFrame, n_shards: int, slack: float = 0.01) -> DataFrame:
     """Give each row of a unique ``node`` and its ``size`` a ``shard``, cutting few ``links`` (``src``, ``dst``).
 
     No shard exceeds the mean load by more than the share ``slack`` or the largest node, whichever is more. Links have
@@ -165,7 +168,7 @@ def partition_graph(
     amounts = nodes.selectExpr(*(f"coalesce(sum(size) FILTER (WHERE {kind}), 0)" for kind in kinds)).first()
 
     start = stage(_pour(linked, amounts[0], np.zeros(n_shards)))
-    gathered, loads = _propagate(start, edges, n_shards, (1 + slack) * sum(amounts) / n_shards, max_passes)
+    gathered, loads = _propagate(start, edges, n_shards, (1 + slack) * sum(amounts) / n_shards)
     coarse = _pour(large, amounts[1], loads)
     fine = _pour(small, amounts[2], loads + _loads(coarse, n_shards))
     return gathered.unionByName(coarse).unionByName(fine)

@@ -53,6 +53,18 @@ def test_a_group_the_size_of_two_shards_fills_two_and_unbalances_none(spark):
     assert bag(again.collect()) == bag(placed)
 
 
+def test_small_gains_are_followed_to_the_end_after_a_large_one(spark):
+    hub, settled, strays, chain = 0, range(1, 401), range(401, 701), range(701, 712)
+    links = [(hub, node) for node in (*settled, *strays, *chain)]
+    # All strays join the hub at once. A node of the chain follows only in the pass after the one before it.
+    links += zip([settled[0], *chain], chain)
+    edges = spark.createDataFrame([*links, *(link[::-1] for link in links)], "node long, neighbour long")
+    start = [(node, 1, int(node > settled[-1])) for node in range(712)]
+    placed, loads = sharding._propagate(spark.createDataFrame(start, "node long, size long, shard int"), edges, 2, 712)
+    assert Counter(row.shard for row in placed.collect()) == {0: 712}
+    assert loads.tolist() == [712, 0]
+
+
 def test_communities_are_gathered_though_all_shards_are_full(spark):
     rng, n = random.Random(0), 1200
     links = [(node, node // 6 * 6 + rng.randrange(6)) for node in range(n) for _ in range(2)]
