@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -31,8 +31,6 @@ LEAF_SIZE = 512
 SPILL = 0.1
 
 _DIRECTIONS = 1024
-_FURTHER_LEVELS = 4
-_STALLED_SHARE = 0.8
 _VALUES_PER_STEP = 1 << 18
 
 
@@ -72,38 +70,26 @@ def _descend(batches: Iterator[pa.RecordBatch], levels: int, spill: float, seed:
                 rows = alike[some]
                 units, starts = _unit_vectors(rows["vector"]), rows["starts"].flatten()
                 owner = np.repeat(np.arange(len(rows)), rows["starts"].value_lengths().to_numpy())
-                origin, nodes = np.arange(len(starts)), starts.field("node").to_numpy()
+                origin, nodes = np.arange(len(starts)), starts.to_numpy()
                 for _ in range(levels):
                     heights = np.einsum("ij,ij->i", units[owner[origin]], directions[nodes % _DIRECTIONS])
                     below, above = heights <= spill, heights > -spill
                     origin = np.concatenate([origin[below], origin[above]])
                     nodes = np.concatenate([_child(nodes[below], 1), _child(nodes[above], 2)])
-                columns = [rows["point"].take(owner[origin]), nodes, starts.field("size").take(origin)]
-                yield pa.record_batch(columns, names=["point", "node", "start_size"])
+                yield pa.record_batch([rows["point"].take(owner[origin]), nodes], names=["point", "node"])
 
 
 def _grow(points: DataFrame, threshold: float, recall: float, leaf_size: int, spill: float, seed: int) -> DataFrame:
     """A row per ``point`` and leaf ``node``, with the leaf's ``size``.
 
-    Crowded nodes are split further, with twice the spill so that few pairs are lost there. One that hardly shrinks
-    holds a tight cluster, and stays a large leaf.
+    All leaves lie at the depth for which the number of trees was chosen. A crowded one stays whole and is compared in
+    tiles, since any further split would part pairs that the recall counts on.
     """
-    n_points = points.count()
-    levels, n_trees = forest_shape(n_points, threshold, recall, leaf_size, spill)
-    root = f"struct(xxhash64({seed}, tree, size(vector)) AS node, {2 * n_points}L AS size)"
-    pending = points.selectExpr("point", "vector", f"transform(sequence(1, {n_trees}), tree -> {root}) AS starts")
-    leaves, descend = [], partial(_descend, levels=levels, spill=spill, seed=seed)
-    is_crowded = f"size > {leaf_size} AND size < {_STALLED_SHARE} * start_size"
-    while True:
-        reached = stage(pending.mapInArrow(descend, "point bigint, node bigint, start_size bigint"))
-        nodes = stage(aggregate(reached, ["node"], size="count(*)", start_size="max(start_size)"))
-        members = reached.drop("start_size").join(nodes, "node")
-        leaves.append(members.where(f"NOT ({is_crowded})"))
-        if nodes.where(is_crowded).isEmpty():
-            return reduce(DataFrame.unionByName, leaves)
-        starts = aggregate(members.where(is_crowded), ["point"], starts="collect_list(struct(node, size))")
-        pending = points.select("point", "vector").join(starts, "point")
-        descend = partial(_descend, levels=_FURTHER_LEVELS, spill=2 * spill, seed=seed)
+    levels, n_trees = forest_shape(points.count(), threshold, recall, leaf_size, spill)
+    roots = f"transform(sequence(1, {n_trees}), tree -> xxhash64({seed}, tree, size(vector))) AS starts"
+    descend = partial(_descend, levels=levels, spill=spill, seed=seed)
+    reached = stage(points.selectExpr("point", "vector", roots).mapInArrow(descend, "point bigint, node bigint"))
+    return join_groups(reached, aggregate(reached, ["node"], size="count(*)"), ["node"])
 
 
 def _met_before(earlier_leaves: pa.ListArray) -> np.ndarray:

@@ -31,6 +31,16 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert all(row[1:] == (0, row.vec_id) for row in found[2500:])
 
 
+def test_recall_holds_near_the_threshold_in_a_dense_cluster(spark):
+    rng = np.random.default_rng(2)
+    # Two members have a cosine of about 0.85, so the pairs that link do so narrowly.
+    cluster = at_cosine(rng, np.tile(rng.normal(size=64), (4000, 1)), math.sqrt(0.85))
+    n_links = (cluster @ cluster.T >= 0.9).sum(axis=1) - 1
+    found = np.array([row.n_links for row in search(spark, np.vstack([cluster, rng.normal(size=(8000, 64))]))])
+    assert (found[:4000] <= n_links).all() and not found[4000:].any()
+    assert found.sum() >= 0.99 * n_links.sum()
+
+
 def test_links_are_counted_once_in_tight_clusters_copies_and_chains(spark):
     rng = np.random.default_rng(1)
     cluster = rng.normal(size=32) + 0.02 * rng.normal(size=(300, 32))
