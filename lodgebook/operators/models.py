@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgebook.functions.facilities import packed_flags
 from lodgebook.operators.crossfit import Features, cross_fit, discriminant, fold_of, ridge
-from lodgebook.operators.grouping import aggregate, join_groups, number_rows, with_median_marks
+from lodgebook.operators.grouping import aggregate, join_groups, number_rows
 from lodgebook.operators.history import ANY_SUPERHOST_SEARCH, flag_columns, latest_with_flags
 from lodgebook.sources.scratch import checkpoint
 
@@ -62,8 +62,10 @@ def predict_prices(history: DataFrame, n_folds: int) -> DataFrame:
 
 def price_errors(predictions: DataFrame) -> DataFrame:
     """One row: the mean absolute log error of the predictions, and that of always guessing the median price."""
-    histogram = aggregate(predictions, ["price"], n="count(*)")
-    median = with_median_marks(histogram, [], "price", "n").selectExpr("avg(middle)").scalar()
+    prices = predictions.select("price", "url").where("price IS NOT NULL")
+    # The url spreads the listings of one common price over several ranges.
+    ranked, n = number_rows(prices, ["price", "url"], "turn"), prices.count()
+    median = ranked.where(f"turn IN ({(n + 1) // 2}, {n // 2 + 1})").selectExpr("avg(price)").scalar()
     return aggregate(
         predictions.withColumn("median_price", median),
         [],
