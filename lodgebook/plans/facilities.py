@@ -46,5 +46,5 @@ def extend_facility_schema(
     """
     keeper = Keeper(spark, tables_dir, data_dir, site)
     extended = keeper.extend_vocabulary(with_tables=True).drop("stored_name")
-    cards = keeper.datasets.read().where("origin = 'new'")
+    cards = keeper.datasets.scan(columns=["origin", *keeper.datasets.flags]).where("origin = 'new'")
     return vocabulary.with_flag_counts(extended, cards, keeper.datasets.vocabulary)
