@@ -1,12 +1,14 @@
 """What keeps the jobs within bounds when places and records are many. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from lodgebook.plans import routines
 from lodgebook.sources import files
 from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.tables import captured, card, fetch, page_html, stored, write_tables
-from tests.test_storage import history
+from tests.test_storage import corrupt, history
 
 ODD_PLACES = ["", "007", "a/{b}* ü", "%41+=", "_hidden"]
 
@@ -52,3 +54,14 @@ def test_a_scan_gives_the_records_of_its_time_and_is_not_taken_for_small(spark,
     assert values(scanned, "place_alias") == sorted(ODD_PLACES)
     spark.range(10**9).toDF("row_id").join(scanned, "row_id", "left_anti").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_market_report_reads_the_datasets_once(spark, tables, folder, listed_on_driver):
+    found_twice = [stored(1, price=50.0, search_filter="super_hosts"), stored(2, price=None)]
+    folder.datasets().append(history(spark, *found_twice, stored(3, day=2, price=100.0)))
+    report = routines.dataset_market_report(spark, tables, folder.path, as_stored=True)
+    corrupt(Path(folder.datasets().path).rglob("*.parquet"))
+
+    figures = values(report, "day(scrape_day)", "n_listings", "n_superhost", "median_price", "round(price_level)")
+    assert figures == [(1, 1, 1, None, 100), (2, 1, 0, 100, 200)]
+    assert not listed_on_driver
