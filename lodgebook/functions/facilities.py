@@ -8,6 +8,7 @@ from lodgebook.config import Facility
 from lodgebook.functions.text import literal, literal_array, quoted
 
 _BITS = 64
+STATES_PER_WORD = _BITS // 2
 
 
 def flags(items: str, vocabulary: Sequence[Facility], absent: str = "false") -> list[str]:
@@ -42,3 +43,19 @@ def packed_flags(names: Sequence[str]) -> dict[str, str]:
 def unpacked_flags(names: Sequence[str]) -> dict[str, str]:
     """Each flag of ``packed_flags(names)`` as a boolean again."""
     return {name: f"getbit(flag_bits_{pos // _BITS}, {pos % _BITS}) = 1" for pos, name in enumerate(names)}
+
+
+def packed_states(names: Sequence[str]) -> dict[str, str]:
+    """Like ``packed_flags`` but without loss, in two bits for each flag: 0 is false, 1 is true and 2 is null."""
+    n = STATES_PER_WORD
+    pairs = [f"shiftleft(coalesce(BIGINT({quoted(name)}), 2L), {pos % n * 2})" for pos, name in enumerate(names)]
+    return {f"flag_states_{pos // n}": " | ".join(pairs[pos : pos + n]) for pos in range(0, len(pairs), n)}
+
+
+def unpacked_states(names: Sequence[str]) -> dict[str, str]:
+    """Each flag of ``packed_states(names)`` as it was."""
+    places = {name: divmod(pos, STATES_PER_WORD) for pos, name in enumerate(names)}
+    return {
+        name: f"get(array(false, true), INT(shiftright(flag_states_{word}, {2 * pos}) & 3))"
+        for name, (word, pos) in places.items()
+    }

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lodgebook.functions.facilities import packed_states, unpacked_states
 from lodgebook.functions.text import quoted
-from lodgebook.operators.grouping import aggregate, number_rows
+from lodgebook.operators.grouping import aggregate, named, number_rows
 from lodgebook.schemas import IDENTITY, PROVENANCE
 from lodgebook.sources.datasets import join_by_identity
 
@@ -46,12 +47,16 @@ def without_copies(stored: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> Da
     A record counts for all the copies that it already stands for, so doing this twice changes nothing.
     """
     notes = ", ".join(name for name in PROVENANCE if name != "n_copies")
-    content = record_columns(stored)
-    # Leading with a hash spares the sort behind ``min_by`` from comparing whole records.
+    flags = [name for name, kind in stored.dtypes if kind == "boolean"]
+    others = [name for name in stored.columns if name not in flags]
+    packed = stored.selectExpr(*map(quoted, others), *named(packed_states(flags)))
+    content = record_columns(packed.drop("place_alias"))
+    # The hash spares the sort behind ``min_by`` from comparing whole records. The place leads, as it does in a write.
     sets = aggregate(
-        stored,
-        [f"xxhash64({', '.join(content)})", *content],
+        packed,
+        ["place_alias", f"xxhash64({', '.join(content)})", *content],
         origin=f"min_by(struct({notes}), struct({', '.join(order)}))",
         n_copies="sum(coalesce(n_copies, 1))",
     )
-    return sets.selectExpr("origin.*", "n_copies", *content)
+    restored = {quoted(name): f"{flag} AS {quoted(name)}" for name, flag in unpacked_states(flags).items()}
+    return sets.selectExpr("origin.*", "n_copies", *(restored.get(name, name) for name in record_columns(stored)))

@@ -10,7 +10,7 @@ from lodgebook.config import SITE, STANDARD_FACILITIES, Facility, Site
 from lodgebook.operators import provenance, records, snapshots, vocabulary
 from lodgebook.plans.recorder import Recorder
 from lodgebook.schemas import TABLES
-from lodgebook.session import side_by_side
+from lodgebook.session import short_methods, side_by_side
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.scratch import checkpoint
 from lodgebook.sources.tables import Tables, collect_settings
@@ -36,7 +36,8 @@ class Keeper:
         """Store the history, the captured cards, the crawl and the old snapshots."""
         # An exported history may hold records of any origin, so it has to be in before the others look for theirs.
         self.import_history()
-        side_by_side(self.folder.spark, self.append_cards, self.record_visits, self.backfill)
+        with short_methods(self.folder.spark):
+            side_by_side(self.folder.spark, self.append_cards, self.record_visits, self.backfill)
 
     def import_history(self) -> None:
         """Store the rows of ``listing_history`` unchanged. The table is read again only if its files have changed."""

@@ -39,14 +39,13 @@ def compact_datasets(spark: SparkSession, tables_dir: str, data_dir: str | None
     datasets = DataFolder(spark, data_dir).datasets()
     listed = records.widen(Tables(spark, tables_dir).history_records(), datasets.vocabulary)
 
-    def compact(stored: DataFrame) -> DataFrame:
-        rows = provenance.with_row_ids(stored, listed)
+    def compact(rows: DataFrame) -> DataFrame:
         folded = provenance.without_copies(rows.where("row_id IS NOT NULL"), ["row_id"])
         return folded.unionByName(rows.where("row_id IS NULL"))
 
-    datasets.rewrite(compact, listed)
-    kept = datasets.read().where("row_id IS NOT NULL")
-    return kept.select("row_id", "place_alias", "ds", "search_filter", "url", "price", "n_copies")
+    datasets.rewrite(compact, listed, prepare=lambda stored: provenance.with_row_ids(stored, listed))
+    kept = datasets.scan(columns=["row_id", "place_alias", "ds", "search_filter", "url", "price", "n_copies"])
+    return kept.where("row_id IS NOT NULL")
 
 
 def append_to_datasets(

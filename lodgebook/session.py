@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -51,6 +51,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply the recommended limit on generated methods to a block. Those for whole records would run uncompiled."""
+    name = "spark.sql.codegen.hugeMethodLimit"
+    return default_settings(spark, {name: RECOMMENDED_SETTINGS[name]})
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

@@ -33,7 +33,7 @@ from lodgebook.schemas import (
     require_columns,
     struct,
 )
-from lodgebook.session import no_rows, side_by_side
+from lodgebook.session import no_rows, short_methods, side_by_side
 from lodgebook.sources import files, place_files
 from lodgebook.sources.place_files import EMPTY_PARTITION, ENCODED_CHARACTERS
 from lodgebook.sources.scratch import temporary_stages
@@ -45,6 +45,9 @@ _BASE = "segment=base"
 _UNDATED = "0000-00-00"
 _CAPTURE_DAY = f"IF({begins_with_day('ds')}, left(ds, 10), '{_UNDATED}')"
 _KEY_COLUMNS = [*IDENTITY, "ds", "run_id", "place_alias", "search_filter", "page_no"]
+# A place with more records than this is written in parts of about this size.
+ROWS_PER_PART = 200_000
+_PART = "lodgebook_part"
 
 
 def read_place_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,12 +122,13 @@ class PlaceDatasets:
         captures = captures_of(records) if captures is None else captures
         if unknown := {origin for origin, _ in captures}.difference(ORIGINS):
             raise SchemaError(f"unknown origins: {unknown}")
-        with temporary_stages():
+        with temporary_stages(), short_methods(self.spark):
             missing, folder, writes = self._missing(records, captures), f"{self._generation()}/records", []
             for origin in ORIGINS:
                 if days := [day for its_origin, day in captures if its_origin == origin]:
                     segment = f"{folder}/segment={origin}_{min(days)}_{max(days)}"
-                    writes.append(partial(_write, missing.where(f"origin = '{origin}'"), segment, "place_alias"))
+                    rows = missing.where(f"origin = '{origin}'").hint("rebalance", "place_alias")
+                    writes.append(partial(_write, rows, segment, "place_alias"))
             side_by_side(self.spark, *writes)
         return captures
 
@@ -135,23 +139,33 @@ class PlaceDatasets:
             self.append(records)
             files.touch(self.spark, receipt)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], *arriving: DataFrame) -> None:
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        *arriving: DataFrame,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         """Make ``change`` of all records, and of those ``arriving`` that are not held yet, the next generation.
 
         Readers turn to it only once it is complete, so a stop midway changes nothing. Records that ``change`` removes
         stay ``held``, and no later append brings them back. Earlier generations are left for you to archive.
+
+        ``prepare`` is applied first, to the stored records alone. ``change`` gets all records already dealt out to the
+        tasks that will write them, and a column that tells their part: grouping by it too takes no further shuffle.
         """
-        rows, keys = self.scan(), self.held()
+        rows, keys = prepare(self.scan()), self.held()
         for records in arriving:
             missing = self._missing(self._completed(records), None)
             rows, keys = rows.unionByName(missing), keys.unionByName(missing.select(_KEY_COLUMNS))
         generation = f"{self.path}/{max(map(int, self._generation_names()), default=0) + 1:08d}"
+        changed = self._completed(change(_dealt_out(rows, keys)).drop(_PART))
         keys = keys.selectExpr("*", f"concat(origin, '_', {_CAPTURE_DAY}) AS capture")
-        side_by_side(
-            self.spark,
-            partial(_write, self._completed(change(rows)), f"{generation}/records/{_BASE}", "place_alias"),
-            partial(_write, keys, f"{generation}/keys", "capture"),
-        )
+        with short_methods(self.spark):
+            side_by_side(
+                self.spark,
+                partial(_write, changed, f"{generation}/records/{_BASE}", "place_alias"),
+                partial(_write, keys.hint("rebalance", "capture"), f"{generation}/keys", "capture"),
+            )
         files.touch(self.spark, f"{generation}/_SUCCESS")
 
     def location(self, place_alias: str) -> str:
@@ -225,11 +239,26 @@ def _place_folder(place_alias: str) -> str:
     return f"concat('place_alias=', IF({place_alias} = '', '{EMPTY_PARTITION}', {name}))"
 
 
+def _dealt_out(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Bring the records of each place together, or of each part of it if it has many rows in ``counted``.
+
+    Copies of a record share their part. Only the large places are collected: at most one per ``ROWS_PER_PART`` rows.
+    """
+    spark = rows.sparkSession
+    sizes = counted.groupBy("place_alias").count()
+    totals = dict(sizes.groupBy(F.expr(f"IF(count > {ROWS_PER_PART}, place_alias, NULL)")).sum("count").collect())
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(totals.values()) // ROWS_PER_PART)
+    part = "place_alias"
+    if large := [f"({literal(alias)}, {n // ROWS_PER_PART + 1})" for alias, n in totals.items() if alias is not None]:
+        n_parts = spark.sql(f"VALUES {', '.join(large)} AS large(place_alias, {_PART})")
+        rows = rows.join(F.broadcast(n_parts), "place_alias", "left")
+        part = f"concat_ws('/', place_alias, pmod(xxhash64(ds, url, title), {_PART}))"
+    return rows.withColumn(_PART, F.expr(part)).hint("rebalance", n_tasks, _PART)
+
+
 def _write(rows: DataFrame, folder: str, partition: str) -> None:
     (
-        # Rebalancing brings the rows of a small partition together, and splits a large one over many tasks.
-        rows.hint("rebalance", partition)
-        .write.mode("append")
+        rows.write.mode("append")
         .options(**files.WITHOUT_CHECKSUM_FILES)
         # Under a shared attempt number, this commit would also publish the files that a killed append left behind.
         .option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from lodgebook.plans import routines
+from lodgebook.plans import routines, upkeep
+from lodgebook.sources import datasets as storage
 from lodgebook.sources import files
 from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.tables import captured, card, fetch, page_html, stored, write_tables
+from tests.test_plan_shapes import plan_of
 from tests.test_storage import corrupt, history
 
 ODD_PLACES = ["", "007", "a/{b}* ü", "%41+=", "_hidden"]
@@ -39,6 +41,21 @@ def listed_on_driver(monkeypatch):
     return listed
 
 
+@pytest.fixture
+def record_plans(monkeypatch, settings):
+    """The plans of the records that have been written, made as for tables too large to be broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans, write = [], storage._write
+
+    def watched(rows, folder, partition):
+        if partition == "place_alias":
+            plans.append(plan_of(rows))
+        write(rows, folder, partition)
+
+    monkeypatch.setattr(storage, "_write", watched)
+    return plans
+
+
 def test_maintenance_lists_no_place_on_the_driver(spark, tables, listed_on_driver):
     assert values(routines.maintain_datasets(spark, tables), "n_copies") == [1, 1, 1, 1, 1, 2]
     assert not listed_on_driver
@@ -65,3 +82,11 @@ def test_the_market_report_reads_the_datasets_once(spark, tables, folder, listed
     figures = values(report, "day(scrape_day)", "n_listings", "n_superhost", "median_price", "round(price_level)")
     assert figures == [(1, 1, 1, None, 100), (2, 1, 0, 100, 200)]
     assert not listed_on_driver
+
+
+def test_compacting_shuffles_each_record_once(spark, tables, record_plans, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_PART", 1, raising=False)
+    assert values(upkeep.compact_datasets(spark, tables), "row_id", "n_copies") == [(1, 2), (3, 1)]
+    [plan] = record_plans
+    # One shuffle takes the rows of the history, and one all others.
+    assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" not in plan
