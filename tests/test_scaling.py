@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from lodgebook.operators.grouping import number_rows
 from lodgebook.plans import routines, upkeep
 from lodgebook.sources import datasets as storage
 from lodgebook.sources import files
@@ -90,3 +91,14 @@ def test_compacting_shuffles_each_record_once(spark, tables, record_plans, monke
     [plan] = record_plans
     # One shuffle takes the rows of the history, and one all others.
     assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" not in plan
+
+
+def test_the_export_lists_no_place_on_the_driver(spark, tables, folder, listed_on_driver):
+    folder.datasets().append(history(spark, stored(7, day=2), stored(8), stored(9, url=None)))
+    exported = routines.export_history(spark, tables, folder.path, as_stored=True)
+    assert values(exported, "row_id", "source_id") == [(1, 8), (2, 7)]
+    assert not listed_on_driver
+
+
+def test_ranges_are_measured_without_reading_their_rows(spark):
+    assert "ReadSchema: struct<part:int,serial:bigint>" in plan_of(number_rows(spark.range(9), ["id"], "position"))
