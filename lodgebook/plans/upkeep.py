@@ -27,8 +27,12 @@ def conform_datasets(spark: SparkSession, tables_dir: str, data_dir: str | None
     tables, datasets = Tables(spark, tables_dir), DataFolder(spark, data_dir).datasets()
     tables.check("listing_history")
     listed = records.widen(tables.history_records(), datasets.vocabulary)
-    datasets.rewrite(lambda rows: records.conform(provenance.with_row_ids(rows, listed), datasets.flags), listed)
-    return datasets.read().where("row_id IS NOT NULL").select(*TABLES["listing_history"])
+    datasets.rewrite(
+        lambda rows: records.conform(rows, datasets.flags),
+        listed,
+        prepare=lambda stored: provenance.with_row_ids(stored, listed),
+    )
+    return datasets.scan(columns=list(TABLES["listing_history"])).where("row_id IS NOT NULL")
 
 
 def compact_datasets(spark: SparkSession, tables_dir: str, data_dir: str | None = None) -> DataFrame:

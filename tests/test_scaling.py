@@ -102,3 +102,9 @@ def test_the_export_lists_no_place_on_the_driver(spark, tables, folder, listed_o
 
 def test_ranges_are_measured_without_reading_their_rows(spark):
     assert "ReadSchema: struct<part:int,serial:bigint>" in plan_of(number_rows(spark.range(9), ["id"], "position"))
+
+
+def test_conforming_does_not_join_the_history_with_itself(spark, tables, record_plans):
+    assert values(upkeep.conform_datasets(spark, tables), "row_id", "gym_bool") == [(1, False), (2, False), (3, False)]
+    [plan] = record_plans
+    assert plan.count("Exchange") == 1 and "Join" not in plan
