@@ -21,7 +21,10 @@ from lodgebook.sources.versioned import VersionedTable
 
 SNAPSHOT_KEY = ["scrape_day", "search_alias"]
 _INDEX = struct({"scrape_day": DAY, "search_alias": TEXT, "n_rows": LONG, "path": TEXT})
+_FILES = struct({"scrape_day": DAY, "search_alias": TEXT, "file_name": TEXT, "body": TEXT})
 _FILE_NAME = snapshot_name("search_alias", "scrape_day")
+_LINES_PER_TASK = 200_000
+_BYTES_PER_BATCH = 4 << 20
 
 
 def read_csv_files(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
@@ -56,6 +59,21 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         yield pa.record_batch([[day], [alias], [n_rows], [path]], names=_INDEX.names)
 
 
+def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Replace the ``path`` of each file by its ``body``."""
+    file_system, root = files.for_tasks(folder)
+    for batch in batches:
+        bodies, n_bytes = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), start=1):
+            with file_system.open_input_file(f"{root}/{path}") as file:
+                bodies.append(file.read())
+            n_bytes += len(bodies[-1])
+            if n_bytes >= _BYTES_PER_BATCH or end == len(batch):
+                texts = pa.array(bodies, pa.binary()).view(pa.string())
+                yield pa.record_batch([*batch[end - len(bodies) : end].columns[:-1], texts], names=_FILES.names)
+                bodies, n_bytes = [], 0
+
+
 class CsvSnapshots:
     """Snapshots under ``files/{day}/{edition}/``, with an ``index`` of the current ones and their row counts.
 
@@ -87,22 +105,29 @@ class CsvSnapshots:
     def files(self, search_alias: str | None = None, scrape_day: date | None = None) -> DataFrame:
         """Key, ``file_name`` and ``body`` of the current snapshots, or only of those with the given alias or day.
 
-        The index tells where they lie, so no other day's folder is listed, and none at all for a single snapshot.
+        The index tells where they lie, so no folder is listed.
         """
         wanted = self.index.read()
         if search_alias is not None:
             wanted = wanted.where(wanted.search_alias == search_alias)
         if scrape_day is not None:
             wanted = wanted.where(wanted.scrape_day == scrape_day)
-        return self._open(wanted, one_by_one=search_alias is not None)
+        return self._open(wanted) if search_alias is None else self._open_search(wanted)
 
     def read(self, search_alias: str | None = None, scrape_day: date | None = None) -> DataFrame:
         """The rows of the ``files``."""
         return snapshot_rows(self.files(search_alias, scrape_day))
 
-    def _open(self, wanted: DataFrame, one_by_one: bool = False) -> DataFrame:
-        """Only paths are collected: one per day and edition."""
-        roots = wanted.selectExpr("path" if one_by_one else "substring_index(path, '/', 2)").distinct().collect()
+    def _open(self, wanted: DataFrame) -> DataFrame:
+        """Deal the rows of the index out to tasks that read their files. The driver sees none of the paths."""
+        n_lines = wanted.selectExpr("coalesce(sum(n_rows + 1), 0)").first()[0]
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, n_lines // _LINES_PER_TASK)
+        paths = wanted.repartition(n_tasks, "path").selectExpr(*SNAPSHOT_KEY, f"{_FILE_NAME} AS file_name", "path")
+        return paths.mapInArrow(partial(_read_files, folder=files.qualified(self.spark, f"{self.path}/files")), _FILES)
+
+    def _open_search(self, wanted: DataFrame) -> DataFrame:
+        """Read the files of a single search. Only paths are collected: one per day."""
+        roots = wanted.select("path").collect()
         found = no_rows(self.spark, struct({"path": TEXT, "body": TEXT}))
         if roots:
             paths = [f"{self.path}/files/{root}" for (root,) in roots]

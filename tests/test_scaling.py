@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from lodgebook.operators.grouping import number_rows
-from lodgebook.plans import routines, upkeep
+from lodgebook.plans import routines, snapshots, upkeep
 from lodgebook.sources import datasets as storage
 from lodgebook.sources import files
 from tests.support.compare import assert_same_rows, rows_of, values
@@ -108,3 +108,8 @@ def test_conforming_does_not_join_the_history_with_itself(spark, tables, record_
     assert values(upkeep.conform_datasets(spark, tables), "row_id", "gym_bool") == [(1, False), (2, False), (3, False)]
     [plan] = record_plans
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_saved_snapshots_are_found_by_their_index(spark, tables, listed_on_driver):
+    assert values(snapshots.snapshot_round_trip(spark, tables), "file_name", "n_rows") == [("velmar_2024-03-10.csv", 2)]
+    assert not listed_on_driver
