@@ -1,13 +1,15 @@
 """What keeps the jobs within bounds when places and records are many. All rows are made up for the tests."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from lodgebook.operators.grouping import number_rows
-from lodgebook.plans import routines, snapshots, upkeep
+from lodgebook.plans import recording, routines, snapshots, upkeep
 from lodgebook.sources import datasets as storage
-from lodgebook.sources import files
+from lodgebook.sources import files, place_files
 from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.tables import captured, card, fetch, page_html, stored, write_tables
 from tests.test_plan_shapes import plan_of
@@ -113,3 +115,25 @@ def test_conforming_does_not_join_the_history_with_itself(spark, tables, record_
 def test_saved_snapshots_are_found_by_their_index(spark, tables, listed_on_driver):
     assert values(snapshots.snapshot_round_trip(spark, tables), "file_name", "n_rows") == [("velmar_2024-03-10.csv", 2)]
     assert not listed_on_driver
+
+
+def test_searches_are_recorded_without_the_driver_handling_their_files(spark, tables, folder, listed_on_driver):
+    assert values(recording.record_searches(spark, tables, folder.path), "page_id", "n_records") == [(1, 2)]
+    assert values(folder.datasets().read(place_alias="velmar"), "card_pos") == [0, 1]
+    assert [Path(path).name for path in listed_on_driver] == ["place_alias=velmar"]
+
+
+def test_a_writing_task_that_runs_again_adds_no_row_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(place_files, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 3)))
+    aliases = [None, "", *["large"] * 40, "small"]
+    batches = [pa.record_batch({"place_alias": pa.array([a], pa.string()), "n": [n]}) for n, a in enumerate(aliases)]
+
+    def cut_short():
+        yield from batches[:30]
+        raise OSError("disk on fire")
+
+    with pytest.raises(OSError):
+        list(place_files._write_files(cut_short(), f"file:{tmp_path}", "one"))
+    assert values(spark.read.parquet(str(tmp_path)), "n") == [0, 1]
+    list(place_files._write_files(iter(batches), f"file:{tmp_path}", "one"))
+    assert values(spark.read.parquet(str(tmp_path)), "n") == list(range(len(aliases)))
