@@ -137,3 +137,11 @@ def test_a_writing_task_that_runs_again_adds_no_row_twice(spark, tmp_path, monke
     assert values(spark.read.parquet(str(tmp_path)), "n") == [0, 1]
     list(place_files._write_files(iter(batches), f"file:{tmp_path}", "one"))
     assert values(spark.read.parquet(str(tmp_path)), "n") == list(range(len(aliases)))
+
+
+def test_the_daily_job_reads_its_records_back_without_a_sort(spark, tables, settings, listed_on_driver):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    added = recording.crawl_all_places(spark, tables)
+    assert "Sort [page_id" not in plan_of(added)
+    assert values(added, "page_id", "card_pos") == [(1, 0), (1, 1)]
+    assert not listed_on_driver
