@@ -39,7 +39,8 @@ def freshness_guard(
     tables = Tables(spark, tables_dir)
     if data_dir is None:
         return visits.freshness(tables.read("places"), tables.read("listing_history"), today)
-    freshness = visits.stored_freshness(tables.read("places"), DataFolder(spark, data_dir).datasets().read(), today)
+    stored = DataFolder(spark, data_dir).datasets().scan(columns=visits.FRESHNESS_COLUMNS)
+    freshness = visits.stored_freshness(tables.read("places"), stored, today)
     return freshness.select("place_alias", "last_row_id", "last_day", "is_fresh")
 
 

@@ -145,3 +145,8 @@ def test_the_daily_job_reads_its_records_back_without_a_sort(spark, tables, sett
     assert "Sort [page_id" not in plan_of(added)
     assert values(added, "page_id", "card_pos") == [(1, 0), (1, 1)]
     assert not listed_on_driver
+
+
+def test_freshness_lists_no_place_on_the_driver(spark, tables, listed_on_driver):
+    assert values(routines.freshness_after_crawl(spark, tables), "n_rows", "n_added", "day(last_day)") == [(5, 2, 10)]
+    assert not listed_on_driver
