@@ -28,9 +28,13 @@ def last_by(
 
     This is an aggregation rather than a window, so each task passes on a single row per group. Spark sorts the rows
     to find it. Leading the keys with their hash spares that sort from comparing urls, which all begin alike.
+
+    A split of well-compressed files can hold many millions of rows, so they are first dealt out to tasks of the
+    advisory size. They go by a column that is no key of the aggregation, which leaves Spark free to split a hot group.
     """
     last_row = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
-    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash")
+    dealt = rows.selectExpr("*", f"hash({', '.join(keys)}) AS share").hint("rebalance", "share")
+    hashed = dealt.selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash")
     groups = aggregate(hashed, ["key_hash", *keys], **aggregates, last_row=last_row)
     return groups.selectExpr(*keys, *aggregates, "last_row.*")
 

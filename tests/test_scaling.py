@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from lodgebook.operators.grouping import number_rows
-from lodgebook.plans import recording, routines, snapshots, upkeep
+from lodgebook.operators import models
+from lodgebook.operators.grouping import last_by, number_rows
+from lodgebook.plans import modelling, recording, routines, snapshots, upkeep
 from lodgebook.sources import datasets as storage
 from lodgebook.sources import files, place_files
 from tests.support.compare import assert_same_rows, rows_of, values
@@ -59,6 +60,18 @@ def record_plans(monkeypatch, settings):
     return plans
 
 
+@pytest.fixture
+def listing_plans(monkeypatch):
+    """The plans by which the models have found each listing's latest row."""
+    plans, checkpoint = [], models.checkpoint
+    monkeypatch.setattr(models, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    return plans
+
+
+def sorts_whole_splits(plan):
+    return "Sort" in plan.rpartition("Exchange")[2]
+
+
 def test_maintenance_lists_no_place_on_the_driver(spark, tables, listed_on_driver):
     assert values(routines.maintain_datasets(spark, tables), "n_copies") == [1, 1, 1, 1, 1, 2]
     assert not listed_on_driver
@@ -150,3 +163,16 @@ def test_the_daily_job_reads_its_records_back_without_a_sort(spark, tables, sett
 def test_freshness_lists_no_place_on_the_driver(spark, tables, listed_on_driver):
     assert values(routines.freshness_after_crawl(spark, tables), "n_rows", "n_added", "day(last_day)") == [(5, 2, 10)]
     assert not listed_on_driver
+
+
+def test_the_price_model_sorts_no_whole_split(spark, tables, listing_plans):
+    assert values(modelling.price_model(spark, tables), "price") == [85.0, 85.0]
+    assert [sorts_whole_splits(plan) for plan in listing_plans] == [False]
+
+
+def test_the_last_row_of_a_hot_group_is_sought_by_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("IF(id < 9, id, 9) AS key", "id", "md5(string(id)) AS x")
+    found = last_by(rows, ["key"], ["id"], ["id", "x"], n="count(*)")
+    assert sorted((row.id, row.n) for row in found.collect()) == [*((n, 1) for n in range(9)), (39_999, 39_991)]
+    assert "skewed" in plan_of(found)
