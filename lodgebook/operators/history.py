@@ -56,7 +56,8 @@ def daily_listings(history: DataFrame) -> DataFrame:
         ["place_alias", "url", "scrape_day"],
         ["row_id", *FACTS],
         n_rows="count(*)",
-        n_filters="count(DISTINCT coalesce(search_filter, ''))",
+        # The filters are few. A distinct count would shuffle the facts once more, for each filter of each listing.
+        n_filters="BIGINT(size(collect_set(coalesce(search_filter, ''))))",
         is_superhost=ANY_SUPERHOST_SEARCH,
     )
 

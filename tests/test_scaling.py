@@ -8,7 +8,7 @@ import pytest
 
 from lodgebook.operators import models
 from lodgebook.operators.grouping import last_by, number_rows
-from lodgebook.plans import modelling, recording, routines, snapshots, upkeep
+from lodgebook.plans import analysis, modelling, recording, routines, snapshots, upkeep
 from lodgebook.sources import datasets as storage
 from lodgebook.sources import files, place_files
 from tests.support.compare import assert_same_rows, rows_of, values
@@ -176,3 +176,10 @@ def test_the_last_row_of_a_hot_group_is_sought_by_several_tasks(spark, settings)
     found = last_by(rows, ["key"], ["id"], ["id", "x"], n="count(*)")
     assert sorted((row.id, row.n) for row in found.collect()) == [*((n, 1) for n in range(9)), (39_999, 39_991)]
     assert "skewed" in plan_of(found)
+
+
+def test_daily_listings_are_folded_in_one_step_after_being_dealt_out(spark, tmp_path):
+    rows = [stored(n, search_filter=label) for n, label in enumerate([None, "", "super_hosts", "super_hosts"])]
+    listings = analysis.daily_listings(spark, write_tables(tmp_path, listing_history=rows))
+    assert plan_of(listings).count("Exchange") == 2 and "Aggregate" not in plan_of(listings).rpartition("Exchange")[2]
+    assert values(listings, "n_rows", "n_filters", "typeof(n_filters)", "row_id") == [(4, 2, "bigint", 3)]
