@@ -62,8 +62,8 @@ def append_to_datasets(
     keeper = Keeper(spark, tables_dir, data_dir, site)
     keeper.import_history()
     keeper.append_cards()
-    stored = keeper.datasets.read().where("origin IN ('stored', 'new')")
-    return stored.selectExpr("origin", "source_id", *map(quoted, keeper.datasets.record))
+    stored = keeper.datasets.scan(columns=["origin", "source_id", *keeper.datasets.record])
+    return stored.where("origin IN ('stored', 'new')")
 
 
 def legacy_backfill(spark: SparkSession, tables_dir: str, data_dir: str | None = None) -> DataFrame:

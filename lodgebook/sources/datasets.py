@@ -127,7 +127,8 @@ class PlaceDatasets:
             for origin in ORIGINS:
                 if days := [day for its_origin, day in captures if its_origin == origin]:
                     segment = f"{folder}/segment={origin}_{min(days)}_{max(days)}"
-                    rows = missing.where(f"origin = '{origin}'").hint("rebalance", "place_alias")
+                    own = f"origin = '{origin}'"
+                    rows = _dealt_out(missing.where(own), records.where(own)).drop(_PART)
                     writes.append(partial(_write, rows, segment, "place_alias"))
             side_by_side(self.spark, *writes)
         return captures

@@ -183,3 +183,13 @@ def test_daily_listings_are_folded_in_one_step_after_being_dealt_out(spark, tmp_
     listings = analysis.daily_listings(spark, write_tables(tmp_path, listing_history=rows))
     assert plan_of(listings).count("Exchange") == 2 and "Aggregate" not in plan_of(listings).rpartition("Exchange")[2]
     assert values(listings, "n_rows", "n_filters", "typeof(n_filters)", "row_id") == [(4, 2, "bigint", 3)]
+
+
+def test_a_large_place_from_a_single_split_is_appended_by_several_tasks(spark, folder, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(storage, "ROWS_PER_PART", 50, raising=False)
+    datasets = folder.datasets()
+    datasets.append(history(spark, *(stored(n, n, place_alias="large" if n < 400 else "small") for n in range(420))))
+    assert len(datasets.read(place_alias="large").inputFiles()) > 2
+    assert len(datasets.read(place_alias="small").inputFiles()) == 1
+    assert values(datasets.scan(), "row_id") == list(range(420))
