@@ -8,9 +8,11 @@ import pytest
 
 from lodgebook.operators import models
 from lodgebook.operators.grouping import last_by, number_rows
+from lodgebook.operators.history import versions
 from lodgebook.plans import analysis, modelling, recording, routines, snapshots, upkeep
 from lodgebook.sources import datasets as storage
 from lodgebook.sources import files, place_files
+from lodgebook.sources.tables import Tables
 from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.tables import captured, card, fetch, page_html, stored, write_tables
 from tests.test_plan_shapes import plan_of
@@ -193,3 +195,9 @@ def test_a_large_place_from_a_single_split_is_appended_by_several_tasks(spark, f
     assert len(datasets.read(place_alias="large").inputFiles()) > 2
     assert len(datasets.read(place_alias="small").inputFiles()) == 1
     assert values(datasets.scan(), "row_id") == list(range(420))
+
+
+def test_versions_sort_no_whole_split(spark, tables):
+    found = versions(Tables(spark, tables).read("listing_history"))
+    assert not sorts_whole_splits(plan_of(found))
+    assert values(found, "version_no", "n_days") == [(1, 1), (1, 1)]
