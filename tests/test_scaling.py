@@ -201,3 +201,8 @@ def test_versions_sort_no_whole_split(spark, tables):
     found = versions(Tables(spark, tables).read("listing_history"))
     assert not sorts_whole_splits(plan_of(found))
     assert values(found, "version_no", "n_days") == [(1, 1), (1, 1)]
+
+
+def test_the_superhost_model_sorts_no_whole_split(spark, tables, listing_plans):
+    assert values(modelling.superhost_model(spark, tables), "is_superhost") == [False, True]
+    assert [sorts_whole_splits(plan) for plan in listing_plans] == [False]
