@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgebook.functions.text import columns
+from lodgebook.session import shuffle_partitions
 from lodgebook.sources.scratch import stage
 
+# Spark writes rows straight out to so many partitions. For more, a task first gathers all its rows in memory.
+_MAX_STREAMED_PARTITIONS = 200
+
 
 def named(expressions: Mapping[str, str]) -> list[str]:
     """Expressions by name, as the arguments of ``selectExpr``."""
@@ -31,9 +35,11 @@ def last_by(
 
     A split of well-compressed files can hold many millions of rows, so they are first dealt out to tasks of the
     advisory size. They go by a column that is no key of the aggregation, which leaves Spark free to split a hot group.
+    It splits any other large partition too, so they can be few enough for the scan tasks to hold no rows.
     """
     last_row = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
-    dealt = rows.selectExpr("*", f"hash({', '.join(keys)}) AS share").hint("rebalance", "share")
+    n_shares = min(shuffle_partitions(rows.sparkSession), _MAX_STREAMED_PARTITIONS)
+    dealt = rows.selectExpr("*", f"hash({', '.join(keys)}) AS share").hint("rebalance", n_shares, "share")
     hashed = dealt.selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash")
     groups = aggregate(hashed, ["key_hash", *keys], **aggregates, last_row=last_row)
     return groups.selectExpr(*keys, *aggregates, "last_row.*")

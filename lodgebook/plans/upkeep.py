@@ -14,7 +14,7 @@ from lodgebook.functions.text import literal, quoted
 from lodgebook.operators import history, provenance, records
 from lodgebook.plans.keeper import Keeper
 from lodgebook.schemas import TABLES
-from lodgebook.session import side_by_side
+from lodgebook.session import side_by_side, small_sorts
 from lodgebook.sources.folder import DataFolder
 from lodgebook.sources.tables import Tables
 
@@ -103,5 +103,7 @@ def current_listings_upsert(
 def listing_versions(spark: SparkSession, tables_dir: str, data_dir: str | None = None) -> DataFrame:
     """Write the table ``listing_versions``: a version opens whenever title, type, location or price changes."""
     table = DataFolder(spark, data_dir).table("listing_versions")
-    table.publish(history.versions(Tables(spark, tables_dir).read("listing_history")))
+    rows = Tables(spark, tables_dir).read("listing_history")
+    with small_sorts(rows):
+        table.publish(history.versions(rows))
     return table.read()

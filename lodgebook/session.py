@@ -31,6 +31,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# So many rows of the history take about 75 MB in a sort, and somewhat less than the size below in a shuffle.
+ROWS_PER_SORT = 250_000
+_SHUFFLED_BYTES_PER_SORT = "16m"
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -57,6 +62,25 @@ def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {name: RECOMMENDED_SETTINGS[name]})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, in a session that lets Spark merge small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_sorts(rows: DataFrame) -> AbstractContextManager[None]:
+    """Size the shuffles of a block to ``rows``, so that more rows make more tasks rather than larger ones.
+
+    Spark measures partitions compressed, and never splits those of an aggregation or window. The rows are counted,
+    which for a Parquet table reads no column.
+    """
+    spark = rows.sparkSession
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_BYTES_PER_SORT}
+    n_partitions = rows.count() // ROWS_PER_SORT
+    if n_partitions > shuffle_partitions(spark):
+        settings[_INITIAL_PARTITIONS_SETTING] = str(n_partitions)
+    return default_settings(spark, settings)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

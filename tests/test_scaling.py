@@ -1,11 +1,13 @@
 """What keeps the jobs within bounds when places and records are many. All rows are made up for the tests."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
+from lodgebook import session
 from lodgebook.operators import models
 from lodgebook.operators.grouping import last_by, number_rows
 from lodgebook.operators.history import versions
@@ -19,6 +21,10 @@ from tests.test_plan_shapes import plan_of
 from tests.test_storage import corrupt, history
 
 ODD_PLACES = ["", "007", "a/{b}* ü", "%41+=", "_hidden"]
+UNMERGED_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+}
 
 
 @pytest.fixture
@@ -206,3 +212,26 @@ def test_versions_sort_no_whole_split(spark, tables):
 def test_the_superhost_model_sorts_no_whole_split(spark, tables, listing_plans):
     assert values(modelling.superhost_model(spark, tables), "is_superhost") == [False, True]
     assert [sorts_whole_splits(plan) for plan in listing_plans] == [False]
+
+
+@pytest.mark.parametrize(
+    "setting", ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+)
+def test_scan_tasks_write_to_few_enough_partitions_to_hold_no_rows(spark, tables, settings, setting):
+    settings({setting: 400})
+    found = versions(Tables(spark, tables).read("listing_history"))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(found)) == ["400", "400", "200"]
+    assert values(found, "version_no", "n_days") == [(1, 1), (1, 1)]
+
+
+@pytest.mark.parametrize("n_tasks", [10, 30])
+def test_a_longer_history_is_versioned_by_more_tasks(spark, tmp_path, settings, monkeypatch, n_tasks):
+    settings(UNMERGED_PARTITIONS)
+    monkeypatch.setattr(session, "ROWS_PER_SORT", 60, raising=False)
+    rows = [stored(n, n // 3, day=n % 3 + 1, price=[85.0, 85.0, 90.0][n % 3]) for n in range(60 * n_tasks)]
+    before = spark.conf.getAll
+    found = upkeep.listing_versions(spark, write_tables(tmp_path, listing_history=rows))
+
+    assert len(found.inputFiles()) == n_tasks
+    assert values(found, "version_no", "price", "n_days") == sorted([(1, 85.0, 2), (2, 90.0, 1)] * 20 * n_tasks)
+    assert spark.conf.getAll == before
