@@ -11,6 +11,7 @@ from lodgebook.functions.facilities import packed_flags
 from lodgebook.operators.crossfit import Features, cross_fit, discriminant, fold_of, ridge
 from lodgebook.operators.grouping import aggregate, join_groups, number_rows
 from lodgebook.operators.history import ANY_SUPERHOST_SEARCH, flag_columns, latest_with_flags
+from lodgebook.session import small_sorts
 from lodgebook.sources.scratch import checkpoint
 
 SEGMENT_FEATURES = ("log_price", "bedrooms", "beds", "n_facilities")
@@ -47,8 +48,9 @@ def predict_prices(history: DataFrame, n_folds: int) -> DataFrame:
     The log price is a ridge regression on the card, plus the level of the place. Places are too many to be columns
     of the regression, so their levels are shrunken mean residuals, and joined on.
     """
-    facts = latest_with_flags(history, ["url"], ["place_alias", *_CARD_FACTS]).where("price > 0")
-    listings = checkpoint(facts.selectExpr("*", f"{fold_of('url', n_folds)} AS fold"))
+    with small_sorts(history):
+        facts = latest_with_flags(history, ["url"], ["place_alias", *_CARD_FACTS]).where("price > 0")
+        listings = checkpoint(facts.selectExpr("*", f"{fold_of('url', n_folds)} AS fold"))
     models = cross_fit(listings, _card_features(history), "ln(price)", n_folds, ridge)
     # Under each model, only the listings that it was fitted on may set the level of their place.
     fitted = models.score(listings, f"explode(array_remove(sequence(0, {n_folds - 1}), fold))")
@@ -77,8 +79,9 @@ def price_errors(predictions: DataFrame) -> DataFrame:
 
 def predict_superhosts(history: DataFrame, n_folds: int) -> DataFrame:
     """Each listing with the ``probability`` of a superhost, by a model that has seen no label of its ``fold``."""
-    facts = latest_with_flags(history, ["url"], _CARD_FACTS, is_superhost=ANY_SUPERHOST_SEARCH)
-    listings = checkpoint(facts.selectExpr("*", f"{fold_of('url', n_folds)} AS fold"))
+    with small_sorts(history):
+        facts = latest_with_flags(history, ["url"], _CARD_FACTS, is_superhost=ANY_SUPERHOST_SEARCH)
+        listings = checkpoint(facts.selectExpr("*", f"{fold_of('url', n_folds)} AS fold"))
     features = _card_features(history, _logarithm("price"))
     scored = cross_fit(listings, features, "is_superhost", n_folds, discriminant).score(listings)
     return scored.selectExpr("url", "is_superhost", "fold", "1 / (1 + exp(-score)) AS probability")

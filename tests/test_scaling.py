@@ -235,3 +235,25 @@ def test_a_longer_history_is_versioned_by_more_tasks(spark, tmp_path, settings,
     assert len(found.inputFiles()) == n_tasks
     assert values(found, "version_no", "price", "n_days") == sorted([(1, 85.0, 2), (2, 90.0, 1)] * 20 * n_tasks)
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("job", [modelling.superhost_model, modelling.price_model])
+def test_models_fold_a_long_history_in_more_tasks_to_the_same_result(spark, tmp_path, settings, monkeypatch, job):
+    rows = [stored(n, n // 3, price=50.0 + n % 7, search_filter="" if n % 7 else "super_hosts") for n in range(1200)]
+    tables = write_tables(tmp_path, listing_history=rows)
+    expected, kept, checkpoint = rows_of(job(spark, tables)), [], models.checkpoint
+    settings(UNMERGED_PARTITIONS)
+    monkeypatch.setattr(session, "ROWS_PER_SORT", 100, raising=False)
+    monkeypatch.setattr(models, "checkpoint", lambda listings: kept.append(checkpoint(listings)) or kept[-1])
+
+    assert_same_rows(job(spark, tables), expected)
+    assert [listings.rdd.getNumPartitions() for listings in kept] == [12]
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "16m"), ("40m", "40m")])
+def test_the_superhost_model_sorts_small_partitions_by_default(spark, tables, settings, monkeypatch, chosen, used):
+    name, sizes, checkpoint = "spark.sql.adaptive.advisoryPartitionSizeInBytes", [], models.checkpoint
+    settings({name: chosen} if chosen else {})
+    monkeypatch.setattr(models, "checkpoint", lambda rows: sizes.append(spark.conf.get(name)) or checkpoint(rows))
+    assert values(modelling.superhost_model(spark, tables), "is_superhost") == [False, True]
+    assert sizes == [used] and spark.conf.get(name, None) == chosen
