@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -22,6 +23,7 @@ from lodgebook.llm.batches import (
     TOKEN_ID,
     WHOLE_TEXT,
     MemoisedEncoder,
+    join_lists,
     lists_of,
     offsets_of,
     places_within,
@@ -33,10 +35,9 @@ from lodgebook.llm.vocabulary import bytes_by_character
 from lodgebook.operators.grouping import aggregate
 from lodgebook.sources.scratch import stage
 
-# The small letters of Latin-1 and the marks that end a clause: most words of Western text consist of these.
-_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
-_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([A-Z{_LETTERS}]+)([{_MARKS}]*)")
+# Plain words have only letters of Latin-1 and marks of ASCII. The apostrophe is left out, as it may open a contraction.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
 
 
 class _LibraryEncoder(MemoisedEncoder):
@@ -51,23 +52,53 @@ class _LibraryEncoder(MemoisedEncoder):
 
 
 class _WordEncoder(_LibraryEncoder):
-    """Hands plain words straight to the tokenizer's model. Normalising and splitting would take four times as long."""
+    """Lower-cases plain words and splits them into runs of letters or marks, many at once. Other words stay whole.
+
+    All spellings of a word thus share one entry of the memo, and a new run needs only the tokenizer's model.
+    """
 
     def __init__(self, tokenizer_path: str) -> None:
         super().__init__(tokenizer_path)
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        marks = "".join(mark for mark in _MARKS if mark not in added and self._splits_off(mark))
+        self._is_mark = np.isin(np.arange(256), list(marks.encode()))
+        self._plain = re.compile(f"[{_LETTERS}{re.escape(marks)}]+")
         self._alphabet = {byte: character for character, byte in bytes_by_character().items()}
-        probes = [_LETTERS, string.ascii_uppercase + _MARKS, "Word."]
-        if [token for word in probes for token in self.encode_part(word)] != super().encode_part(" \n".join(probes)):
+        probes = [_LETTERS, "Word.", f"{marks}a{marks}"]
+        if self.encode(pa.array([probes]))[0].as_py() != super().encode_part(" \n".join(probes)):
             raise ValueError(f"{tokenizer_path} cannot be applied word by word")
 
+    def _splits_off(self, mark: str) -> bool:
+        """Whether the tokenizer leaves a mark as it is, apart from letters and together with other marks."""
+        runs = [mark, "a", mark, "b", f"{mark * 3}.{mark}"]
+        whole = self._tokenizer.encode("".join(runs), add_special_tokens=False)
+        apart = [(place, token.id) for place, run in enumerate(runs) for token in self._tokenizer.model.tokenize(run)]
+        return list(zip(whole.word_ids, whole.ids)) == apart
+
+    def _runs(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, f"^{self._plain.pattern}$")
+        folded = pc.if_else(is_plain, pc.utf8_lower(words), words)
+        sizes, data = pc.binary_length(folded).to_numpy(), folded.buffers()[2]
+        bounds = offsets_of(sizes)
+        is_mark = self._is_mark.take(np.frombuffer(data, np.uint8, bounds[-1]))
+        is_mark &= np.repeat(is_plain.to_numpy(zero_copy_only=False), sizes)
+        begins = np.diff(is_mark, prepend=False, append=False)
+        begins[bounds] = True
+        starts = np.flatnonzero(begins)
+        runs = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), data])
+        return lists_of(runs, np.diff(np.searchsorted(starts, bounds)))
+
+    def encode(self, parts: pa.ListArray) -> pa.ListArray:
+        coded = parts.flatten().dictionary_encode()
+        ids = super().encode(self._runs(coded.dictionary)).take(coded.indices)
+        return join_lists(ids, parts.value_lengths().to_numpy())
+
     def encode_part(self, part: str) -> list[int]:
-        plain = _PLAIN_WORD.fullmatch(part)
-        if not plain:
+        if not self._plain.fullmatch(part):
             return super().encode_part(part)
-        letters, marks, merge = plain[1].lower(), plain[2], self._tokenizer.model.tokenize
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(self._alphabet)
-        return [token.id for token in (merge(letters) + merge(marks) if marks else merge(letters))]
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(self._alphabet)
+        return [token.id for token in self._tokenizer.model.tokenize(part)]
 
 
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:

@@ -1,15 +1,18 @@
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from lodgebook.llm import packing, queries
+from lodgebook.llm.batches import split_words
 from lodgebook.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import bag, frame, prose
 
@@ -24,6 +27,11 @@ def sequence_lengths(pieces) -> list[int]:
     return list(filled.values())
 
 
+def assert_words_encode_as_library(encoder, path: str, texts: list[str]) -> None:
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(split_words(pa.array(texts))).to_pylist() == [encoding.ids for encoding in expected]
+
+
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=10))
 def test_every_bin_is_the_fullest_that_holds_the_longest_piece_left(lengths):
     left = Counter(lengths)
@@ -75,6 +83,34 @@ def test_words_encode_alone_as_they_do_in_any_text(spark):
         packing.token_pieces(docs, tokenizer_file(queries.BYTE_TOKENIZER), 16, 1, by_word=True)
 
 
+def test_a_word_is_merged_once_whatever_its_case_and_marks(monkeypatch):
+    path = tokenizer_file(queries.WORD_TOKENIZER)
+    encoder, merged = packing._WordEncoder(path), []
+    encode_part = encoder.encode_part
+    monkeypatch.setattr(encoder, "encode_part", lambda part: merged.append(part) or encode_part(part))
+    assert_words_encode_as_library(encoder, path, ["lodge Lodge LODGE, (lodge) école-lodge"])
+    assert_words_encode_as_library(encoder, path, ["École, ÉCOLE (Lodge-École)", "lodge,"])
+    assert sorted(merged) == ["(", ")", ",", "-", "lodge", "école"]
+
+
+def test_any_two_latin_characters_encode_as_in_the_library():
+    path = tokenizer_file(queries.WORD_TOKENIZER)
+    encoder, characters = packing._WordEncoder(path), list(map(chr, range(0x100)))
+    assert_words_encode_as_library(encoder, path, [f"{a}{b} x{a}{b}y" for a, b in product(characters, repeat=2)])
+    assert_words_encode_as_library(encoder, path, ["", " \n"])
+
+
+def test_marks_that_a_tokenizer_keeps_within_words_are_not_split_off(tmp_path):
+    library, path = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)), str(tmp_path / "tokenizer.json")
+    words = pre_tokenizers.Split(Regex(r"[\w-]+|[^\w\s-]+"), "removed", invert=True)
+    spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    library.pre_tokenizer = pre_tokenizers.Sequence([words, spelling])
+    library.add_special_tokens(["[SEP]"])
+    library.save(path)
+    texts = [f"{mark}Well{mark}known{mark}. a[SEP]b [sep]" for mark in string.punctuation]
+    assert_words_encode_as_library(packing._WordEncoder(path), path, texts)
+
+
 def test_one_repeated_piece_may_be_most_of_the_table(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = [(3, "x", "x")] * 900 + [(1, "y", "y")] * 300
